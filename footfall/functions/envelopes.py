@@ -9,7 +9,9 @@ from footfall.functions import json_values as J
 _BEFORE_FIELDS = '{"schema":{"type":"struct","fields":'
 _BEFORE_PAYLOAD = ',"optional":false,"name":"log_data"},"payload":'
 
-_SHAPE = "struct<schema:struct<fields:array<struct<field:string,type:string>>>,payload:map<string,string>>"
+# An envelope's text up to its payload as ``wrap`` writes it, provided that no name needs escapes.
+_DECLARATION = r'\{"type":"[a-z]+","optional":true,"field":"(?![{}])[^"\\\x00-\x1f]*"\}'
+_STANDARD_HEAD = rf"\A\Q{_BEFORE_FIELDS}\E\[{_DECLARATION}(?:,{_DECLARATION})*+\]\Q{_BEFORE_PAYLOAD}\E"
 
 
 def wrap(text: Column, fields: Column) -> Column:
@@ -18,11 +20,10 @@ def wrap(text: Column, fields: Column) -> Column:
     Every top-level field is declared optional, with its JSON kind as type. Values other than
     objects get an empty field list.
     """
-    declarations = F.transform(
-        F.map_entries(fields),
-        lambda entry: F.struct(
-            J.kind(entry["value"]).alias("type"), F.lit(True).alias("optional"), entry["key"].alias("field")
-        ),
+    declarations = F.zip_with(
+        F.map_keys(fields),
+        F.map_values(fields),
+        lambda name, value: F.struct(J.kind(value).alias("type"), F.lit(True).alias("optional"), name.alias("field")),
     )
     return F.concat(
         F.lit(_BEFORE_FIELDS),
@@ -33,36 +34,45 @@ def wrap(text: Column, fields: Column) -> Column:
     )
 
 
-def _last_schema_and_payload(top: Column) -> Column:
-    """Marked envelope text holding only the last ``schema.fields`` and the last ``payload``."""
-    declarations = J.nested_fields(top["schema"])["fields"]
-    return F.concat(F.lit('{"schema":{"fields":'), declarations, F.lit('},"payload":'), top["payload"], F.lit("}"))
+def unwrap(text: Column) -> Column:
+    """An envelope as a struct of its declared ``names`` and ``types`` and its ``payload``, a map to marked values.
 
+    NULL unless ``text`` is one strict JSON object with an object ``payload`` and an array
+    ``schema.fields`` whose entries all have a string ``field`` and ``type``.
+    """
+    return F.coalesce(F.when(text.rlike(_STANDARD_HEAD) & text.endswith("}"), _standard(text)), _any_layout(text))
 
-def _checked(document: Column) -> Column:
-    entries, payload = document["schema"]["fields"], document["payload"]
-    well_formed = F.forall(entries, lambda entry: entry["field"].startswith("|") & entry["type"].startswith("|"))
-    declared = F.transform(
-        entries,
-        lambda entry: F.struct(J.as_string(entry["field"]).alias("field"), J.as_string(entry["type"]).alias("type")),
-    )
-    return F.when(
-        well_formed & payload.isNotNull(),
-        F.struct(declared.alias("declared"), J.without_repeats(payload).alias("payload")),
+
+def _parts(names: Column, types: Column, payload: Column) -> Column:
+    return J.bind(
+        payload,
+        lambda fields: F.when(
+            fields.isNotNull(), F.struct(names.alias("names"), types.alias("types"), fields.alias("payload"))
+        ),
     )
 
 
-def unwrap(text: Column) -> Column:
-    """An envelope as ``struct<declared: array<struct<field, type>>, payload: map to marked values>``.
+def _standard(text: Column) -> Column:
+    """The common case, at a third of the cost: the head is known to be sound, so only the payload is parsed."""
+    head = F.substring_index(text, _BEFORE_PAYLOAD, 1)
+    payload = F.regexp_extract(text, rf"(?s)\Q{_BEFORE_PAYLOAD}\E(.*)\}}", 1)
+    names, types = (F.regexp_extract_all(head, F.lit(pattern)) for pattern in (r'true,"field":"([^"]*)', r'\{"type":"([a-z]+)","o'))
+    return _parts(names, types, J.bind(payload, J.object_fields))
 
-    NULL unless ``text`` is one strict JSON object with an object ``payload`` and an array
-    ``schema.fields`` whose entries all have a string ``field`` and ``type``. One typed parse reads
-    nearly every message; those that fail it are read level by level, because the misfit may be
-    an overridden value of a repeated name.
-    """
-    marked = J.mark(text)
-    document = F.coalesce(
-        J.read_marked(marked, _SHAPE),
-        J.read_marked(J.bind(J.nested_fields(marked), _last_schema_and_payload), _SHAPE),
-    )
-    return J.bind(document, _checked)
+
+def _any_layout(text: Column) -> Column:
+    def parts(top: Column) -> Column:
+        entries = J.read_marked(J.nested_fields(top["schema"])["fields"], "array<struct<field:string,type:string>>")
+        return J.bind(
+            entries,
+            lambda declared: F.when(
+                F.forall(declared, lambda entry: entry["field"].startswith("|") & entry["type"].startswith("|")),
+                _parts(
+                    F.transform(declared["field"], J.as_string),
+                    F.transform(declared["type"], J.as_string),
+                    J.nested_fields(top["payload"]),
+                ),
+            ),
+        )
+
+    return J.bind(J.object_fields(text), parts)

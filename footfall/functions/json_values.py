@@ -2,19 +2,20 @@
 
 Asked for text, Spark's JSON reader forgets whether a value was quoted, respells numbers and
 ignores whatever follows the first value. All three matter here: they decide a field's envelope
-type, a user's id and whether a message is quarantined. So one ``regexp_replace`` first *marks*
-every scalar by turning it into the string ``literal|text``, and ``from_json`` does the parsing:
+type, a user's id and whether a message is quarantined. So scalars are first *marked* in the text,
+and ``from_json`` then does the parsing:
 
-=====================  ==========================================
+=====================  ================================================================
 JSON value             marked value
-=====================  ==========================================
-``"F"``                ``|F``
-``1.50``, ``null``     ``1.50|``, ``null|``
-``[1, "a"]``           ``["1|","|a"]`` (compact, marked inside)
-=====================  ==========================================
+=====================  ================================================================
+``"F"``                ``|F``: a bar, then the text
+``1.50``, ``null``     ``1.50|``, ``null|``: as written; the closing bar may be left out
+``[1, "a"]``           ``["1|","|a"]``: compact, and marked inside
+=====================  ================================================================
 
 ``object_fields`` gives a message's marked values by name; ``kind``, ``as_text``, ``as_cell`` and
-``as_json`` read them. An absent field is SQL NULL throughout.
+``as_json`` read them. An absent field is SQL NULL throughout. Spark's parser refuses more than
+about 1,000 levels of nesting and names of over 50,000 characters; such text counts as malformed.
 """
 
 from collections.abc import Callable
@@ -22,10 +23,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TRUE = "true|"
-
 _SPACE = r" \t\r\n"
-_CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_CHARACTERS = r'(?>[^"\\]*(?:\\.[^"\\]*)*+)'
 _LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
 # Brackets, commas and field names up to the next scalar. \G chains the matches, so that the inside
 # of a string is never mistaken for structure, and possessive loops keep long texts off the stack.
@@ -34,6 +33,12 @@ _SCALAR = rf'{_STRUCTURE}(?:"({_CHARACTERS})"|({_LITERAL})(?![{_SPACE}]*+:))'
 _MARKED_SCALAR = rf'{_STRUCTURE}(?:(")\|({_CHARACTERS}")|"([^|]++)\|")'
 _LOOSE_SPACE = rf'\G((?:"{_CHARACTERS}"|[^"{_SPACE}])*+)[{_SPACE}]++'
 
+# What senders nearly always write: a compact, flat object without escapes, whose literals Spark's
+# reader returns as written. In such a text ":" occurs only between a name and a string.
+_PLAIN_STRING = r'"(?!:)[^"\\\x00-\x1f]*"'
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|true|false|0|-?[1-9][0-9]{{0,17}})"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
+
 _FIELDS = "map<string,string>"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -46,7 +51,7 @@ _KIND_BY_FIRST_CHARACTER = {"|": "string", "[": "array", "{": "object", "t": "bo
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` mentions it."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def mark(text: Column) -> Column:
@@ -75,6 +80,11 @@ def is_json(text: Column) -> Column:
     return read_marked(mark(text), "string").isNotNull()
 
 
+def has_repeats(names: Column) -> Column:
+    """Whether an array holds some element twice."""
+    return F.size(F.array_distinct(names)) < F.size(names)
+
+
 def last_value_wins(names: Column, values: Column) -> Column:
     """A map of parallel arrays in which a repeated name keeps its first place and its last value."""
     distinct = F.array_distinct(names)
@@ -84,42 +94,39 @@ def last_value_wins(names: Column, values: Column) -> Column:
     return F.map_from_arrays(distinct, last)
 
 
-def has_repeats(names: Column) -> Column:
-    """Whether an array holds some element twice."""
-    return F.size(F.array_distinct(names)) < F.size(names)
-
-
-def without_repeats(members: Column) -> Column:
+def _without_repeats(members: Column) -> Column:
     """A map as ``from_json`` gives it, which may repeat names, with one entry per name."""
     names = F.map_keys(members)
     return F.when(has_repeats(names), last_value_wins(names, F.map_values(members))).otherwise(members)
 
 
-def nested_fields(marked: Column) -> Column:
-    """The fields of a marked object, in document order; NULL for anything else."""
-    return bind(read_marked(marked, _FIELDS), without_repeats)
+def nested_fields(value: Column) -> Column:
+    """The fields of a marked value that is an object, in document order; NULL for any other kind."""
+    return bind(F.from_json(F.when(value.startswith("{"), value), _FIELDS, _STRICT), _without_repeats)
 
 
 def object_fields(text: Column) -> Column:
     """The top-level fields of a JSON object as a map to marked values; NULL for any other text."""
-    return nested_fields(mark(text))
+    plain = F.from_json(F.replace(text, F.lit('":"'), F.lit('":"|')), _FIELDS, _STRICT)
+    members = F.when(text.rlike(_PLAIN_OBJECT), plain).otherwise(read_marked(mark(text), _FIELDS))
+    return bind(members, _without_repeats)
 
 
 def kind(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    first = F.substring(value, 1, 1)
     result = F.when(value.isNull(), None)
     for character, name in _KIND_BY_FIRST_CHARACTER.items():
-        result = result.when(first == character, name)
+        result = result.when(value.startswith(character), name)
     return result.otherwise("number")
 
 
-def _is_container(value: Column) -> Column:
-    return F.substring(value, 1, 1).isin("[", "{")
+def literal(value: Column) -> Column:
+    """A number, ``true``, ``false`` or ``null`` as written. For other kinds it is none of those."""
+    return F.substring_index(value, "|", 1)
 
 
-def _literal(value: Column) -> Column:
-    return F.substring_index(value, "|", 1)
+def _is_container(value: Column) -> Column:
+    return F.substring(value, 1, 1).isin("[", "{")
 
 
 def _unmarked(container: Column) -> Column:
@@ -133,12 +140,12 @@ def as_string(value: Column) -> Column:
 
 def as_text(value: Column) -> Column:
     """A value as a key: strings unchanged, other scalars as written, containers as the empty text."""
-    return as_string(value).when(_is_container(value), "").otherwise(_literal(value))
+    return as_string(value).when(_is_container(value), "").otherwise(literal(value))
 
 
 def as_cell(value: Column) -> Column:
     """A value as a table cell: strings unchanged, JSON null as NULL, the rest as compact JSON."""
-    return as_string(value).when(_is_container(value), _unmarked(value)).when(value != "null|", _literal(value))
+    return as_string(value).when(_is_container(value), _unmarked(value)).when(~value.startswith("n"), literal(value))
 
 
 def quoted(text: Column) -> Column:
@@ -151,29 +158,27 @@ def as_json(value: Column) -> Column:
     return (
         F.when(value.startswith("|"), quoted(as_string(value)))
         .when(_is_container(value), _unmarked(value))
-        .otherwise(_literal(value))
+        .otherwise(literal(value))
     )
 
 
 def object_text(fields: Column) -> Column:
     """A map to marked values as a compact JSON object."""
-    members = F.transform(F.map_entries(fields), lambda entry: F.concat_ws(":", quoted(entry["key"]), as_json(entry["value"])))
+    members = F.transform(
+        F.map_entries(fields), lambda entry: F.concat_ws(":", quoted(entry["key"]), as_json(entry["value"]))
+    )
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
 
 def compact(text: Column, fields: Column) -> Column:
     """Valid JSON ``text`` without white space between tokens and without repeated top-level names.
 
-    ``fields`` is ``object_fields(text)``. The length of a flat object's shortest spelling follows
-    from its fields. A text of that length has nothing to remove, so most messages pass untouched.
+    ``fields`` is ``object_fields(text)``. A plain object with one ``":`` per field has nothing to
+    remove, so most messages pass untouched.
     """
-    shortest = F.aggregate(
-        F.map_values(fields),
-        F.octet_length(F.concat_ws("", F.map_keys(fields))) + 1,
-        lambda size, value: size + F.octet_length(value) + F.when(value.startswith("|"), 5).when(value.endswith("|"), 3),
-    )
+    separators = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('":'), F.lit(":")))
     return (
-        F.when(F.octet_length(text) == shortest, text)
+        F.when(text.rlike(_PLAIN_OBJECT) & (separators == F.size(fields)), text)
         .when(F.size(F.json_object_keys(text)) > F.size(fields), object_text(fields))
         .otherwise(F.regexp_replace(text, _LOOSE_SPACE, "$1"))
     )
