@@ -48,7 +48,7 @@ def lenient_long(text: Column) -> Column:
 
 def json_price(value: Column) -> Column:
     """The price in a marked JSON value: numbers and strings leniently, ``true`` as 1, the rest as 0."""
-    return F.when(value == J.TRUE, 1).otherwise(J.bind(J.as_text(value), lenient_long))
+    return F.when(J.literal(value) == "true", 1).otherwise(J.bind(J.as_text(value), lenient_long))
 
 
 def price_treatment(value: Column) -> Column:

@@ -34,7 +34,7 @@ def exact_event_fields(field_name: Column) -> Column:
 
 
 def with_envelope(messages: DataFrame) -> DataFrame:
-    """Add ``envelope``, with its ``declared`` fields and ``payload``; NULL for any other message."""
+    """Add ``envelope``, with its declared ``names`` and ``types`` and its ``payload``; NULL for any other message."""
     return with_evaluated(messages, "envelope", unwrap(F.col("msg_value")))
 
 
@@ -50,12 +50,11 @@ def no_envelope_reason() -> Column:
 
 def landing_rows(envelopes: DataFrame, naming: ColumnNaming = lower_case) -> DataFrame:
     """The landing rows of ``envelopes_of`` messages. Payload fields that are not declared are ignored."""
-    declared, payload = F.col("envelope.declared"), F.col("envelope.payload")
     return envelopes.select(
         *_DELIVERY,
-        F.transform(declared["field"], naming).alias("names"),
-        declared["type"].alias("types"),
-        F.transform(declared["field"], lambda name: payload[name]).alias("values"),
+        F.transform("envelope.names", naming).alias("names"),
+        "envelope.types",
+        F.transform("envelope.names", lambda name: F.col("envelope.payload")[name]).alias("values"),
     )
 
 

@@ -15,6 +15,10 @@ from footfall.sources.schemas import EVENT_COLUMNS
 STRICT_SINK_TYPES = ("string", "boolean")
 
 
+def _declared() -> Column:
+    return F.arrays_zip(F.col("envelope.names").alias("field"), F.col("envelope.types").alias("type"))
+
+
 def wrapped(records: DataFrame) -> DataFrame:
     """Every record that is JSON, of whatever kind, with its field names and types and its ``envelope``."""
     text = F.col("msg_value")
@@ -34,7 +38,7 @@ def wrapped(records: DataFrame) -> DataFrame:
 def decoded(messages: DataFrame) -> DataFrame:
     """One row per declared field of each envelope, its value in the column of its type. Nothing is converted."""
     declared, value = F.col("entry.type"), F.col("envelope.payload")[F.col("entry.field")]
-    entries = envelopes_of(messages.distinct()).select("*", F.posexplode("envelope.declared").alias("field_no", "entry"))
+    entries = envelopes_of(messages.distinct()).select("*", F.posexplode(_declared()).alias("field_no", "entry"))
     text = F.col("text")
     return entries.withColumn("text", F.when(J.kind(value) == declared, J.as_cell(value))).select(
         "message_id",
@@ -52,7 +56,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that a strict sink would refuse, unchanged, with the first ``reason`` and its ``field_name``."""
 
     def first_field(has_fault) -> Column:
-        return F.get(F.filter("envelope.declared", has_fault), 0)["field"]
+        return F.get(F.filter(_declared(), has_fault), 0)["field"]
 
     def disagrees(entry: Column) -> Column:
         return ~J.kind(F.col("envelope.payload")[entry["field"]]).isin(entry["type"], "null")
@@ -72,7 +76,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def schema_changes(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """The columns that landing ``messages`` in a database would create, given the tables named in ``landed``."""
-    declared = envelopes_of(messages.distinct()).select("topic", "arrived_at", "message_id", F.inline("envelope.declared"))
+    declared = envelopes_of(messages.distinct()).select("topic", "arrived_at", "message_id", F.inline(_declared()))
     columns = declared.groupBy(F.col("topic").alias("table_name"), lower_case(F.col("field")).alias("column_name")).agg(
         column_type(F.col("type")).alias("column_type"),
         F.count_distinct("message_id").alias("messages"),
