@@ -5,74 +5,75 @@ from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
 
-# The fixed text of an envelope: before its field list, and between that list and the payload.
-_BEFORE_FIELDS = '{"schema":{"type":"struct","fields":'
-_BEFORE_PAYLOAD = ',"optional":false,"name":"log_data"},"payload":'
+# The fixed text of an envelope: before its declarations, and between those and the payload.
+_BEFORE_DECLARATIONS = '{"schema":{"type":"struct","fields":['
+_BEFORE_PAYLOAD = '],"optional":false,"name":"log_data"},"payload":'
 
-# An envelope's text up to its payload as ``wrap`` writes it, provided that no name needs escapes.
-_DECLARATION = r'\{"type":"[a-z]+","optional":true,"field":"(?![{}])[^"\\\x00-\x1f]*"\}'
-_STANDARD_HEAD = rf"\A\Q{_BEFORE_FIELDS}\E\[{_DECLARATION}(?:,{_DECLARATION})*+\]\Q{_BEFORE_PAYLOAD}\E"
+_DECLARATION = r'\{{"type":({string}),"optional":true,"field":({string})\}}'
+_ANY_DECLARATION = _DECLARATION.format(string=J.STRING)
+_PLAIN_DECLARATION = _DECLARATION.format(string=J.UNESCAPED_STRING)
+
+# An envelope as ``wrap`` writes it, provided that no name needs escapes. Group 5 is its payload.
+_STANDARD = (
+    rf"(?s)\A\Q{_BEFORE_DECLARATIONS}\E{_PLAIN_DECLARATION}(?:,{_PLAIN_DECLARATION})*+\Q{_BEFORE_PAYLOAD}\E(.*)\}}\z"
+)
 
 
 def wrap(text: Column, fields: Column) -> Column:
     """The envelope of valid JSON ``text``, whose ``object_fields`` are ``fields``.
 
     Every top-level field is declared optional, with its JSON kind as type. Values other than
-    objects get an empty field list.
+    objects get no declarations.
     """
-    declarations = F.zip_with(
-        F.map_keys(fields),
-        F.map_values(fields),
-        lambda name, value: F.struct(J.kind(value).alias("type"), F.lit(True).alias("optional"), name.alias("field")),
-    )
+    declared = J.each(fields, lambda key, value: _declaration(key, F.concat(F.lit('"'), J.kind(value), F.lit('"'))))
     return F.concat(
-        F.lit(_BEFORE_FIELDS),
-        F.coalesce(F.to_json(declarations), F.lit("[]")),
+        F.lit(_BEFORE_DECLARATIONS),
+        F.concat_ws(",", declared),
         F.lit(_BEFORE_PAYLOAD),
-        J.compact(text, fields),
+        F.coalesce(J.object_text(fields), J.compact(text)),
         F.lit("}"),
     )
 
 
 def unwrap(text: Column) -> Column:
-    """An envelope as a struct of its declared ``names`` and ``types`` and its ``payload``, a map to marked values.
+    """An envelope as a struct of its ``schema``, for ``declarations``, and the fields of its ``payload``.
 
     NULL unless ``text`` is one strict JSON object with an object ``payload`` and an array
-    ``schema.fields`` whose entries all have a string ``field`` and ``type``.
+    ``schema.fields`` whose entries all have a string ``field`` and ``type``. In the standard layout
+    only the payload has to be parsed.
     """
-    return F.coalesce(F.when(text.rlike(_STANDARD_HEAD) & text.endswith("}"), _standard(text)), _any_layout(text))
+    head = F.substring_index(text, _BEFORE_PAYLOAD, 1)
+    payload = J.bind(F.regexp_extract(text, _STANDARD, 5), J.object_fields)
+    return J.bind(payload, lambda fields: F.when(fields.isNull(), _any_layout(text)).otherwise(_parts(head, fields)))
 
 
-def _parts(names: Column, types: Column, payload: Column) -> Column:
-    return J.bind(
-        payload,
-        lambda fields: F.when(
-            fields.isNotNull(), F.struct(names.alias("names"), types.alias("types"), fields.alias("payload"))
-        ),
-    )
+def declarations(schema: Column) -> Column:
+    """The ``key`` and ``type`` of each field that an unwrapped envelope's ``schema`` declares, repeats included."""
+    types, keys = (F.regexp_extract_all(schema, F.lit(_ANY_DECLARATION), group) for group in (1, 2))
+    return F.arrays_zip(keys.alias("key"), F.transform(types, J.unquoted).alias("type"))
 
 
-def _standard(text: Column) -> Column:
-    """The common case, at a third of the cost: the head is known to be sound, so only the payload is parsed."""
-    head = F.substring_index(text, _BEFORE_PAYLOAD, 1)
-    payload = F.regexp_extract(text, rf"(?s)\Q{_BEFORE_PAYLOAD}\E(.*)\}}", 1)
-    names, types = (F.regexp_extract_all(head, F.lit(pattern)) for pattern in (r'true,"field":"([^"]*)', r'\{"type":"([a-z]+)","o'))
-    return _parts(names, types, J.bind(payload, J.object_fields))
+def _declaration(key: Column, quoted_type: Column) -> Column:
+    return F.concat(F.lit('{"type":'), quoted_type, F.lit(',"optional":true,"field":'), key, F.lit("}"))
+
+
+def _parts(schema: Column, payload: Column) -> Column:
+    return F.struct(schema.alias("schema"), payload.alias("payload"))
 
 
 def _any_layout(text: Column) -> Column:
-    def parts(top: Column) -> Column:
-        entries = J.read_marked(J.nested_fields(top["schema"])["fields"], "array<struct<field:string,type:string>>")
-        return J.bind(
-            entries,
-            lambda declared: F.when(
-                F.forall(declared, lambda entry: entry["field"].startswith("|") & entry["type"].startswith("|")),
-                _parts(
-                    F.transform(declared["field"], J.as_string),
-                    F.transform(declared["type"], J.as_string),
-                    J.nested_fields(top["payload"]),
-                ),
-            ),
-        )
-
-    return J.bind(J.object_fields(text), parts)
+    """Reads level by level, because an overridden value of a repeated name may have any shape."""
+
+    def parts(entries: Column, payload: Column) -> Column:
+        restated = F.transform(entries, lambda entry: _declaration(J.unmarked(entry["field"]), J.unmarked(entry["type"])))
+        all_named = F.forall(entries, lambda entry: entry["field"].startswith("|") & entry["type"].startswith("|"))
+        fields = J.bind(F.from_json(payload, "map<string,string>"), J.fields_of_marked)
+        return F.when(all_named & payload.startswith("{"), _parts(F.concat_ws(",", restated), fields))
+
+    def read(top: Column) -> Column:
+        schema = F.when(top["schema"].startswith("{"), top["schema"])
+        entries = F.from_json(schema, "fields string")["fields"]
+        listed = F.from_json(F.when(entries.startswith("["), entries), "array<struct<field:string,type:string>>")
+        return J.bind(listed, lambda bound: parts(bound, top["payload"]))
+
+    return J.bind(J.read_marked(text, "struct<schema:string,payload:string>"), read)

@@ -1,52 +1,50 @@
 """Strict JSON reading that keeps each value's kind and spelling.
 
-Asked for text, Spark's JSON reader forgets whether a value was quoted, respells numbers and
-ignores whatever follows the first value. All three matter here: they decide a field's envelope
-type, a user's id and whether a message is quarantined. So scalars are first *marked* in the text,
-and ``from_json`` then does the parsing:
-
-=====================  ================================================================
-JSON value             marked value
-=====================  ================================================================
-``"F"``                ``|F``: a bar, then the text
-``1.50``, ``null``     ``1.50|``, ``null|``: as written; the closing bar may be left out
-``[1, "a"]``           ``["1|","|a"]``: compact, and marked inside
-=====================  ================================================================
-
-``object_fields`` gives a message's marked values by name; ``kind``, ``as_text``, ``as_cell`` and
-``as_json`` read them. An absent field is SQL NULL throughout. Spark's parser refuses more than
-about 1,000 levels of nesting and names of over 50,000 characters; such text counts as malformed.
+Spark's JSON readers forget whether a value was quoted, respell numbers and ignore whatever follows
+the first value. All three matter here: they decide a field's envelope type, a user's id and
+whether a message is quarantined.
+
+``object_fields`` turns a message into its *fields*: a text with one line per top-level field, in
+document order. A line holds the field's *key* (its name as a JSON string), a tab, and its *value*
+as compact JSON. Compact JSON has no raw tabs or line breaks, so a field is found by plain
+substring search, in generated code. An absent field is SQL NULL throughout.
+
+Text beyond the limits of Spark's parser (about 1,000 levels of nesting, names of 50,000 characters,
+strings of 20 million) counts as malformed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.sources.schemas import EVENT_FIELDS
+
 _SPACE = r" \t\r\n"
 _CHARACTERS = r'(?>[^"\\]*(?:\\.[^"\\]*)*+)'
 _LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
-# Brackets, commas and field names up to the next scalar. \G chains the matches, so that the inside
-# of a string is never mistaken for structure, and possessive loops keep long texts off the stack.
+
+# Patterns for a JSON string that is known to be valid, and for one that needs no escapes.
+STRING = f'"{_CHARACTERS}"'
+UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*"'
+
+# What senders nearly always write: the six event fields in order, then perhaps a few others, all
+# compact, flat, unrepeated and without escapes. In such a text ," only starts a key and ": only ends one.
+_PLAIN_STRING = r'"(?!:)[^"\\\x00-\x1f]*(?<!,)"'
+_PLAIN_VALUE = rf"(?>{_PLAIN_STRING}|{_LITERAL})"
+_USUAL_MEMBERS = ",".join(f'"{name}":{_PLAIN_VALUE}' for name in EVENT_FIELDS)
+_FURTHER_MEMBER = rf',(?!"(?:{"|".join(EVENT_FIELDS)})")({_PLAIN_STRING}):{_PLAIN_VALUE}(?!.*,\1)'
+_PLAIN_EVENT = rf"(?s)\A\{{{_USUAL_MEMBERS}(?:{_FURTHER_MEMBER}){{0,20}}+\}}\z"
+
+# Brackets, commas and keys up to the next scalar. \G chains the matches, so that the inside of a
+# string is never mistaken for structure, and possessive loops keep long texts off the stack.
 _STRUCTURE = rf'\G((?:[\[\]{{}},{_SPACE}]|(?<!:)"{_CHARACTERS}"[{_SPACE}]*+:)*+)'
 _SCALAR = rf'{_STRUCTURE}(?:"({_CHARACTERS})"|({_LITERAL})(?![{_SPACE}]*+:))'
 _MARKED_SCALAR = rf'{_STRUCTURE}(?:(")\|({_CHARACTERS}")|"([^|]++)\|")'
 _LOOSE_SPACE = rf'\G((?:"{_CHARACTERS}"|[^"{_SPACE}])*+)[{_SPACE}]++'
 
-# What senders nearly always write: a compact, flat object without escapes, whose literals Spark's
-# reader returns as written. In such a text ":" occurs only between a name and a string.
-_PLAIN_STRING = r'"(?!:)[^"\\\x00-\x1f]*"'
-_PLAIN_MEMBER = rf"{_PLAIN_STRING}:(?:{_PLAIN_STRING}|true|false|0|-?[1-9][0-9]{{0,17}})"
-_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:,{_PLAIN_MEMBER})*+\}}\z"
-
-_FIELDS = "map<string,string>"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-    "maxStringLen": str(2**31 - 1),
-}
-_KIND_BY_FIRST_CHARACTER = {"|": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+_KIND_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -54,131 +52,139 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def mark(text: Column) -> Column:
-    """JSON text with its scalars marked. Valid text stays valid and invalid text stays invalid."""
-    return F.regexp_replace(text, _SCALAR, '$1"$3|$2"')
+def read_marked(text: Column, data_type: str) -> Column:
+    """``text`` as a ``data_type`` of strings; NULL unless it is exactly one strict JSON value of that shape.
 
+    Scalars are *marked* before Spark parses them, which preserves their kind and spelling: the
+    string ``"F"`` is read as ``|F`` and the number ``1.50`` as ``1.50|``. The marked text is parsed
+    as the only element of an array that is followed by a bare number. It holds no bare number
+    itself, so the reader can only find one by consuming all of the text.
+    """
+    document = F.concat(F.lit('{"found":['), F.regexp_replace(text, _SCALAR, '$1"$3|$2"'), F.lit('],"end":0}'))
 
-def read_marked(marked: Column, data_type: str) -> Column:
-    """Marked text as a value of ``data_type``; NULL unless it is exactly one JSON value of that shape.
+    def only_value(row: Column) -> Column:
+        is_whole = row["broken"].isNull() & row["end"].isNotNull() & (F.size(row["found"]) == 1)
+        return F.when(is_whole, row["found"][0])
 
-    The text is parsed as the only element of an array that is followed by a bare number. Marked
-    text holds no bare numbers, so the reader can only find it by consuming all of the text.
-    """
-    document = F.concat(F.lit('{"found":['), marked, F.lit('],"end":0}'))
-    parsed = F.from_json(document, f"found array<{data_type}>, end int, broken string", _STRICT)
-    return bind(
-        parsed,
-        lambda row: F.when(
-            row["broken"].isNull() & row["end"].isNotNull() & (F.size(row["found"]) == 1), row["found"][0]
-        ),
+    return bind(F.from_json(document, f"found array<{data_type}>, end int, broken string", _STRICT), only_value)
+
+
+def unmarked(marked: Column) -> Column:
+    """A marked value as compact JSON."""
+    return (
+        F.when(marked.startswith("|"), quoted(F.substr(marked, F.lit(2))))
+        .when(_is_container(marked), F.regexp_replace(marked, _MARKED_SCALAR, "$1$2$3$4"))
+        .otherwise(F.substring_index(marked, "|", 1))
     )
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one strict JSON value."""
-    return read_marked(mark(text), "string").isNotNull()
+def fields_of_marked(members: Column) -> Column:
+    """The fields of a map to marked values. A repeated name keeps its first place and its last value."""
+    names, values = F.map_keys(members), F.map_values(members)
+    distinct = F.array_distinct(names)
 
+    def last_value(name: Column) -> Column:
+        return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
 
-def has_repeats(names: Column) -> Column:
-    """Whether an array holds some element twice."""
-    return F.size(F.array_distinct(names)) < F.size(names)
+    last = F.when(F.size(distinct) < F.size(names), F.transform(distinct, last_value)).otherwise(values)
+    return F.array_join(F.zip_with(distinct, last, lambda name, value: line(quoted(name), unmarked(value))), "")
 
 
-def last_value_wins(names: Column, values: Column) -> Column:
-    """A map of parallel arrays in which a repeated name keeps its first place and its last value."""
-    distinct = F.array_distinct(names)
-    last = F.transform(
-        distinct, lambda name: F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
-    )
-    return F.map_from_arrays(distinct, last)
+def object_fields(text: Column) -> Column:
+    """The fields of a text that is exactly one strict JSON object; NULL for any other text."""
+    after_commas = F.concat(F.lit(","), text.substr(F.lit(2), F.length(text) - 2))
+    plain = F.replace(F.replace(after_commas, F.lit(',"'), F.lit('\n"')), F.lit('":'), F.lit('"\t'))
+    parsed = bind(read_marked(text, "map<string,string>"), fields_of_marked)
+    return F.when(text.rlike(_PLAIN_EVENT), plain).otherwise(parsed)
 
 
-def _without_repeats(members: Column) -> Column:
-    """A map as ``from_json`` gives it, which may repeat names, with one entry per name."""
-    names = F.map_keys(members)
-    return F.when(has_repeats(names), last_value_wins(names, F.map_values(members))).otherwise(members)
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one strict JSON value."""
+    return read_marked(text, "string").isNotNull()
 
 
-def nested_fields(value: Column) -> Column:
-    """The fields of a marked value that is an object, in document order; NULL for any other kind."""
-    return bind(F.from_json(F.when(value.startswith("{"), value), _FIELDS, _STRICT), _without_repeats)
+def line(key: Column, value: Column) -> Column:
+    """One field. Lines that are joined without a separator are fields again."""
+    return F.concat(F.lit("\n"), key, F.lit("\t"), value)
 
 
-def object_fields(text: Column) -> Column:
-    """The top-level fields of a JSON object as a map to marked values; NULL for any other text."""
-    plain = F.from_json(F.replace(text, F.lit('":"'), F.lit('":"|')), _FIELDS, _STRICT)
-    members = F.when(text.rlike(_PLAIN_OBJECT), plain).otherwise(read_marked(mark(text), _FIELDS))
-    return bind(members, _without_repeats)
+def lines(fields: Column) -> Column:
+    """The array of the lines of ``fields``, of which the first is always blank."""
+    return F.split(fields, "\n")
 
 
-def kind(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
-    result = F.when(value.isNull(), None)
-    for character, name in _KIND_BY_FIRST_CHARACTER.items():
-        result = result.when(value.startswith(character), name)
-    return result.otherwise("number")
+def key_and_value(text: Column) -> tuple[Column, Column]:
+    """The ``key`` and ``value`` of one line."""
+    return F.substring_index(text, "\t", 1).alias("key"), F.substring_index(text, "\t", -1).alias("value")
 
 
-def literal(value: Column) -> Column:
-    """A number, ``true``, ``false`` or ``null`` as written. For other kinds it is none of those."""
-    return F.substring_index(value, "|", 1)
+def each(fields: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """The array of ``body(key, value)`` over ``fields``."""
+    return F.transform(F.array_remove(lines(fields), ""), lambda text: body(*key_and_value(text)))
 
 
-def _is_container(value: Column) -> Column:
-    return F.substring(value, 1, 1).isin("[", "{")
+def keys(fields: Column) -> Column:
+    """The array of the keys of ``fields``."""
+    return F.regexp_extract_all(fields, F.lit(r"\n([^\t]*)"))
 
 
-def _unmarked(container: Column) -> Column:
-    return F.regexp_replace(container, _MARKED_SCALAR, "$1$2$3$4")
+def value_at(fields: Column, *any_of: Column) -> Column:
+    """The value of the last of the ``fields`` whose key is among ``any_of``."""
+    rest = fields
+    for key in any_of:
+        rest = F.call_function("substring_index", rest, line(key, F.lit("")), F.lit(-1))
+    return F.nullif(F.substring_index(rest, "\n", 1), F.lit(""))
 
 
-def as_string(value: Column) -> Column:
-    """The text of a JSON string; NULL for every other kind."""
-    return F.when(value.startswith("|"), F.substr(value, F.lit(2)))
+def value_of(fields: Column, name: str) -> Column:
+    """The value of the field called ``name``."""
+    return value_at(fields, F.lit(f'"{name}"') if name.isidentifier() else quoted(F.lit(name)))
 
 
-def as_text(value: Column) -> Column:
-    """A value as a key: strings unchanged, other scalars as written, containers as the empty text."""
-    return as_string(value).when(_is_container(value), "").otherwise(literal(value))
+def without(fields: Column, names: Iterable[str]) -> Column:
+    """The ``fields`` that have none of ``names``, which must be identifiers."""
+    return F.regexp_replace(fields, rf'(?:\n"(?:{"|".join(names)})"\t[^\n]*)++', "")
 
 
-def as_cell(value: Column) -> Column:
-    """A value as a table cell: strings unchanged, JSON null as NULL, the rest as compact JSON."""
-    return as_string(value).when(_is_container(value), _unmarked(value)).when(~value.startswith("n"), literal(value))
+def object_text(fields: Column) -> Column:
+    """``fields`` as a compact JSON object."""
+    members = F.replace(F.replace(F.substr(fields, F.lit(2)), F.lit("\n"), F.lit(",")), F.lit("\t"), F.lit(":"))
+    return F.concat(F.lit("{"), members, F.lit("}"))
+
+
+def compact(text: Column) -> Column:
+    """Valid JSON ``text`` without white space between its tokens."""
+    return F.regexp_replace(text, _LOOSE_SPACE, "$1")
 
 
 def quoted(text: Column) -> Column:
     """``text`` as a JSON string."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+    return F.when(text.rlike(r'\A[^"\\\x00-\x1f]*\z'), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(escaped)
 
 
-def as_json(value: Column) -> Column:
-    """A value as compact JSON."""
-    return (
-        F.when(value.startswith("|"), quoted(as_string(value)))
-        .when(_is_container(value), _unmarked(value))
-        .otherwise(literal(value))
-    )
+def kind(value: Column) -> Column:
+    """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
+    result = F.when(value.isNull(), None)
+    for character, name in _KIND_BY_FIRST_CHARACTER.items():
+        result = result.when(value.startswith(character), name)
+    return result.otherwise("number")
 
 
-def object_text(fields: Column) -> Column:
-    """A map to marked values as a compact JSON object."""
-    members = F.transform(
-        F.map_entries(fields), lambda entry: F.concat_ws(":", quoted(entry["key"]), as_json(entry["value"]))
-    )
-    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
+def unquoted(scalar: Column) -> Column:
+    """The text of a JSON string, such as a key. Any other scalar stays as it is written."""
+    return F.when(scalar.contains("\\"), F.parse_json(scalar).cast("string")).otherwise(F.replace(scalar, F.lit('"')))
 
 
-def compact(text: Column, fields: Column) -> Column:
-    """Valid JSON ``text`` without white space between tokens and without repeated top-level names.
+def as_text(value: Column) -> Column:
+    """A value as a grouping key: strings unchanged, other scalars as written, containers as the empty text."""
+    return F.when(_is_container(value), "").otherwise(unquoted(value))
 
-    ``fields`` is ``object_fields(text)``. A plain object with one ``":`` per field has nothing to
-    remove, so most messages pass untouched.
-    """
-    separators = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('":'), F.lit(":")))
-    return (
-        F.when(text.rlike(_PLAIN_OBJECT) & (separators == F.size(fields)), text)
-        .when(F.size(F.json_object_keys(text)) > F.size(fields), object_text(fields))
-        .otherwise(F.regexp_replace(text, _LOOSE_SPACE, "$1"))
-    )
+
+def as_cell(value: Column) -> Column:
+    """A value as a table cell: strings unchanged, JSON null as NULL, the rest as compact JSON."""
+    return F.when(value.startswith('"'), unquoted(value)).when(value != "null", value)
+
+
+def _is_container(value: Column) -> Column:
+    return F.substring(value, 1, 1).isin("[", "{")

@@ -46,13 +46,13 @@ def lenient_long(text: Column) -> Column:
     )
 
 
-def json_price(value: Column) -> Column:
-    """The price in a marked JSON value: numbers and strings leniently, ``true`` as 1, the rest as 0."""
-    return F.when(J.literal(value) == "true", 1).otherwise(J.bind(J.as_text(value), lenient_long))
+def price_text(value: Column) -> Column:
+    """The text in which ``lenient_long`` finds the price of a JSON value; ``true`` counts as 1."""
+    return F.when(value == "true", "1").otherwise(J.as_text(value))
 
 
 def price_treatment(value: Column) -> Column:
-    """What ``json_price`` has to do to a marked value; the first that fits of
+    """What the lenient reading has to do to a JSON value; the first that fits of
 
     ``missing``, ``defaulted`` (no decimal), ``clamped``, ``truncated`` (a non-zero fraction is cut),
     ``plain`` (a string of digits) and ``converted``.
@@ -65,11 +65,11 @@ def price_treatment(value: Column) -> Column:
             .when(~text.rlike(_DECIMAL), "defaulted")
             .when(_whole_part(sign, digits, width).isNull(), "clamped")
             .when(F.length(F.rtrim(digits, F.lit("0"))) > width, "truncated")
-            .when(J.as_string(value).rlike(r"\A[0-9]+\z"), "plain")
+            .when(value.startswith('"') & text.rlike(r"\A[0-9]+\z"), "plain")
             .otherwise("converted")
         )
 
-    return F.when(J.as_string(value).rlike(_SHORT_DIGITS), "plain").otherwise(J.bind(J.as_text(value), treatment))
+    return F.when(value.rlike(r'\A"[0-9]{1,18}"\z'), "plain").otherwise(J.bind(J.as_text(value), treatment))
 
 
 def listed_amount(price: Column) -> Column:

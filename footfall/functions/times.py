@@ -95,9 +95,14 @@ def week_of(time: Column) -> Column:
     return F.trunc(time.cast("date"), "week")
 
 
+def is_readable_time(text: Column) -> Column:
+    """Whether ``text`` has exactly the senders' format, with a day from 1 to 31 in any month."""
+    return text.rlike(_EVENT_TIME)
+
+
 def strict_time(text: Column) -> Column:
     """The time that ``text`` names in exactly the senders' format; NULL if there is no such time."""
-    return F.when(text.rlike(_EVENT_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(is_readable_time(text), text.try_cast("timestamp_ntz"))
 
 
 def clamped_time(text: Column) -> Column:
@@ -105,7 +110,7 @@ def clamped_time(text: Column) -> Column:
     month_end = F.last_day(F.substring(text, 1, 7).try_cast("date")).cast("string")
     clamped = F.concat(F.least(F.substring(text, 1, 10), month_end), F.substring(text, 11, 13))
     real = F.when(F.substring(text, 9, 2) <= "28", text).otherwise(clamped)
-    return F.when(text.rlike(_EVENT_TIME), real.try_cast("timestamp_ntz"))
+    return F.when(is_readable_time(text), real.try_cast("timestamp_ntz"))
 
 
 def event_time(text: Column, zone: str | None = None) -> Column:

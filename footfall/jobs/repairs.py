@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.prices import parse_threshold
 from footfall.operators.branches import PRICE_TOPIC, price_side
-from footfall.operators.events import event_cells, with_price
+from footfall.operators.events import with_cells, with_price
 from footfall.operators.landing import envelopes_of
 from footfall.sinks.parquet import VersionedTable, folder_name_of
 from footfall.sinks.tables import ParquetTables
@@ -64,8 +64,8 @@ def rebranch(landed: DataFrame, threshold: str | int, path: str) -> DataFrame:
 
 def insert_missing(messages: DataFrame, tables: ParquetTables) -> None:
     """Replay enveloped ``messages`` and insert each distinct event that its table does not hold yet."""
-    sent = envelopes_of(messages).select(
-        F.col("topic").alias("table_name"), "message_id", *event_cells(F.col("envelope.payload")), F.lit(False).alias("is_landed")
+    sent = with_cells(envelopes_of(messages)).select(
+        F.col("topic").alias("table_name"), "message_id", *EVENT_COLUMNS, F.lit(False).alias("is_landed")
     )
     # One grouping of both sides treats NULLs as equal and combines copies before the shuffle.
     missing = (

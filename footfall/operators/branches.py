@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
-from footfall.functions.prices import json_price, parse_threshold
-from footfall.operators.events import field
+from footfall.functions.prices import parse_threshold
+from footfall.operators.events import with_event_price, with_values
 
 DEFAULT_THRESHOLD = 50_000
 
@@ -48,46 +48,47 @@ def gender_side(gender: Column, other: str | None = None) -> Column:
     return F.coalesce(first_match({side: gender == code for code, side in GENDER_BRANCHES.items()}), F.lit(other))
 
 
+def with_criteria(events: DataFrame) -> DataFrame:
+    """Add the ``price`` and ``gender`` that parsed events are routed by. Catalyst drops the one not used."""
+    return with_values(with_event_price(events), ["gender"], J.as_text)
+
+
 def price_topic(threshold: Column, spelling: Column) -> Column:
-    """An event's topic under the price split; the name spells the threshold as it was asked for."""
+    """The topic of a ``price``; its name spells the threshold as it was asked for."""
     above, below = (F.format_string(PRICE_TOPIC, F.lit(side), spelling) for side in PRICE_BRANCHES)
-    return J.bind(json_price(field("total_price")) >= threshold, lambda high: F.when(high, above).when(~high, below))
+    return F.when(F.col("price") >= threshold, above).when(F.col("price") < threshold, below)
 
 
 def gender_topic() -> Column:
-    """An event's topic under the gender split, or NULL."""
-    gender = J.as_string(field("gender"))
-    return first_match({GENDER_TOPIC % side: gender == code for code, side in GENDER_BRANCHES.items()})
+    """The topic of a ``gender``, or NULL."""
+    return first_match({GENDER_TOPIC % side: F.col("gender") == code for code, side in GENDER_BRANCHES.items()})
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class BranchRule:
     """How the branch job routes events.
 
-    ``topic`` builds the expression that names an event's topic, or is NULL to drop it. Events that
-    lack one of the ``needed`` fields are quarantined.
+    ``topic`` is an expression over an event's ``price``, ``gender`` and ``fields`` that names its
+    topic, or is NULL to drop it. Events that lack one of the ``needed`` fields are quarantined.
     """
 
     name: str
     needed: tuple[str, ...]
-    topic: Callable[[], Column]
+    topic: Column
     sink_names: tuple[str, ...] = ()
 
     @classmethod
     def by_price(cls, threshold: str | int) -> BranchRule:
         """Prices from ``threshold`` on to ``above-N-topic``, all others to ``below-N-topic``."""
-        number = parse_threshold(threshold)
-        return cls(
-            f"price_{threshold}",
-            ("total_price",),
-            lambda: price_topic(F.lit(number), F.lit(str(threshold))),
-            tuple(PRICE_SINK % (side, threshold) for side in PRICE_BRANCHES),
-        )
+        topic = price_topic(F.lit(parse_threshold(threshold)), F.lit(str(threshold)))
+        sinks = tuple(PRICE_SINK % (side, threshold) for side in PRICE_BRANCHES)
+        return cls(f"price_{threshold}", ("total_price",), topic, sinks)
 
     @classmethod
     def by_gender(cls) -> BranchRule:
         """``F`` to ``female-topic`` and ``M`` to ``male-topic``."""
-        return cls("gender", ("gender",), gender_topic, tuple(GENDER_SINK % side for side in GENDER_BRANCHES.values()))
+        sinks = tuple(GENDER_SINK % side for side in GENDER_BRANCHES.values())
+        return cls("gender", ("gender",), gender_topic(), sinks)
 
     @classmethod
     def of(cls, criterion: str | None, value: str | int | None = None) -> BranchRule:

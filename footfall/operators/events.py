@@ -4,14 +4,14 @@ A *record* is a row of the input topic. It holds an *event* if its ``msg_value``
 object; field names are top-level and case-sensitive, and a repeated name's last value wins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
-from footfall.functions.prices import json_price, lenient_long
-from footfall.functions.times import clamped_time, event_time, strict_time
+from footfall.functions.prices import lenient_long, price_text
+from footfall.functions.times import event_time, is_readable_time, strict_time
 from footfall.operators.frames import with_evaluated
 from footfall.operators.ordering import last_per_key
 from footfall.sources.schemas import EVENT_FIELDS
@@ -23,7 +23,7 @@ NEEDED_FIELDS = ("Uid", "evt_time", "gender", "total_price")
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Add ``fields``, the event's marked values by name; NULL for a record that holds no event."""
+    """Add ``fields``, the event's top-level fields; NULL for a record that holds no event."""
     return with_evaluated(records, "fields", J.object_fields(F.col("msg_value")))
 
 
@@ -32,14 +32,31 @@ def events_of(records: DataFrame) -> DataFrame:
     return with_fields(records).where(F.col("fields").isNotNull())
 
 
-def field(name: str | Column) -> Column:
-    """The marked value of one of the ``fields``; NULL if it is absent."""
-    return F.col("fields")[name]
+def field(name: str) -> Column:
+    """The JSON value of one of the ``fields``; NULL if it is absent."""
+    return J.value_of(F.col("fields"), name)
 
 
-def event_cells(fields: Column) -> list[Column]:
-    """The six event fields as table cells, under their lower-case names."""
-    return [J.as_cell(fields[name]).alias(name.lower()) for name in EVENT_FIELDS]
+def with_values(events: DataFrame, names: Sequence[str], reading: Callable[[Column], Column]) -> DataFrame:
+    """Add a ``reading`` of each named field under its lower-case name. Two steps, so that each is looked up once."""
+    looked_up = events.withColumns({name.lower(): field(name) for name in names})
+    return looked_up.withColumns({name.lower(): reading(F.col(name.lower())) for name in names})
+
+
+def with_cells(events: DataFrame) -> DataFrame:
+    """Add the six event fields as table cells."""
+    return with_values(events, EVENT_FIELDS, J.as_cell)
+
+
+def with_event_price(events: DataFrame) -> DataFrame:
+    """Add ``price``, the lenient reading of the field ``total_price``; NULL if that is absent."""
+    return with_price(with_values(events, ["total_price"], price_text)).drop("total_price")
+
+
+def with_event_time(events: DataFrame, zone: str | None = None) -> DataFrame:
+    """Add ``event_time``, the exit rule's reading of the field ``evt_time``; NULL if that is absent."""
+    texts = with_values(events, ["evt_time"], J.as_text)
+    return texts.withColumn("event_time", event_time(F.col("evt_time"), zone)).drop("evt_time")
 
 
 def unreadable_reason(otherwise: str) -> Column:
@@ -60,36 +77,33 @@ def with_rejection(records: DataFrame, needed: Sequence[str]) -> DataFrame:
 
 def faults(records: DataFrame) -> DataFrame:
     """One row per record and ``reason`` for which some job would refuse it or be misled by it."""
-    time = field("evt_time")
-    bad_time = F.when(time.isNotNull() & J.bind(J.as_text(time), clamped_time).isNull(), "bad_time")
+    bad_time = F.when(~is_readable_time(F.col("evt_time")), "bad_time")
     reasons = F.when(F.col("fields").isNull(), F.array(unreadable_reason("not_object"))).otherwise(
         F.array_compact(F.array(*map(_missing, NEEDED_FIELDS), bad_time))
     )
-    return with_fields(records).withColumn("reason", F.explode(reasons)).drop("fields")
-
-
-def json_event_time(zone: str | None = None) -> Column:
-    """The exit rule's reading of the event's ``evt_time``; NULL if the field is absent."""
-    return J.bind(J.as_text(field("evt_time")), lambda text: event_time(text, zone))
+    checked = with_values(with_fields(records), ["evt_time"], J.as_text)
+    return checked.select(*records.columns, F.explode(reasons).alias("reason"))
 
 
 def typed_events(events: DataFrame) -> DataFrame:
     """Events with typed columns. Unknown fields are kept in ``extras`` as JSON; absent ones are NULL."""
-    unknown = F.map_filter("fields", lambda name, _: ~name.isin(*EVENT_FIELDS))
-    return events.select(
+    extras = J.each(J.without(F.col("fields"), EVENT_FIELDS), lambda key, value: F.struct(J.unquoted(key), value))
+    texts = ("t", "intag", "Uid", "gender")
+    return with_values(with_event_price(with_event_time(events)), texts, J.as_text).select(
         "record_id",
         "arrived_at",
         F.col("arrived_at").cast("date").alias("arrival_date"),
-        *(J.as_text(field(name)).alias(name.lower()) for name in ("t", "intag", "Uid", "gender")),
-        json_event_time().alias("event_time"),
-        json_price(field("total_price")).alias("price"),
-        F.transform_values(unknown, lambda _, value: J.as_json(value)).alias("extras"),
+        *map(str.lower, texts),
+        "event_time",
+        "price",
+        F.map_from_entries(extras).alias("extras"),
     )
 
 
 def keyed_by_user(records: DataFrame) -> DataFrame:
     """The events that have a ``Uid`` field, with its text as ``uid``. The record's own key plays no role."""
-    return with_fields(records).where(field("Uid").isNotNull()).withColumn("uid", J.as_text(field("Uid")))
+    values = with_evaluated(records, "uid", J.value_of(J.object_fields(F.col("msg_value")), "Uid"))
+    return values.where(F.col("uid").isNotNull()).withColumn("uid", J.as_text(F.col("uid")))
 
 
 def latest_per_user(records: DataFrame) -> DataFrame:

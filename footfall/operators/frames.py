@@ -14,7 +14,7 @@ def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst copies a projected expression into every later filter that mentions it, but leaves
     the output of a generator alone. Filters on the other columns are still pushed down.
     """
-    return frame.withColumn(name, F.explode(F.array(value)))
+    return frame.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
 def spread(scan: DataFrame, *key: str) -> DataFrame:
@@ -26,7 +26,7 @@ def spread(scan: DataFrame, *key: str) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` while several outputs are written from it. Lost partitions are recomputed."""
-    frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield frame
     finally:

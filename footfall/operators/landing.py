@@ -1,95 +1,89 @@
 """From enveloped messages to table rows.
 
-A *landing row* is what a table sink takes: ``topic``, ``message_id``, ``arrived_at``, ``msg_key`` and
-three parallel arrays with one entry per declared field: the column ``names``, the declared
-``types`` and the payload's marked ``values``.
+A *landing row* is what a table sink takes: ``topic``, ``message_id``, ``arrived_at``, ``msg_key``,
+the ``declared`` keys and types, and the ``fields`` that are declared.
 """
 
-from collections.abc import Callable
+import json
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
-from footfall.functions.envelopes import unwrap
+from footfall.functions.envelopes import declarations, unwrap
 from footfall.operators.events import unreadable_reason
 from footfall.operators.frames import with_evaluated
 from footfall.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS
 
-ColumnNaming = Callable[[Column], Column]
+ColumnNaming = Callable[[str], str]
 
-_DELIVERY = ("topic", "message_id", "arrived_at", "msg_key")
-
-
-def lower_case(field_name: Column) -> Column:
-    """Column naming: a field's name in lower case, so that ``Uid`` and ``uid`` share a column."""
-    return F.lower(field_name)
+# The column type of a field whose declarations, ``null`` aside, all agree. Any other column is text.
+COLUMN_TYPES = {"number": "double", "boolean": "boolean"}
 
-
-def exact_event_fields(field_name: Column) -> Column:
-    """Column naming: like ``lower_case``, but a look-alike such as ``uid`` lands beside ``Uid``, as ``uid_``."""
-    name = F.lower(field_name)
-    look_alike = F.rtrim(name, F.lit("_")).isin(*EVENT_COLUMNS) & ~field_name.isin(*EVENT_FIELDS)
-    return F.when(look_alike, F.concat(name, F.lit("_"))).otherwise(name)
+_DELIVERY = ("topic", "message_id", "arrived_at", "msg_key")
 
 
 def with_envelope(messages: DataFrame) -> DataFrame:
-    """Add ``envelope``, with its declared ``names`` and ``types`` and its ``payload``; NULL for any other message."""
-    return with_evaluated(messages, "envelope", unwrap(F.col("msg_value")))
+    """Add each envelope's ``declared`` keys and types and its payload's ``fields``; NULL for any other message."""
+    return (
+        with_evaluated(messages, "envelope", unwrap(F.col("msg_value")))
+        .withColumns({"declared": declarations(F.col("envelope.schema")), "fields": F.col("envelope.payload")})
+        .drop("envelope")
+    )
 
 
 def envelopes_of(messages: DataFrame) -> DataFrame:
-    """The messages that are envelopes, with their ``envelope``."""
-    return with_envelope(messages).where(F.col("envelope").isNotNull())
+    """The messages that are envelopes, with ``declared`` and ``fields``."""
+    return with_envelope(messages).where(F.col("fields").isNotNull())
 
 
 def no_envelope_reason() -> Column:
     """``no_message``, ``malformed`` or ``not_envelope``; NULL for an envelope."""
-    return F.when(F.col("envelope").isNull(), unreadable_reason("not_envelope"))
+    return F.when(F.col("fields").isNull(), unreadable_reason("not_envelope"))
 
 
-def landing_rows(envelopes: DataFrame, naming: ColumnNaming = lower_case) -> DataFrame:
-    """The landing rows of ``envelopes_of`` messages. Payload fields that are not declared are ignored."""
-    return envelopes.select(
-        *_DELIVERY,
-        F.transform("envelope.names", naming).alias("names"),
-        "envelope.types",
-        F.transform("envelope.names", lambda name: F.col("envelope.payload")[name]).alias("values"),
-    )
+def with_declared_fields(messages: DataFrame) -> DataFrame:
+    """``with_envelope``, but ``fields`` has exactly the declared ones: an absent value is JSON null."""
+
+    def declared_field(key: Column) -> Column:
+        return J.line(key, F.coalesce(J.value_at(F.col("fields"), key), F.lit("null")))
+
+    return with_envelope(messages).withColumn("fields", F.array_join(F.transform("declared.key", declared_field), ""))
+
+
+def landing_rows(messages: DataFrame) -> DataFrame:
+    """The landing rows of the envelopes among ``with_declared_fields`` messages."""
+    return messages.where(F.col("fields").isNotNull()).select(*_DELIVERY, "declared", "fields")
 
 
 def landing_rows_of_events(events: DataFrame) -> DataFrame:
     """The landing rows that the envelopes of parsed ``events`` would give, without parsing those again."""
-    return events.select(
-        *_DELIVERY,
-        F.transform(F.map_keys("fields"), lower_case).alias("names"),
-        F.transform(F.map_values("fields"), J.kind).alias("types"),
-        F.map_values("fields").alias("values"),
-    )
+    declared = J.each(F.col("fields"), lambda key, value: F.struct(key.alias("key"), J.kind(value).alias("type")))
+    return events.select(*_DELIVERY, declared.alias("declared"), "fields")
 
 
-def clear_of(names: Column, reserved: tuple[str, ...]) -> Column:
-    """Column names with one more leading underscore wherever they could be taken for a ``reserved`` one."""
-    stems = [name.lstrip("_") for name in reserved]
-    return F.transform(
-        names,
-        lambda name: F.when(
-            name.startswith("_") & F.ltrim(name, F.lit("_")).isin(*stems), F.concat(F.lit("_"), name)
-        ).otherwise(name),
-    )
+def exact_event_fields(field_name: str) -> str:
+    """Column naming: lower case, but a look-alike such as ``uid`` lands beside ``Uid``, as ``uid_``."""
+    name = field_name.lower()
+    return f"{name}_" if name.rstrip("_") in EVENT_COLUMNS and field_name not in EVENT_FIELDS else name
 
 
-def values_by_column() -> Column:
-    """A landing row as a map from column to marked value. Among colliding names the last wins."""
-    names, values = F.col("names"), F.col("values")
-    return F.when(J.has_repeats(names), J.last_value_wins(names, values)).otherwise(F.map_from_arrays(names, values))
+def keys_by_column(keys: Iterable[str], naming: ColumnNaming, reserved: Collection[str]) -> dict[str, list[str]]:
+    """The columns that fields with ``keys`` fill, the event columns first.
 
+    A name that could be taken for a ``reserved`` one gets one more leading underscore.
+    """
+    stems = {name.lstrip("_") for name in reserved}
+    columns = defaultdict(list)
+    for key in keys:
+        name = naming(json.loads(key))
+        columns[f"_{name}" if name.startswith("_") and name.lstrip("_") in stems else name].append(key)
+    return {name: columns[name] for name in (*EVENT_COLUMNS, *sorted(columns)) if name in columns}
 
-def column_type(declared_type: Column) -> Column:
-    """Aggregate: ``double`` or ``boolean`` if all declarations other than ``null`` agree on it, else ``string``."""
-    stated = F.when(declared_type != "null", declared_type)
-    return (
-        F.when(F.bool_and(stated == "number"), "double")
-        .when(F.bool_and(stated == "boolean"), "boolean")
-        .otherwise("string")
-    )
+
+def with_column_values(rows: DataFrame, keys: Iterable[Sequence[str]]) -> tuple[DataFrame, list[Column]]:
+    """Look up one JSON value per group of ``keys``, of which the last field wins; returns the new columns too."""
+    values = {f"_{place}": J.value_at(F.col("fields"), *map(F.lit, group)) for place, group in enumerate(keys)}
+    return rows.select(*_DELIVERY, *(value.alias(name) for name, value in values.items())), list(map(F.col, values))

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from footfall.functions.prices import lenient_long
 from footfall.jobs.history import split_to_folders, store_user_sketches
 from footfall.operators.branches import DEFAULT_THRESHOLD, BranchRule
-from footfall.operators.events import event_cells
+from footfall.operators.events import with_cells
 from footfall.operators.landing import with_envelope
 from footfall.operators.runs import refused_calls
 from footfall.plans import inputs
 from footfall.reports import branches
 from footfall.session import new_workspace
+from footfall.sources.schemas import EVENT_COLUMNS
 from footfall.sources.tables import read_table, table_source
 from footfall.streaming.branching import BranchJob, ScheduledBranchJob
 
@@ -19,8 +20,8 @@ from footfall.streaming.branching import BranchJob, ScheduledBranchJob
 def _run_branch_job(spark: SparkSession, data_dir: str, rule: BranchRule) -> DataFrame:
     destination, workspace = inputs.scratch_destination(spark, "branch")
     BranchJob(spark, rule, table_source(data_dir, "web_log_topic"), destination, f"{workspace}/checkpoint").drain()
-    return with_envelope(destination.topics.read()).select(
-        F.col("message_id").alias("record_id"), "topic", "msg_key", *event_cells(F.col("envelope.payload"))
+    return with_cells(with_envelope(destination.topics.read())).select(
+        F.col("message_id").alias("record_id"), "topic", "msg_key", *EVENT_COLUMNS
     )
 
 

@@ -1,13 +1,15 @@
 """Envelopes and their landing: what they hold, what a sink would make of them, and what it lost."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
 from footfall.functions.envelopes import wrap
-from footfall.operators.events import with_fields
+from footfall.operators.events import with_fields, with_values
 from footfall.operators.frames import with_evaluated
-from footfall.operators.landing import column_type, envelopes_of, lower_case, no_envelope_reason, with_envelope
+from footfall.operators.landing import COLUMN_TYPES, envelopes_of, no_envelope_reason, with_envelope
 from footfall.operators.subscriptions import connector_patterns, whole_name_pattern
 from footfall.sources.schemas import EVENT_COLUMNS
 
@@ -15,36 +17,36 @@ from footfall.sources.schemas import EVENT_COLUMNS
 STRICT_SINK_TYPES = ("string", "boolean")
 
 
-def _declared() -> Column:
-    return F.arrays_zip(F.col("envelope.names").alias("field"), F.col("envelope.types").alias("type"))
-
-
 def wrapped(records: DataFrame) -> DataFrame:
     """Every record that is JSON, of whatever kind, with its field names and types and its ``envelope``."""
-    text = F.col("msg_value")
+    text, fields = F.col("msg_value"), F.col("fields")
     return (
         with_fields(records)
-        .where(F.col("fields").isNotNull() | J.is_json(text))
+        .where(fields.isNotNull() | J.is_json(text))
         .select(
             "record_id",
             "msg_key",
-            F.coalesce(F.map_keys("fields"), F.array()).alias("field_names"),
-            F.coalesce(F.transform(F.map_values("fields"), J.kind), F.array()).alias("field_types"),
-            wrap(text, F.col("fields")).alias("envelope"),
+            F.coalesce(J.each(fields, lambda key, _: J.unquoted(key)), F.array()).alias("field_names"),
+            F.coalesce(J.each(fields, lambda _, value: J.kind(value)), F.array()).alias("field_types"),
+            wrap(text, fields).alias("envelope"),
         )
     )
 
 
 def decoded(messages: DataFrame) -> DataFrame:
     """One row per declared field of each envelope, its value in the column of its type. Nothing is converted."""
-    declared, value = F.col("entry.type"), F.col("envelope.payload")[F.col("entry.field")]
-    entries = envelopes_of(messages.distinct()).select("*", F.posexplode(_declared()).alias("field_no", "entry"))
-    text = F.col("text")
-    return entries.withColumn("text", F.when(J.kind(value) == declared, J.as_cell(value))).select(
+    declared, value, text = F.col("entry.type"), F.col("value"), F.col("text")
+    entries = (
+        envelopes_of(messages.distinct())
+        .select("message_id", "topic", "fields", F.posexplode("declared").alias("field_no", "entry"))
+        .withColumn("value", J.value_at(F.col("fields"), F.col("entry.key")))
+        .withColumn("text", F.when(J.kind(value) == declared, J.as_cell(value)))
+    )
+    return entries.select(
         "message_id",
         "field_no",
         "topic",
-        F.col("entry.field").alias("field_name"),
+        J.unquoted(F.col("entry.key")).alias("field_name"),
         declared.alias("declared_type"),
         F.when(declared.isin("string", "array", "object"), text).alias("string_value"),
         F.when(declared == "number", text).cast("double").alias("number_value"),
@@ -55,30 +57,37 @@ def decoded(messages: DataFrame) -> DataFrame:
 def dead_letters(messages: DataFrame) -> DataFrame:
     """The messages that a strict sink would refuse, unchanged, with the first ``reason`` and its ``field_name``."""
 
-    def first_field(has_fault) -> Column:
-        return F.get(F.filter(_declared(), has_fault), 0)["field"]
+    def first_field(has_fault: Callable[[Column], Column]) -> Column:
+        return F.get(F.filter("declared", has_fault), 0)["key"]
 
     def disagrees(entry: Column) -> Column:
-        return ~J.kind(F.col("envelope.payload")[entry["field"]]).isin(entry["type"], "null")
+        return ~J.bind(J.value_at(F.col("fields"), entry["key"]), J.kind).isin(entry["type"], "null")
 
     faulty = F.struct(
         first_field(lambda entry: ~entry["type"].isin(*STRICT_SINK_TYPES)).alias("unknown_type"),
         first_field(disagrees).alias("type_mismatch"),
     )
-    field_name = F.coalesce("faulty.unknown_type", "faulty.type_mismatch")
+    key = F.coalesce("faulty.unknown_type", "faulty.type_mismatch")
     fault = F.when(F.col("faulty.unknown_type").isNotNull(), "unknown_type").otherwise("type_mismatch")
     return (
         with_evaluated(with_envelope(messages.distinct()), "faulty", faulty)
-        .where(F.col("envelope").isNull() | field_name.isNotNull())
-        .select(*messages.columns, F.coalesce(no_envelope_reason(), fault).alias("reason"), field_name.alias("field_name"))
+        .where(F.col("fields").isNull() | key.isNotNull())
+        .select(
+            *messages.columns,
+            F.coalesce(no_envelope_reason(), fault).alias("reason"),
+            J.unquoted(key).alias("field_name"),
+        )
     )
 
 
 def schema_changes(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """The columns that landing ``messages`` in a database would create, given the tables named in ``landed``."""
-    declared = envelopes_of(messages.distinct()).select("topic", "arrived_at", "message_id", F.inline(_declared()))
-    columns = declared.groupBy(F.col("topic").alias("table_name"), lower_case(F.col("field")).alias("column_name")).agg(
-        column_type(F.col("type")).alias("column_type"),
+    declared = envelopes_of(messages.distinct()).select("topic", "arrived_at", "message_id", F.inline("declared"))
+    stated = F.nullif("type", F.lit("null"))
+    agreed = (F.when(F.bool_and(stated == kind), column_type) for kind, column_type in COLUMN_TYPES.items())
+    column_name = F.lower(J.unquoted(F.col("key"))).alias("column_name")
+    columns = declared.groupBy(F.col("topic").alias("table_name"), column_name).agg(
+        F.coalesce(*agreed, F.lit("string")).alias("column_type"),
         F.count_distinct("message_id").alias("messages"),
         F.min(F.struct("arrived_at", "message_id"))["message_id"].alias("first_message_id"),
     )
@@ -119,8 +128,8 @@ def reconciliation(messages: DataFrame, landed: DataFrame) -> DataFrame:
 
     The tables have no key, so rows are matched by table, user and time text, as multisets.
     """
-    payload = F.col("envelope.payload")
-    sent = envelopes_of(messages.distinct()).select("topic", J.as_cell(payload["Uid"]), J.as_cell(payload["evt_time"]), F.lit(True))
+    payloads = with_values(envelopes_of(messages.distinct()), ["Uid", "evt_time"], J.as_cell)
+    sent = payloads.select("topic", "uid", "evt_time", F.lit(True))
     identities = (
         landed.select("table_name", "uid", "evt_time", F.lit(False).alias("is_sent"))
         .union(sent)

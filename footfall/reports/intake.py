@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
-from footfall.functions.prices import json_price, price_treatment
-from footfall.functions.times import clamped_time, epoch, event_time, format_time, millis_between, strict_time
-from footfall.operators.events import ARRIVAL_ORDER, distinct_events, events_of, field, keyed_by_user
+from footfall.functions.prices import price_treatment
+from footfall.functions.times import epoch, event_time, format_time, is_readable_time, millis_between, strict_time
+from footfall.operators.events import ARRIVAL_ORDER, distinct_events, events_of, field, keyed_by_user, with_event_price, with_values
 from footfall.operators.exits import IDLE_SECONDS
 from footfall.operators.ordering import with_neighbours
 from footfall.operators.quantiles import exact_percentiles
@@ -20,22 +20,20 @@ def field_profile(records: DataFrame) -> DataFrame:
 
     ``type_conflict`` marks the names that come with two or more types besides ``null``.
     """
-    # Every event has exactly one first row, a blank one if it has no fields; counting those counts events.
-    members = events_of(records).select("arrived_at", F.posexplode_outer("fields").alias("place", "field_name", "value"))
+    # Every event's fields begin with a blank line; counting those counts events.
+    lines = events_of(records).select("arrived_at", F.explode(J.lines(F.col("fields"))).alias("line"))
     counts = materialize(
-        members.groupBy("field_name", J.kind(F.col("value")).alias("field_type")).agg(
-            F.count("*").alias("events"),
-            F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("leading"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
+        lines.select("arrived_at", *J.key_and_value(F.col("line")))
+        .groupBy("key", J.kind(F.col("value")).alias("field_type"))
+        .agg(F.count("*").alias("events"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
     )
-    types = F.count_if(F.col("field_type") != "null").over(Window.partitionBy("field_name"))
-    return counts.where(F.col("field_name").isNotNull()).select(
-        "field_name",
+    is_blank = F.col("key") == ""
+    types = F.count_if(F.col("field_type") != "null").over(Window.partitionBy("key"))
+    return counts.where(~is_blank).select(
+        J.unquoted(F.col("key")).alias("field_name"),
         "field_type",
         "events",
-        (F.col("events") / counts.select(F.sum("leading")).scalar()).alias("share"),
+        (F.col("events") / counts.where(is_blank).select(F.sum("events")).scalar()).alias("share"),
         "first_seen",
         "last_seen",
         (types > 1).alias("type_conflict"),
@@ -44,7 +42,7 @@ def field_profile(records: DataFrame) -> DataFrame:
 
 def schema_versions(records: DataFrame) -> DataFrame:
     """Each day's distinct envelope schemas, as ``NAME:KIND,...`` in document order, flagged on their first day."""
-    members = F.transform(F.map_entries("fields"), lambda entry: F.concat_ws(":", entry["key"], J.kind(entry["value"])))
+    members = J.each(F.col("fields"), lambda key, value: F.concat_ws(":", J.unquoted(key), J.kind(value)))
     daily = (
         events_of(records)
         .groupBy(F.col("arrived_at").cast("date").alias("arrival_date"), F.array_join(members, ",").alias("signature"))
@@ -55,13 +53,12 @@ def schema_versions(records: DataFrame) -> DataFrame:
 
 def price_treatments(records: DataFrame) -> DataFrame:
     """Per day, how the lenient price reading treated events; ``defaulted`` ones fall silently to the lower branch."""
-    value = field("total_price")
     return (
-        events_of(records)
+        with_event_price(events_of(records).withColumn("value", field("total_price")))
         .select(
             F.col("arrived_at").cast("date").alias("arrival_date"),
-            price_treatment(value).alias("treatment"),
-            json_price(value).alias("price"),
+            price_treatment(F.col("value")).alias("treatment"),
+            "price",
         )
         .groupBy("arrival_date", "treatment")
         .agg(F.count("*").alias("events"), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
@@ -70,12 +67,10 @@ def price_treatments(records: DataFrame) -> DataFrame:
 
 def zoned_times(records: DataFrame, zone: str) -> DataFrame:
     """Each event's ``evt_time``, read as a local time in ``zone``, as an instant and shown in the zone again."""
-    text = F.col("text")
+    text = F.col("evt_time")
     return (
-        events_of(records)
-        .select("record_id", J.as_text(field("evt_time")).alias("text"))
-        .where(text.isNotNull())
-        .select("record_id", clamped_time(text).isNotNull().alias("parsed"), event_time(text, zone).alias("time"))
+        with_values(events_of(records).where(field("evt_time").isNotNull()), ["evt_time"], J.as_text)
+        .select("record_id", is_readable_time(text).alias("parsed"), event_time(text, zone).alias("time"))
         .select(
             "record_id",
             "parsed",

@@ -15,7 +15,7 @@ from footfall.folders import Folder, OwnFolder
 from footfall.operators.frames import no_rows
 
 _PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9._+-]{0,199}"
-_PART = "_part"
+PART = "_part"
 
 
 def folder_name(name: str) -> str:
@@ -31,9 +31,9 @@ def folder_name_of(name: Column) -> Column:
 def publish_parts(rows: DataFrame, part: Column, root: Folder, target: Callable[[str], Folder]) -> None:
     """Write ``rows`` in one pass, then move each ``part`` to its ``target`` unless that exists."""
     with root.staging() as staged:
-        rows.withColumn(_PART, part).write.partitionBy(_PART).parquet(staged.path)
+        rows.withColumn(PART, part).write.partitionBy(PART).parquet(staged.path)
         for child in staged.children():
-            place = target(child.removeprefix(f"{_PART}="))
+            place = target(child.removeprefix(f"{PART}="))
             if not place.exists():
                 (staged / child).move_to(place)
 

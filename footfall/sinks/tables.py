@@ -1,8 +1,8 @@
 """Landing tables: one insert-only table per topic, created and widened as fields appear."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable
-from functools import reduce
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.functions import json_values as J
-from footfall.operators.frames import few_rows, no_rows, quoted_name, with_evaluated
-from footfall.operators.landing import clear_of, values_by_column
-from footfall.sinks.parquet import folder_name, folder_name_of, publish_parts, read_folder
+from footfall.operators.frames import few_rows, no_rows
+from footfall.operators.landing import ColumnNaming, keys_by_column, with_column_values
+from footfall.session import side_by_side
+from footfall.sinks.parquet import PART, folder_name, folder_name_of, publish_parts, read_folder
 from footfall.sources.schemas import EVENT_COLUMNS
 
 # A load that declares more columns than this, over all its tables, is refused as runaway input.
@@ -20,7 +21,6 @@ MAX_COLUMNS_PER_LOAD = 100_000
 
 DELIVERY = "_delivery"
 _DELIVERY_TYPE = "struct<topic: string, message_id: bigint, msg_key: string>"
-_RESERVED = (DELIVERY, "_part")
 _PROFILE = "table_name string, column_name string, column_type string, row_count bigint, filled_count bigint"
 
 
@@ -34,22 +34,20 @@ class Tables(Protocol):
 class ParquetTables:
     """Landing tables as Parquet folders, ``path/TABLE/LOAD/``. Landing a load again adds nothing.
 
-    Every column is nullable text, so no value is lost when a field changes its JSON type. A table
-    is widened by files that have more columns. The struct ``_delivery`` tells where a row came from.
+    A field's column is named by ``naming``, so by default ``Uid`` and ``uid`` share one. Every
+    column is nullable text, so no value is lost when a field changes its JSON type. A table is
+    widened by files that have more columns. The struct ``_delivery`` tells where a row came from.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, naming: ColumnNaming = str.lower):
+        self.spark = spark
         self.folder = Folder(spark, path)
+        self.naming = naming
 
     def land(self, rows: DataFrame, load: str) -> None:
-        rows = rows.withColumn("names", clear_of(F.col("names"), _RESERVED))
-        cells = with_evaluated(rows, "cells", F.transform_values(values_by_column(), lambda _, value: J.as_cell(value)))
-        delivery = F.struct("topic", "message_id", "msg_key").alias(DELIVERY)
-        for columns, topics in _topics_by_layout(rows).items():
-            typed = cells.where(F.col("topic").isin(topics)).select(
-                *(F.col("cells")[name].alias(name) for name in columns), delivery
-            )
-            self._append(typed, load)
+        """Append landing rows. Tables that need the same columns share one write."""
+        writes = (partial(self._land_alike, rows, topics, columns, load) for topics, columns in self._layouts(rows))
+        side_by_side(self.spark, *writes)
 
     def land_stacked(self, rows: DataFrame, load: str) -> None:
         """Append rows that are already cells: ``table_name``, the event columns and maybe ``message_id``."""
@@ -57,17 +55,10 @@ class ParquetTables:
         delivery = F.struct("table_name", message_id, F.lit(None)).cast(_DELIVERY_TYPE)
         self._append(rows.select(*EVENT_COLUMNS, delivery.alias(DELIVERY)), load)
 
-    def _append(self, rows: DataFrame, load: str) -> None:
-        table = folder_name_of(F.col(DELIVERY)["topic"])
-        publish_parts(rows, table, self.folder, lambda name: self.folder / name / load)
-
     def read(self, table: str) -> DataFrame:
         """One table with every column it has gained; earlier rows are NULL in later columns."""
         return self._read(folder_name(table))
 
-    def _read(self, child: str) -> DataFrame:
-        return self.folder.spark.read.parquet((self.folder / child).path, mergeSchema=True, recursiveFileLookup=True)
-
     def read_stacked(self) -> DataFrame:
         """All tables as ``table_name``, ``message_id`` and the event columns."""
         schema = ", ".join([f"{DELIVERY} {_DELIVERY_TYPE}", *(f"{name} string" for name in EVENT_COLUMNS)])
@@ -77,33 +68,55 @@ class ParquetTables:
 
     def profile(self) -> DataFrame:
         """One row per table and column, with the table's rows and the column's non-NULL cells."""
-        tables = ((F.col(DELIVERY)["topic"], self._read(child)) for child in self.folder.children())
-        return column_profiles(self.folder.spark, tables, [DELIVERY])
+        tables = side_by_side(self.spark, *(partial(self._read, child) for child in self.folder.children()))
+        return column_profiles(self.spark, ((F.col(DELIVERY)["topic"], table) for table in tables), [DELIVERY])
+
+    def _layouts(self, rows: DataFrame) -> list[tuple[list[str], dict[str, list[str]]]]:
+        """The topics of a load, grouped by the columns they need, with the keys that fill each column."""
+        pairs = rows.select("topic", F.explode_outer(J.keys(F.col("fields"))).alias("key")).distinct()
+        keys = defaultdict(set)
+        for topic, key in few_rows(pairs, MAX_COLUMNS_PER_LOAD, "columns in one load"):
+            keys[topic].add(key)
+
+        def columns_of(topics: Iterable[str]) -> dict[str, list[str]]:
+            used = {key for topic in topics for key in keys[topic] if key is not None}
+            return keys_by_column(sorted(used), self.naming, (DELIVERY, PART))
+
+        alike = defaultdict(list)
+        for topic in keys:
+            alike[tuple(columns_of([topic]))].append(topic)
+        return [(topics, columns_of(topics)) for topics in alike.values()]
+
+    def _land_alike(self, rows: DataFrame, topics: list[str], columns: Mapping[str, Sequence[str]], load: str) -> None:
+        looked_up, values = with_column_values(rows.where(F.col("topic").isin(topics)), columns.values())
+        cells = (J.as_cell(value).alias(name) for name, value in zip(columns, values, strict=True))
+        self._append(looked_up.select(*cells, F.struct("topic", "message_id", "msg_key").alias(DELIVERY)), load)
 
+    def _append(self, rows: DataFrame, load: str) -> None:
+        table = folder_name_of(F.col(DELIVERY)["topic"])
+        publish_parts(rows, table, self.folder, lambda name: self.folder / name / load)
 
-def _topics_by_layout(rows: DataFrame) -> dict[tuple[str, ...], list[str]]:
-    """The topics of a load, grouped by the columns they declare, so that like tables share a write."""
-    pairs = rows.select("topic", F.explode_outer("names").alias("name")).distinct()
-    columns = defaultdict(list)
-    for topic, name in few_rows(pairs, MAX_COLUMNS_PER_LOAD, "columns in one load"):
-        columns[topic].extend([] if name is None else [name])
-    layouts = defaultdict(list)
-    for topic, names in columns.items():
-        layouts[tuple(names)].append(topic)
-    return layouts
+    def _read(self, child: str) -> DataFrame:
+        return self.spark.read.parquet((self.folder / child).path, mergeSchema=True, recursiveFileLookup=True)
 
 
-def column_profiles(spark: SparkSession, tables: Iterable[tuple[Column, DataFrame]], hidden: Collection[str]) -> DataFrame:
+def column_profiles(
+    spark: SparkSession, tables: Iterable[tuple[Column, DataFrame]], hidden: Collection[str]
+) -> DataFrame:
     """One row per column of each (name, table), except ``hidden`` ones, with its rows and non-NULL cells."""
     profiles = [no_rows(spark, _PROFILE)]
     for table_name, table in tables:
-        columns = [[name, kind] for name, kind in table.dtypes if name not in hidden]
-        filled = F.array(*(F.count(quoted_name(name)) for name, _ in columns)).cast("array<bigint>")
-        label = F.lit(columns).cast("array<array<string>>")[F.col("place")]
+        shown = {f"_{place}": column for place, column in enumerate(table.dtypes) if column[0] not in hidden}
+        counts = (F.struct(F.lit(name), F.lit(kind), F.count(place)) for place, (name, kind) in shown.items())
         profiles.append(
-            table.groupBy(table_name.alias("_table"))
-            .agg(F.count("*").alias("row_count"), filled.alias("filled"))
-            .select("*", F.posexplode("filled").alias("place", "filled_count"))
-            .select("_table", label[0], label[1], "row_count", "filled_count")
+            table.select("*", table_name)
+            .toDF(*(f"_{place}" for place in range(len(table.columns))), "table_name")
+            .groupBy("table_name")
+            .agg(
+                F.count("*").alias("row_count"),
+                F.array(*counts).cast("array<struct<name:string,type:string,filled:bigint>>").alias("columns"),
+            )
+            .select("*", F.inline("columns"))
+            .select("table_name", "name", "type", "row_count", "filled")
         )
     return reduce(DataFrame.union, profiles)

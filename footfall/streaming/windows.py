@@ -8,10 +8,10 @@ it ahead, no admitted event is ever dropped as late, and results do not depend o
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.prices import json_price, listed_amount
+from footfall.functions.prices import listed_amount
 from footfall.functions.times import from_instant, seconds, strict_time, to_instant
 from footfall.operators.branches import DEFAULT_THRESHOLD, gender_side, price_side
-from footfall.operators.events import field, with_fields
+from footfall.operators.events import with_event_price, with_fields
 from footfall.operators.exits import IDLE_SECONDS
 from footfall.operators.frames import cached, with_evaluated
 from footfall.operators.sessions import TIME_ORDER
@@ -61,7 +61,7 @@ class BranchWindowsJob(StreamJob):
     def transform(self, rows: DataFrame) -> DataFrame:
         price = F.col("price")
         return (
-            with_evaluated(with_fields(rows), "price", json_price(field("total_price")))
+            with_event_price(with_fields(rows))
             .groupBy(
                 F.window(to_instant(F.col("arrived_at")), self.window),
                 price_side(price, self.threshold, missing="rejected").alias("outcome"),
