@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from footfall.functions.times import at, format_time
 from footfall.operators.events import faults, typed_events, with_rejection
 from footfall.operators.frames import cached, few_rows
-from footfall.sinks.parquet import DailyTable, VersionedTable
+from footfall.sinks.parquet import DatedTable, VersionedTable
 from footfall.sources.schemas import EVENT_FIELDS, RECORDS
 
 # A user's gender code by the remainder of their id, for sources that have no gender of their own.
 _GENDER_CODES = ["F", "M", "U"]
 _MAX_DAYS = 100_000
 
-TYPED_EVENTS = (
+STORED_EVENTS = (
     "record_id bigint, arrived_at timestamp_ntz, arrival_date date, t string, intag string, uid string,"
     " gender string, event_time timestamp_ntz, price bigint, extras map<string,string>"
 )
+SET_ASIDE = f"{RECORDS}, reason string, arrival_date date"
 
 
 class BadRecordError(ValueError):
@@ -69,20 +70,19 @@ class EventStore:
     """The typed event table and its quarantine, both laid out by arrival date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.events = DailyTable(spark, f"{path}/events", TYPED_EVENTS, "arrival_date")
-        self.quarantine = DailyTable(spark, f"{path}/quarantine", f"{RECORDS}, reason string, arrival_date date", "arrival_date")
+        self.events = DatedTable(spark, f"{path}/events", STORED_EVENTS, "arrival_date")
+        self.quarantine = DatedTable(spark, f"{path}/quarantine", SET_ASIDE, "arrival_date")
 
     def ingest(self, records: DataFrame, day: date | None = None) -> None:
         """Replace ``day`` with what ``records`` hold for it or, without one, every day on which they arrived."""
         arrival = F.col("arrived_at")
         dated = records.withColumn("arrival_date", arrival.cast("date"))
         if day is None:
-            present = dated.select(F.col("arrival_date").cast("string")).distinct()
-            days = [name for (name,) in few_rows(present, _MAX_DAYS, "arrival dates")]
+            days = [row.arrival_date for row in few_rows(dated.select("arrival_date").distinct(), _MAX_DAYS, "dates")]
         else:
             midnight = datetime.combine(day, time())
             dated = dated.where((arrival >= at(midnight)) & (arrival < at(midnight + timedelta(days=1))))
-            days = [day.isoformat()]
+            days = [day]
         with cached(with_rejection(dated, ())) as checked:
-            self.events.replace_days(typed_events(checked.where(F.col("reason").isNull())), days)
-            self.quarantine.replace_days(checked.where(F.col("reason").isNotNull()), days)
+            self.events.replace(typed_events(checked.where(F.col("reason").isNull())), days)
+            self.quarantine.replace(checked.where(F.col("reason").isNotNull()), days)

@@ -29,7 +29,7 @@ class UserStateTable:
 
     def start_from(self, saved: DataFrame) -> None:
         """Begin with a copy of an exit job's saved store, unless the table has been begun."""
-        if not self.table.exists():
+        if self.table.versions.latest() is None:
             rows = saved.select("uid", "msg_value", "exit_pending", F.lit(True).alias("was_saved"))
             self.table.replace(self.table.read().unionByName(rows, allowMissingColumns=True))
 

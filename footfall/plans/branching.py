@@ -13,14 +13,13 @@ from footfall.plans import inputs
 from footfall.reports import branches
 from footfall.session import new_workspace
 from footfall.sources.schemas import EVENT_COLUMNS
-from footfall.sources.tables import read_table, table_source
+from footfall.sources.tables import read_table
 from footfall.streaming.branching import BranchJob, ScheduledBranchJob
 
 
 def _run_branch_job(spark: SparkSession, data_dir: str, rule: BranchRule) -> DataFrame:
-    destination, workspace = inputs.scratch_destination(spark, "branch")
-    BranchJob(spark, rule, table_source(data_dir, "web_log_topic"), destination, f"{workspace}/checkpoint").drain()
-    return with_cells(with_envelope(destination.topics.read())).select(
+    job = inputs.topic_job(spark, data_dir, BranchJob, rule=rule).drain()
+    return with_cells(with_envelope(job.destination.topics.read())).select(
         F.col("message_id").alias("record_id"), "topic", "msg_key", *EVENT_COLUMNS
     )
 
@@ -37,12 +36,11 @@ def branch_gender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_start_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each record as the logged start and stop calls had it, and keep a report of the refused calls."""
-    destination, workspace = inputs.scratch_destination(spark, "branch-runs")
     requests = inputs.requests(spark, data_dir)
-    refused_calls(requests).where(F.col("job") == "branch").write.parquet(f"{workspace}/refused_calls")
-    source = table_source(data_dir, "web_log_topic")
-    ScheduledBranchJob(spark, requests, source, destination, f"{workspace}/checkpoint").drain()
-    return destination.topics.read(headers="request_id bigint").select(F.col("message_id").alias("record_id"), "request_id", "topic")
+    refused_calls(requests).where(F.col("job") == "branch").write.parquet(new_workspace(spark, "refused-calls"))
+    job = inputs.topic_job(spark, data_dir, ScheduledBranchJob, requests=requests).drain()
+    messages = job.destination.topics.read(headers="request_id bigint")
+    return messages.select(F.col("message_id").alias("record_id"), "request_id", "topic")
 
 
 def job_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

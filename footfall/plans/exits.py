@@ -13,7 +13,8 @@ from footfall.operators.runs import refused_calls
 from footfall.plans import inputs
 from footfall.reports import exits
 from footfall.session import new_workspace
-from footfall.sources.tables import read_table, table_source
+from footfall.sinks.topics import FolderTopics
+from footfall.sources.tables import read_table
 from footfall.streaming.exits import ExitJob, SavedUsers, ScheduledExitJob
 from footfall.streaming.updates import CHANGELOG_HEADERS, ChangelogJob
 from footfall.streaming.wall_clock import WallClockExitJob
@@ -21,34 +22,29 @@ from footfall.streaming.wall_clock import WallClockExitJob
 
 def exit_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the exit job on its arrival clock, land the exits, and list them."""
-    destination, workspace = inputs.scratch_destination(spark, "exits")
-    ExitJob(spark, table_source(data_dir, "web_log_topic"), destination, f"{workspace}/checkpoint").finish()
-    return destination.exits.read().drop("request_id")
+    job = inputs.topic_job(spark, data_dir, ExitJob).finish()
+    return job.destination.exits.read().drop("request_id")
 
 
 def exit_wall_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one tick of the exit job on the real clock, land the exits, and list who has left by now."""
-    destination, workspace = inputs.scratch_destination(spark, "live-exits")
-    WallClockExitJob(spark, table_source(data_dir, "web_log_topic"), destination, f"{workspace}/checkpoint").drain()
-    return destination.exits.read().select("record_id", "uid", "event_time", "msg_value")
+    job = inputs.topic_job(spark, data_dir, WallClockExitJob).drain()
+    return job.destination.exits.read().select("record_id", "uid", "event_time", "msg_value")
 
 
 def exit_start_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect exits as the logged start and stop calls had it, and keep a report of the refused calls."""
-    destination, workspace = inputs.scratch_destination(spark, "exit-runs")
     requests = inputs.requests(spark, data_dir)
-    refused_calls(requests).where(F.col("job") == "exit").write.parquet(f"{workspace}/refused_calls")
-    source = table_source(data_dir, "web_log_topic")
-    ScheduledExitJob(spark, requests, source, destination, f"{workspace}/checkpoint").finish()
-    return destination.exits.read().select("record_id", "request_id", "uid", "exit_at")
+    refused_calls(requests).where(F.col("job") == "exit").write.parquet(new_workspace(spark, "refused-calls"))
+    job = inputs.topic_job(spark, data_dir, ScheduledExitJob, requests=requests).finish()
+    return job.destination.exits.read().select("record_id", "request_id", "uid", "exit_at")
 
 
 def exit_resume(spark: SparkSession, data_dir: str, resume_at: datetime = datetime(2024, 3, 4)) -> DataFrame:
     """Resume exit detection from the saved user state: waiting users exit when due unless a new event comes first."""
-    destination, workspace = inputs.scratch_destination(spark, "resumed-exits")
     saved = SavedUsers(read_table(spark, data_dir, "saved_user_state"), resume_at)
-    ExitJob(spark, table_source(data_dir, "web_log_topic"), destination, f"{workspace}/checkpoint", saved=saved).finish()
-    return destination.exits.read().select("uid", "exit_at", "event_time", "record_id")
+    job = inputs.topic_job(spark, data_dir, ExitJob, saved=saved).finish()
+    return job.destination.exits.read().select("uid", "exit_at", "event_time", "record_id")
 
 
 def exit_history(
@@ -90,9 +86,9 @@ def latest_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the latest-event-per-user table as updates, each naming the event it replaces."""
-    destination, workspace = inputs.scratch_destination(spark, "changelog")
-    ChangelogJob(spark, table_source(data_dir, "web_log_topic"), destination.topics, f"{workspace}/checkpoint").finish()
-    return destination.topics.read(headers=CHANGELOG_HEADERS).select(
+    topics = FolderTopics(spark, new_workspace(spark, "changelog"))
+    inputs.job_on(spark, data_dir, "web_log_topic", ChangelogJob, topics=topics).finish()
+    return topics.read(headers=CHANGELOG_HEADERS).select(
         F.col("message_id").alias("record_id"), F.col("msg_key").alias("uid"), "version", "replaced_record_id", "changed"
     )
 

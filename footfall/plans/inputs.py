@@ -1,11 +1,16 @@
 """The tables that the queries read, and the scratch places that they write to."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators.frames import spread
 from footfall.session import new_workspace
 from footfall.sinks.destination import Destination
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, table_source
+from footfall.streaming.job import StreamJob
+
+Job = TypeVar("Job", bound=StreamJob)
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +38,16 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_requests")
 
 
-def scratch_destination(spark: SparkSession, name: str) -> tuple[Destination, str]:
-    """A destination in a new workspace, and that workspace's path."""
-    workspace = new_workspace(spark, name)
-    return Destination.in_folder(spark, workspace), workspace
+def scratch_destination(spark: SparkSession) -> Destination:
+    """Topics, tables and a quarantine in a new workspace."""
+    return Destination.in_folder(spark, new_workspace(spark, "destination"))
+
+
+def job_on(spark: SparkSession, data_dir: str, table: str, kind: type[Job], **options) -> Job:
+    """A new job that streams a whole ``table``, with its checkpoint in a new workspace."""
+    return kind(spark, table_source(data_dir, table), new_workspace(spark, "checkpoint"), **options)
+
+
+def topic_job(spark: SparkSession, data_dir: str, kind: type[Job], **options) -> Job:
+    """A new branch or exit job from the input topic to a scratch destination."""
+    return job_on(spark, data_dir, "web_log_topic", kind, destination=scratch_destination(spark), **options)

@@ -3,55 +3,53 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.plans import inputs
 from footfall.session import new_workspace
 from footfall.sinks.topics import FolderTopics
-from footfall.sources.streams import FolderSource
-from footfall.sources.tables import table_source
 from footfall.streaming.carts import CartFollowUpJob
 from footfall.streaming.updates import OvertakenEventsJob, ResendFilterJob
 from footfall.streaming.windows import ActiveUsersJob, BranchWindowsJob, BurstUsersJob, SessionExitsJob
 
 
-def _wiring(spark: SparkSession, data_dir: str, table: str) -> tuple[SparkSession, FolderSource, str, str]:
-    """A monitor's session, source, output path and checkpoint."""
-    workspace = new_workspace(spark, "monitor")
-    return spark, table_source(data_dir, table), f"{workspace}/output", f"{workspace}/checkpoint"
+def _archive_monitor(spark: SparkSession, data_dir: str, kind: type[inputs.Job], **options) -> DataFrame:
+    """What a monitor writes when it streams the archive to its end."""
+    job = inputs.job_on(spark, data_dir, "web_log_archive", kind, output_path=new_workspace(spark, kind.name), **options)
+    return job.finish().output.read()
 
 
 def stream_branch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the price split: records and value per branch, and rejected records, in ten-minute windows."""
-    return BranchWindowsJob(*_wiring(spark, data_dir, "web_log_topic")).drain().output.read()
+    path = new_workspace(spark, "branch-totals")
+    return inputs.job_on(spark, data_dir, "web_log_topic", BranchWindowsJob, output_path=path).drain().output.read()
 
 
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count distinct active users per gender branch in sliding event-time windows."""
-    return ActiveUsersJob(*_wiring(spark, data_dir, "web_log_archive")).finish().output.read()
+    return _archive_monitor(spark, data_dir, ActiveUsersJob)
 
 
 def stream_burst_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on users who send ten or more events within a calendar minute."""
-    return BurstUsersJob(*_wiring(spark, data_dir, "web_log_archive")).finish().output.read()
+    return _archive_monitor(spark, data_dir, BurstUsersJob)
 
 
 def stream_exit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each visit once it is closed in event time, tolerating ten minutes of disorder."""
-    job = SessionExitsJob(*_wiring(spark, data_dir, "web_log_archive"), side_output=new_workspace(spark, "not-admitted"))
-    return job.finish().output.read()
+    return _archive_monitor(spark, data_dir, SessionExitsJob, side_output_path=new_workspace(spark, "not-admitted"))
 
 
 def stream_cart_followup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match carts of the upper price branch with the user's next purchase within half an hour, or with none."""
-    return CartFollowUpJob(*_wiring(spark, data_dir, "web_log_archive")).finish().output.read()
+    return _archive_monitor(spark, data_dir, CartFollowUpJob)
 
 
 def stream_overtaken_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the events that arrive after a newer one of the same user."""
-    return OvertakenEventsJob(*_wiring(spark, data_dir, "web_log_archive")).finish().output.read()
+    return _archive_monitor(spark, data_dir, OvertakenEventsJob)
 
 
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the messages that senders repeated within ten minutes, and return the cleaned topic."""
-    _, source, output, checkpoint = _wiring(spark, data_dir, "web_log_topic")
-    topics = FolderTopics(spark, output)
-    ResendFilterJob(spark, source, topics, checkpoint).finish()
+    topics = FolderTopics(spark, new_workspace(spark, "cleaned"))
+    inputs.job_on(spark, data_dir, "web_log_topic", ResendFilterJob, topics=topics).finish()
     return topics.read().select(F.col("message_id").alias("record_id"), "arrived_at", "msg_key", "msg_value")

@@ -6,17 +6,21 @@ previous contents readable, and a load that is written again is ignored.
 
 import hashlib
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.folders import Folder, OwnFolder
 from footfall.operators.frames import no_rows
 
-_PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9._+-]{0,199}"
 PART = "_part"
 
+_PLAIN_NAME = r"[A-Za-z0-9][A-Za-z0-9._+-]{0,199}"
+
 
 def folder_name(name: str) -> str:
     """``name`` if any file system can take it as a folder name, else a digest of it."""
@@ -53,93 +57,105 @@ class AppendTable:
         self.schema = schema
 
     def append(self, rows: DataFrame, load: str) -> None:
-        """Add the table's columns of ``rows``, unless a load of that name is there."""
-        columns = no_rows(self.folder.spark, self.schema).columns
-        publish_parts(rows.select(*columns), F.lit("all"), self.folder, lambda _: self.folder / load)
+        """Add the table's columns of ``rows``, unless a load of that name is there. No rows leave no files."""
+        publish_parts(rows.select(*_columns(self.schema)), F.lit("all"), self.folder, lambda _: self.folder / load)
 
     def read(self) -> DataFrame:
+        """The rows of all loads."""
         return read_folder(self.folder, self.schema)
 
 
-def _versions(folder: Folder) -> list[str]:
-    return [name for name in folder.children() if re.match(r"v[0-9]{9}", name)]
-
-
-def _next_version(folder: Folder, label: str = "") -> Folder:
-    versions = _versions(folder)
-    number = int(versions[-1][1:10]) + 1 if versions else 1
-    return folder / f"v{number:09d}{'-' + folder_name(label) if label else ''}"
-
+class Versions:
+    """Numbered folders, ``vNNNNNNNNN`` with an optional ``-LABEL``, for one writer at a time.
 
-class VersionedTable:
-    """A table that is replaced as a whole: ``path/vNNNNNNNNN/``, of which the highest is current.
-
-    It expects one writer at a time. Of the versions written through this object only the last
-    ``keep`` are kept, if that is given; versions of earlier runs are left alone.
+    Of the versions published through this object only the last ``keep`` are kept, if that is
+    given. Versions of earlier runs are left alone.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None = None):
-        self.folder = Folder(spark, path)
-        self.schema = schema
+    def __init__(self, folder: Folder, keep: int | None = None):
+        self.folder = folder
         self._keep = keep
-        self._written: list[OwnFolder] = []
+        self._published: list[OwnFolder] = []
+
+    def all(self) -> list[Folder]:
+        """The versions, oldest first."""
+        return [self.folder / name for name in self.folder.children() if re.match(r"v[0-9]{9}", name)]
 
-    def exists(self) -> bool:
-        return bool(_versions(self.folder))
+    def latest(self) -> Folder | None:
+        """The current version, if there is one."""
+        return next(reversed(self.all()), None)
 
     def has(self, label: str) -> bool:
         """Whether some version was published under ``label``."""
-        return any(name.partition("-")[2] == folder_name(label) for name in _versions(self.folder))
+        return any(version.name.partition("-")[2] == folder_name(label) for version in self.all())
+
+    @contextmanager
+    def publishing(self, label: str = "") -> Iterator[Folder]:
+        """A free path to write to, which becomes the next version unless the block raises."""
+        latest = self.latest()
+        number = int(latest.name[1:10]) + 1 if latest else 1
+        version = OwnFolder(self.folder / f"v{number:09d}{'-' + folder_name(label) if label else ''}")
+        with self.folder.staging() as staged:
+            yield staged / "version"
+            (staged / "version").move_to(version)
+        self._published.append(version)
+        if self._keep is not None and len(self._published) > self._keep:
+            self._published.pop(0).remove()
+
+
+class VersionedTable:
+    """A table that is replaced as a whole; its highest version is current."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keep: int | None = None):
+        self.spark = spark
+        self.schema = schema
+        self.versions = Versions(Folder(spark, path), keep)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        label: str = "",
-        check: Callable[[DataFrame], None] | None = None,
+        self, rows: DataFrame, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Publish ``rows`` as the new version. ``check`` sees them as written and may raise to refuse them."""
-        version = OwnFolder(_next_version(self.folder, label))
-        with self.folder.staging() as staged:
-            written = staged / "rows"
-            rows.write.partitionBy(*partition_by).parquet(written.path)
+        with self.versions.publishing() as staged:
+            rows.write.partitionBy(*partition_by).parquet(staged.path)
             if check is not None:
-                check(self._read(written))
-            written.move_to(version)
-        self._written.append(version)
-        if self._keep is not None and len(self._written) > self._keep:
-            self._written.pop(0).remove()
+                check(self._read(staged))
 
     def read(self) -> DataFrame:
         """The current version; no rows if there is none."""
-        versions = _versions(self.folder)
-        return self._read(self.folder / versions[-1]) if versions else no_rows(self.folder.spark, self.schema)
+        latest = self.versions.latest()
+        return self._read(latest) if latest else no_rows(self.spark, self.schema)
 
     def _read(self, version: Folder) -> DataFrame:
-        spark = self.folder.spark
-        return spark.read.schema(self.schema).parquet(version.path).select(*no_rows(spark, self.schema).columns)
+        return self.spark.read.schema(self.schema).parquet(version.path).select(*_columns(self.schema))
+
 
+class DatedTable:
+    """A table that is replaced date by date: ``path/VERSION/date=DATE/``.
 
-class DailyTable:
-    """A table that is replaced day by day: ``path/COLUMN=DATE/vNNNNNNNNN/``."""
+    A version holds only the dates that it replaces, and replaces all of them at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
-        self.folder = Folder(spark, path)
+        self.spark = spark
         self.schema = schema
         self.date_column = date_column
-
-    def replace_days(self, rows: DataFrame, days: Sequence[str]) -> None:
-        """Make ``rows`` the contents of ``days``, which must cover them. A day without rows becomes empty."""
-        versions = {day: _next_version(self.folder / f"{self.date_column}={day}") for day in days}
-        columns = no_rows(self.folder.spark, self.schema).columns
-        publish_parts(rows.select(*columns), F.col(self.date_column), self.folder, versions.__getitem__)
-        for version in versions.values():
-            version.create()
-
-    def read(self, first_day: str = "0000", last_day: str = "9999") -> DataFrame:
-        """The current rows of the days in the given inclusive range; other days are not even listed."""
-        days = [self.folder / name for name in self.folder.children() if first_day <= name.partition("=")[2] <= last_day]
-        paths = [(day / version).path for day in days for version in _versions(day)[-1:]]
-        if not paths:
-            return no_rows(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+        self.versions = Versions(Folder(spark, path))
+
+    def replace(self, rows: DataFrame, dates: Collection[date], label: str = "") -> None:
+        """Make ``rows`` the contents of their dates. Any other of ``dates`` becomes empty."""
+        with self.versions.publishing(label) as staged:
+            parts = rows.select(*_columns(self.schema), F.col(self.date_column).alias("date"))
+            parts.write.partitionBy("date").parquet(staged.path)
+            for day in dates:
+                (staged / f"date={day}").create()
+
+    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The current rows of all dates or of the given ones."""
+        current = {name: version / name for version in self.versions.all() for name in version.children()}
+        wanted = current if dates is None else current.keys() & {f"date={day}" for day in dates}
+        paths = [current[name].path for name in sorted(wanted)]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+
+def _columns(schema: str) -> list[str]:
+    return StructType.fromDDL(schema).names

@@ -1,6 +1,7 @@
 """Following up on valuable carts."""
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, millis_between, seconds, slot_of
@@ -10,7 +11,6 @@ from footfall.operators.frames import cached
 from footfall.operators.ordering import with_preceding
 from footfall.operators.sessions import TIME_ORDER
 from footfall.sinks.parquet import AppendTable
-from footfall.sources.streams import Source
 from footfall.streaming.carrying import CarryingJob, Step
 from footfall.streaming.windows import MAX_LAG_SECONDS, refusal
 
@@ -19,6 +19,7 @@ CART_OUTCOMES = (
 )
 
 
+@dataclass(kw_only=True)
 class CartFollowUpJob(CarryingJob):
     """Matches each cart from ``threshold`` on with its user's next purchase within ``within_seconds``, or with none.
 
@@ -30,22 +31,15 @@ class CartFollowUpJob(CarryingJob):
     name = "cart_follow_up"
     carried_schema = "uid string, event_time timestamp_ntz, event_id bigint, is_cart boolean, price bigint"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: Source,
-        output: str,
-        checkpoint: str,
-        threshold: int = DEFAULT_THRESHOLD,
-        within_seconds: int = 1_800,
-        max_lag_seconds: int = MAX_LAG_SECONDS,
-        **clock_options,
-    ):
-        super().__init__(spark, source, checkpoint, **clock_options)
-        self.output = AppendTable(spark, output, CART_OUTCOMES)
-        self.threshold = threshold
-        self.within_seconds = within_seconds
-        self.max_lag_seconds = max_lag_seconds
+    output_path: str
+    threshold: int = DEFAULT_THRESHOLD
+    within_seconds: int = 1_800
+    max_lag_seconds: int = MAX_LAG_SECONDS
+
+    @property
+    def output(self) -> AppendTable:
+        """The carts whose outcome is final."""
+        return AppendTable(self.spark, self.output_path, CART_OUTCOMES)
 
     def step(self, step: Step) -> None:
         time, is_cart = F.col("event_time"), F.col("is_cart")

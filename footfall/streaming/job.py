@@ -1,18 +1,19 @@
 """The life cycle that all streaming jobs share."""
 
-from __future__ import annotations
-
 import json
 import time
 import zlib
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, field
 from datetime import datetime
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.folders import Folder
-from footfall.functions.times import from_instant, from_micros, micros_of
+from footfall.functions.times import from_micros, micros_of
 from footfall.session import default_settings, is_local
 from footfall.sources.streams import Source
 
@@ -30,23 +31,23 @@ STREAM_SETTINGS = {
 }
 
 
-class StreamJob:
-    """A named streaming query whose progress is recorded in ``checkpoint``.
+@dataclass
+class StreamJob(ABC):
+    """A named streaming query over ``source`` whose progress is recorded in the folder ``checkpoint``.
 
     A job on a used checkpoint resumes where the last one stopped. Each micro-batch is written
     under a *load* name that is unique across jobs and runs, yet the same when the batch is replayed
     after a crash; sinks that ignore a known load thereby take every record exactly once.
     """
 
-    name = "job"
-    output_mode = "append"
-    every_seconds: float = 10
+    name: ClassVar[str]
+    output_mode: ClassVar[str] = "append"
+    every_seconds: ClassVar[float] = 10
 
-    def __init__(self, spark: SparkSession, source: Source, checkpoint: str):
-        self.spark = spark
-        self.source = source
-        self.checkpoint = Folder(spark, checkpoint)
-        self.query: StreamingQuery | None = None
+    spark: SparkSession
+    source: Source
+    checkpoint: str
+    query: StreamingQuery | None = field(default=None, init=False)
 
     def read(self) -> DataFrame:
         """The streaming input."""
@@ -56,41 +57,58 @@ class StreamJob:
         """The part of the job that runs inside the streaming plan."""
         return rows
 
+    @abstractmethod
     def write(self, batch: DataFrame, load: str) -> None:
-        """Write one micro-batch. May be called again with the same batch and load."""
-        raise NotImplementedError
+        """Write one micro-batch. May be called again with the same batch and load; a later load sorts higher."""
+
+    @property
+    def folder(self) -> Folder:
+        """The checkpoint. Spark's own files are in its ``progress``."""
+        return Folder(self.spark, self.checkpoint)
 
     @property
     def is_running(self) -> bool:
+        """Whether the job has been started and has neither stopped nor failed."""
         return self.query is not None and self.query.isActive
 
-    def start(self, every_seconds: float | None = None) -> StreamJob:
+    def start(self, every_seconds: float | None = None) -> Self:
         """Run in the background until stopped."""
         interval = self.every_seconds if every_seconds is None else every_seconds
         self._launch(processingTime=f"{int(interval * 1000)} milliseconds")
         return self
 
     def stop(self, patience_seconds: float = 60) -> bool:
-        """Stop, giving a micro-batch under way some time to finish. Returns whether the job was running."""
+        """Stop, giving the micro-batch under way some time to finish. Returns whether the job was running."""
         if not self.is_running:
             return False
-        deadline = time.monotonic() + patience_seconds
-        while self.query.isActive and self.query.status["isTriggerActive"] and time.monotonic() < deadline:
+        deadline, finished = time.monotonic() + patience_seconds, self._last_batch()
+        while self.query.status["isTriggerActive"] and self._last_batch() == finished and time.monotonic() < deadline:
             time.sleep(0.02)
         self.query.stop()
         return True
 
-    def drain(self) -> StreamJob:
+    def drain(self) -> Self:
         """Process what the source holds now, then stop. More input may follow in a later run."""
         return self._run(availableNow=True)
 
-    def __enter__(self) -> StreamJob:
+    def catch_up(self) -> Self:
+        """Wait until what the source holds now has been processed, whether or not the job is running."""
+        if not self.is_running:
+            return self.drain()
+        self.query.processAllAvailable()
+        return self
+
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         self.stop()
 
-    def _run(self, **trigger) -> StreamJob:
+    def _last_batch(self) -> int | None:
+        progress = self.query.lastProgress
+        return progress.batchId if progress else None
+
+    def _run(self, **trigger) -> Self:
         query = self._launch(**trigger)
         try:
             query.awaitTermination()
@@ -106,9 +124,9 @@ class StreamJob:
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         writer = (
             self.transform(self.read())
-            .writeStream.queryName(f"{self.name}-{zlib.crc32(self.checkpoint.path.encode()):08x}")
+            .writeStream.queryName(f"{self.name}-{zlib.crc32(self.folder.path.encode()):08x}")
             .outputMode(self.output_mode)
-            .option("checkpointLocation", (self.checkpoint / "progress").path)
+            .option("checkpointLocation", (self.folder / "progress").path)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
         )
@@ -117,11 +135,8 @@ class StreamJob:
         return self.query
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        self.write(batch, self._load_name(number))
-
-    def _load_name(self, number: int) -> str:
-        query_id = json.loads((self.checkpoint / "progress" / "metadata").read_text())["id"]
-        return f"{self.name}-{query_id}-{number:09d}"
+        query_id = json.loads((self.folder / "progress" / "metadata").read_text())["id"]
+        self.write(batch, f"{self.name}-{query_id}-{number:09d}")
 
 
 class ClockedJob(StreamJob):
@@ -132,37 +147,25 @@ class ClockedJob(StreamJob):
     """
 
     def read(self) -> DataFrame:
-        marks = self.spark.readStream.text((self.checkpoint / "clock").create().path)
-        clock = marks.select(from_micros(F.col("value").cast("bigint")).alias("arrived_at"), F.lit(True).alias("is_clock"))
-        return super().read().withColumn("is_clock", F.lit(False)).unionByName(clock, allowMissingColumns=True)
+        marks = self.spark.readStream.text((self.folder / "clock").create().path)
+        clock = marks.select(from_micros(F.col("value").cast("bigint")).alias("arrived_at"))
+        rows = super().read().withColumn("is_clock", F.lit(False))
+        return rows.unionByName(clock.withColumn("is_clock", F.lit(True)), allowMissingColumns=True)
 
-    def advance_to(self, instant: datetime) -> ClockedJob:
+    def advance_to(self, instant: datetime) -> Self:
         """Process what the source holds, then let the clock run to ``instant`` without further input."""
         return self._advance(micros_of(instant))
 
-    def finish(self) -> ClockedJob:
+    def finish(self) -> Self:
         """Declare the input complete and send everything that still waits. The checkpoint is then spent."""
         return self._advance(END_OF_INPUT)
 
-    def _advance(self, micros: int) -> ClockedJob:
+    def _advance(self, micros: int) -> Self:
         if self.is_running or self.source.paced:
-            self._catch_up()
-        mark = self.checkpoint / "clock" / str(micros)
+            self.catch_up()
+        mark = self.folder / "clock" / str(micros)
         if not mark.exists():
-            with self.checkpoint.staging() as staged:
+            with self.folder.staging() as staged:
                 (staged / "mark").write_text(str(micros))
                 (staged / "mark").move_to(mark)
-        self._catch_up()
-        return self
-
-    def _catch_up(self) -> None:
-        if self.is_running:
-            self.query.processAllAvailable()
-        else:
-            self.drain()
-
-
-def heartbeats(spark: SparkSession) -> DataFrame:
-    """A ``heartbeat`` a second on the real clock, in UTC. It makes Spark run micro-batches without input."""
-    beats = spark.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1).load()
-    return beats.select(from_instant(F.col("timestamp")).alias("heartbeat"))
+        return self.catch_up()

@@ -1,6 +1,8 @@
 """Streams that compare each arrival with earlier ones: user updates, overtaken events and resends."""
 
-from pyspark.sql import SparkSession, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import MINUTE, millis_between, seconds, slot_of
@@ -11,7 +13,6 @@ from footfall.operators.ordering import last_per_key, with_preceding
 from footfall.operators.sessions import visit_events
 from footfall.sinks.parquet import AppendTable
 from footfall.sinks.topics import Topics
-from footfall.sources.streams import Source
 from footfall.streaming.carrying import CarryingJob, Step
 
 CHANGELOG_TOPIC = "user-changelog-topic"
@@ -21,6 +22,7 @@ CLEANED_TOPIC = "web-log-cleaned-topic"
 OVERTAKEN = "event_id bigint, uid string, event_time timestamp_ntz, newest_time timestamp_ntz, behind_ms bigint"
 
 
+@dataclass(kw_only=True)
 class ChangelogJob(CarryingJob):
     """Publishes the latest-event-per-user table as updates, keyed by user and never merged.
 
@@ -32,9 +34,7 @@ class ChangelogJob(CarryingJob):
     every_seconds = 60
     carried_schema = "uid string, version bigint, record_id bigint, msg_value string"
 
-    def __init__(self, spark: SparkSession, source: Source, topics: Topics, checkpoint: str, **clock_options):
-        super().__init__(spark, source, checkpoint, **clock_options)
-        self.topics = topics
+    topics: Topics
 
     def step(self, step: Step) -> None:
         parsed = keyed_by_user(spread(step.rows, "record_id")).select("uid", *ARRIVAL_ORDER, "msg_value")
@@ -69,6 +69,7 @@ class ChangelogJob(CarryingJob):
             step.carry(last_per_key(known, ["uid"], ARRIVAL_ORDER, F.sum("updates").alias("version")))
 
 
+@dataclass(kw_only=True)
 class OvertakenEventsJob(CarryingJob):
     """Flags archive events that arrive after a newer one of their user, and would wrongly become the latest.
 
@@ -79,9 +80,12 @@ class OvertakenEventsJob(CarryingJob):
     every_seconds = 60
     carried_schema = "uid string, newest_time timestamp_ntz"
 
-    def __init__(self, spark: SparkSession, source: Source, output: str, checkpoint: str, **clock_options):
-        super().__init__(spark, source, checkpoint, **clock_options)
-        self.output = AppendTable(spark, output, OVERTAKEN)
+    output_path: str
+
+    @property
+    def output(self) -> AppendTable:
+        """The overtaken events."""
+        return AppendTable(self.spark, self.output_path, OVERTAKEN)
 
     def step(self, step: Step) -> None:
         time, newest = F.col("event_time"), F.col("newest_time")
@@ -99,6 +103,7 @@ class OvertakenEventsJob(CarryingJob):
             step.carry(times.groupBy("uid").agg(F.max(newest).alias("newest_time")))
 
 
+@dataclass(kw_only=True)
 class ResendFilterJob(CarryingJob):
     """Passes records on to a cleaned topic, unless the same text arrived at most ``within_seconds`` before.
 
@@ -109,12 +114,8 @@ class ResendFilterJob(CarryingJob):
     name = "resend_filter"
     carried_schema = "msg_value string, arrived_at timestamp_ntz"
 
-    def __init__(
-        self, spark: SparkSession, source: Source, topics: Topics, checkpoint: str, within_seconds: int = 600, **clock_options
-    ):
-        super().__init__(spark, source, checkpoint, **clock_options)
-        self.topics = topics
-        self.within_seconds = within_seconds
+    topics: Topics
+    within_seconds: int = 600
 
     def step(self, step: Step) -> None:
         has_text, reach = F.col("msg_value").isNotNull(), seconds(self.within_seconds)

@@ -5,7 +5,11 @@ own time and at most ten minutes after. That makes the watermark exact: a wrong
 it ahead, no admitted event is ever dropped as late, and results do not depend on the batching.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from dataclasses import dataclass
+from functools import cached_property
+from typing import ClassVar
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.prices import listed_amount
@@ -17,7 +21,6 @@ from footfall.operators.frames import cached, with_evaluated
 from footfall.operators.sessions import TIME_ORDER
 from footfall.sinks.parquet import AppendTable, VersionedTable
 from footfall.sources.schemas import ARCHIVE
-from footfall.sources.streams import Source
 from footfall.streaming.job import ClockedJob, StreamJob
 
 MAX_LAG_SECONDS = 600
@@ -34,6 +37,7 @@ def refusal(max_lag_seconds: int = MAX_LAG_SECONDS) -> Column:
     )
 
 
+@dataclass(kw_only=True)
 class BranchWindowsJob(StreamJob):
     """Keeps a table of records and value per price branch, and of rejected records, by window of arrival.
 
@@ -44,19 +48,14 @@ class BranchWindowsJob(StreamJob):
     output_mode = "complete"
     schema = "window_start timestamp_ntz, outcome string, records bigint, amount bigint"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        source: Source,
-        output: str,
-        checkpoint: str,
-        threshold: int = DEFAULT_THRESHOLD,
-        window: str = "10 minutes",
-    ):
-        super().__init__(spark, source, checkpoint)
-        self.output = VersionedTable(spark, output, self.schema, keep=10)
-        self.threshold = threshold
-        self.window = window
+    output_path: str
+    threshold: int = DEFAULT_THRESHOLD
+    window: str = "10 minutes"
+
+    @cached_property
+    def output(self) -> VersionedTable:
+        """The totals, one current row per window and outcome."""
+        return VersionedTable(self.spark, self.output_path, self.schema, keep=10)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         price = F.col("price")
@@ -74,17 +73,19 @@ class BranchWindowsJob(StreamJob):
         self.output.replace(batch)
 
 
-class _EventTimeJob(ClockedJob):
+@dataclass(kw_only=True)
+class EventTimeJob(ClockedJob):
     """Appends each finished window to ``output`` once, and forgets it."""
 
-    schema: str
+    schema: ClassVar[str]
 
-    def __init__(
-        self, spark: SparkSession, source: Source, output: str, checkpoint: str, max_lag_seconds: int = MAX_LAG_SECONDS
-    ):
-        super().__init__(spark, source, checkpoint)
-        self.output = AppendTable(spark, output, self.schema)
-        self.max_lag_seconds = max_lag_seconds
+    output_path: str
+    max_lag_seconds: int = MAX_LAG_SECONDS
+
+    @property
+    def output(self) -> AppendTable:
+        """The finished windows."""
+        return AppendTable(self.spark, self.output_path, self.schema)
 
     def read(self) -> DataFrame:
         timed = with_evaluated(super().read(), "event_time", strict_time(F.col("evt_time")))
@@ -109,16 +110,15 @@ class _EventTimeJob(ClockedJob):
         self.output.append(batch, load)
 
 
-class ActiveUsersJob(_EventTimeJob):
+@dataclass(kw_only=True)
+class ActiveUsersJob(EventTimeJob):
     """Counts exact distinct users and events per gender branch in sliding windows."""
 
     name = "active_users"
     schema = "window_start timestamp_ntz, gender_side string, users bigint, events bigint"
 
-    def __init__(self, *job, window: str = "15 minutes", slide: str = "5 minutes", **options):
-        super().__init__(*job, **options)
-        self.window = window
-        self.slide = slide
+    window: str = "15 minutes"
+    slide: str = "5 minutes"
 
     def transform(self, rows: DataFrame) -> DataFrame:
         sided = rows.withColumn("gender_side", gender_side(F.col("gender")))
@@ -133,7 +133,8 @@ class ActiveUsersJob(_EventTimeJob):
         )
 
 
-class BurstUsersJob(_EventTimeJob):
+@dataclass(kw_only=True)
+class BurstUsersJob(EventTimeJob):
     """Alerts on users with at least ``burst_events`` events in one calendar minute: crawlers, shared accounts.
 
     State is keyed by event, not by user, so the very users it looks for cannot overload a task.
@@ -142,9 +143,7 @@ class BurstUsersJob(_EventTimeJob):
     name = "burst_users"
     schema = "uid string, minute_start timestamp_ntz, events bigint, pages bigint, alert_event_id bigint"
 
-    def __init__(self, *job, burst_events: int = 10, **options):
-        super().__init__(*job, **options)
-        self.burst_events = burst_events
+    burst_events: int = 10
 
     def transform(self, rows: DataFrame) -> DataFrame:
         closed_minutes = self.settled_events(rows, F.window("instant", "1 minute"), "intag")
@@ -160,11 +159,12 @@ class BurstUsersJob(_EventTimeJob):
             self.output.append(totals.join(alerts.where(F.col("place") == self.burst_events), minute), load)
 
 
-class SessionExitsJob(_EventTimeJob):
+@dataclass(kw_only=True)
+class SessionExitsJob(EventTimeJob):
     """Detects exits in event time: emits each visit once it is closed, and never revises it.
 
     Unlike the exit job, it is not misled by a late event. Rows that are not admitted go to the
-    table at ``side_output`` with their reason.
+    table at ``side_output_path`` with their reason.
     """
 
     name = "session_exits"
@@ -173,10 +173,13 @@ class SessionExitsJob(_EventTimeJob):
         " exit_page string"
     )
 
-    def __init__(self, *job, side_output: str, idle_seconds: int = IDLE_SECONDS, **options):
-        super().__init__(*job, **options)
-        self.side_output = AppendTable(self.spark, side_output, f"{ARCHIVE}, reason string")
-        self.idle_seconds = idle_seconds
+    side_output_path: str
+    idle_seconds: int = IDLE_SECONDS
+
+    @property
+    def side_output(self) -> AppendTable:
+        """The rows that were not admitted, with their ``reason``."""
+        return AppendTable(self.spark, self.side_output_path, f"{ARCHIVE}, reason string")
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Spark still merges an event that comes exactly one gap later, hence the missing millisecond.
