@@ -34,7 +34,7 @@ def to_messages(events: DataFrame) -> DataFrame:
         F.col("props"),
         format_time(F.col("ts")),
         F.col("user_id"),
-        F.lit(_GENDER_CODES)[F.pmod("user_id", len(_GENDER_CODES))],
+        F.get(F.lit(_GENDER_CODES), F.pmod("user_id", len(_GENDER_CODES)).cast("int")),
         F.when((amount >= -(2.0**63)) & (amount < 2.0**63), F.floor(amount)),
     )
     event = F.struct(*(source.cast("string").alias(name) for name, source in zip(EVENT_FIELDS, sources, strict=True)))

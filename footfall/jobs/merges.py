@@ -64,7 +64,7 @@ class SessionTable:
 
     def merge(self, archive_rows: DataFrame, load: str) -> None:
         """Merge one load of archive rows, unless a load of that name was merged. Loads must not share events."""
-        if self.table.has(load):
+        if self.table.versions.has(load):
             return
         slots = slot_spans(
             visit_events(archive_rows),

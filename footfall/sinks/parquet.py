@@ -112,10 +112,14 @@ class VersionedTable:
         self.versions = Versions(Folder(spark, path), keep)
 
     def replace(
-        self, rows: DataFrame, partition_by: Sequence[str] = (), check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+        label: str = "",
     ) -> None:
         """Publish ``rows`` as the new version. ``check`` sees them as written and may raise to refuse them."""
-        with self.versions.publishing() as staged:
+        with self.versions.publishing(label) as staged:
             rows.write.partitionBy(*partition_by).parquet(staged.path)
             if check is not None:
                 check(self._read(staged))
