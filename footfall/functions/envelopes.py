@@ -4,11 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
+from footfall.sources.schemas import EVENT_FIELDS
 
 # The fixed text of an envelope: before its declarations, and between those and the payload.
 _BEFORE_DECLARATIONS = '{"schema":{"type":"struct","fields":['
 _BEFORE_PAYLOAD = '],"optional":false,"name":"log_data"},"payload":'
 
+_USUAL_SCHEMA = _BEFORE_DECLARATIONS + ",".join(
+    f'{{"type":"string","optional":true,"field":"{name}"}}' for name in EVENT_FIELDS
+)
+_BEFORE_USUAL_PAYLOAD = _USUAL_SCHEMA + _BEFORE_PAYLOAD
+
 _DECLARATION = r'\{{"type":({string}),"optional":true,"field":({string})\}}'
 _ANY_DECLARATION = _DECLARATION.format(string=J.STRING)
 _PLAIN_DECLARATION = _DECLARATION.format(string=J.UNESCAPED_STRING)
@@ -26,13 +32,14 @@ def wrap(text: Column, fields: Column) -> Column:
     objects get no declarations.
     """
     declared = J.each(fields, lambda key, value: _declaration(key, F.concat(F.lit('"'), J.kind(value), F.lit('"'))))
-    return F.concat(
+    described = F.concat(
         F.lit(_BEFORE_DECLARATIONS),
         F.concat_ws(",", declared),
         F.lit(_BEFORE_PAYLOAD),
         F.coalesce(J.object_text(fields), J.compact(text)),
         F.lit("}"),
     )
+    return F.when(J.is_usual_event(text), F.concat(F.lit(_BEFORE_USUAL_PAYLOAD), text, F.lit("}"))).otherwise(described)
 
 
 def unwrap(text: Column) -> Column:
@@ -50,7 +57,9 @@ def unwrap(text: Column) -> Column:
 def declarations(schema: Column) -> Column:
     """The ``key`` and ``type`` of each field that an unwrapped envelope's ``schema`` declares, repeats included."""
     types, keys = (F.regexp_extract_all(schema, F.lit(_ANY_DECLARATION), group) for group in (1, 2))
-    return F.arrays_zip(keys.alias("key"), F.transform(types, J.unquoted).alias("type"))
+    listed = F.arrays_zip(keys.alias("key"), F.transform(types, J.unquoted).alias("type"))
+    usual = (F.struct(F.lit(f'"{name}"').alias("key"), F.lit("string").alias("type")) for name in EVENT_FIELDS)
+    return F.when(schema == _USUAL_SCHEMA, F.array(*usual)).otherwise(listed)
 
 
 def _declaration(key: Column, quoted_type: Column) -> Column:
@@ -64,8 +73,11 @@ def _parts(schema: Column, payload: Column) -> Column:
 def _any_layout(text: Column) -> Column:
     """Reads level by level, because an overridden value of a repeated name may have any shape."""
 
+    def restate(entry: Column) -> Column:
+        return _declaration(J.unmarked(entry["field"]), J.unmarked(entry["type"]))
+
     def parts(entries: Column, payload: Column) -> Column:
-        restated = F.transform(entries, lambda entry: _declaration(J.unmarked(entry["field"]), J.unmarked(entry["type"])))
+        restated = F.transform(entries, restate)
         all_named = F.forall(entries, lambda entry: entry["field"].startswith("|") & entry["type"].startswith("|"))
         fields = J.bind(F.from_json(payload, "map<string,string>"), J.fields_of_marked)
         return F.when(all_named & payload.startswith("{"), _parts(F.concat_ws(",", restated), fields))

@@ -28,13 +28,20 @@ _LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|fals
 STRING = f'"{_CHARACTERS}"'
 UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*"'
 
-# What senders nearly always write: the six event fields in order, then perhaps a few others, all
-# compact, flat, unrepeated and without escapes. In such a text ," only starts a key and ": only ends one.
-_PLAIN_STRING = r'"(?!:)[^"\\\x00-\x1f]*(?<!,)"'
-_PLAIN_VALUE = rf"(?>{_PLAIN_STRING}|{_LITERAL})"
-_USUAL_MEMBERS = ",".join(f'"{name}":{_PLAIN_VALUE}' for name in EVENT_FIELDS)
-_FURTHER_MEMBER = rf',(?!"(?:{"|".join(EVENT_FIELDS)})")({_PLAIN_STRING}):{_PLAIN_VALUE}(?!.*,\1)'
-_PLAIN_EVENT = rf"(?s)\A\{{{_USUAL_MEMBERS}(?:{_FURTHER_MEMBER}){{0,20}}+\}}\z"
+# A *usual* event is exactly the six event fields, in order, as strings without escapes.
+_USUAL_EVENT = r"\A\{" + ",".join(f'"{name}":({UNESCAPED_STRING})' for name in EVENT_FIELDS) + r"\}\z"
+_USUAL_LINES = "".join(f'\n"{name}"\t${group}' for group, name in enumerate(EVENT_FIELDS, start=1))
+
+# A *plain* event may also have other scalars, flat containers and a few further fields. It is
+# still compact, has no escapes and repeats no name.
+_PLAIN_SCALAR = f"(?>{UNESCAPED_STRING}|{_LITERAL})"
+_FLAT_ARRAY = rf"\[(?:{_PLAIN_SCALAR}(?:,(?!\])|(?=\])))*+\]"
+_FLAT_OBJECT = rf"\{{(?:{UNESCAPED_STRING}:{_PLAIN_SCALAR}(?:,(?!\}})|(?=\}})))*+\}}"
+_PLAIN_VALUE = f"(?>{_PLAIN_SCALAR}|{_FLAT_ARRAY}|{_FLAT_OBJECT})"
+_EVENT_MEMBERS = ",".join(f'"{name}":{_PLAIN_SCALAR}' for name in EVENT_FIELDS)
+_FURTHER_MEMBER = rf',(?!"(?:{"|".join(EVENT_FIELDS)})")({UNESCAPED_STRING}):{_PLAIN_VALUE}(?!.*,\1)'
+_PLAIN_EVENT = rf"(?s)\A\{{{_EVENT_MEMBERS}(?:{_FURTHER_MEMBER}){{0,20}}+\}}\z"
+_PLAIN_MEMBER = rf"\G[{{,]({UNESCAPED_STRING}):({_PLAIN_VALUE})\}}?"
 
 # Brackets, commas and keys up to the next scalar. \G chains the matches, so that the inside of a
 # string is never mistaken for structure, and possessive loops keep long texts off the stack.
@@ -57,16 +64,16 @@ def read_marked(text: Column, data_type: str) -> Column:
 
     Scalars are *marked* before Spark parses them, which preserves their kind and spelling: the
     string ``"F"`` is read as ``|F`` and the number ``1.50`` as ``1.50|``. The marked text is parsed
-    as the only element of an array that is followed by a bare number. It holds no bare number
-    itself, so the reader can only find one by consuming all of the text.
+    in an array between two bare nulls. It holds no bare null itself, so the reader finds both only
+    if the text is a single value that neither breaks off nor closes the array early.
     """
-    document = F.concat(F.lit('{"found":['), F.regexp_replace(text, _SCALAR, '$1"$3|$2"'), F.lit('],"end":0}'))
+    document = F.concat(F.lit('{"found":[null,'), F.regexp_replace(text, _SCALAR, '$1"$3|$2"'), F.lit(",null]}"))
 
     def only_value(row: Column) -> Column:
-        is_whole = row["broken"].isNull() & row["end"].isNotNull() & (F.size(row["found"]) == 1)
-        return F.when(is_whole, row["found"][0])
+        before, value, after = (F.get(row["found"], place) for place in range(3))
+        return F.when(row["broken"].isNull() & (F.size(row["found"]) == 3) & before.isNull() & after.isNull(), value)
 
-    return bind(F.from_json(document, f"found array<{data_type}>, end int, broken string", _STRICT), only_value)
+    return bind(F.from_json(document, f"found array<{data_type}>, broken string", _STRICT), only_value)
 
 
 def unmarked(marked: Column) -> Column:
@@ -90,12 +97,21 @@ def fields_of_marked(members: Column) -> Column:
     return F.array_join(F.zip_with(distinct, last, lambda name, value: line(quoted(name), unmarked(value))), "")
 
 
+def is_usual_event(text: Column) -> Column:
+    """Whether ``text`` is just what the senders' template gives, as most messages are."""
+    return text.rlike(_USUAL_EVENT)
+
+
 def object_fields(text: Column) -> Column:
-    """The fields of a text that is exactly one strict JSON object; NULL for any other text."""
-    after_commas = F.concat(F.lit(","), text.substr(F.lit(2), F.length(text) - 2))
-    plain = F.replace(F.replace(after_commas, F.lit(',"'), F.lit('\n"')), F.lit('":'), F.lit('"\t'))
-    parsed = bind(read_marked(text, "map<string,string>"), fields_of_marked)
-    return F.when(text.rlike(_PLAIN_EVENT), plain).otherwise(parsed)
+    """The fields of a text that is exactly one strict JSON object; NULL for any other text.
+
+    Usual and plain events are cut into lines directly, at a fraction of the cost of marking and parsing them.
+    """
+    return (
+        F.when(is_usual_event(text), F.regexp_replace(text, _USUAL_EVENT, _USUAL_LINES))
+        .when(text.rlike(_PLAIN_EVENT), F.regexp_replace(text, _PLAIN_MEMBER, "\n$1\t$2"))
+        .otherwise(bind(read_marked(text, "map<string,string>"), fields_of_marked))
+    )
 
 
 def is_json(text: Column) -> Column:
@@ -123,9 +139,9 @@ def each(fields: Column, body: Callable[[Column, Column], Column]) -> Column:
     return F.transform(F.array_remove(lines(fields), ""), lambda text: body(*key_and_value(text)))
 
 
-def keys(fields: Column) -> Column:
-    """The array of the keys of ``fields``."""
-    return F.regexp_extract_all(fields, F.lit(r"\n([^\t]*)"))
+def only_keys(fields: Column) -> Column:
+    """``fields`` without their values: the same text for all events of one shape."""
+    return F.regexp_replace(fields, r"\t[^\n]*", "")
 
 
 def value_at(fields: Column, *any_of: Column) -> Column:

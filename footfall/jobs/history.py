@@ -18,7 +18,9 @@ def _replace(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return table.read()
 
 
-def split_to_folders(rows: DataFrame, conditions: Mapping[str, Column], path: str, unmatched: str | None = None) -> DataFrame:
+def split_to_folders(
+    rows: DataFrame, conditions: Mapping[str, Column], path: str, unmatched: str | None = None
+) -> DataFrame:
     """Write ``split(rows, conditions, unmatched)`` in one pass, one folder per branch, and return it."""
     return _replace(split(rows, conditions, unmatched), path, "branch")
 

@@ -22,7 +22,10 @@ class UserStateTable:
     Rows remember when their event arrived, so merging a load again, or an old one late, changes nothing.
     """
 
-    schema = "uid string, arrived_at timestamp_ntz, record_id bigint, msg_value string, exit_pending boolean, was_saved boolean"
+    schema = (
+        "uid string, arrived_at timestamp_ntz, record_id bigint, msg_value string, exit_pending boolean,"
+        " was_saved boolean"
+    )
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = VersionedTable(spark, path, self.schema)
@@ -91,7 +94,8 @@ class SessionTable:
         arrival = F.col("arrived_at")
         for (monday,) in few_rows(archive.select(week_of(arrival).alias("week")).distinct(), _MAX_WEEKS, "weeks"):
             start = datetime.combine(monday, time())
-            self.merge(archive.where((arrival >= at(start)) & (arrival < at(start + timedelta(weeks=1)))), monday.isoformat())
+            in_week = (arrival >= at(start)) & (arrival < at(start + timedelta(weeks=1)))
+            self.merge(archive.where(in_week), monday.isoformat())
 
     def read(self) -> DataFrame:
         """The sessions, each with the sorted names of the ``loads`` that brought its events."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.prices import parse_threshold
-from footfall.operators.branches import PRICE_TOPIC, price_side
+from footfall.operators.branches import PRICE_TOPIC, PRICE_TOPIC_PATTERN, price_side
 from footfall.operators.events import with_cells, with_price
 from footfall.operators.landing import envelopes_of
 from footfall.sinks.parquet import VersionedTable, folder_name_of
@@ -14,7 +14,6 @@ from footfall.sinks.tables import ParquetTables
 from footfall.sources.schemas import EVENT_COLUMNS, LANDED_ROWS
 
 _ROW = ["table_name", *EVENT_COLUMNS]
-_PRICE_TABLE = r"\A(?:above|below)-[+-]?[0-9]+-topic\z"
 
 
 class RowCountError(RuntimeError):
@@ -23,7 +22,7 @@ class RowCountError(RuntimeError):
 
 def check_row_counts(landed: DataFrame, compacted: DataFrame) -> None:
     """Raise ``RowCountError`` unless each table's ``copies`` add up to its number of ``landed`` rows."""
-    balance = landed.select("table_name", F.lit(-1).alias("copies")).unionByName(compacted.select("table_name", "copies"))
+    balance = compacted.select("table_name", "copies").union(landed.select("table_name", F.lit(-1)))
     wrong = balance.groupBy("table_name").agg(F.sum("copies").alias("excess")).where("excess <> 0").first()
     if wrong:
         raise RowCountError(f"table {wrong.table_name!r} is off by {wrong.excess:+d} rows")
@@ -35,7 +34,8 @@ def compact(landed: DataFrame, path: str) -> DataFrame:
     The copy is published only after the written files have been counted against the input.
     """
     table = VersionedTable(landed.sparkSession, path, f"{LANDED_ROWS}, copies bigint")
-    rows = landed.groupBy(*_ROW).agg(F.count("*").alias("copies")).withColumn("table", folder_name_of(F.col("table_name")))
+    counted = landed.groupBy(*_ROW).agg(F.count("*").alias("copies"))
+    rows = counted.withColumn("table", folder_name_of(F.col("table_name")))
     table.replace(rows, partition_by=["table"], check=lambda written: check_row_counts(landed, written))
     return table.read()
 
@@ -48,7 +48,7 @@ def rebranch(landed: DataFrame, threshold: str | int, path: str) -> DataFrame:
     side = price_side(F.coalesce("price", F.lit(0)), parse_threshold(threshold))
     old_table = F.col("table_name")
     rows = (
-        with_price(landed.where(old_table.rlike(_PRICE_TABLE)))
+        with_price(landed.where(old_table.rlike(PRICE_TOPIC_PATTERN)))
         .withColumn("side", side)
         .select(
             F.format_string(PRICE_TOPIC, "side", F.lit(str(threshold))).alias("table_name"),

@@ -10,12 +10,13 @@ from footfall.functions.times import at, seconds, seconds_between
 from footfall.models.logistic import LogisticModel
 from footfall.operators.exits import IDLE_SECONDS
 from footfall.operators.sessions import visit_events, with_visit_edges
+from footfall.sinks.parquet import read_folder
 
 # Exit rates are learnt per event type, page and user, each pulled toward the overall rate by this
 # many imagined events, so that a rare page or a new user is not judged by one or two visits.
 _PRIOR_EVENTS = {"t": 20, "intag": 40, "uid": 20}
 _FEATURES = [*(f"{key}_odds" for key in _PRIOR_EVENTS), "is_entry", "pause"]
-_COUNTS = "factor string, level string, events bigint, exits bigint"
+_COUNTS = "level string, events bigint, exits bigint"
 
 
 def labelled_events(archive: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -41,8 +42,10 @@ class ExitModel:
         """Learn from those ``labelled_events`` whose label was already certain at ``cutoff``."""
         known = events.where(F.col("event_time") + seconds(idle_seconds + 1) <= at(cutoff))
         levels = known.unpivot("is_exit", list(_PRIOR_EVENTS), "factor", "level")
-        counts = levels.groupBy("factor", "level").agg(F.count("*").alias("events"), F.count_if("is_exit").alias("exits"))
-        counts.write.parquet((self.folder / "counts").path)
+        counts = levels.groupBy("factor", "level").agg(
+            F.count("*").alias("events"), F.count_if("is_exit").alias("exits")
+        )
+        counts.write.partitionBy("factor").parquet((self.folder / "counts").path)
         # An example must not see its own label in the rates that describe it.
         examples = self._with_odds(known, own_events=F.lit(1), own_exits=F.col("is_exit").cast("int"))
         LogisticModel.fit(examples, "is_exit", _FEATURES).save(self.folder / "weights.json")
@@ -50,16 +53,23 @@ class ExitModel:
     def score(self, events: DataFrame) -> DataFrame:
         """Add ``exit_probability`` to ``labelled_events``. Unseen and NULL values get the overall rate."""
         probability = LogisticModel.load(self.folder / "weights.json").probability()
-        return self._with_odds(events, F.lit(0), F.lit(0)).select(*events.columns, probability.alias("exit_probability"))
+        described = self._with_odds(events, own_events=F.lit(0), own_exits=F.lit(0))
+        return described.select(*events.columns, probability.alias("exit_probability"))
+
+    def _counts(self, factor: str) -> DataFrame:
+        """Each factor is read by itself, so that Spark knows its size and joins a small one without a shuffle."""
+        return read_folder(self.folder / "counts" / f"factor={factor}", _COUNTS).withColumnRenamed("level", factor)
 
     def _with_odds(self, events: DataFrame, own_events: Column, own_exits: Column) -> DataFrame:
         """Add, per factor, the log odds of an exit at the event's level."""
-        counts = self.folder.spark.read.schema(_COUNTS).parquet((self.folder / "counts").path)
-        all_exits, all_events = counts.where(F.col("factor") == "t").agg(F.sum("exits"), F.sum("events")).first()
+        all_exits, all_events = self._counts("t").agg(F.sum("exits"), F.sum("events")).first()
         overall = ((all_exits or 0) + 1) / ((all_events or 0) + 2)
-        for key, prior in _PRIOR_EVENTS.items():
-            rates = counts.where(F.col("factor") == key).select(F.col("level").alias(key), "events", "exits")
+        for factor, prior in _PRIOR_EVENTS.items():
             exits = F.coalesce(F.col("exits") - own_exits, F.lit(0)) + prior * overall
             total = F.coalesce(F.col("events") - own_events, F.lit(0)) + prior
-            events = events.join(rates, key, "left").withColumn(f"{key}_odds", F.log(exits / (total - exits))).drop("events", "exits")
+            events = (
+                events.join(self._counts(factor), factor, "left")
+                .withColumn(f"{factor}_odds", F.log(exits / (total - exits)))
+                .drop("events", "exits")
+            )
         return events

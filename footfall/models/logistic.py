@@ -39,13 +39,13 @@ class LogisticModel:
         )
         training = cells.union(imagined).withColumn("features", array_to_vector("features"))
         fitted = LogisticRegression(weightCol="count", regParam=1e-3, maxIter=50, family="binomial").fit(training)
-        intercept, *weights = (float(f"{value:.{_DECIMALS}f}") for value in (fitted.intercept, *fitted.coefficients.toArray()))
-        return cls(intercept, dict(zip(features, weights, strict=True)))
+        weights = fitted.coefficients.toArray().round(_DECIMALS).tolist()
+        return cls(round(fitted.intercept, _DECIMALS), dict(zip(features, weights, strict=True)))
 
     def probability(self) -> Column:
         """The predicted probability of a row that has the feature columns."""
-        margin = sum((F.col(name).cast("double") * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-        return 1 / (1 + F.exp(-margin))
+        terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
 
     def save(self, file: Folder) -> None:
         file.write_text(json.dumps(asdict(self), indent=2))

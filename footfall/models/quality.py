@@ -20,10 +20,11 @@ def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataF
     )
     outranked = F.sum("negatives").over(Window.orderBy("bin")) - F.col("negatives") / 2
     rows = F.sum("positives") + F.sum("negatives")
+    ordered_pairs = F.sum(F.col("positives") * F.col("outranked"))
     return bins.withColumn("outranked", outranked).agg(
         F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows"),
         (F.sum("positives") / rows).alias("positive_share"),
         (F.sum("expected") / rows).alias("mean_probability"),
         (F.sum("squared_error") / rows).alias("brier_score"),
-        F.try_divide(F.sum(F.col("positives") * F.col("outranked")), F.sum("positives") * F.sum("negatives")).alias("area_under_roc"),
+        F.try_divide(ordered_pairs, F.sum("positives") * F.sum("negatives")).alias("area_under_roc"),
     )

@@ -18,7 +18,7 @@ _FEATURES = ["absence", "active_days", "recent_events"]
 
 
 def user_histories(archive: DataFrame, cutoff: datetime) -> DataFrame:
-    """One row per user seen before ``cutoff``: features from before it, and whether they ``returned`` in the week after."""
+    """One row per user seen before ``cutoff``: their features then, and whether they ``returned`` within a week."""
     arrival, age = F.col("arrived_at"), F.col("days_ago")
     days_ago = F.when(arrival < at(cutoff), floor_div(seconds_between(arrival, at(cutoff)), DAY))
     seen = archive.where(F.col("uid").isNotNull() & (arrival < at(cutoff + HORIZON)))

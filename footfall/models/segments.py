@@ -1,6 +1,7 @@
 """Behavioural user segments, as a criterion to branch on besides price and gender."""
 
 import json
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.folders import Folder
 from footfall.operators.branches import DEFAULT_THRESHOLD
 from footfall.operators.events import distinct_events, with_price
-from footfall.operators.frames import cached
+from footfall.session import materialize, side_by_side
 
 EVENT_TYPES = ("view", "click", "search", "cart", "purchase")
 SHARES = (*(f"{kind}_share" for kind in EVENT_TYPES), "above_share")
@@ -38,12 +39,14 @@ class SegmentModel:
     def train(self, profiles: DataFrame, segments: int = 4) -> None:
         """Learn at most ``segments`` centres from the users with enough events; the best of a few starts wins."""
         points = profiles.where(F.col("events") >= MIN_EVENTS).groupBy(*SHARES).count().sortWithinPartitions(*SHARES)
+        training = materialize(points.select(array_to_vector(F.array(*SHARES)).alias("features"), "count"))
         centres = []
-        with cached(points.select(array_to_vector(F.array(*SHARES)).alias("features"), "count")) as training:
-            if not training.isEmpty():
-                fits = (KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3).fit(training) for seed in _SEEDS)
-                best = min(fits, key=lambda fit: fit.summary.trainingCost)
-                centres = sorted(centre.tolist() for centre in best.clusterCenters())
+        if not training.isEmpty():
+            # The default solver fails when it finds fewer distinct centres than it was asked for.
+            starts = (KMeans(k=segments, seed=seed, weightCol="count", tol=1e-3, solver="row") for seed in _SEEDS)
+            fits = side_by_side(self.file.spark, *(partial(start.fit, training) for start in starts))
+            best = min(fits, key=lambda fit: fit.summary.trainingCost)
+            centres = sorted(centre.tolist() for centre in best.clusterCenters())
         self.file.write_text(json.dumps([dict(zip(SHARES, centre, strict=True)) for centre in centres], indent=2))
 
     def segment(self) -> Column:
@@ -54,4 +57,5 @@ class SegmentModel:
                 for centre in json.loads(self.file.read_text())
             )
         ).cast("array<double>")
-        return F.when(F.col("events") >= MIN_EVENTS, F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        nearest = F.array_position(distances, F.array_min(distances)) - 1
+        return F.when(F.col("events") >= MIN_EVENTS, nearest).cast("int")

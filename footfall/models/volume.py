@@ -39,10 +39,12 @@ def forecast_week(archive: DataFrame, cutoff: datetime, history_weeks: int = 3)
     hour_of_day = Window.partitionBy("branch", F.pmod("hour", _HOURS_A_DAY))
     weekday = Window.partitionBy("branch", F.pmod(floor_div(F.col("hour"), _HOURS_A_DAY), 7))
     usual = F.when(F.col("hour") < 0, F.least("past", F.percentile("past", 0.9).over(hour_of_day)))
-    forecast = F.try_divide(F.avg("usual").over(hour_of_day) * F.avg("usual").over(weekday), F.avg("usual").over(branch))
+    mean = F.avg("usual")
+    forecast = F.try_divide(mean.over(hour_of_day) * mean.over(weekday), mean.over(branch))
+    hour_start = at(cutoff) + F.make_dt_interval(hours=F.col("hour").cast("int"))
     return (
         hourly.withColumn("usual", usual)
         .withColumn("forecast_events", F.coalesce(forecast, F.lit(0.0)))
         .where(F.col("hour") >= 0)
-        .select("branch", (at(cutoff) + F.make_dt_interval(hours=F.col("hour").cast("int"))).alias("hour_start"), "actual_events", "forecast_events")
+        .select("branch", hour_start.alias("hour_start"), "actual_events", "forecast_events")
     )

@@ -22,6 +22,9 @@ PRICE_BRANCHES = ("above", "below")
 PRICE_TOPIC, PRICE_SINK = "%s-%s-topic", "branch_price_%s_%s_sink_connector"
 GENDER_TOPIC, GENDER_SINK = "%s-topic", "branch_gender_%s_sink_connector"
 
+# The name of any price topic. Its group is the threshold.
+PRICE_TOPIC_PATTERN = r"\A(?:above|below)-([+-]?[0-9]+)-topic\z"
+
 
 def first_match(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or NULL. A condition that is NULL does not hold."""

@@ -65,21 +65,22 @@ def unreadable_reason(otherwise: str) -> Column:
     return F.when(text.isNull(), "no_message").when(J.is_json(text), otherwise).otherwise("malformed")
 
 
-def _missing(name: str) -> Column:
+def missing_reason(name: str) -> Column:
+    """``missing_`` and the lower-case ``name`` if the event lacks that field, else NULL."""
     return F.when(field(name).isNull(), f"missing_{name.lower()}")
 
 
 def with_rejection(records: DataFrame, needed: Sequence[str]) -> DataFrame:
     """Add ``fields`` and ``reason``: why a job that reads the ``needed`` fields refuses the record, or NULL."""
     no_event = F.when(F.col("fields").isNull(), unreadable_reason("not_object"))
-    return with_evaluated(with_fields(records), "reason", F.coalesce(no_event, *map(_missing, needed)))
+    return with_evaluated(with_fields(records), "reason", F.coalesce(no_event, *map(missing_reason, needed)))
 
 
 def faults(records: DataFrame) -> DataFrame:
     """One row per record and ``reason`` for which some job would refuse it or be misled by it."""
     bad_time = F.when(~is_readable_time(F.col("evt_time")), "bad_time")
     reasons = F.when(F.col("fields").isNull(), F.array(unreadable_reason("not_object"))).otherwise(
-        F.array_compact(F.array(*map(_missing, NEEDED_FIELDS), bad_time))
+        F.array_compact(F.array(*map(missing_reason, NEEDED_FIELDS), bad_time))
     )
     checked = with_values(with_fields(records), ["evt_time"], J.as_text)
     return checked.select(*records.columns, F.explode(reasons).alias("reason"))

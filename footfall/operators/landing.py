@@ -84,6 +84,15 @@ def keys_by_column(keys: Iterable[str], naming: ColumnNaming, reserved: Collecti
 
 
 def with_column_values(rows: DataFrame, keys: Iterable[Sequence[str]]) -> tuple[DataFrame, list[Column]]:
-    """Look up one JSON value per group of ``keys``, of which the last field wins; returns the new columns too."""
-    values = {f"_{place}": J.value_at(F.col("fields"), *map(F.lit, group)) for place, group in enumerate(keys)}
-    return rows.select(*_DELIVERY, *(value.alias(name) for name, value in values.items())), list(map(F.col, values))
+    """Look up one JSON value per group of ``keys``, of which the last field wins; returns the new columns too.
+
+    Most rows have only the event fields, so all other columns are sought in the little that is left without them.
+    """
+
+    def look_up(group: Sequence[str]) -> Column:
+        has_event_field = any(json.loads(key) in EVENT_FIELDS for key in group)
+        return J.value_at(F.col("fields" if has_event_field else "further"), *map(F.lit, group))
+
+    values = {f"_{place}": look_up(group) for place, group in enumerate(keys)}
+    looked_up = rows.withColumn("further", J.without(F.col("fields"), EVENT_FIELDS)).withColumns(values)
+    return looked_up.select(*_DELIVERY, *values), list(map(F.col, values))

@@ -71,7 +71,8 @@ def with_preceding(
         slices = slices.unionByName(starting_from, allowMissingColumns=True)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.select(*keys, "_slice", *(m.fold(m.name).over(earlier_slices).alias(f"_{m.name}") for m in measures))
+    before_slice = (m.fold(m.name).over(earlier_slices).alias(f"_{m.name}") for m in measures)
+    carried = slices.select(*keys, "_slice", *before_slice)
     return (
         sliced.withColumns({m.name: m.fold(m.value).over(earlier_rows) for m in measures})
         .join(carried, [*keys, "_slice"])

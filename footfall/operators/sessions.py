@@ -84,8 +84,9 @@ def session_spans(
 
 def with_session_no(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """Add each event's ``session_no``."""
-    numbers = number_sessions(slot_spans(events, idle_seconds=idle_seconds), idle_seconds)
-    return with_slot(events, idle_seconds).join(numbers.select("uid", "slot", "session_no"), ["uid", "slot"]).drop("slot")
+    slots = number_sessions(slot_spans(events, idle_seconds=idle_seconds), idle_seconds)
+    numbers = slots.select("uid", "slot", "session_no")
+    return with_slot(events, idle_seconds).join(numbers, ["uid", "slot"]).drop("slot")
 
 
 def with_adjacent_events(events: DataFrame, *columns: str) -> DataFrame:

@@ -48,6 +48,17 @@ def job_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return branches.run_ledger(inputs.requests(spark, data_dir), read_table(spark, data_dir, "web_log_topic"))
 
 
+def job_missed_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every pause of a job with the records that arrived meanwhile: the ranges that a backfill must cover."""
+    return branches.missed_input(inputs.requests(spark, data_dir), read_table(spark, data_dir, "web_log_topic"))
+
+
+def branch_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per day what the price and gender jobs would route, drop and quarantine, without writing anything."""
+    rules = [BranchRule.by_price(DEFAULT_THRESHOLD), BranchRule.by_gender()]
+    return branches.rule_outcomes(inputs.records(spark, data_dir), rules)
+
+
 def split_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the archive five ways, the first matching condition winning, into one folder per branch."""
     price, gender = lenient_long(F.col("total_price")), F.col("gender")
@@ -74,7 +85,8 @@ def branch_cross_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_branch_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day and branch, and estimate daily and weekly users from the stored sketches."""
-    return branches.trailing_users(store_user_sketches(inputs.archive(spark, data_dir), new_workspace(spark, "sketches")))
+    sketches = store_user_sketches(inputs.archive(spark, data_dir), new_workspace(spark, "sketches"))
+    return branches.trailing_users(sketches)
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

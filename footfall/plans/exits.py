@@ -88,9 +88,8 @@ def user_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the latest-event-per-user table as updates, each naming the event it replaces."""
     topics = FolderTopics(spark, new_workspace(spark, "changelog"))
     inputs.job_on(spark, data_dir, "web_log_topic", ChangelogJob, topics=topics).finish()
-    return topics.read(headers=CHANGELOG_HEADERS).select(
-        F.col("message_id").alias("record_id"), F.col("msg_key").alias("uid"), "version", "replaced_record_id", "changed"
-    )
+    updates = topics.read(headers=CHANGELOG_HEADERS).withColumnsRenamed({"message_id": "record_id", "msg_key": "uid"})
+    return updates.select("record_id", "uid", "version", "replaced_record_id", "changed")
 
 
 def user_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from footfall.operators.frames import spread
 from footfall.session import new_workspace
 from footfall.sinks.destination import Destination
 from footfall.sources.tables import read_table, table_source
-from footfall.streaming.job import StreamJob
+from footfall.streaming.job import ClockedJob, StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+_BATCH_BYTES_PER_CORE = 64 * 2**20
+
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw input topic, ready for parsing on all cores."""
@@ -38,14 +40,23 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "job_requests")
 
 
+def connectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registered sinks with their topic patterns."""
+    return read_table(spark, data_dir, "sink_connectors")
+
+
 def scratch_destination(spark: SparkSession) -> Destination:
     """Topics, tables and a quarantine in a new workspace."""
     return Destination.in_folder(spark, new_workspace(spark, "destination"))
 
 
 def job_on(spark: SparkSession, data_dir: str, table: str, kind: type[Job], **options) -> Job:
-    """A new job that streams a whole ``table``, with its checkpoint in a new workspace."""
-    return kind(spark, table_source(data_dir, table), new_workspace(spark, "checkpoint"), **options)
+    """A new job that streams a whole ``table``, with its checkpoint in a new workspace.
+
+    It takes the table in portions sized to the cluster, unless it follows arrival order.
+    """
+    portion = None if issubclass(kind, ClockedJob) else spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return kind(spark, table_source(data_dir, table, portion), new_workspace(spark, "checkpoint"), **options)
 
 
 def topic_job(spark: SparkSession, data_dir: str, kind: type[Job], **options) -> Job:

@@ -13,8 +13,8 @@ from footfall.streaming.windows import ActiveUsersJob, BranchWindowsJob, BurstUs
 
 def _archive_monitor(spark: SparkSession, data_dir: str, kind: type[inputs.Job], **options) -> DataFrame:
     """What a monitor writes when it streams the archive to its end."""
-    job = inputs.job_on(spark, data_dir, "web_log_archive", kind, output_path=new_workspace(spark, kind.name), **options)
-    return job.finish().output.read()
+    path = new_workspace(spark, kind.name)
+    return inputs.job_on(spark, data_dir, "web_log_archive", kind, output_path=path, **options).finish().output.read()
 
 
 def stream_branch_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,12 @@ def names() -> list[str]:
     return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
 
 
-def statement(name: str) -> str:
-    """One self-contained statement over views named like the tables."""
-    text = f"{_text('shared/relations')}SELECT * FROM (\n{_text(name)})"
+def expand(select: str) -> str:
+    """``select`` as one self-contained statement over views named like the tables."""
+    text = f"{_text('shared/relations')}SELECT * FROM (\n{select})"
     return _RULE.sub(lambda use: f"(\n{_text(f'shared/{use[1]}').replace('$1', use[2])})", text)
+
+
+def statement(name: str) -> str:
+    """The expanded statement of the query ``name``."""
+    return expand(_text(name))

@@ -2,20 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.prices import HIGHEST_PRICE, PRICE_STEP, listed_amount
 from footfall.functions.times import floor_div, week_of
-from footfall.operators.branches import DEFAULT_THRESHOLD, gender_side, price_side
-from footfall.operators.events import distinct_events, with_price
+from footfall.operators.branches import DEFAULT_THRESHOLD, BranchRule, gender_side, price_side, with_criteria
+from footfall.operators.events import distinct_events, missing_reason, with_price, with_rejection
 from footfall.operators.quantiles import estimated_percentiles
-from footfall.operators.runs import during_runs, job_runs, sink_names
+from footfall.operators.runs import during_runs, job_runs, pauses, sink_names
+from footfall.session import materialize
 
 # 2^14 registers: at most 8 KiB a sketch, and a standard error of 0.8 percent.
 _SKETCH_BITS = 14
 
 
+def rule_outcomes(records: DataFrame, rules: Sequence[BranchRule]) -> DataFrame:
+    """A dry run of several ``rules`` in one scan: per day, the records by topic, quarantine reason or ``dropped``."""
+
+    def outcome(rule: BranchRule) -> Column:
+        fate = F.coalesce("reason", *map(missing_reason, rule.needed), rule.topic, F.lit("dropped"))
+        return F.struct(F.lit(rule.name).alias("rule"), fate.alias("outcome"))
+
+    return (
+        with_criteria(with_rejection(records, ()))
+        .select(F.col("arrived_at").cast("date").alias("arrival_date"), F.inline(F.array(*map(outcome, rules))))
+        .groupBy("arrival_date", "rule", "outcome")
+        .agg(F.count("*").alias("records"))
+    )
+
+
 def threshold_sweep(archive: DataFrame, step: int = PRICE_STEP, highest: int = HIGHEST_PRICE) -> DataFrame:
     """For every multiple of ``step`` up to ``highest``, the events and users that each branch would get.
 
@@ -25,13 +41,19 @@ def threshold_sweep(archive: DataFrame, step: int = PRICE_STEP, highest: int = H
     levels = highest // step
     level = floor_div(F.least(F.greatest("price", F.lit(0)), F.lit(highest)), step).alias("level")
     events = distinct_events(with_price(archive.where(F.col("total_price").isNotNull())), "uid", level)
-    users = events.where(F.col("uid").isNotNull()).groupBy("uid").agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
+    users = (
+        events.where(F.col("uid").isNotNull())
+        .groupBy("uid")
+        .agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
+    )
     marks = (
         events.select(F.lit("event").alias("mark"), "level")
         .union(users.unpivot([], ["lowest", "highest"], "mark", "level"))
         .union(archive.sparkSession.range(1, levels + 1, numPartitions=1).select(F.lit("threshold"), "id"))
     )
-    histogram = marks.groupBy("level").agg(*(F.count_if(F.col("mark") == mark).alias(mark) for mark in ("event", "lowest", "highest")))
+    counts = (F.count_if(F.col("mark") == mark).alias(mark) for mark in ("event", "lowest", "highest"))
+    # One row per level, so the two windows below are small at any scale.
+    histogram = marks.groupBy("level").agg(*counts)
     reached = Window.orderBy("level").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     short = Window.orderBy("level").rowsBetween(Window.unboundedPreceding, -1)
     return histogram.select(
@@ -71,10 +93,11 @@ def cross_totals(archive: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Data
 def user_sketches(archive: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """One HyperLogLog ``sketch`` of the users per arrival date and branch, for both splits."""
     branches = F.array(price_side(F.col("price"), threshold), gender_side(F.col("gender")))
+    # A sketch ignores the empty text, which is a valid user id; it does not ignore its hash.
+    user = F.xxhash64("uid").alias("user")
     return (
         with_price(archive.where(F.col("uid").isNotNull()))
-        # A sketch ignores the empty text, which is a valid user id; it does not ignore its hash.
-        .select(F.col("arrived_at").cast("date").alias("arrival_date"), F.xxhash64("uid").alias("user"), F.explode(branches).alias("branch"))
+        .select(F.col("arrived_at").cast("date").alias("arrival_date"), user, F.explode(branches).alias("branch"))
         .where(F.col("branch").isNotNull())
         .groupBy("arrival_date", "branch")
         .agg(F.hll_sketch_agg("user", _SKETCH_BITS).alias("sketch"))
@@ -111,27 +134,32 @@ def weekly_retention(archive: DataFrame, threshold: int = DEFAULT_THRESHOLD) ->
         .agg(F.min(F.struct("arrived_at", "event_id", side))["side"].alias("side"))
     )
     from_first_week = Window.partitionBy("uid").orderBy("week")
-    cohort = Window.partitionBy("cohort_week", "price_side").orderBy("weeks_later")
+    cohort_users = F.first("active_users").over(Window.partitionBy("cohort_week", "price_side").orderBy("weeks_later"))
     return (
-        user_weeks.withColumns({"cohort_week": F.first("week").over(from_first_week), "price_side": F.first("side").over(from_first_week)})
+        user_weeks.withColumn("cohort_week", F.first("week").over(from_first_week))
+        .withColumn("price_side", F.first("side").over(from_first_week))
         .groupBy("cohort_week", "price_side", (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_later"))
         .agg(F.count("*").alias("active_users"))
-        .select("cohort_week", "price_side", "weeks_later", F.first("active_users").over(cohort).alias("cohort_users"), "active_users")
+        .select("cohort_week", "price_side", "weeks_later", cohort_users.alias("cohort_users"), "active_users")
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
 
 
 def run_ledger(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Every job run with its lifetime, the number of ``records`` that arrived meanwhile, and its sinks."""
-    runs = job_runs(requests)
-    spans = runs.select("request_id", "started_at", "ended_at")
-    received = during_runs(records.select("arrived_at"), spans).groupBy("request_id").count()
-    return runs.join(received, "request_id", "left").select(
-        "request_id",
-        "job",
-        "started_at",
-        "ended_at",
-        "end_reason",
-        F.coalesce("count", F.lit(0)).alias("records"),
-        sink_names().alias("sink_names"),
+    return _with_arrivals(job_runs(requests), records).select(
+        "request_id", "job", "started_at", "ended_at", "end_reason", "records", sink_names().alias("sink_names")
     )
+
+
+def missed_input(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Every pause of a job with the number of ``records`` it never saw, since a start begins at the newest one."""
+    return _with_arrivals(pauses(requests), records)
+
+
+def _with_arrivals(periods: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each period the number of ``records`` that arrived during it."""
+    periods = materialize(periods)
+    spans = periods.select("request_id", "started_at", "ended_at")
+    counts = during_runs(records.select("arrived_at"), spans).groupBy("request_id").agg(F.count("*").alias("records"))
+    return periods.join(counts, "request_id", "left").fillna({"records": 0})

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
 from footfall.functions.envelopes import wrap
-from footfall.operators.events import with_fields, with_values
+from footfall.functions.prices import threshold_of
+from footfall.operators.branches import GENDER_BRANCHES, GENDER_TOPIC, PRICE_TOPIC_PATTERN, gender_topic, price_topic
+from footfall.operators.events import with_event_price, with_fields, with_values
+from footfall.operators.exits import EXIT_TOPIC
 from footfall.operators.frames import with_evaluated
 from footfall.operators.landing import COLUMN_TYPES, envelopes_of, no_envelope_reason, with_envelope
-from footfall.operators.subscriptions import connector_patterns, whole_name_pattern
+from footfall.operators.subscriptions import connector_patterns, matches_any
 from footfall.sources.schemas import EVENT_COLUMNS
 
 # The only declared types that a strict sink has columns for.
@@ -103,8 +106,8 @@ def schema_changes(messages: DataFrame, landed: DataFrame) -> DataFrame:
 def subscriptions(connectors: DataFrame, messages: DataFrame) -> DataFrame:
     """Which sink consumes which topic, with the topics that none lands and the sinks that are idle or invalid."""
     spark, name = connectors.sparkSession, F.col("connector_name")
-    patterns = {connector: pattern for connector, pattern in connector_patterns(connectors).items() if pattern is not None}
-    matches = [F.when(F.col("topic").rlike(whole_name_pattern(spark, pattern)), connector) for connector, pattern in patterns.items()]
+    patterns = {sink: pattern for sink, pattern in connector_patterns(connectors).items() if pattern is not None}
+    matches = [F.when(matches_any(spark, F.col("topic"), [pattern]), sink) for sink, pattern in patterns.items()]
     pairs = (
         messages.groupBy("topic")
         .agg(F.count_distinct("message_id").alias("messages"))
@@ -123,6 +126,34 @@ def subscriptions(connectors: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def routing_verdicts(messages: DataFrame) -> DataFrame:
+    """Per topic, how many messages keep the promise of its name, with the lowest id as an example of each verdict.
+
+    A branch topic's name gives its rule, and an exit must be keyed by its user. The verdicts are
+    ``not_envelope``, ``unknown_topic``, ``correct`` and ``misrouted``, which covers a missing field.
+    """
+    topic = F.col("topic")
+    spelling = F.regexp_extract(topic, PRICE_TOPIC_PATTERN, 1)
+    threshold = threshold_of(spelling)
+    belongs = (
+        F.when(threshold.isNotNull(), topic.eqNullSafe(price_topic(threshold, spelling)))
+        .when(topic.isin([GENDER_TOPIC % side for side in GENDER_BRANCHES.values()]), topic.eqNullSafe(gender_topic()))
+        .when(topic == EXIT_TOPIC, F.coalesce(F.col("msg_key") == F.col("uid"), F.lit(False)))
+    )
+    verdict = (
+        F.when(F.col("fields").isNull(), "not_envelope")
+        .when(F.col("belongs"), "correct")
+        .when(~F.col("belongs"), "misrouted")
+        .otherwise("unknown_topic")
+    )
+    return (
+        with_values(with_event_price(with_envelope(messages.distinct())), ["gender", "Uid"], J.as_text)
+        .withColumn("belongs", belongs)
+        .groupBy(topic, verdict.alias("verdict"))
+        .agg(F.count("*").alias("messages"), F.min("message_id").alias("example_message_id"))
+    )
+
+
 def reconciliation(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """Per table and event day, the rows that were sent but are ``missing``, or landed too often (``surplus``).
 
@@ -139,6 +170,10 @@ def reconciliation(messages: DataFrame, landed: DataFrame) -> DataFrame:
     day = F.coalesce(F.regexp_substr("evt_time", F.lit(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}")), F.lit("unknown"))
     return (
         identities.groupBy("table_name", day.alias("event_day"))
-        .agg(F.sum("sent").alias("sent"), F.sum("landed").alias("landed"), F.sum(F.least("sent", "landed")).alias("matched"))
+        .agg(
+            F.sum("sent").alias("sent"),
+            F.sum("landed").alias("landed"),
+            F.sum(F.least("sent", "landed")).alias("matched"),
+        )
         .withColumns({"missing": F.col("sent") - F.col("matched"), "surplus": F.col("landed") - F.col("matched")})
     )

@@ -22,7 +22,11 @@ def exits_by_branch(archive: DataFrame, rule: ExitRule = DEFAULT_RULE, threshold
             price_side(price, threshold).alias("price_side"),
             gender_side(F.col("gender"), "other").alias("gender_side"),
         )
-        .agg(F.count("*").alias("exits"), F.count_distinct("uid").alias("users"), F.sum(listed_amount(price)).alias("amount"))
+        .agg(
+            F.count("*").alias("exits"),
+            F.count_distinct("uid").alias("users"),
+            F.sum(listed_amount(price)).alias("amount"),
+        )
     )
 
 
@@ -36,14 +40,16 @@ def premature_exits(archive: DataFrame, rule: ExitRule = DEFAULT_RULE) -> DataFr
     cause = F.when(clamped_time(F.col("evt_time")).isNull(), "bad_time").otherwise("late_event")
     events = tracked_events(archive, cause.alias("cause"))
     offsets = range(0, rule.idle_seconds + 1, rule.tick_seconds)
+    ticks = F.array(*(F.col("first_tick") + seconds(offset) for offset in offsets))
     active = (
         events.withColumn("first_tick", rule.tick(F.greatest("arrived_at", time)))
-        .select("uid", time, F.explode(F.array(*(F.col("first_tick") + seconds(offset) for offset in offsets))).alias("exit_at"))
+        .select("uid", time, F.explode(ticks).alias("exit_at"))
         .where(F.col("exit_at") < rule.expiry(time))
         .groupBy("uid", "exit_at")
         .agg(F.max(time).alias("active_time"))
     )
-    return all_exits(events, rule).join(active, ["uid", "exit_at"]).select("event_id", "uid", "exit_at", "active_time", "cause")
+    disproved = all_exits(events, rule).join(active, ["uid", "exit_at"])
+    return disproved.select("event_id", "uid", "exit_at", "active_time", "cause")
 
 
 def users_per_tick(archive: DataFrame, rule: ExitRule = DEFAULT_RULE) -> DataFrame:

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from footfall.functions import json_values as J
 from footfall.functions.prices import price_treatment
 from footfall.functions.times import epoch, event_time, format_time, is_readable_time, millis_between, strict_time
-from footfall.operators.events import ARRIVAL_ORDER, distinct_events, events_of, field, keyed_by_user, with_event_price, with_values
+from footfall.operators.events import (
+    ARRIVAL_ORDER,
+    distinct_events,
+    events_of,
+    field,
+    keyed_by_user,
+    with_event_price,
+    with_values,
+)
 from footfall.operators.exits import IDLE_SECONDS
 from footfall.operators.ordering import with_neighbours
 from footfall.operators.quantiles import exact_percentiles
@@ -25,7 +33,11 @@ def field_profile(records: DataFrame) -> DataFrame:
     counts = materialize(
         lines.select("arrived_at", *J.key_and_value(F.col("line")))
         .groupBy("key", J.kind(F.col("value")).alias("field_type"))
-        .agg(F.count("*").alias("events"), F.min("arrived_at").alias("first_seen"), F.max("arrived_at").alias("last_seen"))
+        .agg(
+            F.count("*").alias("events"),
+            F.min("arrived_at").alias("first_seen"),
+            F.max("arrived_at").alias("last_seen"),
+        )
     )
     is_blank = F.col("key") == ""
     types = F.count_if(F.col("field_type") != "null").over(Window.partitionBy("key"))
@@ -48,7 +60,8 @@ def schema_versions(records: DataFrame) -> DataFrame:
         .groupBy(F.col("arrived_at").cast("date").alias("arrival_date"), F.array_join(members, ",").alias("signature"))
         .agg(F.count("*").alias("events"), F.min(F.struct(*ARRIVAL_ORDER))["record_id"].alias("example_record_id"))
     )
-    return daily.withColumn("is_new", F.col("arrival_date") == F.min("arrival_date").over(Window.partitionBy("signature")))
+    first_date = F.min("arrival_date").over(Window.partitionBy("signature"))
+    return daily.withColumn("is_new", F.col("arrival_date") == first_date)
 
 
 def price_treatments(records: DataFrame) -> DataFrame:
@@ -126,4 +139,5 @@ def arrival_lags(archive: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFr
         *(F.sum(F.when(holds, copies).otherwise(0)).alias(name) for name, holds in classes.items()),
     )
     places = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99, "max_ms": 100}
-    return totals.join(exact_percentiles(histogram, ["arrival_date"], "lag_ms", "events", places), "arrival_date", "left")
+    percentiles = exact_percentiles(histogram, ["arrival_date"], "lag_ms", "events", places)
+    return totals.join(percentiles, "arrival_date", "left")

@@ -53,8 +53,12 @@ def exit_paths(archive: DataFrame, top: int = 100, idle_seconds: int = IDLE_SECO
     events = with_slot(visit_events(archive, "intag"), idle_seconds).withColumns(
         {"started_at": F.min("event_time").over(slot), "ended_at": F.max("event_time").over(slot)}
     )
-    tails = _last_pages(number_sessions(_last_pages(events, slot), idle_seconds), Window.partitionBy("uid", "session_no"))
-    pages = (F.max(F.when(F.col("steps_back") == len(_PATH) - place, F.col("intag"))).alias(name) for place, name in enumerate(_PATH))
+    slot_tails = number_sessions(_last_pages(events, slot), idle_seconds)
+    tails = _last_pages(slot_tails, Window.partitionBy("uid", "session_no"))
+    pages = (
+        F.max(F.when(F.col("steps_back") == steps, F.col("intag"))).alias(name)
+        for steps, name in enumerate(reversed(_PATH), start=1)
+    )
     ranking = [F.desc("sessions"), *_PATH]
     return (
         tails.groupBy("uid", "session_no")
@@ -94,11 +98,13 @@ def page_rank(archive: DataFrame, damping: float = 0.85, idle_seconds: int = IDL
         F.sum("outward").alias("outflow"), F.count("inward").alias("in_links"), F.count("outward").alias("out_links")
     )
     weights = links.join(pages, "intag").select(
-        F.col("intag").alias("source"), F.col("next_page").alias("target"), (damping * F.col("moves") / F.col("outflow")).alias("weight")
+        F.col("intag").alias("source"),
+        F.col("next_page").alias("target"),
+        (damping * F.col("moves") / F.col("outflow")).alias("weight"),
     )
     ranks = solve(pages.select(F.col("intag").alias("node"), F.lit(1.0).alias("constant")), weights)
-    score = F.col("value") / ranks.select(F.sum("value")).scalar()
-    return pages.join(ranks, F.col("intag") == F.col("node")).select("intag", score.alias("score"), "in_links", "out_links")
+    score = (F.col("value") / ranks.select(F.sum("value")).scalar()).alias("score")
+    return pages.join(ranks, F.col("intag") == F.col("node")).select("intag", score, "in_links", "out_links")
 
 
 def events_until_exit(archive: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -112,10 +118,9 @@ def events_until_exit(archive: DataFrame, idle_seconds: int = IDLE_SECONDS) -> D
         F.sum(F.when(~stays, F.col("moves"))).alias("departures"),
     )
     # Dividing by departures instead of events solves each page's moves to itself in advance.
-    weights = moves.where(~leaves & ~stays).join(pages, "intag").select(
-        F.col("next_page").alias("source"), F.col("intag").alias("target"), (F.col("moves") / F.col("departures")).alias("weight")
-    )
-    constants = pages.select(F.col("intag").alias("node"), ((F.col("events") - F.col("exits")) / F.col("departures")).alias("constant"))
+    onward = moves.where(~leaves & ~stays).join(pages, "intag")
+    weights = onward.selectExpr("next_page AS source", "intag AS target", "moves / departures AS weight")
+    constants = pages.selectExpr("intag AS node", "(events - exits) / departures AS constant")
     return pages.join(solve(constants, weights), F.col("intag") == F.col("node")).select(
         "intag", "events", "exits", F.col("value").alias("expected_events")
     )

@@ -67,9 +67,11 @@ def returns(archive: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
         "never_back": absence.isNull(),
     }
     totals = histogram.groupBy(*group).agg(
-        F.sum(exits).alias("exits"), *(F.sum(F.when(holds, exits).otherwise(0)).alias(name) for name, holds in classes.items())
+        F.sum(exits).alias("exits"),
+        *(F.sum(F.when(holds, exits).otherwise(0)).alias(name) for name, holds in classes.items()),
     )
-    return totals.join(exact_percentiles(histogram, group, "absence_ms", "exits", {"median_absence_ms": 50}), group, "left")
+    medians = exact_percentiles(histogram, group, "absence_ms", "exits", {"median_absence_ms": 50})
+    return totals.join(medians, group, "left")
 
 
 def abandoned_carts(archive: DataFrame, idle_seconds: int = IDLE_SECONDS, recovery_seconds: int = DAY) -> DataFrame:
@@ -113,8 +115,8 @@ def funnel(archive: DataFrame, steps: Sequence[str] = FUNNEL, idle_seconds: int
     Among a slot's events with the same step and chain, only the first can matter to the visit. So
     a slot shrinks to a handful of rows before a user's slots meet.
     """
-    step = F.array_position(F.lit(list(steps)), F.col("t"))
-    events = visit_events(archive, F.nullif(step, F.lit(0)).alias("step"), gender_side(F.col("gender"), "other").alias("gender_side"))
+    step = F.nullif(F.array_position(F.lit(list(steps)), F.col("t")), F.lit(0))
+    events = visit_events(archive, step.alias("step"), gender_side(F.col("gender"), "other").alias("gender_side"))
     essential = (
         _with_chain(with_slot(events, idle_seconds), Window.partitionBy("uid", "slot"), len(steps))
         .groupBy("uid", "slot", "step", "chain")
@@ -129,9 +131,9 @@ def funnel(archive: DataFrame, steps: Sequence[str] = FUNNEL, idle_seconds: int
             F.max(F.when(F.col("chain") == F.col("step"), F.col("chain"))).alias("step_no"),
         )
     )
-    blank = (
-        archive.sparkSession.range(1, len(steps) + 1, numPartitions=1)
-        .select(F.col("id").cast("int").alias("step_no"), F.explode(F.lit([*GENDER_BRANCHES.values(), "other"])).alias("gender_side"))
+    blank = archive.sparkSession.range(1, len(steps) + 1, numPartitions=1).select(
+        F.col("id").cast("int").alias("step_no"),
+        F.explode(F.lit([*GENDER_BRANCHES.values(), "other"])).alias("gender_side"),
     )
     side = Window.partitionBy("gender_side")
     reached = F.sum("left_here").over(side.orderBy(F.desc("step_no")))

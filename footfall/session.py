@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No web UI, no call-site capture for every column, and one cache of generated code for all streams.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 _CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
@@ -23,8 +30,8 @@ _settings_lock = threading.RLock()
 def build_session(
     name: str = "footfall", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session without the web UI. ``master`` is left to ``spark-submit`` unless given."""
-    builder = SparkSession.builder.appName(name).config(map={"spark.ui.enabled": "false", **(settings or {})})
+    """A session with ``SESSION_SETTINGS`` and ``settings``. ``master`` is left to ``spark-submit`` unless given."""
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -73,13 +73,13 @@ class ParquetTables:
 
     def _layouts(self, rows: DataFrame) -> list[tuple[list[str], dict[str, list[str]]]]:
         """The topics of a load, grouped by the columns they need, with the keys that fill each column."""
-        pairs = rows.select("topic", F.explode_outer(J.keys(F.col("fields"))).alias("key")).distinct()
+        pairs = rows.select("topic", F.explode_outer(J.lines(J.only_keys(F.col("fields")))).alias("key")).distinct()
         keys = defaultdict(set)
         for topic, key in few_rows(pairs, MAX_COLUMNS_PER_LOAD, "columns in one load"):
             keys[topic].add(key)
 
         def columns_of(topics: Iterable[str]) -> dict[str, list[str]]:
-            used = {key for topic in topics for key in keys[topic] if key is not None}
+            used = {key for topic in topics for key in keys[topic] if key}
             return keys_by_column(sorted(used), self.naming, (DELIVERY, PART))
 
         alike = defaultdict(list)

@@ -37,22 +37,26 @@ class FolderSource:
     """Parquet files at or under ``path``, read in the order they were written.
 
     Jobs that follow arrival order expect later files to hold later arrivals. Within one
-    micro-batch the order of files and rows does not matter.
+    micro-batch the order of files and rows does not matter. Either ``files_per_batch`` or
+    ``bytes_per_batch`` may bound a micro-batch; the rest of a backlog follows in later ones.
     """
 
     path: str
     schema: str = RECORDS
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = None
     written_after_ms: int | None = None
 
     @property
     def paced(self) -> bool:
-        return self.files_per_batch is not None
+        return self.files_per_batch is not None or self.bytes_per_batch is not None
 
     def stream(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if self.paced:
+        if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        if self.bytes_per_batch is not None:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         location = Folder(spark, self.path)
         # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
         rows = reader.parquet(f"{location.parent.path}/{{{location.name}}}" if location.is_file() else self.path)

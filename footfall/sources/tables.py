@@ -16,6 +16,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
-def table_source(folder: str, name: str) -> FolderSource:
-    """A table as a stream. It comes as one micro-batch, since its files are in no particular order."""
-    return FolderSource(table_path(folder, name), TABLES[name])
+def table_source(folder: str, name: str, bytes_per_batch: int | None = None) -> FolderSource:
+    """A table as a stream. Its files are in no particular order, so bound a batch only if order does not matter."""
+    return FolderSource(table_path(folder, name), TABLES[name], bytes_per_batch=bytes_per_batch)

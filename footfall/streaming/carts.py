@@ -30,6 +30,7 @@ class CartFollowUpJob(CarryingJob):
 
     name = "cart_follow_up"
     carried_schema = "uid string, event_time timestamp_ntz, event_id bigint, is_cart boolean, price bigint"
+    id_column = "event_id"
 
     output_path: str
     threshold: int = DEFAULT_THRESHOLD

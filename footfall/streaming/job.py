@@ -1,6 +1,7 @@
 """The life cycle that all streaming jobs share."""
 
 import json
+import logging
 import time
 import zlib
 from abc import ABC, abstractmethod
@@ -17,6 +18,8 @@ from footfall.functions.times import from_micros, micros_of
 from footfall.session import default_settings, is_local
 from footfall.sources.streams import Source
 
+_log = logging.getLogger(__name__)
+
 # Microseconds since the epoch, some way past the last time that an event can name.
 END_OF_INPUT = 300_000_000_000 * 1_000_000
 
@@ -41,6 +44,7 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
+    sink_names: ClassVar[tuple[str, ...]] = ()
     output_mode: ClassVar[str] = "append"
     every_seconds: ClassVar[float] = 10
 
@@ -136,7 +140,9 @@ class StreamJob(ABC):
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         query_id = json.loads((self.folder / "progress" / "metadata").read_text())["id"]
-        self.write(batch, f"{self.name}-{query_id}-{number:09d}")
+        load, began = f"{self.name}-{query_id}-{number:09d}", time.monotonic()
+        self.write(batch, load)
+        _log.info("wrote %s in %.1f seconds", load, time.monotonic() - began)
 
 
 class ClockedJob(StreamJob):

@@ -79,6 +79,7 @@ class OvertakenEventsJob(CarryingJob):
     name = "overtaken_events"
     every_seconds = 60
     carried_schema = "uid string, newest_time timestamp_ntz"
+    id_column = "event_id"
 
     output_path: str
 
@@ -98,7 +99,8 @@ class OvertakenEventsJob(CarryingJob):
                 maxima={"newest_time": time},
                 starting_from=step.carried,
             )
-            self.output.append(ordered.where(newest > time).withColumn("behind_ms", millis_between(time, newest)), step.load)
+            overtaken = ordered.where(newest > time).withColumn("behind_ms", millis_between(time, newest))
+            self.output.append(overtaken, step.load)
             times = events.select("uid", time.alias("newest_time")).unionByName(step.carried)
             step.carry(times.groupBy("uid").agg(F.max(newest).alias("newest_time")))
 

@@ -147,7 +147,8 @@ class BurstUsersJob(EventTimeJob):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         closed_minutes = self.settled_events(rows, F.window("instant", "1 minute"), "intag")
-        return closed_minutes.select("uid", from_instant(F.col("window.start")).alias("minute_start"), *TIME_ORDER, "intag")
+        minute_start = from_instant(F.col("window.start")).alias("minute_start")
+        return closed_minutes.select("uid", minute_start, *TIME_ORDER, "intag")
 
     def write(self, batch: DataFrame, load: str) -> None:
         minute = ["uid", "minute_start"]
