@@ -103,6 +103,18 @@ def test_database_tables_get_typed_columns_and_lose_no_value(land, database):
     assert json.loads(new[-1]) == misfits
 
 
+def test_a_replayed_load_adds_only_what_the_database_lacks(land, database):
+    class LandsOneRow:
+        def land(self, rows, load):
+            database.land(rows.orderBy("message_id").limit(1), load)
+
+    twice = message(1, {"t": "x", "qty": 0.1, "on": None})
+    with pytest.raises(StreamingQueryException, match=FailingTables.message):
+        land(FailingTables(LandsOneRow()), [twice, twice, message(2, {"new": "y"})])
+    land(database, [message(3, {"t": "x"})])
+    assert values_of(database.read("shop"), "_message_id") == [1, 1, 2, 3]
+
+
 def test_every_delivery_on_a_subscribed_topic_reaches_the_database(spark, odd_dir):
     sizes, users = Counter(), Counter()
     for row in samples.MESSAGES:
