@@ -42,16 +42,20 @@ def wrap(text: Column, fields: Column) -> Column:
     return F.when(J.is_usual_event(text), F.concat(F.lit(_BEFORE_USUAL_PAYLOAD), text, F.lit("}"))).otherwise(described)
 
 
-def unwrap(text: Column) -> Column:
+def standard_payload(text: Column) -> Column:
+    """The unchecked payload of an envelope in the layout that ``wrap`` writes; empty for any other text."""
+    return F.regexp_extract(text, _STANDARD, 5)
+
+
+def unwrap(text: Column, standard_fields: Column) -> Column:
     """An envelope as a struct of its ``schema``, for ``declarations``, and the fields of its ``payload``.
 
     NULL unless ``text`` is one strict JSON object with an object ``payload`` and an array
-    ``schema.fields`` whose entries all have a string ``field`` and ``type``. In the standard layout
-    only the payload has to be parsed.
+    ``schema.fields`` whose entries all have a string ``field`` and ``type``. ``standard_fields`` are
+    the ``object_fields`` of its ``standard_payload``; only without them is the whole text parsed.
     """
     head = F.substring_index(text, _BEFORE_PAYLOAD, 1)
-    payload = J.bind(F.regexp_extract(text, _STANDARD, 5), J.object_fields)
-    return J.bind(payload, lambda fields: F.when(fields.isNull(), _any_layout(text)).otherwise(_parts(head, fields)))
+    return F.when(standard_fields.isNull(), _any_layout(text)).otherwise(_parts(head, standard_fields))
 
 
 def declarations(schema: Column) -> Column:

@@ -107,11 +107,9 @@ def object_fields(text: Column) -> Column:
 
     Usual and plain events are cut into lines directly, at a fraction of the cost of marking and parsing them.
     """
-    return (
-        F.when(is_usual_event(text), F.regexp_replace(text, _USUAL_EVENT, _USUAL_LINES))
-        .when(text.rlike(_PLAIN_EVENT), F.regexp_replace(text, _PLAIN_MEMBER, "\n$1\t$2"))
-        .otherwise(bind(read_marked(text, "map<string,string>"), fields_of_marked))
-    )
+    usual = F.nullif(F.regexp_replace(text, _USUAL_EVENT, _USUAL_LINES), text)
+    plain = F.when(text.rlike(_PLAIN_EVENT), F.regexp_replace(text, _PLAIN_MEMBER, "\n$1\t$2"))
+    return F.coalesce(usual, plain, bind(read_marked(text, "map<string,string>"), fields_of_marked))
 
 
 def is_json(text: Column) -> Column:

@@ -9,20 +9,14 @@ from footfall.operators.branches import DEFAULT_THRESHOLD, split
 from footfall.operators.events import tracked_events
 from footfall.operators.exits import DEFAULT_RULE, ExitRule, all_exits
 from footfall.reports.branches import user_sketches
-from footfall.sinks.parquet import VersionedTable
-
-
-def _replace(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    table = VersionedTable(rows.sparkSession, path, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
-    table.replace(rows, partition_by)
-    return table.read()
+from footfall.sinks.parquet import replace_table
 
 
 def split_to_folders(
     rows: DataFrame, conditions: Mapping[str, Column], path: str, unmatched: str | None = None
 ) -> DataFrame:
     """Write ``split(rows, conditions, unmatched)`` in one pass, one folder per branch, and return it."""
-    return _replace(split(rows, conditions, unmatched), path, "branch")
+    return replace_table(split(rows, conditions, unmatched), path, "branch")
 
 
 def backfill_exits(archive: DataFrame, path: str, rule: ExitRule = DEFAULT_RULE) -> DataFrame:
@@ -30,9 +24,9 @@ def backfill_exits(archive: DataFrame, path: str, rule: ExitRule = DEFAULT_RULE)
     exits = all_exits(tracked_events(archive, "intag", "total_price"), rule)
     dated = exits.withColumn("exit_date", F.col("exit_at").cast("date"))
     # Rebalancing gives each date few files, yet splits a large date over many tasks.
-    return _replace(dated.hint("rebalance", "exit_date"), path, "exit_date")
+    return replace_table(dated.hint("rebalance", "exit_date"), path, "exit_date")
 
 
 def store_user_sketches(archive: DataFrame, path: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Write one small sketch of the users per day and branch, and return them."""
-    return _replace(user_sketches(archive, threshold), path)
+    return replace_table(user_sketches(archive, threshold), path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import at, format_time
 from footfall.operators.events import faults, typed_events, with_rejection
 from footfall.operators.frames import cached, few_rows
-from footfall.sinks.parquet import DatedTable, VersionedTable
+from footfall.sinks.parquet import DatedTable, replace_table
 from footfall.sources.schemas import EVENT_FIELDS, RECORDS
 
 # A user's gender code by the remainder of their id, for sources that have no gender of their own.
@@ -57,13 +57,12 @@ def validate(records: DataFrame, path: str, strict: bool = False) -> DataFrame:
 
     In ``strict`` mode the table is still written, and ``BadRecordError`` then names its first record.
     """
-    table = VersionedTable(records.sparkSession, path, f"{RECORDS}, reason string")
-    table.replace(faults(records), partition_by=["reason"])
-    if strict and (first := table.read().orderBy("record_id", "reason").first()):
+    quarantine = replace_table(faults(records), path, "reason")
+    if strict and (first := quarantine.orderBy("record_id", "reason").first()):
         raise BadRecordError(
             f"record {first.record_id} (partition {first.partition_id}, offset {first.offset_no}): {first.reason}"
         )
-    return table.read()
+    return quarantine
 
 
 class EventStore:

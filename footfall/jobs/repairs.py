@@ -1,6 +1,7 @@
 """Upkeep of the keyless landed tables, given stacked as ``table_name`` plus the event columns."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 from footfall.functions.prices import parse_threshold
 from footfall.operators.branches import PRICE_TOPIC, PRICE_TOPIC_PATTERN, price_side
 from footfall.operators.events import with_cells, with_price
+from footfall.operators.frames import quoted_name
 from footfall.operators.landing import envelopes_of
-from footfall.sinks.parquet import VersionedTable, folder_name_of
+from footfall.sinks.parquet import folder_name_of, replace_table
 from footfall.sinks.tables import ParquetTables
-from footfall.sources.schemas import EVENT_COLUMNS, LANDED_ROWS
+from footfall.sources.schemas import EVENT_COLUMNS
 
 _ROW = ["table_name", *EVENT_COLUMNS]
 
@@ -31,13 +33,12 @@ def check_row_counts(landed: DataFrame, compacted: DataFrame) -> None:
 def compact(landed: DataFrame, path: str) -> DataFrame:
     """Write a copy of each table with every distinct row once and its number of ``copies``, and return it.
 
-    The copy is published only after the written files have been counted against the input.
+    Any further columns are kept and compared too. The copy is published only after the written
+    files have been counted against the input.
     """
-    table = VersionedTable(landed.sparkSession, path, f"{LANDED_ROWS}, copies bigint")
-    counted = landed.groupBy(*_ROW).agg(F.count("*").alias("copies"))
+    counted = landed.groupBy(*map(quoted_name, landed.columns)).agg(F.count("*").alias("copies"))
     rows = counted.withColumn("table", folder_name_of(F.col("table_name")))
-    table.replace(rows, partition_by=["table"], check=lambda written: check_row_counts(landed, written))
-    return table.read()
+    return replace_table(rows, path, "table", check=partial(check_row_counts, landed)).drop("table")
 
 
 def rebranch(landed: DataFrame, threshold: str | int, path: str) -> DataFrame:
@@ -57,9 +58,7 @@ def rebranch(landed: DataFrame, threshold: str | int, path: str) -> DataFrame:
             *EVENT_COLUMNS,
         )
     )
-    table = VersionedTable(landed.sparkSession, path, f"{LANDED_ROWS}, old_table string, changed_side boolean")
-    table.replace(rows, partition_by=["table_name"])
-    return table.read().select(*rows.columns)
+    return replace_table(rows, path, "table_name")
 
 
 def insert_missing(messages: DataFrame, tables: ParquetTables) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
-from footfall.functions.envelopes import declarations, unwrap
+from footfall.functions.envelopes import declarations, standard_payload, unwrap
 from footfall.operators.events import unreadable_reason
 from footfall.operators.frames import with_evaluated
 from footfall.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS
@@ -27,10 +27,13 @@ _DELIVERY = ("topic", "message_id", "arrived_at", "msg_key")
 
 def with_envelope(messages: DataFrame) -> DataFrame:
     """Add each envelope's ``declared`` keys and types and its payload's ``fields``; NULL for any other message."""
+    text = F.col("msg_value")
+    payloads = messages.withColumn("payload", standard_payload(text))
+    parsed = payloads.withColumn("fields", J.object_fields(F.col("payload")))
     return (
-        with_evaluated(messages, "envelope", unwrap(F.col("msg_value")))
+        with_evaluated(parsed, "envelope", unwrap(text, F.col("fields")))
         .withColumns({"declared": declarations(F.col("envelope.schema")), "fields": F.col("envelope.payload")})
-        .drop("envelope")
+        .drop("payload", "envelope")
     )
 
 

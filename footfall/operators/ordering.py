@@ -2,25 +2,51 @@
 
 A window partitioned by the key alone sorts all of a key's rows in one task. Here rows are first
 ordered within *slices* of a key, such as its minutes, and only a row or two per slice meet in the
-key's own task. ``slice_by`` must never fall as ``order_by`` rises.
+key's own task. ``slice_by`` must never fall as ``order_by`` rises. Where nothing bounds the rows of
+a slice, pass it through ``split_crowds``.
 """
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The sample has one row in 1,024, but at most 2^11 rows. A slice with 8 of them is a crowd: about
+# 8,000 rows or 0.4 percent of all rows, whichever is more.
+_SAMPLE_ONE_IN, _SAMPLE_BITS, _CROWD = 1_024, 11, 8
 
-def last_per_key(
-    frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], *aggregates: Column
-) -> DataFrame:
+
+def last_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], *aggregates: Column) -> DataFrame:
     """Each key's last row, plus any ``aggregates`` over all its rows. Rows are combined before the shuffle."""
     others = [name for name in frame.columns if name not in (*keys, *order_by)]
     last = F.max(F.struct(*order_by, *others)).alias("_last")
     return frame.groupBy(*keys).agg(last, *aggregates).select("*", "_last.*").drop("_last")
 
 
+def split_crowds(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], slice_by: Column) -> Column:
+    """``slice_by``, refined so that no slice holds a large share of ``frame``. The last of ``order_by`` is an id.
+
+    A stuck clock, or a micro-batch of a few seconds, puts all rows of a busy key in one slice. A
+    sample of bounded size, taken now, reveals such crowds, and they are cut at each sampled row.
+    The cuts decide only where rows are sorted, never a result.
+    """
+    place, lot = F.struct(*order_by), F.xxhash64(order_by[-1])
+    sample = (
+        frame.where(F.pmod(lot, _SAMPLE_ONE_IN) == 0)
+        .groupBy(F.shiftright(lot, 64 - _SAMPLE_BITS))
+        .agg(F.min_by(F.xxhash64(*keys, slice_by), lot).alias("slice"), F.min_by(F.to_json(place), lot).alias("place"))
+        .collect()
+    )
+    sizes = Counter(row.slice for row in sample)
+    cuts = [row.place for row in sample if sizes[row.slice] >= _CROWD]
+    if not cuts:
+        return slice_by
+    listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), frame.select(F.array(place)).schema[0].dataType)
+    return slice_by + _count_up_to(place, F.sort_array(listed), len(cuts))
+
+
 def with_neighbours(
     frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], slice_by: Column, columns: Sequence[str]
 ) -> DataFrame:
@@ -47,7 +73,7 @@ def with_neighbours(
 def with_preceding(
     frame: DataFrame,
     keys: Sequence[str],
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     slice_by: Column,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
@@ -89,3 +115,12 @@ class _Measure(NamedTuple):
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
+
+
+def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of the array ``ascending`` are at most ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)

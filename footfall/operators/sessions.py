@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import MINUTE, seconds, slot_of
 from footfall.operators.events import distinct_events, timed_events
 from footfall.operators.exits import IDLE_SECONDS
-from footfall.operators.ordering import with_neighbours
+from footfall.operators.ordering import split_crowds, with_neighbours
 
 TIME_ORDER = ("event_time", "event_id")
 
@@ -28,6 +28,12 @@ def with_slot(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     return events.withColumn("slot", slot_of(F.col("event_time"), idle_seconds + 1))
 
 
+def with_small_slot(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """``with_slot`` for work that sorts the events of a user and slot: crowded slots are cut into several."""
+    slotted = with_slot(events, idle_seconds)
+    return slotted.withColumn("slot", split_crowds(slotted, ["uid"], TIME_ORDER, F.col("slot")))
+
+
 def continues(earlier: Column, later: Column, idle_seconds: int = IDLE_SECONDS) -> Column:
     """Whether both times exist and the pause between them is too short to end a visit."""
     return F.coalesce(later < earlier + seconds(idle_seconds + 1), F.lit(False))
@@ -91,7 +97,8 @@ def with_session_no(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> Data
 
 def with_adjacent_events(events: DataFrame, *columns: str) -> DataFrame:
     """Add ``previous`` and ``next``: the time and ``columns`` of the user's adjacent events in any session."""
-    return with_neighbours(events, ["uid"], TIME_ORDER, slot_of(F.col("event_time"), MINUTE), ["event_time", *columns])
+    slices = split_crowds(events, ["uid"], TIME_ORDER, slot_of(F.col("event_time"), MINUTE))
+    return with_neighbours(events, ["uid"], TIME_ORDER, slices, ["event_time", *columns])
 
 
 def with_visit_edges(events: DataFrame, *columns: str, idle_seconds: int = IDLE_SECONDS) -> DataFrame:

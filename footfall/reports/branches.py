@@ -83,10 +83,15 @@ def cross_totals(archive: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> Data
     )
     # The cube multiplies its input by eight, so events are first combined per user.
     users = events.groupBy(*dimensions, "uid").agg(F.count("*").alias("events"), F.sum("amount").alias("amount"))
+    totals = users.cube(*dimensions).agg(
+        F.sum("events").alias("events"), F.count_distinct("uid").alias("users"), F.sum("amount").alias("amount")
+    )
+    # A cube of no rows has no grand total, so a row of zeros is added to it.
+    zeros = archive.sparkSession.sql("SELECT 0L AS events, 0L AS users, 0L AS amount")
     return (
-        users.cube(*dimensions)
-        .agg(F.sum("events").alias("events"), F.count_distinct("uid").alias("users"), F.sum("amount").alias("amount"))
-        .withColumns({name: F.coalesce(F.col(name).cast("string"), F.lit("all")) for name in dimensions})
+        totals.unionByName(zeros, allowMissingColumns=True)
+        .groupBy(*(F.coalesce(F.col(name).cast("string"), F.lit("all")).alias(name) for name in dimensions))
+        .agg(*(F.sum(name).alias(name) for name in zeros.columns))
     )
 
 

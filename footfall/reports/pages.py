@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import millis_between
 from footfall.operators.exits import IDLE_SECONDS
 from footfall.operators.fixed_point import solve
-from footfall.operators.sessions import TIME_ORDER, number_sessions, visit_events, with_slot, with_visit_edges
+from footfall.operators.sessions import TIME_ORDER, number_sessions, visit_events, with_small_slot, with_visit_edges
 from footfall.session import materialize
 
 _PATH = ("page_1", "page_2", "exit_page")
@@ -50,7 +50,7 @@ def exit_paths(archive: DataFrame, top: int = 100, idle_seconds: int = IDLE_SECO
     A visit's last three pages are among the last three of its slots, so only those meet per user.
     """
     slot = Window.partitionBy("uid", "slot")
-    events = with_slot(visit_events(archive, "intag"), idle_seconds).withColumns(
+    events = with_small_slot(visit_events(archive, "intag"), idle_seconds).withColumns(
         {"started_at": F.min("event_time").over(slot), "ended_at": F.max("event_time").over(slot)}
     )
     slot_tails = number_sessions(_last_pages(events, slot), idle_seconds)

@@ -19,7 +19,7 @@ from footfall.operators.sessions import (
     visit_events,
     with_adjacent_events,
     with_session_no,
-    with_slot,
+    with_small_slot,
 )
 from footfall.session import materialize
 
@@ -118,7 +118,7 @@ def funnel(archive: DataFrame, steps: Sequence[str] = FUNNEL, idle_seconds: int
     step = F.nullif(F.array_position(F.lit(list(steps)), F.col("t")), F.lit(0))
     events = visit_events(archive, step.alias("step"), gender_side(F.col("gender"), "other").alias("gender_side"))
     essential = (
-        _with_chain(with_slot(events, idle_seconds), Window.partitionBy("uid", "slot"), len(steps))
+        _with_chain(with_small_slot(events, idle_seconds), Window.partitionBy("uid", "slot"), len(steps))
         .groupBy("uid", "slot", "step", "chain")
         .agg(F.min(F.struct(*TIME_ORDER, "gender_side")).alias("first"), F.max("event_time").alias("ended_at"))
         .select("uid", "step", "first.*", F.col("first.event_time").alias("started_at"), "ended_at")

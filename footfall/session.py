@@ -1,5 +1,6 @@
 """Spark sessions, and the shared scratch space that jobs work in."""
 
+import logging
 import tempfile
 import threading
 import uuid
@@ -24,6 +25,7 @@ _CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
 
+_log = logging.getLogger(__name__)
 _settings_lock = threading.RLock()
 
 
@@ -71,8 +73,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
-    """The path of a new, unused folder in the shared scratch space."""
-    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    """The path of a new, unused folder in the shared scratch space. It is logged, so that it can be found."""
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    _log.info("%s: %s", name, path)
+    return path
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall.folders import Folder, OwnFolder
-from footfall.operators.frames import no_rows
+from footfall.operators.frames import no_rows, quoted_name
 
 PART = "_part"
 
@@ -133,6 +133,16 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(version.path).select(*_columns(self.schema))
 
 
+def replace_table(
+    rows: DataFrame, path: str, *partition_by: str, check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Make ``rows`` the current version of the ``VersionedTable`` at ``path``, and read them back."""
+    schema = ", ".join(f"{quoted_name(name)} {kind}" for name, kind in rows.dtypes)
+    table = VersionedTable(rows.sparkSession, path, schema)
+    table.replace(rows, partition_by, check)
+    return table.read()
+
+
 class DatedTable:
     """A table that is replaced date by date: ``path/VERSION/date=DATE/``.
 
@@ -162,4 +172,4 @@ class DatedTable:
 
 
 def _columns(schema: str) -> list[str]:
-    return StructType.fromDDL(schema).names
+    return [quoted_name(name) for name in StructType.fromDDL(schema).names]

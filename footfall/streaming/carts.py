@@ -4,11 +4,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import functions as F
 
-from footfall.functions.times import MINUTE, millis_between, seconds, slot_of
+from footfall.functions.times import MINUTE, millis_between, seconds, slot_of, to_micros
 from footfall.operators.branches import DEFAULT_THRESHOLD
 from footfall.operators.events import timed_events, with_price
 from footfall.operators.frames import cached
-from footfall.operators.ordering import with_preceding
+from footfall.operators.ordering import split_crowds, with_preceding
 from footfall.operators.sessions import TIME_ORDER
 from footfall.sinks.parquet import AppendTable
 from footfall.streaming.carrying import CarryingJob, Step
@@ -54,13 +54,16 @@ class CartFollowUpJob(CarryingJob):
         complete_before = step.clock - seconds(self.max_lag_seconds)
         is_settled = F.when(is_cart, F.least("purchase.event_time", deadline)).otherwise(time) < complete_before
 
-        with cached(relevant.unionByName(step.carried).distinct()) as events:
-            # Backwards in time, and carts first among equals: a purchase must come strictly later.
+        # Backwards in time, and carts first among equals: a purchase must come strictly later.
+        backwards = {"earliness": -to_micros(time), "is_purchase": ~is_cart}
+        order = [*backwards, "event_id"]
+
+        with cached(relevant.unionByName(step.carried).distinct().withColumns(backwards)) as events:
             followed = with_preceding(
                 events,
                 ["uid"],
-                [time.desc(), is_cart.desc()],
-                -slot_of(time, MINUTE),
+                order,
+                split_crowds(events, ["uid"], order, -slot_of(time, MINUTE)),
                 minima={"purchase": F.when(~is_cart, F.struct(*TIME_ORDER))},
             )
             with cached(followed):

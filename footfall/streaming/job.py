@@ -23,14 +23,18 @@ _log = logging.getLogger(__name__)
 # Microseconds since the epoch, some way past the last time that an event can name.
 END_OF_INPUT = 300_000_000_000 * 1_000_000
 
-# Used unless the session says otherwise. State lives off-heap, and a busy user's sessions are
-# merged in the reading tasks before the shuffle brings them together.
+# Used unless the session says otherwise.
 STREAM_SETTINGS = {
+    # State lives off-heap, is saved as a log of changes, and is written without a lookup just to count it.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A busy user's sessions are merged in the reading tasks before the shuffle brings them together.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # The JVM does not compile longer methods, and the row of a wide landing table would become one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -39,8 +43,9 @@ class StreamJob(ABC):
     """A named streaming query over ``source`` whose progress is recorded in the folder ``checkpoint``.
 
     A job on a used checkpoint resumes where the last one stopped. Each micro-batch is written
-    under a *load* name that is unique across jobs and runs, yet the same when the batch is replayed
-    after a crash; sinks that ignore a known load thereby take every record exactly once.
+    under a *load* name, ``STREAM-NUMBER``, that is unique across jobs and runs, yet the same when
+    the batch is replayed after a crash; sinks that ignore a known load thereby take every record
+    exactly once.
     """
 
     name: ClassVar[str]

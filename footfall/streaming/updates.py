@@ -9,7 +9,7 @@ from footfall.functions.times import MINUTE, millis_between, seconds, slot_of
 from footfall.operators.events import ARRIVAL_ORDER, keyed_by_user
 from footfall.operators.exits import ARCHIVE_ORDER
 from footfall.operators.frames import cached, spread
-from footfall.operators.ordering import last_per_key, with_preceding
+from footfall.operators.ordering import last_per_key, split_crowds, with_preceding
 from footfall.operators.sessions import visit_events
 from footfall.sinks.parquet import AppendTable
 from footfall.sinks.topics import Topics
@@ -48,7 +48,7 @@ class ChangelogJob(CarryingJob):
                 events,
                 ["uid"],
                 ARRIVAL_ORDER,
-                slot_of(F.col("arrived_at"), MINUTE),
+                split_crowds(events, ["uid"], ARRIVAL_ORDER, slot_of(F.col("arrived_at"), MINUTE)),
                 sums={"earlier": F.lit(1)},
                 maxima={"replaced": F.struct(*ARRIVAL_ORDER, "msg_value")},
                 starting_from=stored,
@@ -95,7 +95,7 @@ class OvertakenEventsJob(CarryingJob):
                 events,
                 ["uid"],
                 ARCHIVE_ORDER,
-                slot_of(F.col("arrived_at"), MINUTE),
+                split_crowds(events, ["uid"], ARCHIVE_ORDER, slot_of(F.col("arrived_at"), MINUTE)),
                 maxima={"newest_time": time},
                 starting_from=step.carried,
             )

@@ -16,10 +16,11 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     cores = os.environ.get("TEST_CORES", "8")
     # Inputs are tiny, so the optimising compiler would cost more than it gains.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(scratch / "shared"),
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
         "spark.driver.memory": "4g",
         # Not UTC, and with a clock change within the data: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
