@@ -20,7 +20,7 @@ from footfall.sinks.destination import Destination
 from footfall.sinks.tables import ParquetTables, Tables
 from footfall.sinks.topics import KafkaTopics
 from footfall.sources.schemas import MESSAGES, RECORDS
-from footfall.sources.streams import INPUT_TOPIC, FolderSource, KafkaSource, Source
+from footfall.sources.streams import INPUT_TOPIC, FolderSource, JsonLinesSource, KafkaSource, Source
 from footfall.streaming.branching import BranchJob
 from footfall.streaming.exits import ExitJob
 from footfall.streaming.job import StreamJob
@@ -33,6 +33,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     job = argparse.ArgumentParser(add_help=False)
     origin = job.add_mutually_exclusive_group(required=True)
     origin.add_argument("--input", help="a growing folder of Parquet files, read from its oldest file")
+    origin.add_argument("--json-lines", help="the same for text files that hold one event per line")
     origin.add_argument("--broker", help="Kafka servers to read from their newest offsets, and to write topics to")
     job.add_argument("--output", required=True, help="the folder for topics, tables and quarantine")
     job.add_argument("--checkpoint", required=True, help="where progress is kept; a used one resumes its run")
@@ -54,6 +55,9 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     exits.add_argument("--clock", choices=["real", "arrival"], default="real", help="'arrival' can be replayed")
     exits.add_argument("--zone", help="the time zone of the senders' clocks, if not UTC")
 
+    for command in (branch, exits):
+        command.add_argument("--strict", action="store_true", help="fail at a bad record instead of going on")
+
     land = commands.add_parser("land", parents=[job], help="append enveloped topics to one table each")
     land.add_argument("topics", help="a regular expression for the whole names of the topics")
     land.add_argument("--exactly-once", action="store_true", help="land a redelivered message only once")
@@ -66,6 +70,8 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     commands.add_parser("list", help="list the ready-made queries")
 
     options = parser.parse_args(arguments)
+    if options.command == "land" and options.json_lines:
+        parser.error("the messages to land must be read with their topic, from --input or --broker")
     try:
         if options.command == "branch" and options.criterion == "price":
             parse_threshold(options.threshold)
@@ -85,7 +91,7 @@ def job_of(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
         return kind(spark, source, options.checkpoint, tables=tables, topics=options.topics, quarantine_path=refused)
 
     source = _source(options, INPUT_TOPIC, RECORDS)
-    destination = replace(Destination.in_folder(spark, options.output), tables=tables)
+    destination = replace(Destination.in_folder(spark, options.output), tables=tables, strict=options.strict)
     if options.broker:
         destination = replace(destination, topics=KafkaTopics(options.broker))
     if options.command == "branch":
@@ -125,6 +131,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _source(options: argparse.Namespace, topics: str, schema: str) -> Source:
     if options.broker:
         return KafkaSource(options.broker, topics)
+    if options.json_lines:
+        return JsonLinesSource(options.json_lines, files_per_batch=options.files_per_batch)
     return FolderSource(options.input, schema, options.files_per_batch)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import at, format_time
-from footfall.operators.events import faults, typed_events, with_rejection
+from footfall.operators.events import fail_on_first, faults, typed_events, with_rejection
 from footfall.operators.frames import cached, few_rows
 from footfall.sinks.parquet import DatedTable, replace_table
 from footfall.sources.schemas import EVENT_FIELDS, RECORDS
@@ -14,6 +14,7 @@ from footfall.sources.schemas import EVENT_FIELDS, RECORDS
 # A user's gender code by the remainder of their id, for sources that have no gender of their own.
 _GENDER_CODES = ["F", "M", "U"]
 _MAX_DAYS = 100_000
+_LINES_PER_FILE = 250_000
 
 STORED_EVENTS = (
     "record_id bigint, arrived_at timestamp_ntz, arrival_date date, t string, intag string, uid string,"
@@ -22,10 +23,6 @@ STORED_EVENTS = (
 SET_ASIDE = f"{RECORDS}, reason string, arrival_date date"
 
 
-class BadRecordError(ValueError):
-    """Strict validation met a record that some job would refuse or be misled by."""
-
-
 def to_messages(events: DataFrame) -> DataFrame:
     """Rows of a typed event table as web-log messages: no key, and a JSON object of six strings or nulls."""
     amount = F.col("value") * 1_000
@@ -48,7 +45,7 @@ def to_messages(events: DataFrame) -> DataFrame:
 def publish(events: DataFrame, path: str) -> DataFrame:
     """Write ``to_messages(events)`` to the new folder ``path``, one JSON text per line, and return them."""
     messages = to_messages(events)
-    messages.select("msg_value").write.text(path)
+    messages.select("msg_value").write.option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
     return messages
 
 
@@ -58,10 +55,8 @@ def validate(records: DataFrame, path: str, strict: bool = False) -> DataFrame:
     In ``strict`` mode the table is still written, and ``BadRecordError`` then names its first record.
     """
     quarantine = replace_table(faults(records), path, "reason")
-    if strict and (first := quarantine.orderBy("record_id", "reason").first()):
-        raise BadRecordError(
-            f"record {first.record_id} (partition {first.partition_id}, offset {first.offset_no}): {first.reason}"
-        )
+    if strict:
+        fail_on_first(quarantine)
     return quarantine
 
 

@@ -22,6 +22,10 @@ ARRIVAL_ORDER = ("arrived_at", "record_id")
 NEEDED_FIELDS = ("Uid", "evt_time", "gender", "total_price")
 
 
+class BadRecordError(ValueError):
+    """A job in strict mode met a record that it would otherwise have set aside."""
+
+
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, the event's top-level fields; NULL for a record that holds no event."""
     return with_evaluated(records, "fields", J.object_fields(F.col("msg_value")))
@@ -86,6 +90,13 @@ def faults(records: DataFrame) -> DataFrame:
     return checked.select(*records.columns, F.explode(reasons).alias("reason"))
 
 
+def fail_on_first(refused: DataFrame) -> None:
+    """Raise a ``BadRecordError`` that names the first of the ``refused`` records and its ``reason``, if any."""
+    if first := refused.orderBy("record_id", "reason").first():
+        place = f"partition {first.partition_id}, offset {first.offset_no}"
+        raise BadRecordError(f"record {first.record_id} ({place}): {first.reason}")
+
+
 def typed_events(events: DataFrame) -> DataFrame:
     """Events with typed columns. Unknown fields are kept in ``extras`` as JSON; absent ones are NULL."""
     extras = J.each(J.without(F.col("fields"), EVENT_FIELDS), lambda key, value: F.struct(J.unquoted(key), value))

@@ -1,4 +1,4 @@
-"""Stream sources: a growing folder of Parquet files, or Kafka."""
+"""Stream sources: a growing folder of Parquet files or of JSON lines, or Kafka."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.folders import Folder
 from footfall.functions.times import from_instant
@@ -15,7 +16,7 @@ from footfall.sources.schemas import RECORDS
 
 INPUT_TOPIC = "web-log-topic"
 
-_PARTITION_BITS = 16
+_PARTITION_BITS, _LINE_BITS = 16, 22
 
 
 class Source(Protocol):
@@ -52,14 +53,14 @@ class FolderSource:
         return self.files_per_batch is not None or self.bytes_per_batch is not None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        reader = self._reader(spark).option("recursiveFileLookup", True)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.bytes_per_batch is not None:
             reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         location = Folder(spark, self.path)
         # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
-        rows = reader.parquet(f"{location.parent.path}/{{{location.name}}}" if location.is_file() else self.path)
+        rows = reader.load(f"{location.parent.path}/{{{location.name}}}" if location.is_file() else self.path)
         if self.written_after_ms is None:
             return rows
         return rows.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(self.written_after_ms)))
@@ -67,6 +68,36 @@ class FolderSource:
     def from_newest(self, now_ms: int) -> FolderSource:
         return replace(self, written_after_ms=now_ms)
 
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.format("parquet").schema(self.schema)
+
+
+class JsonLinesSource(FolderSource):
+    """Text files with one message per line, as records without keys. Empty lines are skipped.
+
+    A file arrives when it was written, and stands for a partition whose offsets are its line
+    numbers. To be numbered, a file is read in one piece, so roll files at some tens of megabytes.
+    """
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        files = super().stream(spark)
+        lines = files.select(
+            F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), _LINE_BITS + 1).alias("partition_id"),
+            from_instant(F.col("_metadata.file_modification_time")).alias("arrived_at"),
+            F.posexplode(F.split("value", r"\r?\n")).alias("line", "msg_value"),
+        )
+        return lines.where(F.col("msg_value") != "").select(
+            (F.shiftleft("partition_id", _LINE_BITS) + F.col("line")).alias("record_id"),
+            "partition_id",
+            F.col("line").cast("bigint").alias("offset_no"),
+            "arrived_at",
+            F.lit(None).cast("string").alias("msg_key"),
+            "msg_value",
+        )
+
+    def _reader(self, spark: SparkSession) -> DataStreamReader:
+        return spark.readStream.format("text").option("wholetext", True)
+
 
 @dataclass(frozen=True)
 class KafkaSource:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import history, intake, repairs
 from footfall.jobs.merges import SessionTable, UserStateTable
+from footfall.operators.events import BadRecordError
 from footfall.operators.exits import ExitRule
 from footfall.sinks.tables import ParquetTables
 from footfall.sources.schemas import ARCHIVE, LANDED_ROWS, MESSAGES, RECORDS, SAVED_USERS, TYPED_EVENTS
@@ -38,7 +39,7 @@ def test_validation_keeps_every_reason_and_can_be_strict(spark, tmp_path):
     assert rows_of(faults, "record_id", "reason") == [(2, "bad_time"), (2, "missing_uid"), (3, "malformed")]
     assert folders(tmp_path, "reason=*") == {"reason=bad_time", "reason=missing_uid", "reason=malformed"}
 
-    with pytest.raises(intake.BadRecordError, match=r"record 2 \(partition 0, offset 2\): bad_time"):
+    with pytest.raises(BadRecordError, match=r"record 2 \(partition 0, offset 2\): bad_time"):
         intake.validate(records, str(tmp_path), strict=True)
     assert intake.validate(frame(spark, [sound], RECORDS), str(tmp_path), strict=True).isEmpty()
 

@@ -7,10 +7,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
+from footfall.jobs.intake import publish
 from footfall.operators.branches import BranchRule, first_match, split
 from footfall.operators.events import field
+from footfall.sources.schemas import TYPED_EVENTS
+from footfall.sources.streams import JsonLinesSource
 from footfall.streaming.branching import BranchJob
-from tests import plain
+from tests import plain, samples
 from tests.support import FailingTables, event, frame, record, rows_of, values_of
 
 
@@ -82,3 +85,26 @@ def test_a_crash_and_a_restart_neither_lose_nor_repeat_records(spark, inbox, che
     landed = destination.tables.read("female-topic")
     assert rows_of(landed, "_delivery.message_id", "device") == [(1, None), (3, "phone")]
     assert values_of(destination.quarantine.read(), "record_id") == [2]
+
+
+def test_a_strict_job_sends_nothing_past_a_bad_record(spark, inbox, checkpoint, destination):
+    def run(target):
+        BranchJob(spark, inbox.source, checkpoint, destination=target, rule=BranchRule.by_gender()).drain()
+
+    inbox.deliver([record(1, event()), record(2, {})])
+    with pytest.raises(StreamingQueryException, match=r"record 2 \(partition 0, offset 2\): missing_gender"):
+        run(replace(destination, strict=True))
+    assert destination.topics.read().isEmpty()
+
+    run(destination)
+    assert values_of(destination.topics.read(), "message_id") == [1]
+    assert values_of(destination.quarantine.read(), "record_id") == [2]
+
+
+def test_published_lines_can_be_split(spark, tmp_path, checkpoint, destination):
+    publish(frame(spark, samples.TABLES["events"], TYPED_EVENTS), str(tmp_path / "lines"))
+    source = JsonLinesSource(str(tmp_path / "lines")).from_newest(0)
+    BranchJob(spark, source, checkpoint, destination=destination, rule=BranchRule.by_gender()).drain()
+    landed = destination.tables.read_stacked()
+    assert values_of(landed.where("table_name = 'female-topic'"), "total_price") == ["12345", "12345"]
+    assert len(set(values_of(landed, "message_id"))) == 4

@@ -8,7 +8,7 @@ from footfall.sinks.tables import ParquetTables
 from footfall.sinks.topics import KafkaTopics
 from footfall.sources.streams import KafkaSource
 from footfall.streaming.wall_clock import WallClockExitJob
-from tests.support import event, record, rows_of
+from tests.support import compact_json, event, record, rows_of
 
 
 def test_one_job_lands_the_topics_of_another(spark, inbox, tmp_path):
@@ -23,6 +23,14 @@ def test_one_job_lands_the_topics_of_another(spark, inbox, tmp_path):
     assert rows_of(landed, "table_name", "uid") == [("above-10-topic", "b")]
 
 
+def test_the_last_line_of_a_user_is_their_exit(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "log").write_text("".join(compact_json(event(intag=page)) + "\r\n\n" for page in "badc"))
+    line = f"exit --json-lines {tmp_path}/in --output {tmp_path}/out --checkpoint {tmp_path}/progress --strict --drain"
+    cli.run(spark, cli.parse(line.split()))
+    assert rows_of(ParquetTables(spark, f"{tmp_path}/out/tables").read_stacked(), "intag") == [("c",)]
+
+
 def test_a_live_job_from_a_broker_to_a_database(spark):
     # The address is made up, and the job is never started.
     servers = "kafka.example:9092"

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from footfall.functions.times import to_instant
 from footfall.sinks.topics import to_kafka_rows
 from footfall.sources.schemas import MESSAGES
-from footfall.sources.streams import KafkaSource, from_kafka_rows
+from footfall.sources.streams import FolderSource, KafkaSource, from_kafka_rows
 from footfall.streaming.control import JobControl
-from tests.support import Message, after, frame, rows_of
+from tests.support import Inbox, Message, after, compact_json, event, frame, rows_of
 
 # A made-up address.
 SERVERS = "broker.example:9092"
@@ -44,3 +44,24 @@ def test_messages_survive_the_trip_through_kafka_rows(spark):
     received = from_kafka_rows(stored)
     assert rows_of(received, "partition_id", "topic", "arrived_at", "msg_key", "msg_value") == messages
     assert received.select("record_id").distinct().count() == 2
+
+
+class StoredKafkaRows(FolderSource):
+    """Files that hold rows as Spark's Kafka reader would deliver them."""
+
+    def stream(self, spark):
+        return from_kafka_rows(super().stream(spark).withColumn("timestamp", F.timestamp_seconds("timestamp")))
+
+
+def test_both_jobs_run_on_kafka_rows(spark, tmp_path, destination, checkpoint):
+    schema = "topic string, partition bigint, offset bigint, timestamp bigint, key string, value string"
+    inbox = Inbox(tmp_path / "broker", schema)
+    source = StoredKafkaRows(inbox.source.path, schema)
+    with JobControl(spark, source, destination, checkpoint, every_seconds=0.1) as control:
+        branch, exits = control.start_branch("gender"), control.start_exit(real_clock=False)
+        inbox.deliver([("web-log-topic", 0, 5, 0, None, None), ("web-log-topic", 1, 5, 0, None, compact_json(event()))])
+        branch.catch_up()
+        exits.finish()
+    assert rows_of(destination.topics.read(), "topic", "msg_key") == [("exit-event-topic", "1"), ("female-topic", None)]
+    refused = rows_of(destination.quarantine.read(), "job", "partition_id", "offset_no")
+    assert refused == [("branch_gender", 0, 5), ("exit", 0, 5)]

@@ -4,7 +4,8 @@ import pytest
 
 from footfall.plans import sql
 from footfall.plans.catalogue import all_queries
-from tests.support import assert_matches_sql
+from footfall.sources.schemas import TABLES
+from tests.support import assert_matches_sql, write_tables
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -17,3 +18,21 @@ def test_query_matches_its_sql(spark, tables_dir, name, capsys):
     result.explain()
     plan = capsys.readouterr().out
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("branch_cross_totals", 1),
+        ("branch_price_job", 0),
+        ("branch_volume_forecast", 336),
+        ("exit_start_stop", 0),
+        ("inactivity_limit_sweep", 7),
+        ("page_rank", 0),
+        ("price_threshold_sweep", 200),
+        ("session_funnel", 12),
+        ("sink_landing_job", 0),
+    ],
+)
+def test_empty_tables_give_only_the_fixed_rows(spark, tmp_path, name, rows):
+    assert len(all_queries()[name](spark, write_tables(tmp_path, **dict.fromkeys(TABLES, ()))).collect()) == rows
