@@ -31,6 +31,7 @@ UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*"'
 # A *usual* event is exactly the six event fields, in order, as strings without escapes.
 _USUAL_EVENT = r"\A\{" + ",".join(f'"{name}":({UNESCAPED_STRING})' for name in EVENT_FIELDS) + r"\}\z"
 _USUAL_LINES = "".join(f'\n"{name}"\t${group}' for group, name in enumerate(EVENT_FIELDS, start=1))
+_NO_USUAL_LINES = "".join(f'\n"{name}"\t' for name in EVENT_FIELDS)
 
 # A *plain* event may also have other scalars, flat containers and a few further fields. It is
 # still compact, has no escapes and repeats no name.
@@ -107,7 +108,8 @@ def object_fields(text: Column) -> Column:
 
     Usual and plain events are cut into lines directly, at a fraction of the cost of marking and parsing them.
     """
-    usual = F.nullif(F.regexp_replace(text, _USUAL_EVENT, _USUAL_LINES), text)
+    # Any other text matches the second alternative, which leaves all six values empty.
+    usual = F.nullif(F.regexp_replace(text, rf"(?s){_USUAL_EVENT}|\A.*", _USUAL_LINES), F.lit(_NO_USUAL_LINES))
     plain = F.when(text.rlike(_PLAIN_EVENT), F.regexp_replace(text, _PLAIN_MEMBER, "\n$1\t$2"))
     return F.coalesce(usual, plain, bind(read_marked(text, "map<string,string>"), fields_of_marked))
 

@@ -1,7 +1,7 @@
 """Landing tables: one insert-only table per topic, created and widened as fields appear."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial, reduce
 from typing import Protocol
 
@@ -46,8 +46,20 @@ class ParquetTables:
 
     def land(self, rows: DataFrame, load: str) -> None:
         """Append landing rows. Tables that need the same columns share one write."""
-        writes = (partial(self._land_alike, rows, topics, columns, load) for topics, columns in self._layouts(rows))
-        side_by_side(self.spark, *writes)
+        keys = _keys_by_topic(rows)
+        layouts = defaultdict(list)
+        for topic, own in keys.items():
+            layouts[tuple(self._columns(own))].append(topic)
+
+        columns = self._columns(set().union(*keys.values()))
+        looked_up, values = with_column_values(rows, columns.values())
+        cells = {name: J.as_cell(value).alias(name) for name, value in zip(columns, values, strict=True)}
+        delivery = F.struct("topic", "message_id", "msg_key").alias(DELIVERY)
+
+        def write(names: Sequence[str], topics: list[str]) -> None:
+            self._append(looked_up.where(F.col("topic").isin(topics)).select(*map(cells.get, names), delivery), load)
+
+        side_by_side(self.spark, *(partial(write, names, topics) for names, topics in layouts.items()))
 
     def land_stacked(self, rows: DataFrame, load: str) -> None:
         """Append rows that are already cells: ``table_name``, the event columns and maybe ``message_id``."""
@@ -71,26 +83,8 @@ class ParquetTables:
         tables = side_by_side(self.spark, *(partial(self._read, child) for child in self.folder.children()))
         return column_profiles(self.spark, ((F.col(DELIVERY)["topic"], table) for table in tables), [DELIVERY])
 
-    def _layouts(self, rows: DataFrame) -> list[tuple[list[str], dict[str, list[str]]]]:
-        """The topics of a load, grouped by the columns they need, with the keys that fill each column."""
-        pairs = rows.select("topic", F.explode_outer(J.lines(J.only_keys(F.col("fields")))).alias("key")).distinct()
-        keys = defaultdict(set)
-        for topic, key in few_rows(pairs, MAX_COLUMNS_PER_LOAD, "columns in one load"):
-            keys[topic].add(key)
-
-        def columns_of(topics: Iterable[str]) -> dict[str, list[str]]:
-            used = {key for topic in topics for key in keys[topic] if key}
-            return keys_by_column(sorted(used), self.naming, (DELIVERY, PART))
-
-        alike = defaultdict(list)
-        for topic in keys:
-            alike[tuple(columns_of([topic]))].append(topic)
-        return [(topics, columns_of(topics)) for topics in alike.values()]
-
-    def _land_alike(self, rows: DataFrame, topics: list[str], columns: Mapping[str, Sequence[str]], load: str) -> None:
-        looked_up, values = with_column_values(rows.where(F.col("topic").isin(topics)), columns.values())
-        cells = (J.as_cell(value).alias(name) for name, value in zip(columns, values, strict=True))
-        self._append(looked_up.select(*cells, F.struct("topic", "message_id", "msg_key").alias(DELIVERY)), load)
+    def _columns(self, keys: Iterable[str]) -> dict[str, list[str]]:
+        return keys_by_column(sorted(keys), self.naming, (DELIVERY, PART))
 
     def _append(self, rows: DataFrame, load: str) -> None:
         table = folder_name_of(F.col(DELIVERY)["topic"])
@@ -100,6 +94,15 @@ class ParquetTables:
         return self.spark.read.parquet((self.folder / child).path, mergeSchema=True, recursiveFileLookup=True)
 
 
+def _keys_by_topic(rows: DataFrame) -> dict[str, set[str]]:
+    """Every topic of a load, with the keys of the fields that it carries."""
+    pairs = rows.select("topic", F.explode_outer(J.lines(J.only_keys(F.col("fields")))).alias("key")).distinct()
+    keys = defaultdict(set)
+    for topic, key in few_rows(pairs, MAX_COLUMNS_PER_LOAD, "columns in one load"):
+        keys[topic].update([key] if key else [])
+    return keys
+
+
 def column_profiles(
     spark: SparkSession, tables: Iterable[tuple[Column, DataFrame]], hidden: Collection[str]
 ) -> DataFrame:

@@ -46,7 +46,7 @@ class FolderSource:
     schema: str = RECORDS
     files_per_batch: int | None = None
     bytes_per_batch: int | None = None
-    written_after_ms: int | None = None
+    written_from_ms: int | None = None
 
     @property
     def paced(self) -> bool:
@@ -61,12 +61,12 @@ class FolderSource:
         location = Folder(spark, self.path)
         # The file source refuses the plain path of a single file, but accepts a pattern that matches it.
         rows = reader.load(f"{location.parent.path}/{{{location.name}}}" if location.is_file() else self.path)
-        if self.written_after_ms is None:
+        if self.written_from_ms is None:
             return rows
-        return rows.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(self.written_after_ms)))
+        return rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(self.written_from_ms)))
 
     def from_newest(self, now_ms: int) -> FolderSource:
-        return replace(self, written_after_ms=now_ms)
+        return replace(self, written_from_ms=now_ms)
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.format("parquet").schema(self.schema)

@@ -150,6 +150,15 @@ def test_values_keep_their_kind_and_spelling(spark):
     assert evaluate(spark, readings, read) == readings
 
 
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark):
+    texts = {b"\xff broken".hex(): None, b'{"Uid":"a\xff"}'.hex(): "a\ufffd"}
+
+    def user(hexadecimal):
+        return J.as_text(J.value_of(J.object_fields(F.unhex(hexadecimal).cast("string")), "Uid"))
+
+    assert evaluate(spark, texts, user) == texts
+
+
 def test_envelope_text(spark):
     (row,) = wrapped(frame(spark, [record(1, '{ "b": 1.0, "a": null }')], RECORDS)).collect()
     assert row.envelope == (
