@@ -54,6 +54,10 @@ class Folder:
     def modified_ms(self) -> int:
         return self._files.getFileStatus(self._location).getModificationTime()
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def children(self) -> list[str]:
         """The sorted names in this folder, without those that Spark's readers also skip."""
         if not self.exists():

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
+from footfall.functions.json_patterns import STRING, UNESCAPED_STRING
 from footfall.sources.schemas import EVENT_FIELDS
 
 # The fixed text of an envelope: before its declarations, and between those and the payload.
@@ -16,8 +17,8 @@ _USUAL_SCHEMA = _BEFORE_DECLARATIONS + ",".join(
 _BEFORE_USUAL_PAYLOAD = _USUAL_SCHEMA + _BEFORE_PAYLOAD
 
 _DECLARATION = r'\{{"type":({string}),"optional":true,"field":({string})\}}'
-_ANY_DECLARATION = _DECLARATION.format(string=J.STRING)
-_PLAIN_DECLARATION = _DECLARATION.format(string=J.UNESCAPED_STRING)
+_ANY_DECLARATION = _DECLARATION.format(string=STRING)
+_PLAIN_DECLARATION = _DECLARATION.format(string=UNESCAPED_STRING)
 
 # An envelope as ``wrap`` writes it, provided that no name needs escapes. Group 5 is its payload.
 _STANDARD = (

@@ -18,39 +18,13 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions import json_patterns as P
 from footfall.sources.schemas import EVENT_FIELDS
 
-_SPACE = r" \t\r\n"
-_CHARACTERS = r'(?>[^"\\]*(?:\\.[^"\\]*)*+)'
-_LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
-
-# Patterns for a JSON string that is known to be valid, and for one that needs no escapes.
-STRING = f'"{_CHARACTERS}"'
-UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*"'
-
-# A *usual* event is exactly the six event fields, in order, as strings without escapes.
-_USUAL_EVENT = r"\A\{" + ",".join(f'"{name}":({UNESCAPED_STRING})' for name in EVENT_FIELDS) + r"\}\z"
+# The fields of a usual event as a replacement text, and what that gives when no value was captured.
 _USUAL_LINES = "".join(f'\n"{name}"\t${group}' for group, name in enumerate(EVENT_FIELDS, start=1))
 _NO_USUAL_LINES = "".join(f'\n"{name}"\t' for name in EVENT_FIELDS)
 
-# A *plain* event may also have other scalars, flat containers and a few further fields. It is
-# still compact, has no escapes and repeats no name.
-_PLAIN_SCALAR = f"(?>{UNESCAPED_STRING}|{_LITERAL})"
-_FLAT_ARRAY = rf"\[(?:{_PLAIN_SCALAR}(?:,(?!\])|(?=\])))*+\]"
-_FLAT_OBJECT = rf"\{{(?:{UNESCAPED_STRING}:{_PLAIN_SCALAR}(?:,(?!\}})|(?=\}})))*+\}}"
-_PLAIN_VALUE = f"(?>{_PLAIN_SCALAR}|{_FLAT_ARRAY}|{_FLAT_OBJECT})"
-_EVENT_MEMBERS = ",".join(f'"{name}":{_PLAIN_SCALAR}' for name in EVENT_FIELDS)
-_FURTHER_MEMBER = rf',(?!"(?:{"|".join(EVENT_FIELDS)})")({UNESCAPED_STRING}):{_PLAIN_VALUE}(?!.*,\1)'
-_PLAIN_EVENT = rf"(?s)\A\{{{_EVENT_MEMBERS}(?:{_FURTHER_MEMBER}){{0,20}}+\}}\z"
-_PLAIN_MEMBER = rf"\G[{{,]({UNESCAPED_STRING}):({_PLAIN_VALUE})\}}?"
-
-# Brackets, commas and keys up to the next scalar. \G chains the matches, so that the inside of a
-# string is never mistaken for structure, and possessive loops keep long texts off the stack.
-_STRUCTURE = rf'\G((?:[\[\]{{}},{_SPACE}]|(?<!:)"{_CHARACTERS}"[{_SPACE}]*+:)*+)'
-_SCALAR = rf'{_STRUCTURE}(?:"({_CHARACTERS})"|({_LITERAL})(?![{_SPACE}]*+:))'
-_MARKED_SCALAR = rf'{_STRUCTURE}(?:(")\|({_CHARACTERS}")|"([^|]++)\|")'
-_LOOSE_SPACE = rf'\G((?:"{_CHARACTERS}"|[^"{_SPACE}])*+)[{_SPACE}]++'
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _KIND_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -68,7 +42,7 @@ def read_marked(text: Column, data_type: str) -> Column:
     in an array between two bare nulls. It holds no bare null itself, so the reader finds both only
     if the text is a single value that neither breaks off nor closes the array early.
     """
-    document = F.concat(F.lit('{"found":[null,'), F.regexp_replace(text, _SCALAR, '$1"$3|$2"'), F.lit(",null]}"))
+    document = F.concat(F.lit('{"found":[null,'), F.regexp_replace(text, P.NEXT_SCALAR, '$1"$3|$2"'), F.lit(",null]}"))
 
     def only_value(row: Column) -> Column:
         before, value, after = (F.get(row["found"], place) for place in range(3))
@@ -81,7 +55,7 @@ def unmarked(marked: Column) -> Column:
     """A marked value as compact JSON."""
     return (
         F.when(marked.startswith("|"), quoted(F.substr(marked, F.lit(2))))
-        .when(_is_container(marked), F.regexp_replace(marked, _MARKED_SCALAR, "$1$2$3$4"))
+        .when(_is_container(marked), F.regexp_replace(marked, P.NEXT_MARKED_SCALAR, "$1$2$3$4"))
         .otherwise(F.substring_index(marked, "|", 1))
     )
 
@@ -100,7 +74,7 @@ def fields_of_marked(members: Column) -> Column:
 
 def is_usual_event(text: Column) -> Column:
     """Whether ``text`` is just what the senders' template gives, as most messages are."""
-    return text.rlike(_USUAL_EVENT)
+    return text.rlike(P.USUAL_EVENT)
 
 
 def object_fields(text: Column) -> Column:
@@ -109,8 +83,8 @@ def object_fields(text: Column) -> Column:
     Usual and plain events are cut into lines directly, at a fraction of the cost of marking and parsing them.
     """
     # Any other text matches the second alternative, which leaves all six values empty.
-    usual = F.nullif(F.regexp_replace(text, rf"(?s){_USUAL_EVENT}|\A.*", _USUAL_LINES), F.lit(_NO_USUAL_LINES))
-    plain = F.when(text.rlike(_PLAIN_EVENT), F.regexp_replace(text, _PLAIN_MEMBER, "\n$1\t$2"))
+    usual = F.nullif(F.regexp_replace(text, rf"(?s){P.USUAL_EVENT}|\A.*", _USUAL_LINES), F.lit(_NO_USUAL_LINES))
+    plain = F.when(text.rlike(P.PLAIN_EVENT), F.regexp_replace(text, P.NEXT_PLAIN_FIELD, "\n$1\t$2"))
     return F.coalesce(usual, plain, bind(read_marked(text, "map<string,string>"), fields_of_marked))
 
 
@@ -170,7 +144,7 @@ def object_text(fields: Column) -> Column:
 
 def compact(text: Column) -> Column:
     """Valid JSON ``text`` without white space between its tokens."""
-    return F.regexp_replace(text, _LOOSE_SPACE, "$1")
+    return F.regexp_replace(text, P.NEXT_LOOSE_SPACE, "$1")
 
 
 def quoted(text: Column) -> Column:

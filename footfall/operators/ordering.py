@@ -25,6 +25,15 @@ def last_per_key(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     return frame.groupBy(*keys).agg(last, *aggregates).select("*", "_last.*").drop("_last")
 
 
+def count_up_to(value: Column, ascending: Column, length: int) -> Column:
+    """How many elements of the array ``ascending`` are at most ``value``, by binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(F.lit([2**bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)
+
+
 def split_crowds(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str], slice_by: Column) -> Column:
     """``slice_by``, refined so that no slice holds a large share of ``frame``. The last of ``order_by`` is an id.
 
@@ -44,7 +53,7 @@ def split_crowds(frame: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     if not cuts:
         return slice_by
     listed = F.from_json(F.lit(f"[{','.join(cuts)}]"), frame.select(F.array(place)).schema[0].dataType)
-    return slice_by + _count_up_to(place, F.sort_array(listed), len(cuts))
+    return slice_by + count_up_to(place, F.sort_array(listed), len(cuts))
 
 
 def with_neighbours(
@@ -115,12 +124,3 @@ class _Measure(NamedTuple):
 
 def _add(left: Column, right: Column) -> Column:
     return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
-
-def _count_up_to(value: Column, ascending: Column, length: int) -> Column:
-    """How many elements of the array ``ascending`` are at most ``value``, by binary search."""
-
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
-
-    return F.aggregate(F.lit([2**bit for bit in reversed(range(length.bit_length()))]), F.lit(0), advance)

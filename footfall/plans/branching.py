@@ -18,7 +18,7 @@ from footfall.streaming.branching import BranchJob, ScheduledBranchJob
 
 
 def _run_branch_job(spark: SparkSession, data_dir: str, rule: BranchRule) -> DataFrame:
-    job = inputs.topic_job(spark, data_dir, BranchJob, rule=rule).drain()
+    job = inputs.run_topic_job(spark, data_dir, BranchJob, rule=rule)
     return with_cells(with_envelope(job.destination.topics.read())).select(
         F.col("message_id").alias("record_id"), "topic", "msg_key", *EVENT_COLUMNS
     )
@@ -38,7 +38,7 @@ def branch_start_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each record as the logged start and stop calls had it, and keep a report of the refused calls."""
     requests = inputs.requests(spark, data_dir)
     refused_calls(requests).where(F.col("job") == "branch").write.parquet(new_workspace(spark, "refused-calls"))
-    job = inputs.topic_job(spark, data_dir, ScheduledBranchJob, requests=requests).drain()
+    job = inputs.run_topic_job(spark, data_dir, ScheduledBranchJob, requests=requests)
     messages = job.destination.topics.read(headers="request_id bigint")
     return messages.select(F.col("message_id").alias("record_id"), "request_id", "topic")
 

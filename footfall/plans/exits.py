@@ -22,13 +22,13 @@ from footfall.streaming.wall_clock import WallClockExitJob
 
 def exit_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the exit job on its arrival clock, land the exits, and list them."""
-    job = inputs.topic_job(spark, data_dir, ExitJob).finish()
+    job = inputs.run_topic_job(spark, data_dir, ExitJob)
     return job.destination.exits.read().drop("request_id")
 
 
 def exit_wall_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one tick of the exit job on the real clock, land the exits, and list who has left by now."""
-    job = inputs.topic_job(spark, data_dir, WallClockExitJob).drain()
+    job = inputs.run_topic_job(spark, data_dir, WallClockExitJob)
     return job.destination.exits.read().select("record_id", "uid", "event_time", "msg_value")
 
 
@@ -36,14 +36,14 @@ def exit_start_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect exits as the logged start and stop calls had it, and keep a report of the refused calls."""
     requests = inputs.requests(spark, data_dir)
     refused_calls(requests).where(F.col("job") == "exit").write.parquet(new_workspace(spark, "refused-calls"))
-    job = inputs.topic_job(spark, data_dir, ScheduledExitJob, requests=requests).finish()
+    job = inputs.run_topic_job(spark, data_dir, ScheduledExitJob, requests=requests)
     return job.destination.exits.read().select("record_id", "request_id", "uid", "exit_at")
 
 
 def exit_resume(spark: SparkSession, data_dir: str, resume_at: datetime = datetime(2024, 3, 4)) -> DataFrame:
     """Resume exit detection from the saved user state: waiting users exit when due unless a new event comes first."""
     saved = SavedUsers(read_table(spark, data_dir, "saved_user_state"), resume_at)
-    job = inputs.topic_job(spark, data_dir, ExitJob, saved=saved).finish()
+    job = inputs.run_topic_job(spark, data_dir, ExitJob, saved=saved)
     return job.destination.exits.read().select("uid", "exit_at", "event_time", "record_id")
 
 
@@ -87,7 +87,7 @@ def latest_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the latest-event-per-user table as updates, each naming the event it replaces."""
     topics = FolderTopics(spark, new_workspace(spark, "changelog"))
-    inputs.job_on(spark, data_dir, "web_log_topic", ChangelogJob, topics=topics).finish()
+    inputs.run_job(spark, data_dir, "web_log_topic", ChangelogJob, topics=topics)
     updates = topics.read(headers=CHANGELOG_HEADERS).withColumnsRenamed({"message_id": "record_id", "msg_key": "uid"})
     return updates.select("record_id", "uid", "version", "replaced_record_id", "changed")
 

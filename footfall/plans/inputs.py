@@ -1,18 +1,24 @@
-"""The tables that the queries read, and the scratch places that they write to."""
+"""The tables that the queries read, and how a streaming job is run over a whole one."""
 
+from math import ceil
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from footfall.folders import Folder
 from footfall.operators.frames import spread
 from footfall.session import new_workspace
 from footfall.sinks.destination import Destination
-from footfall.sources.tables import read_table, table_source
+from footfall.sources.streams import Source
+from footfall.sources.tables import read_table, table_path, table_source
 from footfall.streaming.job import ClockedJob, StreamJob
+from footfall.streaming.replay import replay
 
 Job = TypeVar("Job", bound=StreamJob)
 
-_BATCH_BYTES_PER_CORE = 64 * 2**20
+BATCH_BYTES_SETTING = "spark.footfall.batchBytes"
+
+_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,15 +56,26 @@ def scratch_destination(spark: SparkSession) -> Destination:
     return Destination.in_folder(spark, new_workspace(spark, "destination"))
 
 
-def job_on(spark: SparkSession, data_dir: str, table: str, kind: type[Job], **options) -> Job:
-    """A new job that streams a whole ``table``, with its checkpoint in a new workspace.
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a table goes into one micro-batch: ``spark.footfall.batchBytes``, or one full split per core."""
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return int(spark.conf.get(BATCH_BYTES_SETTING, None) or default)
+
+
+def run_job(spark: SparkSession, data_dir: str, table: str, kind: type[Job], **options) -> Job:
+    """Stream a whole ``table`` through a new job in bounded micro-batches, and return the finished job."""
+
+    def job_on(source: Source) -> Job:
+        return kind(spark, source, new_workspace(spark, "checkpoint"), **options)
 
-    It takes the table in portions sized to the cluster, unless it follows arrival order.
-    """
-    portion = None if issubclass(kind, ClockedJob) else spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    return kind(spark, table_source(data_dir, table, portion), new_workspace(spark, "checkpoint"), **options)
+    if not issubclass(kind, ClockedJob):
+        return job_on(table_source(data_dir, table, batch_bytes(spark))).drain()
+    portions = ceil(Folder(spark, table_path(data_dir, table)).size() / batch_bytes(spark))
+    if portions <= 1:
+        return job_on(table_source(data_dir, table)).finish()
+    return replay(read_table(spark, data_dir, table), portions, new_workspace(spark, "replay"), job_on)
 
 
-def topic_job(spark: SparkSession, data_dir: str, kind: type[Job], **options) -> Job:
-    """A new branch or exit job from the input topic to a scratch destination."""
-    return job_on(spark, data_dir, "web_log_topic", kind, destination=scratch_destination(spark), **options)
+def run_topic_job(spark: SparkSession, data_dir: str, kind: type[Job], **options) -> Job:
+    """``run_job`` for a branch or exit job from the input topic to a scratch destination."""
+    return run_job(spark, data_dir, "web_log_topic", kind, destination=scratch_destination(spark), **options)

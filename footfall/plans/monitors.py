@@ -14,13 +14,13 @@ from footfall.streaming.windows import ActiveUsersJob, BranchWindowsJob, BurstUs
 def _archive_monitor(spark: SparkSession, data_dir: str, kind: type[inputs.Job], **options) -> DataFrame:
     """What a monitor writes when it streams the archive to its end."""
     path = new_workspace(spark, kind.name)
-    return inputs.job_on(spark, data_dir, "web_log_archive", kind, output_path=path, **options).finish().output.read()
+    return inputs.run_job(spark, data_dir, "web_log_archive", kind, output_path=path, **options).output.read()
 
 
 def stream_branch_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the price split: records and value per branch, and rejected records, in ten-minute windows."""
     path = new_workspace(spark, "branch-totals")
-    return inputs.job_on(spark, data_dir, "web_log_topic", BranchWindowsJob, output_path=path).drain().output.read()
+    return inputs.run_job(spark, data_dir, "web_log_topic", BranchWindowsJob, output_path=path).output.read()
 
 
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +51,5 @@ def stream_overtaken_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the messages that senders repeated within ten minutes, and return the cleaned topic."""
     topics = FolderTopics(spark, new_workspace(spark, "cleaned"))
-    inputs.job_on(spark, data_dir, "web_log_topic", ResendFilterJob, topics=topics).finish()
+    inputs.run_job(spark, data_dir, "web_log_topic", ResendFilterJob, topics=topics)
     return topics.read().select(F.col("message_id").alias("record_id"), "arrived_at", "msg_key", "msg_value")

@@ -101,7 +101,10 @@ class JsonLinesSource(FolderSource):
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """The topics matching ``topics`` on a broker. Needs the ``spark-sql-kafka-0-10`` package."""
+    """The topics matching ``topics`` on a broker. Needs the ``spark-sql-kafka-0-10`` package.
+
+    A record's timestamp is taken as its arrival, so let the broker set it (``LogAppendTime``).
+    """
 
     servers: str
     topics: str = INPUT_TOPIC

@@ -1,10 +1,14 @@
 """Every query that has a statement in SQL returns the same rows as that statement."""
 
+from pathlib import Path
+
 import pytest
 
 from footfall.plans import sql
 from footfall.plans.catalogue import all_queries
+from footfall.plans.inputs import BATCH_BYTES_SETTING, run_topic_job
 from footfall.sources.schemas import TABLES
+from footfall.streaming.exits import ExitJob
 from tests.support import assert_matches_sql, write_tables
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -20,6 +24,27 @@ def test_query_matches_its_sql(spark, tables_dir, name, capsys):
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
+@pytest.fixture
+def small_batches(spark, odd_dir):
+    """A micro-batch holds a third of the topic."""
+    spark.conf.set(BATCH_BYTES_SETTING, Path(odd_dir, "web_log_topic.parquet").stat().st_size // 3 + 1)
+    yield
+    spark.conf.unset(BATCH_BYTES_SETTING)
+
+
+@pytest.mark.usefixtures("small_batches")
+def test_a_large_table_is_replayed_in_portions_by_arrival(spark, odd_dir):
+    job = run_topic_job(spark, odd_dir, ExitJob)
+    assert job.query.lastProgress.batchId == 3
+    assert_matches_sql(job.destination.exits.read().drop("request_id"), sql.statement("exit_detection_job"), odd_dir)
+
+
+@pytest.mark.usefixtures("small_batches")
+@pytest.mark.parametrize("name", ["exit_resume", "exit_start_stop", "stream_exit_sessions"])
+def test_portions_change_no_result(spark, odd_dir, name):
+    assert_matches_sql(all_queries()[name](spark, odd_dir), sql.statement(name), odd_dir)
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
