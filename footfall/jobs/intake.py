@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import at, format_time
 from footfall.operators.events import fail_on_first, faults, typed_events, with_rejection
-from footfall.operators.frames import cached, few_rows
+from footfall.operators.frames import cached, distinct_dates
 from footfall.sinks.parquet import DatedTable, replace_table
 from footfall.sources.schemas import EVENT_FIELDS, RECORDS
 
 # A user's gender code by the remainder of their id, for sources that have no gender of their own.
 _GENDER_CODES = ["F", "M", "U"]
-_MAX_DAYS = 100_000
 _LINES_PER_FILE = 250_000
 
 STORED_EVENTS = (
@@ -72,7 +71,7 @@ class EventStore:
         arrival = F.col("arrived_at")
         dated = records.withColumn("arrival_date", arrival.cast("date"))
         if day is None:
-            days = [row.arrival_date for row in few_rows(dated.select("arrival_date").distinct(), _MAX_DAYS, "dates")]
+            days = distinct_dates(dated, F.col("arrival_date"))
         else:
             midnight = datetime.combine(day, time())
             dated = dated.where((arrival >= at(midnight)) & (arrival < at(midnight + timedelta(days=1))))

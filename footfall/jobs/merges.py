@@ -1,19 +1,17 @@
 """Tables that are kept current by merging loads into them."""
 
-from datetime import datetime, time, timedelta
+from datetime import date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import at, week_of
-from footfall.operators.events import ARRIVAL_ORDER, keyed_by_user
+from footfall.functions.times import at, seconds, week_of
+from footfall.operators.events import ARRIVAL_ORDER, keyed_by_user, timed_events
 from footfall.operators.exits import IDLE_SECONDS
-from footfall.operators.frames import few_rows
+from footfall.operators.frames import distinct_dates
 from footfall.operators.ordering import last_per_key
 from footfall.operators.sessions import TIME_ORDER, number_sessions, slot_spans, visit_events
-from footfall.sinks.parquet import VersionedTable
-
-_MAX_WEEKS = 10_000
+from footfall.sinks.parquet import DatedTable, VersionedTable
 
 
 class UserStateTable:
@@ -53,16 +51,17 @@ class SessionTable:
     """The sessions of all events loaded so far. Late events extend, join or precede stored sessions.
 
     A stored session is a span of unbroken activity, like a slot of new events. Merging is finding
-    sessions among both, and needs no earlier event.
+    sessions among both, and needs no earlier event. The table is laid out by the date on which a
+    session ends, and a load rewrites only the dates that it touches.
     """
 
     schema = (
         "uid string, started_at timestamp_ntz, ended_at timestamp_ntz, events bigint, exit_event_id bigint,"
-        " loads array<string>"
+        " loads array<string>, end_date date"
     )
 
     def __init__(self, spark: SparkSession, path: str, idle_seconds: int = IDLE_SECONDS):
-        self.table = VersionedTable(spark, path, self.schema)
+        self.table = DatedTable(spark, path, self.schema, "end_date")
         self.idle_seconds = idle_seconds
 
     def merge(self, archive_rows: DataFrame, load: str) -> None:
@@ -75,7 +74,9 @@ class SessionTable:
             F.max(F.struct(*TIME_ORDER))["event_id"].alias("exit_event_id"),
             idle_seconds=self.idle_seconds,
         )
-        spans = self.table.read().unionByName(slots.drop("slot").withColumn("loads", F.lit([load])))
+        dates = self._touched_dates(archive_rows)
+        stored = self.table.read(dates).drop("end_date")
+        spans = stored.unionByName(slots.drop("slot").withColumn("loads", F.lit([load])))
         sessions = (
             number_sessions(spans, self.idle_seconds)
             .groupBy("uid", "session_no")
@@ -87,16 +88,33 @@ class SessionTable:
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("loads")))).alias("loads"),
             )
         )
-        self.table.replace(sessions.drop("session_no"), label=load)
+        dated = sessions.withColumn("end_date", F.col("ended_at").cast("date"))
+        self.table.replace(dated.hint("rebalance", "end_date"), dates, load)
 
     def merge_weekly(self, archive: DataFrame) -> None:
         """Merge an archive one week of arrival at a time, oldest first; a load is named by its Monday."""
         arrival = F.col("arrived_at")
-        for (monday,) in few_rows(archive.select(week_of(arrival).alias("week")).distinct(), _MAX_WEEKS, "weeks"):
+        for monday in distinct_dates(archive, week_of(arrival)):
             start = datetime.combine(monday, time())
             in_week = (arrival >= at(start)) & (arrival < at(start + timedelta(weeks=1)))
             self.merge(archive.where(in_week), monday.isoformat())
 
     def read(self) -> DataFrame:
         """The sessions, each with the sorted names of the ``loads`` that brought its events."""
-        return self.table.read()
+        return self.table.read().drop("end_date")
+
+    def _touched_dates(self, archive_rows: DataFrame) -> list[date]:
+        """The end dates of the stored sessions that were going on a day within reach of a new event."""
+        new_time, reach = F.col("event_time"), seconds(self.idle_seconds + 1)
+        new_days = timed_events(archive_rows).select(_each_day(new_time - reach, new_time + reach)).distinct()
+        stored_days = (
+            self.table.read()
+            .select(F.col("started_at").cast("date").alias("start_date"), "end_date")
+            .distinct()
+            .select("end_date", _each_day(F.col("start_date"), F.col("end_date")))
+        )
+        return distinct_dates(stored_days.join(new_days, "day", "left_semi"), F.col("end_date"))
+
+
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(F.unix_date(first.cast("date")), F.unix_date(last.cast("date")))).alias("day")

@@ -2,11 +2,14 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+_MAX_DATES = 100_000
+
 
 def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
@@ -46,6 +49,11 @@ def few_rows(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def distinct_dates(frame: DataFrame, day: Column) -> list[date]:
+    """The sorted values of a date expression, to choose loads or table folders by."""
+    return [row.day for row in few_rows(frame.select(day.alias("day")).distinct(), _MAX_DATES, "dates")]
+
+
 def quoted_name(name: str) -> str:
     """``name`` as an identifier in which dots, spaces and backticks are ordinary characters."""
     return "`" + name.replace("`", "``") + "`"

@@ -101,6 +101,16 @@ def test_late_events_join_and_precede_stored_sessions(spark, tmp_path):
     ]
 
 
+def test_a_load_rewrites_only_the_dates_of_the_sessions_it_can_reach(spark, tmp_path):
+    table = SessionTable(spark, str(tmp_path))
+    for_days = [archived(second, "kiosk", second) for second in range(0, 3 * DAY, 100)]
+    table.merge(frame(spark, [*for_days, archived(-1, "a", 5 * DAY - 1), archived(-2, "b", 9 * DAY)], ARCHIVE), "first")
+    table.merge(frame(spark, [archived(-3, "kiosk", 550), archived(-4, "a", 5 * DAY + 99)], ARCHIVE), "second")
+
+    assert rows_of(table.read(), "uid", "events") == [("a", 2), ("b", 1), ("kiosk", len(for_days) + 1)]
+    assert folders(tmp_path, "*-second/date=*") == {"date=2024-03-06", "date=2024-03-08", "date=2024-03-09"}
+
+
 def test_a_repair_inserts_nothing_the_second_time(spark, tmp_path):
     tables, messages = ParquetTables(spark, str(tmp_path)), frame(spark, samples.MESSAGES, MESSAGES)
     tables.land_stacked(frame(spark, samples.LANDED_ROWS, LANDED_ROWS), "earlier")
