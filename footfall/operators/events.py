@@ -80,6 +80,12 @@ def with_rejection(records: DataFrame, needed: Sequence[str]) -> DataFrame:
     return with_evaluated(with_fields(records), "reason", F.coalesce(no_event, *map(missing_reason, needed)))
 
 
+def checked_for_exit(records: DataFrame, zone: str | None = None) -> DataFrame:
+    """Records with their ``uid`` and ``event_time``, or the ``reason`` why the exit job cannot track them."""
+    checked = with_rejection(records, ("Uid", "evt_time"))
+    return with_event_time(with_values(checked, ["Uid"], J.as_text), zone).drop("fields")
+
+
 def faults(records: DataFrame) -> DataFrame:
     """One row per record and ``reason`` for which some job would refuse it or be misled by it."""
     bad_time = F.when(~is_readable_time(F.col("evt_time")), "bad_time")

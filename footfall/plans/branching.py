@@ -14,7 +14,7 @@ from footfall.reports import branches
 from footfall.session import new_workspace
 from footfall.sources.schemas import EVENT_COLUMNS
 from footfall.sources.tables import read_table
-from footfall.streaming.branching import BranchJob, ScheduledBranchJob
+from footfall.streaming.branching import BranchJob, GapBackfillJob, ScheduledBranchJob
 
 
 def _run_branch_job(spark: SparkSession, data_dir: str, rule: BranchRule) -> DataFrame:
@@ -24,6 +24,12 @@ def _run_branch_job(spark: SparkSession, data_dir: str, rule: BranchRule) -> Dat
     )
 
 
+def _run_by_requests(spark: SparkSession, data_dir: str, kind: type[ScheduledBranchJob]) -> DataFrame:
+    job = inputs.run_topic_job(spark, data_dir, kind, requests=inputs.requests(spark, data_dir))
+    messages = job.destination.topics.read(headers="request_id bigint")
+    return messages.select(F.col("message_id").alias("record_id"), "request_id", "topic")
+
+
 def branch_price_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through the price split at 50000, land both branches, and read back what was sent."""
     return _run_branch_job(spark, data_dir, BranchRule.by_price(DEFAULT_THRESHOLD))
@@ -36,11 +42,14 @@ def branch_gender_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def branch_start_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each record as the logged start and stop calls had it, and keep a report of the refused calls."""
-    requests = inputs.requests(spark, data_dir)
-    refused_calls(requests).where(F.col("job") == "branch").write.parquet(new_workspace(spark, "refused-calls"))
-    job = inputs.run_topic_job(spark, data_dir, ScheduledBranchJob, requests=requests)
-    messages = job.destination.topics.read(headers="request_id bigint")
-    return messages.select(F.col("message_id").alias("record_id"), "request_id", "topic")
+    refused = refused_calls(inputs.requests(spark, data_dir)).where(F.col("job") == "branch")
+    refused.write.parquet(new_workspace(spark, "refused-calls"))
+    return _run_by_requests(spark, data_dir, ScheduledBranchJob)
+
+
+def branch_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route and land the records that arrived while the branch job was paused, by the rule it had before."""
+    return _run_by_requests(spark, data_dir, GapBackfillJob)
 
 
 def job_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

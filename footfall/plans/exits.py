@@ -40,6 +40,11 @@ def exit_start_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.destination.exits.read().select("record_id", "request_id", "uid", "exit_at")
 
 
+def exit_forgotten_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the waiting users whom the exit job forgot because it was stopped or replaced."""
+    return exits.forgotten_users(inputs.records(spark, data_dir), inputs.requests(spark, data_dir))
+
+
 def exit_resume(spark: SparkSession, data_dir: str, resume_at: datetime = datetime(2024, 3, 4)) -> DataFrame:
     """Resume exit detection from the saved user state: waiting users exit when due unless a new event comes first."""
     saved = SavedUsers(read_table(spark, data_dir, "saved_user_state"), resume_at)

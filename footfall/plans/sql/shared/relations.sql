@@ -50,6 +50,7 @@ runs AS (
            requested_at AS started_at,
            lead(requested_at) OVER later AS ended_at,
            lead(endpoint) OVER later AS ended_by,
+           lead(request_id) OVER later AS ending_request_id,
            CASE WHEN criterion = 'price' AND regexp_full_match(criterion_value, '[+-]?[0-9]+')
                 THEN TRY_CAST(criterion_value AS BIGINT) END AS threshold
     FROM job_requests

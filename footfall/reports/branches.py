@@ -159,7 +159,7 @@ def run_ledger(requests: DataFrame, records: DataFrame) -> DataFrame:
 
 def missed_input(requests: DataFrame, records: DataFrame) -> DataFrame:
     """Every pause of a job with the number of ``records`` it never saw, since a start begins at the newest one."""
-    return _with_arrivals(pauses(requests), records)
+    return _with_arrivals(pauses(requests).drop("criterion_value", "threshold"), records)
 
 
 def _with_arrivals(periods: DataFrame, records: DataFrame) -> DataFrame:

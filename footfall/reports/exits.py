@@ -1,4 +1,4 @@
-"""What the exit job would have sent over the archive, and where it would have been wrong."""
+"""What the exit job sends over stored history, where it is wrong, and whom it forgets."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from footfall.functions.prices import listed_amount
 from footfall.functions.times import DAY, clamped_time, seconds, slot_of
 from footfall.operators.branches import DEFAULT_THRESHOLD, gender_side, price_side
-from footfall.operators.events import tracked_events, with_price
+from footfall.operators.events import ARRIVAL_ORDER, checked_for_exit, tracked_events, with_price
 from footfall.operators.exits import DEFAULT_RULE, ExitRule, all_exits, tick_states
-from footfall.operators.ordering import with_preceding
+from footfall.operators.ordering import last_per_key, with_preceding
+from footfall.operators.runs import during_runs, job_runs
 from footfall.session import materialize
 
 
@@ -52,6 +53,20 @@ def premature_exits(archive: DataFrame, rule: ExitRule = DEFAULT_RULE) -> DataFr
     return disproved.select("event_id", "uid", "exit_at", "active_time", "cause")
 
 
+def forgotten_users(records: DataFrame, requests: DataFrame, rule: ExitRule = DEFAULT_RULE) -> DataFrame:
+    """The users who were still waiting when an exit run ended, with the tick at which they would have been due."""
+    ended = job_runs(requests).where((F.col("job") == "exit") & F.col("ended_at").isNotNull())
+    seen = during_runs(records, materialize(ended.select("request_id", "started_at", "ended_at")))
+    user_in_run = ["request_id", "ended_at", "uid"]
+    events = checked_for_exit(seen).where(F.col("reason").isNull()).select(*user_in_run, *ARRIVAL_ORDER, "event_time")
+    return (
+        last_per_key(events, user_in_run, ARRIVAL_ORDER)
+        .withColumn("due_at", rule.tick(F.greatest("arrived_at", rule.expiry(F.col("event_time")))))
+        .where(F.col("due_at") >= F.col("ended_at"))
+        .select(*user_in_run, "record_id", "due_at")
+    )
+
+
 def users_per_tick(archive: DataFrame, rule: ExitRule = DEFAULT_RULE) -> DataFrame:
     """For each tick with any activity: its ``arrivals``, its ``exits``, and the users still ``tracked`` after it."""
     states = tick_states(tracked_events(archive).distinct(), rule)
