@@ -14,8 +14,8 @@ from tests.support import Inbox, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    cores = os.environ.get("TEST_CORES", "8")
-    # Inputs are tiny, so the optimising compiler would cost more than it gains.
+    # Inputs are tiny, so more partitions or the optimising compiler would cost more than they gain.
+    cores = os.environ.get("TEST_CORES", "2")
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
         "spark.buffer.pageSize": "1m",
