@@ -2,7 +2,8 @@
 
 The estimate is the mean and covariance of the most concentrated part of a group. It is found by
 concentration steps (Rousseeuw and Van Driessen, 1999): take the rows closest to the current estimate
-and estimate again, until the determinant stops falling. The search starts from the medians.
+and estimate again, until the determinant stops falling. The search starts from a smaller part around
+the medians, which a tight cluster of outliers is unlikely to reach.
 
 A step is one aggregation over all rows. Moments are summed by group and by narrow ring of distance,
 and a group's rings are added up from the centre. The rows of a group never meet in one task.
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.frames import lookup
@@ -83,14 +84,10 @@ def fit_estimates(
     groups = models.count()
     estimates = Estimates(models, size, groups * 8 * (size * size + size + 16))
 
-    def estimate_all(rings: pa.Array) -> pa.Array:
-        tables = (np.asarray(own.values.flatten()).reshape(len(own), -1) for own in rings)
-        return pa.array([_estimate(table, min_spread, support) for table in tables])
-
     terms = [F.lit(1.0), *axes]
     moments = [F.sum(terms[row] * terms[other]) for row, other in zip(*np.triu_indices(size + 1))]
     ring = F.floor(F.log2(F.col("distance") + 1 / _GRID) * _RINGS_PER_DOUBLING)
-    for _ in range(max_steps if groups else 0):
+    for step in range(max_steps if groups else 0):
         models = materialize(
             estimates.with_distance(points, "key", "distance")
             .where(F.col("distance").isNotNull())
@@ -99,16 +96,25 @@ def fit_estimates(
             .groupBy("key")
             .agg(F.sort_array(F.collect_list(F.struct("ring", "moments"))).alias("rings"))
             .coalesce(ceil(groups / _GROUPS_PER_TASK))
-            .select("key", F.arrow_udf(estimate_all, _MODEL)("rings.moments").alias("model"))
+            .select("key", _model(F.col("rings.moments"), min_spread, support if step else support / 2).alias("model"))
             .select("key", "model.*")
         )
         before = estimates.models.select("key", F.col("log_determinant").alias("before"))
         estimates = estimates._replace(models=models)
-        if models.join(before, "key").where(F.col("before") - F.col("log_determinant") > _TOLERANCE).isEmpty():
+        falling = models.join(before, "key").where(F.col("before") - F.col("log_determinant") > _TOLERANCE)
+        if step > 1 and falling.isEmpty():
             break
     return estimates
 
 
+def _model(rings: Column, min_spread: Sequence[float], support: float) -> Column:
+    def estimate_all(groups: pa.Array) -> pa.Array:
+        tables = (np.asarray(own.values.flatten()).reshape(len(own), -1) for own in groups)
+        return pa.array([_estimate(table, min_spread, support) for table in tables])
+
+    return F.arrow_udf(estimate_all, _MODEL)(rings)
+
+
 def _estimate(rings: np.ndarray, min_spread: Sequence[float], support: float) -> dict:
     """The model of the innermost ``support`` of the rows. The ring in which that share is reached counts in part."""
     size, rows = len(min_spread), rings[:, 0]
