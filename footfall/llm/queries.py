@@ -4,12 +4,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.embedding_dedup import embedding_groups
+from footfall.llm.html_extraction import extract_text
+from footfall.llm.licenses import scan_licenses
 from footfall.llm.line_dedup import drop_repeated_lines
 from footfall.llm.mixing import mix_sources
 from footfall.llm.packing import pack_documents
+from footfall.llm.pii import find_personal_data
+from footfall.llm.pii_patterns import PATTERN_KINDS
 from footfall.llm.quality import judge_quality
 from footfall.llm.simhash import simhash_groups
 from footfall.llm.texts import utf8, word_count
+from footfall.llm.url_filter import UrlModel, UrlRule, judge_urls, starter_examples
 from footfall.operators.frames import spread
 from footfall.session import materialize
 from footfall.sources.tables import table_path
@@ -17,6 +22,35 @@ from footfall.sources.tables import table_path
 # Dealt over and over to the sources in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+URL_RULES = (
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
+
+# What ``repeated_lines`` returns, in plain DuckDB SQL with no regard for scale. The tests compare the two.
+REPEATED_LINES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM lines
+), repeated AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 40
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 5
+), judged AS (
+    SELECT *, coalesce(doc_id <> keeper, false) AS dropped FROM keyed LEFT JOIN repeated USING (line_key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -36,16 +70,59 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(_documents(spark, data_dir))
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a common licence, which licences the rules find in it, and how sure they are."""
+    return scan_licenses(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many long lines each document loses to the last of five or more that share them, and a digest of the rest."""
     cleaned = drop_repeated_lines(_documents(spark, data_dir), keep="last")
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(utf8("text"), 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = spread(_table(spark, data_dir, "pages"), "page_id")
+    return extract_text(pages).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or else by a model of the starter examples."""
+    judged = judge_urls(_table(spark, data_dir, "pages"), UrlModel.fit(starter_examples(spark)), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_probability")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of those that have a fixed form."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix by ``SOURCE_WEIGHTS`` takes, repeating none more than three times."""
-    sizes = materialize(_table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
-    mixed = mix_sources(sizes, SOURCE_WEIGHTS, size=F.col("size"))
+    sizes = _table(spark, data_dir, "documents").select("doc_id", "source", word_count("text").alias("size"))
+    mixed = mix_sources(materialize(sizes), SOURCE_WEIGHTS, size=F.col("size"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
