@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
+from footfall.functions.json_outline import compact, elements, member, outline
 from footfall.functions.json_patterns import STRING, UNESCAPED_STRING
 from footfall.sources.schemas import EVENT_FIELDS
 
@@ -37,7 +38,7 @@ def wrap(text: Column, fields: Column) -> Column:
         F.lit(_BEFORE_DECLARATIONS),
         F.concat_ws(",", declared),
         F.lit(_BEFORE_PAYLOAD),
-        F.coalesce(J.object_text(fields), J.compact(text)),
+        F.coalesce(J.object_text(fields), compact(text)),
         F.lit("}"),
     )
     return F.when(J.is_usual_event(text), F.concat(F.lit(_BEFORE_USUAL_PAYLOAD), text, F.lit("}"))).otherwise(described)
@@ -48,6 +49,12 @@ def standard_payload(text: Column) -> Column:
     return F.regexp_extract(text, _STANDARD, 5)
 
 
+def any_payload(text: Column) -> Column:
+    """The fields of the object ``payload`` of a strict JSON object, whatever else that holds; else NULL."""
+    in_any_layout = J.bind(outline(text, levels=2), lambda top: J.outlined_fields(member(top, 1, "payload"), 2))
+    return F.coalesce(J.bind(standard_payload(text), J.object_fields), in_any_layout)
+
+
 def unwrap(text: Column, standard_fields: Column) -> Column:
     """An envelope as a struct of its ``schema``, for ``declarations``, and the fields of its ``payload``.
 
@@ -76,21 +83,14 @@ def _parts(schema: Column, payload: Column) -> Column:
 
 
 def _any_layout(text: Column) -> Column:
-    """Reads level by level, because an overridden value of a repeated name may have any shape."""
-
     def restate(entry: Column) -> Column:
-        return _declaration(J.unmarked(entry["field"]), J.unmarked(entry["type"]))
-
-    def parts(entries: Column, payload: Column) -> Column:
-        restated = F.transform(entries, restate)
-        all_named = F.forall(entries, lambda entry: entry["field"].startswith("|") & entry["type"].startswith("|"))
-        fields = J.bind(F.from_json(payload, "map<string,string>"), J.fields_of_marked)
-        return F.when(all_named & payload.startswith("{"), _parts(F.concat_ws(",", restated), fields))
+        key, quoted_type = member(entry, 4, "field"), member(entry, 4, "type")
+        return F.when(key.startswith('"') & quoted_type.startswith('"'), _declaration(key, quoted_type))
 
     def read(top: Column) -> Column:
-        schema = F.when(top["schema"].startswith("{"), top["schema"])
-        entries = F.from_json(schema, "fields string")["fields"]
-        listed = F.from_json(F.when(entries.startswith("["), entries), "array<struct<field:string,type:string>>")
-        return J.bind(listed, lambda bound: parts(bound, top["payload"]))
+        listed, payload = member(member(top, 1, "schema"), 2, "fields"), member(top, 1, "payload")
+        restated = F.transform(elements(listed, 3), restate)
+        is_sound = payload.startswith("{") & listed.startswith("[") & F.forall(restated, lambda one: one.isNotNull())
+        return F.when(is_sound, _parts(F.concat_ws(",", restated), J.outlined_fields(payload, 2)))
 
-    return J.bind(J.read_marked(text, "struct<schema:string,payload:string>"), read)
+    return J.bind(outline(text, levels=4), read)

@@ -1,4 +1,4 @@
-"""The Java regular expressions behind ``json_values``.
+"""The Java regular expressions behind ``json_values`` and ``json_outline``.
 
 Two devices recur. ``\\G`` makes each match start where the last one ended, so the inside of a string
 is never mistaken for structure. Possessive loops (``*+``) and atomic groups (``(?>``) never
@@ -7,7 +7,7 @@ backtrack, so long texts take linear time and no stack.
 
 from footfall.sources.schemas import EVENT_FIELDS
 
-# Tokens. STRING accepts any escape, so it is only for text that Spark's parser checks as well.
+# Tokens. STRING accepts any escape, so it is only for text that is already known to be valid.
 _SPACE = r" \t\r\n"
 _CHARACTERS = r'(?>[^"\\]*(?:\\.[^"\\]*)*+)'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
@@ -35,14 +35,28 @@ PLAIN_EVENT = rf"(?s)\A\{{{_EVENT_MEMBERS}(?:{_FURTHER_MEMBER}){{0,20}}+\}}\z"
 # The next field of a plain event, with the punctuation around it. Groups: 1 its key, 2 its value.
 NEXT_PLAIN_FIELD = rf"\G[{{,]({UNESCAPED_STRING}):({_FLAT_VALUE})\}}?"
 
-# Group 1: the brackets, commas and keys before the next scalar value of any JSON text.
-_STRUCTURE = rf"\G((?:[\[\]{{}},{_SPACE}]|(?<!:){STRING}[{_SPACE}]*+:)*+)"
-
-# The next scalar value. Groups: 2 the inside of a string, or 3 a literal.
-NEXT_SCALAR = rf'{_STRUCTURE}(?:"({_CHARACTERS})"|({_LITERAL})(?![{_SPACE}]*+:))'
-
-# The next marked scalar, "|text" or "literal|". Groups: 2 and 3 the string without its mark, or 4 the literal.
-NEXT_MARKED_SCALAR = rf'{_STRUCTURE}(?:(")\|({_CHARACTERS}")|"([^|]++)\|")'
+# Any text with valid tokens, each of which may follow the one before it. Brackets need not match.
+_GAP = f"[{_SPACE}]*+"
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_KEY = f"{_VALID_STRING}{_GAP}:{_GAP}"
+_OPENERS = rf"(?:\[{_GAP}(?!\])|\{{{_GAP}{_KEY})*+"
+_NESTED_ATOM = rf"{_OPENERS}(?>{_VALID_STRING}|{_LITERAL}|\[{_GAP}\]|\{{{_GAP}\}})[\]}}{_SPACE}]*+"
+SOUND_TOKENS = rf"\A{_GAP}(?=[\[{{]){_NESTED_ATOM}(?:,{_GAP}(?:{_KEY})?+{_NESTED_ATOM})*+\z"
+LONE_SCALAR = rf"\A{_GAP}(?>{_VALID_STRING}|{_LITERAL}){_GAP}\z"
+
+# The next bracket or comma of compact JSON with the key and the atom that follow it, as group 2.
+# Group 1 is the comma once more. A line of BEFORE_COMMA stands for the closing half of a comma.
+NEXT_BRACKET = rf'(?=(,?))([\[{{,](?:{STRING}:)?+(?:{STRING}|[^"\[\]{{}},]++|\[\]|\{{\}})?+|[\]}}])'
+BEFORE_COMMA = ",)"
+
+# Such brackets, one to a line, that form whole arrays and objects with nothing nested in them.
+_FLAT_ELEMENTS = rf"\[.*+\n(?:,\)\n,(?!{STRING}:).*+\n)*+\]"
+_FLAT_MEMBERS = rf"\{{.*+\n(?:,\)\n,{STRING}:.*+\n)*+\}}"
+FLAT_CONTAINERS = rf"(?d)\A(?:(?:{_FLAT_ELEMENTS}|{_FLAT_MEMBERS})\n?)*+\z"
+
+# An escape that may have a shorter spelling, and the next run of these, of other text, or half a surrogate pair.
+NEEDLESS_ESCAPE = r"(?i:\\/|\\ud[89ab]..\\ud[c-f]..|\\u(?!d[89a-f])....)"
+NEXT_SPELLING_RUN = rf"{NEEDLESS_ESCAPE}{{1,1000}}+|(?:[^\\]++|\\[^u/])++|\\u...."
 
 # The next white space outside a string. Group 1 is the text before it.
 NEXT_LOOSE_SPACE = rf'\G((?:{STRING}|[^"{_SPACE}])*+)[{_SPACE}]++'

@@ -9,8 +9,7 @@ document order. A line holds the field's *key* (its name as a JSON string), a ta
 as compact JSON. Compact JSON has no raw tabs or line breaks, so a field is found by plain
 substring search, in generated code. An absent field is SQL NULL throughout.
 
-Text beyond the limits of Spark's parser (about 1,000 levels of nesting, names of 50,000 characters,
-strings of 20 million) counts as malformed.
+No parser is involved, so there is no limit on nesting or on the length of a name or a value.
 """
 
 from collections.abc import Callable, Iterable
@@ -19,57 +18,39 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions import json_patterns as P
+from footfall.functions.json_outline import bind, keys_and_values, outline, unmarked
 from footfall.sources.schemas import EVENT_FIELDS
 
 # The fields of a usual event as a replacement text, and what that gives when no value was captured.
 _USUAL_LINES = "".join(f'\n"{name}"\t${group}' for group, name in enumerate(EVENT_FIELDS, start=1))
 _NO_USUAL_LINES = "".join(f'\n"{name}"\t' for name in EVENT_FIELDS)
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# Replacements that turn the escapes left in a field into those of a URL, which Spark decodes in generated code.
+_AS_URL_ESCAPES = {"%": "%25", "+": "%2B", "\\\\": "%5C", '\\"': "%22", "\\u00": "%"} | {
+    f"\\{letter}": character for letter, character in zip("bfnrt", "\b\f\n\r\t")
+}
 _KIND_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean", "n": "null"}
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, however often ``body`` mentions it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def outlined_fields(outlined: Column, depth: int) -> Column:
+    """The fields of an outlined object; NULL for anything else. A repeated name keeps its first place and last value."""
 
+    def merged(ordered: Column) -> Column:
+        return F.zip_with(
+            run_ends(ordered, "key", -1),
+            run_ends(ordered, "key", 1),
+            lambda first, last: F.struct(first["place"], line(last["key"], last["value"]).alias("line")),
+        )
 
-def read_marked(text: Column, data_type: str) -> Column:
-    """``text`` as a ``data_type`` of strings; NULL unless it is exactly one strict JSON value of that shape.
+    keys, values = keys_and_values(outlined, depth)
+    members = F.arrays_zip(keys.alias("key"), F.transform(keys, lambda _, place: place).alias("place"), values.alias("value"))
+    joined = F.array_join(F.sort_array(bind(F.sort_array(members), merged))["line"], "")
+    return F.when(outlined.startswith("{"), unmarked(joined))
 
-    Scalars are *marked* before Spark parses them, which preserves their kind and spelling: the
-    string ``"F"`` is read as ``|F`` and the number ``1.50`` as ``1.50|``. The marked text is parsed
-    in an array between two bare nulls. It holds no bare null itself, so the reader finds both only
-    if the text is a single value that neither breaks off nor closes the array early.
-    """
-    document = F.concat(F.lit('{"found":[null,'), F.regexp_replace(text, P.NEXT_SCALAR, '$1"$3|$2"'), F.lit(",null]}"))
-
-    def only_value(row: Column) -> Column:
-        before, value, after = (F.get(row["found"], place) for place in range(3))
-        return F.when(row["broken"].isNull() & (F.size(row["found"]) == 3) & before.isNull() & after.isNull(), value)
-
-    return bind(F.from_json(document, f"found array<{data_type}>, broken string", _STRICT), only_value)
-
-
-def unmarked(marked: Column) -> Column:
-    """A marked value as compact JSON."""
-    return (
-        F.when(marked.startswith("|"), quoted(F.substr(marked, F.lit(2))))
-        .when(_is_container(marked), F.regexp_replace(marked, P.NEXT_MARKED_SCALAR, "$1$2$3$4"))
-        .otherwise(F.substring_index(marked, "|", 1))
-    )
-
-
-def fields_of_marked(members: Column) -> Column:
-    """The fields of a map to marked values. A repeated name keeps its first place and its last value."""
-    names, values = F.map_keys(members), F.map_values(members)
-    distinct = F.array_distinct(names)
 
-    def last_value(name: Column) -> Column:
-        return F.element_at(values, -F.array_position(F.reverse(names), name).cast("int"))
-
-    last = F.when(F.size(distinct) < F.size(names), F.transform(distinct, last_value)).otherwise(values)
-    return F.array_join(F.zip_with(distinct, last, lambda name, value: line(quoted(name), unmarked(value))), "")
+def run_ends(ordered: Column, name: str, step: int) -> Column:
+    """Of each run of structs with the same ``name``, the last if ``step`` is 1 and the first if it is -1."""
+    return F.filter(ordered, lambda entry, place: ~entry[name].eqNullSafe(F.get(ordered, place + step)[name]))
 
 
 def is_usual_event(text: Column) -> Column:
@@ -80,17 +61,12 @@ def is_usual_event(text: Column) -> Column:
 def object_fields(text: Column) -> Column:
     """The fields of a text that is exactly one strict JSON object; NULL for any other text.
 
-    Usual and plain events are cut into lines directly, at a fraction of the cost of marking and parsing them.
+    Usual and plain events are cut into lines directly, at a fraction of the cost of outlining them.
     """
     # Any other text matches the second alternative, which leaves all six values empty.
     usual = F.nullif(F.regexp_replace(text, rf"(?s){P.USUAL_EVENT}|\A.*", _USUAL_LINES), F.lit(_NO_USUAL_LINES))
     plain = F.when(text.rlike(P.PLAIN_EVENT), F.regexp_replace(text, P.NEXT_PLAIN_FIELD, "\n$1\t$2"))
-    return F.coalesce(usual, plain, bind(read_marked(text, "map<string,string>"), fields_of_marked))
-
-
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one strict JSON value."""
-    return read_marked(text, "string").isNotNull()
+    return F.coalesce(usual, plain, bind(outline(text), lambda outlined: outlined_fields(outlined, 1)))
 
 
 def line(key: Column, value: Column) -> Column:
@@ -113,16 +89,9 @@ def each(fields: Column, body: Callable[[Column, Column], Column]) -> Column:
     return F.transform(F.array_remove(lines(fields), ""), lambda text: body(*key_and_value(text)))
 
 
-def only_keys(fields: Column) -> Column:
-    """``fields`` without their values: the same text for all events of one shape."""
-    return F.regexp_replace(fields, r"\t[^\n]*", "")
-
-
-def value_at(fields: Column, *any_of: Column) -> Column:
-    """The value of the last of the ``fields`` whose key is among ``any_of``."""
-    rest = fields
-    for key in any_of:
-        rest = F.call_function("substring_index", rest, line(key, F.lit("")), F.lit(-1))
+def value_at(fields: Column, key: Column) -> Column:
+    """The value of the last of the ``fields`` that has ``key``."""
+    rest = F.call_function("substring_index", fields, line(key, F.lit("")), F.lit(-1))
     return F.nullif(F.substring_index(rest, "\n", 1), F.lit(""))
 
 
@@ -142,11 +111,6 @@ def object_text(fields: Column) -> Column:
     return F.concat(F.lit("{"), members, F.lit("}"))
 
 
-def compact(text: Column) -> Column:
-    """Valid JSON ``text`` without white space between its tokens."""
-    return F.regexp_replace(text, P.NEXT_LOOSE_SPACE, "$1")
-
-
 def quoted(text: Column) -> Column:
     """``text`` as a JSON string."""
     escaped = F.btrim(F.to_json(F.array(text)), F.lit("[]"))
@@ -162,8 +126,12 @@ def kind(value: Column) -> Column:
 
 
 def unquoted(scalar: Column) -> Column:
-    """The text of a JSON string, such as a key. Any other scalar stays as it is written."""
-    return F.when(scalar.contains("\\"), F.parse_json(scalar).cast("string")).otherwise(F.replace(scalar, F.lit('"')))
+    """The text of a key or of a string value. Any other scalar, and half of a surrogate pair, stays as it is written."""
+    encoded = scalar
+    for escape, replacement in _AS_URL_ESCAPES.items():
+        encoded = F.replace(encoded, F.lit(escape), F.lit(replacement))
+    quote = F.lit('"')
+    return F.when(scalar.contains("\\"), F.url_decode(F.replace(encoded, quote))).otherwise(F.replace(scalar, quote))
 
 
 def as_text(value: Column) -> Column:

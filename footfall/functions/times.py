@@ -14,9 +14,11 @@ MINUTE, HOUR, DAY, WEEK = 60, 3_600, 86_400, 604_800
 
 # The senders' format, yyyy-MM-dd HH:mm:ss.SSS, with every part in its range.
 _EVENT_TIME = (
-    r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+    r"\A[0-9]{4}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
     r" (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}\z"
 )
+# The year 0 has that format, but is no year of the calendar.
+_TIME_IN_A_REAL_YEAR = rf"\A(?!0000){_EVENT_TIME}"
 
 
 def micros_of(instant: datetime) -> int:
@@ -102,7 +104,7 @@ def is_readable_time(text: Column) -> Column:
 
 def strict_time(text: Column) -> Column:
     """The time that ``text`` names in exactly the senders' format; NULL if there is no such time."""
-    return F.when(is_readable_time(text), text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIME_IN_A_REAL_YEAR), text.try_cast("timestamp_ntz"))
 
 
 def clamped_time(text: Column) -> Column:
@@ -110,7 +112,7 @@ def clamped_time(text: Column) -> Column:
     month_end = F.last_day(F.substring(text, 1, 7).try_cast("date")).cast("string")
     clamped = F.concat(F.least(F.substring(text, 1, 10), month_end), F.substring(text, 11, 13))
     real = F.when(F.substring(text, 9, 2) <= "28", text).otherwise(clamped)
-    return F.when(is_readable_time(text), real.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIME_IN_A_REAL_YEAR), real.try_cast("timestamp_ntz"))
 
 
 def event_time(text: Column, zone: str | None = None) -> Column:

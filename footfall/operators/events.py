@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
+from footfall.functions.json_outline import is_json
 from footfall.functions.prices import lenient_long, price_text
 from footfall.functions.times import event_time, is_readable_time, strict_time
 from footfall.operators.frames import with_evaluated
@@ -66,7 +67,7 @@ def with_event_time(events: DataFrame, zone: str | None = None) -> DataFrame:
 def unreadable_reason(otherwise: str) -> Column:
     """Why ``msg_value`` could not be used: ``no_message``, ``malformed``, or ``otherwise`` if it is JSON."""
     text = F.col("msg_value")
-    return F.when(text.isNull(), "no_message").when(J.is_json(text), otherwise).otherwise("malformed")
+    return F.when(text.isNull(), "no_message").when(is_json(text), otherwise).otherwise("malformed")
 
 
 def missing_reason(name: str) -> Column:
@@ -103,8 +104,8 @@ def fail_on_first(refused: DataFrame) -> None:
         raise BadRecordError(f"record {first.record_id} ({place}): {first.reason}")
 
 
-def typed_events(events: DataFrame) -> DataFrame:
-    """Events with typed columns. Unknown fields are kept in ``extras`` as JSON; absent ones are NULL."""
+def typed_events(events: DataFrame, *others: Column | str) -> DataFrame:
+    """Events with typed columns, and ``others``. Unknown fields are kept in ``extras`` as JSON; absent ones are NULL."""
     extras = J.each(J.without(F.col("fields"), EVENT_FIELDS), lambda key, value: F.struct(J.unquoted(key), value))
     texts = ("t", "intag", "Uid", "gender")
     return with_values(with_event_price(with_event_time(events)), texts, J.as_text).select(
@@ -115,6 +116,7 @@ def typed_events(events: DataFrame) -> DataFrame:
         "event_time",
         "price",
         F.map_from_entries(extras).alias("extras"),
+        *others,
     )
 
 

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
+from footfall.operators.events import with_fields, with_values
 from footfall.operators.landing import with_envelope
 from footfall.plans.landing import envelope_wrap
 from footfall.reports.envelopes import wrapped
@@ -24,6 +25,8 @@ VALID = [
     '{"a":"|","b":"1|","c":["|",1,"2|",{"|":"|"}],"|":null}',
     '{"a":"ends with \\\\","b":"\\",\\"c\\":\\"","d":"\\n\\t\\/\\ud83d\\uded2"}',
     '{\n\t"a" : [ 1 , { "b" : "two  spaces" } ]\r\n}',
+    '{"Uid":"\\ud800","a\\uDC00":["\\udc00\\ud83d\\ude00\\ud83d","\\\\ud800"]}',
+    '{"a":"100%25 + \\u0022\\u005c\\u0001\\u001f\\u000A\\b\\f\\r\\\\u0041","b":[[],{},[[]],{"c":{}}],",)":",)"}',
     '{"found":[null,1,null],"broken":"x"}',
     compact_json(event(intag=":", t="a,", gender="}", total_price="$1{")),
     compact_json(event(12, qty=1))[:-1] + ',"qty":"2","Uid":null}',
@@ -56,6 +59,13 @@ MALFORMED = [
     '{"a":1}],"other":[1',
     '{"a":1}],"found":[{"b":2}',
     '\ufeff{"a":1}',
+    '{"a":[1,"b":2]}',
+    '{"a":{"b":1,2}}',
+    '{"a":[{"b":1]}}',
+    "[1],[2]",
+    "[[1]",
+    "[],[]",
+    '{"a":"\\u12"}',
 ]
 
 _texts = st.text(st.sampled_from('ab1 ",:|{}[]\\/$\t\n\x00é\u2028\U0001f6d2'), max_size=5)
@@ -88,7 +98,8 @@ def assert_wrapped(result, records) -> None:
         if value is plain.MALFORMED:
             assert row.record_id not in found, row.msg_value
         else:
-            wanted = (list(members), list(map(plain.kind, members.values())), plain.envelope(value))
+            names = [name.encode(errors="backslashreplace").decode() for name in members]
+            wanted = (names, list(map(plain.kind, members.values())), plain.envelope(value))
             assert found.get(row.record_id) == wanted, row.msg_value
 
 
@@ -128,12 +139,30 @@ def test_long_and_wide_events_are_read_whole(spark):
     assert_unwrapped_like_python(spark, map(plain.envelope, large))
 
 
+def test_deep_and_long_named_events_are_read_alike_in_any_layout(spark):
+    deep, usual = '"deep":' + '[{"a":' * 3_000 + "1" + "}]" * 3_000, compact_json(event("7"))[:-1]
+    texts = [f"{usual},{space}{extra}}}" for extra in (deep, f'"{"n" * 60_000}":1') for space in ("", " ")]
+    crossed = f"{usual},{deep[:-2]}]}}}}"
+    sent = wrapped(frame(spark, [record(number, text) for number, text in enumerate([*texts, crossed])], RECORDS))
+    received = with_envelope(sent.select("record_id", F.concat(F.lit(" "), "envelope").alias("msg_value")))
+    found = received.select("record_id", J.object_text(F.col("fields"))).collect()
+    assert sorted(found) == [(number, text.replace(', "', ',"')) for number, text in enumerate(texts)]
+
+
+def test_a_string_may_have_more_than_twenty_million_characters(spark):
+    text = F.concat(F.lit('{"a":"\\n'), F.expr("repeat('x', int(id))"), F.lit('"}'))
+    events = with_fields(spark.range(20_000_001, 20_000_002).select(text.alias("msg_value")))
+    assert with_values(events, ["a"], J.as_text).select(F.length("a")).collect() == [(20_000_002,)]
+
+
 def test_values_keep_their_kind_and_spelling(spark):
     readings = {
         '{"a":"12"}': ("string", "12", "12"),
         '{"a":12}': ("number", "12", "12"),
         '{"a":1.50e1}': ("number", "1.50e1", "1.50e1"),
         '{"a":"\\u0046\\"\\\\"}': ("string", 'F"\\', 'F"\\'),
+        '{"a":"\\uD800?"}': ("string", "\\ud800?", "\\ud800?"),
+        '{"a":"%41+\\u0001\\n\\\\n\\\\u0041é"}': ("string", "%41+\x01\n\\n\\u0041é", "%41+\x01\n\\n\\u0041é"),
         '{"a":false}': ("boolean", "false", "false"),
         '{"a":null}': ("null", "null", None),
         '{"a":"null"}': ("string", "null", "null"),
