@@ -54,6 +54,11 @@ class Folder:
     def modified_ms(self) -> int:
         return self._files.getFileStatus(self._location).getModificationTime()
 
+    def set_modified_ms(self, instant: int) -> None:
+        self._files.setTimes(self._location, instant, -1)
+        if self.modified_ms() != instant:
+            raise OSError(f"the file system of {self.path} cannot date a file to the millisecond")
+
     def size(self) -> int:
         """The bytes of all files at or under this path."""
         return self._files.getContentSummary(self._location).getLength()

@@ -3,13 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from itertools import count
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_MAX_DATES = 100_000
-
 
 def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
@@ -41,17 +40,25 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
-def few_rows(frame: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect configuration or catalogue rows. Fails, rather than dropping any, beyond ``limit``."""
-    rows = frame.orderBy(*map(quoted_name, frame.columns)).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit:,} {what}")
-    return rows
+def distinct_dates(frame: DataFrame, day: Column) -> list[date]:
+    """The sorted values of a date expression, to choose loads or table folders by. The calendar bounds their number."""
+    return sorted(row.day for row in frame.select(day.alias("day")).distinct().collect())
+
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many partitions a shuffle of ``frame`` has."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def distinct_dates(frame: DataFrame, day: Column) -> list[date]:
-    """The sorted values of a date expression, to choose loads or table folders by."""
-    return [row.day for row in few_rows(frame.select(day.alias("day")).distinct(), _MAX_DATES, "dates")]
+
+def hash_slot(slots: Column | int, *values: Column | str) -> Column:
+    """A number below ``slots`` that depends on ``values`` alone, so a repeated task picks the same."""
+    return F.pmod(F.xxhash64(*values), slots)
+
+
+def free_name(frame: DataFrame, stem: str) -> str:
+    """A name for a working column that ``frame`` does not use."""
+    taken = {name.lower() for name in frame.columns}
+    return next(name for number in count() if (name := f"_{stem}_{number}") not in taken)
 
 
 def quoted_name(name: str) -> str:

@@ -4,9 +4,8 @@ A *landing row* is what a table sink takes: ``topic``, ``message_id``, ``arrived
 the ``declared`` keys and types, and the ``fields`` that are declared.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +16,13 @@ from footfall.operators.events import unreadable_reason
 from footfall.operators.frames import with_evaluated
 from footfall.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS
 
-ColumnNaming = Callable[[str], str]
+ColumnNaming = Callable[[Column], Column]
 
 # The column type of a field whose declarations, ``null`` aside, all agree. Any other column is text.
 COLUMN_TYPES = {"number": "double", "boolean": "boolean"}
 
 _DELIVERY = ("topic", "message_id", "arrived_at", "msg_key")
+_ANY_EVENT_FIELD = "|".join(EVENT_FIELDS)
 
 
 def with_envelope(messages: DataFrame) -> DataFrame:
@@ -67,35 +67,52 @@ def landing_rows_of_events(events: DataFrame) -> DataFrame:
     return events.select(*_DELIVERY, declared.alias("declared"), "fields")
 
 
-def exact_event_fields(field_name: str) -> str:
-    """Column naming: lower case, but a look-alike such as ``uid`` lands beside ``Uid``, as ``uid_``."""
-    name = field_name.lower()
-    return f"{name}_" if name.rstrip("_") in EVENT_COLUMNS and field_name not in EVENT_FIELDS else name
+def column_type(declared: Column) -> Column:
+    """The aggregate that gives a column its type from the ``declared`` types of its fields."""
+    stated = F.nullif(declared, F.lit("null"))
+    return F.coalesce(*(F.when(F.bool_and(stated == kind), name) for kind, name in COLUMN_TYPES.items()), F.lit("string"))
 
 
-def keys_by_column(keys: Iterable[str], naming: ColumnNaming, reserved: Collection[str]) -> dict[str, list[str]]:
-    """The columns that fields with ``keys`` fill, the event columns first.
+def lower_case(field_name: Column) -> Column:
+    """The default column naming. Spark takes seconds to load its Unicode case tables, so they are used only if needed."""
+    has_other_capitals = field_name.rlike(r"[\p{IsUppercase}\p{IsTitlecase}&&[^A-Z]]")
+    return F.when(has_other_capitals, F.lower(field_name)).otherwise(
+        F.translate(field_name, ascii_uppercase, ascii_lowercase)
+    )
 
-    A name that could be taken for a ``reserved`` one gets one more leading underscore.
-    """
-    stems = {name.lstrip("_") for name in reserved}
-    columns = defaultdict(list)
-    for key in keys:
-        name = naming(json.loads(key))
-        columns[f"_{name}" if name.startswith("_") and name.lstrip("_") in stems else name].append(key)
-    return {name: columns[name] for name in (*EVENT_COLUMNS, *sorted(columns)) if name in columns}
+
+def exact_event_fields(field_name: Column) -> Column:
+    """Column naming: lower case, but a look-alike such as ``uid`` lands beside ``Uid``, as ``uid_``."""
+    is_look_alike = field_name.rlike(rf"\A(?!(?:{_ANY_EVENT_FIELD})\z)(?i:{_ANY_EVENT_FIELD})_*\z")
+    return F.concat(lower_case(field_name), F.when(is_look_alike, "_").otherwise(""))
 
 
-def with_column_values(rows: DataFrame, keys: Iterable[Sequence[str]]) -> tuple[DataFrame, list[Column]]:
-    """Look up one JSON value per group of ``keys``, of which the last field wins; returns the new columns too.
+def avoiding(reserved: Collection[str], naming: ColumnNaming) -> ColumnNaming:
+    """``naming``, except that a name that could be taken for a ``reserved`` one gets one more leading underscore."""
+    return lambda field_name: F.regexp_replace(naming(field_name), rf"\A_*(?:{'|'.join(reserved)})\z", "_$0")
 
-    Most rows have only the event fields, so all other columns are sought in the little that is left without them.
+
+def with_column_values(rows: DataFrame, naming: ColumnNaming) -> DataFrame:
+    """Landing rows with the JSON value of each event column, NULL if undeclared, and the map ``further``.
+
+    That maps the other columns of the row to the ``key`` and ``value`` of their field; it may repeat the
+    event columns. Of the fields that share a column the last wins. No work depends on other rows.
     """
 
-    def look_up(group: Sequence[str]) -> Column:
-        has_event_field = any(json.loads(key) in EVENT_FIELDS for key in group)
-        return J.value_at(F.col("fields" if has_event_field else "further"), *map(F.lit, group))
+    def entry(text: Column, place: Column) -> Column:
+        key, value = J.key_and_value(text)
+        return F.struct(J.bind(J.unquoted(key), naming).alias("name"), place, F.struct(key, value).alias("field"))
 
-    values = {f"_{place}": look_up(group) for place, group in enumerate(keys)}
-    looked_up = rows.withColumn("further", J.without(F.col("fields"), EVENT_FIELDS)).withColumns(values)
-    return looked_up.select(*_DELIVERY, *values), list(map(F.col, values))
+    def as_map(ordered: Column) -> Column:
+        return J.bind(J.run_ends(ordered, "name", 1), lambda last: F.map_from_arrays(last["name"], last["field"]))
+
+    # Most rows have only the event fields, and those need no naming unless another field could share their column.
+    rest = F.col("rest")
+    named = F.when(rest.rlike(rf'(?i)\n"(?:{_ANY_EVENT_FIELD})"\t'), F.col("fields")).otherwise(rest)
+    further = J.bind(F.sort_array(F.transform(F.array_remove(J.lines(named), ""), entry)), as_map)
+    events = (
+        F.coalesce(F.col("further")[name]["value"], J.value_of(F.col("fields"), field)).alias(name)
+        for name, field in zip(EVENT_COLUMNS, EVENT_FIELDS, strict=True)
+    )
+    mapped = with_evaluated(rows.withColumn("rest", J.without(F.col("fields"), EVENT_FIELDS)), "further", further)
+    return mapped.select(*_DELIVERY, *events, "further")

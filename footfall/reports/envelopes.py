@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
 from footfall.functions.envelopes import wrap
+from footfall.functions.json_outline import is_json
 from footfall.functions.prices import threshold_of
 from footfall.operators.branches import GENDER_BRANCHES, GENDER_TOPIC, PRICE_TOPIC_PATTERN, gender_topic, price_topic
 from footfall.operators.events import with_event_price, with_fields, with_values
 from footfall.operators.exits import EXIT_TOPIC
 from footfall.operators.frames import with_evaluated
-from footfall.operators.landing import COLUMN_TYPES, envelopes_of, no_envelope_reason, with_envelope
-from footfall.operators.subscriptions import connector_patterns, matches_any
+from footfall.operators.landing import column_type, envelopes_of, no_envelope_reason, with_envelope
+from footfall.operators.subscriptions import is_valid, subscribed
+from footfall.session import materialize
 from footfall.sources.schemas import EVENT_COLUMNS
 
 # The only declared types that a strict sink has columns for.
@@ -25,7 +27,7 @@ def wrapped(records: DataFrame) -> DataFrame:
     text, fields = F.col("msg_value"), F.col("fields")
     return (
         with_fields(records)
-        .where(fields.isNotNull() | J.is_json(text))
+        .where(fields.isNotNull() | is_json(text))
         .select(
             "record_id",
             "msg_key",
@@ -86,11 +88,9 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 def schema_changes(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """The columns that landing ``messages`` in a database would create, given the tables named in ``landed``."""
     declared = envelopes_of(messages.distinct()).select("topic", "arrived_at", "message_id", F.inline("declared"))
-    stated = F.nullif("type", F.lit("null"))
-    agreed = (F.when(F.bool_and(stated == kind), column_type) for kind, column_type in COLUMN_TYPES.items())
     column_name = F.lower(J.unquoted(F.col("key"))).alias("column_name")
     columns = declared.groupBy(F.col("topic").alias("table_name"), column_name).agg(
-        F.coalesce(*agreed, F.lit("string")).alias("column_type"),
+        column_type(F.col("type")).alias("column_type"),
         F.count_distinct("message_id").alias("messages"),
         F.min(F.struct("arrived_at", "message_id"))["message_id"].alias("first_message_id"),
     )
@@ -105,24 +105,20 @@ def schema_changes(messages: DataFrame, landed: DataFrame) -> DataFrame:
 
 def subscriptions(connectors: DataFrame, messages: DataFrame) -> DataFrame:
     """Which sink consumes which topic, with the topics that none lands and the sinks that are idle or invalid."""
-    spark, name = connectors.sparkSession, F.col("connector_name")
-    patterns = {sink: pattern for sink, pattern in connector_patterns(connectors).items() if pattern is not None}
-    matches = [F.when(matches_any(spark, F.col("topic"), [pattern]), sink) for sink, pattern in patterns.items()]
-    pairs = (
-        messages.groupBy("topic")
-        .agg(F.count_distinct("message_id").alias("messages"))
-        .withColumn("subscribers", F.array_compact(F.array(*matches).cast("array<string>")))
-        .withColumn("connector_name", F.explode_outer("subscribers"))
-    )
+    name = F.col("connector_name")
+    topics = materialize(messages.groupBy("topic").agg(F.count_distinct("message_id").alias("messages")))
+    pairs = subscribed(topics, connectors).select("topic", name)
     status = (
         F.when(name.isNull(), "unsubscribed")
-        .when(~name.isin(list(patterns)), "invalid")
+        .when(~is_valid(F.col("topics_regex")), "invalid")
         .when(F.col("topic").isNull(), "idle")
-        .when(F.size("subscribers") > 1, "shared")
+        .when(F.col("count") > 1, "shared")
         .otherwise("single")
     )
-    return pairs.join(connectors, "connector_name", "full").select(
-        name, "topic", F.coalesce("messages", F.lit(0)).alias("messages"), status.alias("status")
+    return (
+        topics.join(pairs.join(pairs.groupBy("topic").count(), "topic"), "topic", "left")
+        .join(connectors, "connector_name", "full")
+        .select(name, "topic", F.coalesce("messages", F.lit(0)).alias("messages"), status.alias("status"))
     )
 
 

@@ -57,6 +57,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings that begin with ``prefix``, without it."""
+    return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

@@ -5,6 +5,7 @@ previous contents readable, and a load that is written again is ignored.
 """
 
 import hashlib
+import json
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -65,6 +66,31 @@ class AppendTable:
         return read_folder(self.folder, self.schema)
 
 
+class DatedLog:
+    """An insert-only table that is read a few dates at a time: ``path/DATE/LOAD/*.parquet``."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, time_column: str):
+        self.folder = Folder(spark, path)
+        self.schema = schema
+        self.time_column = time_column
+
+    def append(self, rows: DataFrame, load: str) -> None:
+        """Add the table's columns of ``rows`` to each of their dates that has no load of that name."""
+        day = F.col(self.time_column).cast("date")
+        publish_parts(rows.select(*_columns(self.schema)), day, self.folder, lambda name: self.folder / name / load)
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows from the first to the last time of ``rows``, on their dates. No other date is listed."""
+        time = F.col(self.time_column)
+        spans = rows.groupBy(time.cast("date").alias("day")).agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        days = spans.orderBy("day").select(*(F.col(name).cast("string") for name in spans.columns)).collect()
+        paths = [folder.path for row in days if (folder := self.folder / row.day).exists()]
+        if not paths:
+            return no_rows(self.folder.spark, self.schema)
+        stored = self.folder.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return stored.where(time.between(*(F.lit(end).cast("timestamp_ntz") for end in (days[0].first, days[-1].last))))
+
+
 class Versions:
     """Numbered folders, ``vNNNNNNNNN`` with an optional ``-LABEL``, for one writer at a time.
 
@@ -85,22 +111,31 @@ class Versions:
         """The current version, if there is one."""
         return next(reversed(self.all()), None)
 
+    @staticmethod
+    def number(version: Folder | None) -> int:
+        """The number of a version, from 1; 0 for none."""
+        return int(version.name[1:10]) if version else 0
+
     def has(self, label: str) -> bool:
         """Whether some version was published under ``label``."""
         return any(version.name.partition("-")[2] == folder_name(label) for version in self.all())
 
     @contextmanager
-    def publishing(self, label: str = "") -> Iterator[Folder]:
-        """A free path to write to, which becomes the next version unless the block raises."""
-        latest = self.latest()
-        number = int(latest.name[1:10]) + 1 if latest else 1
+    def publishing(self, label: str = "", in_use: Collection[str] = ()) -> Iterator[Folder]:
+        """A free path to write to, which becomes the next version unless the block raises.
+
+        Versions whose names are ``in_use`` at the end of the block are kept in any case.
+        """
+        number = self.number(self.latest()) + 1
         version = OwnFolder(self.folder / f"v{number:09d}{'-' + folder_name(label) if label else ''}")
         with self.folder.staging() as staged:
-            yield staged / "version"
-            (staged / "version").move_to(version)
-        self._published.append(version)
-        if self._keep is not None and len(self._published) > self._keep:
-            self._published.pop(0).remove()
+            yield staged / version.name
+            (staged / version.name).move_to(version)
+        if self._keep is not None:
+            self._published.append(version)
+            for unused in [own for own in self._published if own.name not in in_use][: -self._keep]:
+                self._published.remove(unused)
+                unused.remove()
 
 
 class VersionedTable:
@@ -144,32 +179,44 @@ def replace_table(
 
 
 class DatedTable:
-    """A table that is replaced date by date: ``path/VERSION/date=DATE/``.
+    """A table that is replaced date by date: ``path/VERSION/date=DATE/section=SECTION/``.
 
-    A version holds only the dates that it replaces, and replaces all of them at once.
+    A version holds only the dates that it replaces, and replaces all of them at once. Its note
+    ``_dates`` names the version that is current for every date. Sections let one write keep apart rows
+    that are read apart. ``keep`` is that of ``Versions``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str, keep: int | None = None):
         self.spark = spark
         self.schema = schema
         self.date_column = date_column
-        self.versions = Versions(Folder(spark, path))
+        self.versions = Versions(Folder(spark, path), keep)
 
-    def replace(self, rows: DataFrame, dates: Collection[date], label: str = "") -> None:
+    def replace(
+        self, rows: DataFrame, dates: Collection[date] = (), label: str = "", section: Column | None = None
+    ) -> None:
         """Make ``rows`` the contents of their dates. Any other of ``dates`` becomes empty."""
-        with self.versions.publishing(label) as staged:
-            parts = rows.select(*_columns(self.schema), F.col(self.date_column).alias("date"))
-            parts.write.partitionBy("date").parquet(staged.path)
+        current = self._current()
+        parts = {"date": F.col(self.date_column), "section": F.lit("all") if section is None else section}
+        with self.versions.publishing(label, in_use=current.values()) as staged:
+            rows.withColumns(parts).select(*_columns(self.schema), *parts).write.partitionBy(*parts).parquet(staged.path)
             for day in dates:
                 (staged / f"date={day}").create()
+            current.update(dict.fromkeys(staged.children(), staged.name))
+            (staged / "_dates").write_text(json.dumps(current))
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The current rows of all dates or of the given ones."""
-        current = {name: version / name for version in self.versions.all() for name in version.children()}
+    def read(self, dates: Collection[date] | None = None, section: str = "all") -> DataFrame:
+        """The current rows of a section, of all dates or of the given ones."""
+        current = self._current()
         wanted = current if dates is None else current.keys() & {f"date={day}" for day in dates}
-        paths = [current[name].path for name in sorted(wanted)]
+        folders = (self.versions.folder / current[name] / name / f"section={section}" for name in sorted(wanted))
+        paths = [folder.path for folder in folders if folder.exists()]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
+    def _current(self) -> dict[str, str]:
+        latest = self.versions.latest()
+        return json.loads((latest / "_dates").read_text()) if latest else {}
+
 
 def _columns(schema: str) -> list[str]:
     return [quoted_name(name) for name in StructType.fromDDL(schema).names]

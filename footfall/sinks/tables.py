@@ -1,8 +1,6 @@
 """Landing tables: one insert-only table per topic, created and widened as fields appear."""
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,116 +8,97 @@ from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.functions import json_values as J
-from footfall.operators.frames import few_rows, no_rows
-from footfall.operators.landing import ColumnNaming, keys_by_column, with_column_values
-from footfall.session import side_by_side
-from footfall.sinks.parquet import PART, folder_name, folder_name_of, publish_parts, read_folder
+from footfall.operators.landing import ColumnNaming, avoiding, lower_case, with_column_values
+from footfall.sinks.parquet import folder_name, folder_name_of, publish_parts, read_folder
 from footfall.sources.schemas import EVENT_COLUMNS
 
-# A load that declares more columns than this, over all its tables, is refused as runaway input.
-MAX_COLUMNS_PER_LOAD = 100_000
-
 DELIVERY = "_delivery"
+
 _DELIVERY_TYPE = "struct<topic: string, message_id: bigint, msg_key: string>"
-_PROFILE = "table_name string, column_name string, column_type string, row_count bigint, filled_count bigint"
+_STORED = ", ".join(
+    [*(f"{name} string" for name in EVENT_COLUMNS), "declared int, further map<string,string>"]
+    + [f"{DELIVERY} {_DELIVERY_TYPE}"]
+)
+# The bit of ``declared`` that says whether a row declares an event column.
+_BITS = {name: 1 << place for place, name in enumerate(EVENT_COLUMNS)}
 
 
 class Tables(Protocol):
     """Where a job lands its topics."""
 
     def land(self, rows: DataFrame, load: str) -> None:
-        """Append landing rows to the tables named by their ``topic``. They are read more than once."""
+        """Append landing rows to the tables named by their ``topic``. They may be read more than once."""
 
 
 class ParquetTables:
     """Landing tables as Parquet folders, ``path/TABLE/LOAD/``. Landing a load again adds nothing.
 
     A field's column is named by ``naming``, so by default ``Uid`` and ``uid`` share one. Every
-    column is nullable text, so no value is lost when a field changes its JSON type. A table is
-    widened by files that have more columns. The struct ``_delivery`` tells where a row came from.
+    column is nullable text, so no value is lost when a field changes its JSON type. The struct
+    ``_delivery`` tells where a row came from.
+
+    Senders choose the field names, so there may be any number of them. Files therefore hold the six
+    event columns and one map with a row's further cells, and ``read`` turns those into columns. A row
+    costs what its own fields cost, however wide its table has become.
     """
 
-    def __init__(self, spark: SparkSession, path: str, naming: ColumnNaming = str.lower):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, naming: ColumnNaming = lower_case):
         self.folder = Folder(spark, path)
-        self.naming = naming
+        self.naming = avoiding([DELIVERY], naming)
 
     def land(self, rows: DataFrame, load: str) -> None:
-        """Append landing rows. Tables that need the same columns share one write."""
-        keys = _keys_by_topic(rows)
-        layouts = defaultdict(list)
-        for topic, own in keys.items():
-            layouts[tuple(self._columns(own))].append(topic)
-
-        columns = self._columns(set().union(*keys.values()))
-        looked_up, values = with_column_values(rows, columns.values())
-        cells = {name: J.as_cell(value).alias(name) for name, value in zip(columns, values, strict=True)}
-        delivery = F.struct("topic", "message_id", "msg_key").alias(DELIVERY)
-
-        def write(names: Sequence[str], topics: list[str]) -> None:
-            self._append(looked_up.where(F.col("topic").isin(topics)).select(*map(cells.get, names), delivery), load)
-
-        side_by_side(self.spark, *(partial(write, names, topics) for names, topics in layouts.items()))
+        """Append landing rows to all their tables in one write."""
+        further = F.map_filter("further", lambda name, _: ~name.isin(*EVENT_COLUMNS))
+        stored = with_column_values(rows, self.naming).select(
+            *(J.as_cell(F.col(name)).alias(name) for name in EVENT_COLUMNS),
+            sum(F.when(F.col(name).isNull(), 0).otherwise(bit) for name, bit in _BITS.items()).alias("declared"),
+            F.transform_values(further, lambda _, field: J.as_cell(field["value"])).alias("further"),
+            F.struct("topic", "message_id", "msg_key").alias(DELIVERY),
+        )
+        self._append(stored, load)
 
     def land_stacked(self, rows: DataFrame, load: str) -> None:
         """Append rows that are already cells: ``table_name``, the event columns and maybe ``message_id``."""
         message_id = F.col("message_id") if "message_id" in rows.columns else F.lit(None)
-        delivery = F.struct("table_name", message_id, F.lit(None)).cast(_DELIVERY_TYPE)
-        self._append(rows.select(*EVENT_COLUMNS, delivery.alias(DELIVERY)), load)
-
-    def read(self, table: str) -> DataFrame:
-        """One table with every column it has gained; earlier rows are NULL in later columns."""
-        return self._read(folder_name(table))
+        delivery = F.struct("table_name", message_id, F.lit(None)).cast(_DELIVERY_TYPE).alias(DELIVERY)
+        self._append(rows.select(*EVENT_COLUMNS, F.lit(sum(_BITS.values())).alias("declared"), delivery), load)
+
+    def read(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Some ``columns`` of one table, or every column it has gained. A row is NULL in those that it lacks."""
+        stored = read_folder(self.folder / folder_name(table), _STORED)
+        if columns is None:
+            gained = {row.key for row in stored.select(F.inline(_declared_cells())).select("key").distinct().collect()}
+            columns = [*(name for name in EVENT_COLUMNS if name in gained), *sorted(gained.difference(EVENT_COLUMNS))]
+        cells = (F.col(name) if name in EVENT_COLUMNS else F.col("further")[name].alias(name) for name in columns)
+        return stored.select(*cells, DELIVERY)
 
     def read_stacked(self) -> DataFrame:
         """All tables as ``table_name``, ``message_id`` and the event columns."""
-        schema = ", ".join([f"{DELIVERY} {_DELIVERY_TYPE}", *(f"{name} string" for name in EVENT_COLUMNS)])
-        return read_folder(self.folder, schema).select(
-            F.col(DELIVERY)["topic"].alias("table_name"), f"{DELIVERY}.message_id", *EVENT_COLUMNS
-        )
+        return self._read_all().select("table_name", f"{DELIVERY}.message_id", *EVENT_COLUMNS)
 
     def profile(self) -> DataFrame:
         """One row per table and column, with the table's rows and the column's non-NULL cells."""
-        tables = side_by_side(self.spark, *(partial(self._read, child) for child in self.folder.children()))
-        return column_profiles(self.spark, ((F.col(DELIVERY)["topic"], table) for table in tables), [DELIVERY])
-
-    def _columns(self, keys: Iterable[str]) -> dict[str, list[str]]:
-        return keys_by_column(sorted(keys), self.naming, (DELIVERY, PART))
+        stored = self._read_all()
+        return (
+            stored.select("table_name", F.inline(_declared_cells()))
+            .groupBy("table_name", F.col("key").alias("column_name"))
+            .agg(F.count("value").alias("filled_count"))
+            .join(stored.groupBy("table_name").agg(F.count("*").alias("row_count")), "table_name")
+            .select("table_name", "column_name", F.lit("string").alias("column_type"), "row_count", "filled_count")
+        )
 
     def _append(self, rows: DataFrame, load: str) -> None:
         table = folder_name_of(F.col(DELIVERY)["topic"])
         publish_parts(rows, table, self.folder, lambda name: self.folder / name / load)
 
-    def _read(self, child: str) -> DataFrame:
-        return self.spark.read.parquet((self.folder / child).path, mergeSchema=True, recursiveFileLookup=True)
-
-
-def _keys_by_topic(rows: DataFrame) -> dict[str, set[str]]:
-    """Every topic of a load, with the keys of the fields that it carries."""
-    pairs = rows.select("topic", F.explode_outer(J.lines(J.only_keys(F.col("fields")))).alias("key")).distinct()
-    keys = defaultdict(set)
-    for topic, key in few_rows(pairs, MAX_COLUMNS_PER_LOAD, "columns in one load"):
-        keys[topic].update([key] if key else [])
-    return keys
-
-
-def column_profiles(
-    spark: SparkSession, tables: Iterable[tuple[Column, DataFrame]], hidden: Collection[str]
-) -> DataFrame:
-    """One row per column of each (name, table), except ``hidden`` ones, with its rows and non-NULL cells."""
-    profiles = [no_rows(spark, _PROFILE)]
-    for table_name, table in tables:
-        shown = {f"_{place}": column for place, column in enumerate(table.dtypes) if column[0] not in hidden}
-        counts = (F.struct(F.lit(name), F.lit(kind), F.count(place)) for place, (name, kind) in shown.items())
-        profiles.append(
-            table.select("*", table_name)
-            .toDF(*(f"_{place}" for place in range(len(table.columns))), "table_name")
-            .groupBy("table_name")
-            .agg(
-                F.count("*").alias("row_count"),
-                F.array(*counts).cast("array<struct<name:string,type:string,filled:bigint>>").alias("columns"),
-            )
-            .select("*", F.inline("columns"))
-            .select("table_name", "name", "type", "row_count", "filled")
-        )
-    return reduce(DataFrame.union, profiles)
+    def _read_all(self) -> DataFrame:
+        return read_folder(self.folder, _STORED).withColumn("table_name", F.col(DELIVERY)["topic"])
+
+
+def _declared_cells() -> Column:
+    """The ``key`` and ``value`` of every column that a stored row declares."""
+    events = (
+        F.when(F.col("declared").bitwiseAND(bit) > 0, F.struct(F.lit(name).alias("key"), F.col(name).alias("value")))
+        for name, bit in _BITS.items()
+    )
+    return F.concat(F.array_compact(F.array(*events)), F.coalesce(F.map_entries("further"), F.array()))

@@ -1,14 +1,17 @@
 """One Spark session for all tests, and the tables that they read."""
 
 import os
+import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from footfall.session import build_session
+from footfall.sinks.database import DatabaseTables, register_database
 from footfall.sinks.destination import Destination
 from tests import samples
-from tests.support import Inbox, write_tables
+from tests.support import Inbox, plan_text, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,3 +68,39 @@ def destination(spark, tmp_path) -> Destination:
 @pytest.fixture
 def checkpoint(tmp_path) -> str:
     return str(tmp_path / "checkpoint")
+
+
+@pytest.fixture
+def database(spark) -> DatabaseTables:
+    """Tables in a new database within this process."""
+    catalog = f"test_{uuid.uuid4().hex}"
+    register_database(spark, catalog, f"jdbc:derby:memory:{catalog};create=true")
+    return DatabaseTables(spark, f"{catalog}.APP", max_writers=1)
+
+
+@pytest.fixture
+def configure(spark):
+    """Sets session settings that are otherwise unset, until the end of the test."""
+    keys = []
+
+    def set_all(settings: dict) -> None:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            keys.append(key)
+
+    yield set_all
+    for key in keys:
+        spark.conf.unset(key)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of every frame that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        plans.append(plan_text(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans

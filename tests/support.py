@@ -93,6 +93,10 @@ def values_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def plan_text(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def evaluate(spark: SparkSession, texts: Iterable[str | None], expression: Callable) -> dict:
     """What ``expression`` makes of each text."""
     rows = frame(spark, [(text,) for text in set(texts)], "text string")

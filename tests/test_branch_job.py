@@ -58,6 +58,15 @@ def test_other_genders_are_dropped_but_not_quarantined(spark, inbox, checkpoint,
     assert rows_of(destination.quarantine.read(), "record_id", "reason") == [(9, "missing_gender")]
 
 
+def test_a_hundred_thousand_field_names_land_without_loss(spark, inbox, checkpoint, destination):
+    inbox.deliver(record(n, event(**{f"f{n}_{k}": k for k in range(10)})) for n in range(10_001))
+    BranchJob(spark, inbox.source, checkpoint, destination=destination, rule=BranchRule.by_gender()).drain()
+    columns = destination.tables.profile().groupBy("row_count", "filled_count").count()
+    assert rows_of(columns) == [(10_001, 1, 100_010), (10_001, 10_001, 6)]
+    table = destination.tables.read("female-topic", ["f777_9"]).where("f777_9 IS NOT NULL")
+    assert rows_of(table, "_delivery.message_id", "f777_9") == [(777, "9")]
+
+
 def test_a_rule_of_the_callers_own_in_bounded_batches(spark, inbox, checkpoint, destination):
     topic = first_match({"orders": J.as_text(field("t")) == "purchase", "bargains": F.col("price") < 500})
     inbox.deliver([record(1, event(t="purchase", total_price="1")), record(2, event())])

@@ -1,19 +1,20 @@
 """Landing enveloped topics in Parquet tables and in a database."""
 
 import json
-import uuid
 from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from footfall.operators.landing import landing_rows, with_declared_fields
+from footfall.operators.subscriptions import subscribed
 from footfall.plans.landing import sink_database_job, topic_subscriptions
-from footfall.sinks.database import DatabaseTables, register_database
+from footfall.sinks.database import DatabaseTables
 from footfall.sinks.tables import ParquetTables
-from footfall.sources.schemas import MESSAGES
+from footfall.sources.schemas import CONNECTORS, MESSAGES
 from footfall.streaming.landing import ExactlyOnceLandingJob, LandingJob
 from tests import plain, samples
-from tests.support import START, FailingTables, Inbox, Message, rows_of, values_of
+from tests.support import START, FailingTables, Inbox, Message, after, frame, rows_of, values_of
 
 
 def message(number: int, payload: object, topic: str = "shop", declared=None) -> Message:
@@ -37,13 +38,6 @@ def tables(spark, tmp_path):
     return ParquetTables(spark, str(tmp_path / "tables"))
 
 
-@pytest.fixture
-def database(spark):
-    catalog = f"test_{uuid.uuid4().hex}"
-    register_database(spark, catalog, f"jdbc:derby:memory:{catalog};create=true")
-    return DatabaseTables(spark, f"{catalog}.APP", max_writers=1)
-
-
 def test_tables_are_created_widened_and_only_added_to(land, tables):
     first = message(1, {"Uid": "a", "qty": 2})
     land(tables, [first, first, message(2, [1])])
@@ -65,14 +59,22 @@ def test_only_declared_fields_land_and_the_last_of_colliding_names_wins(land, ta
 
 
 def test_any_name_can_be_a_table_or_a_column(land, tables, tmp_path):
-    names = ["a.b", "a b", "`", 'say "x"', "이름", "", "${x}", "topic", "_delivery", "_part"]
+    names = ["a.b", "a b", "`", 'say "x"', "이름", "", "${x}", "topic", "further", "_delivery", "_part"]
     land(tables, [message(1, dict.fromkeys(names, "v"), "../outside")])
     (row,) = tables.read("../outside").drop("_delivery").collect()
-    assert row.asDict() == dict.fromkeys([*names[:-2], "__delivery", "__part"], "v")
+    assert row.asDict() == dict.fromkeys([*names[:-2], "__delivery", "_part"], "v")
     assert rows_of(tables.profile(), "table_name", "filled_count") == [("../outside", 1)] * len(names)
     assert not (tmp_path / "outside").exists()
 
 
+def test_the_plan_of_a_landing_does_not_depend_on_the_fields(spark, tables, written_plans):
+    usual = [message(number, {"Uid": "a", "É": number}) for number in range(3)]
+    for load, messages in enumerate([usual, [*usual, message(9, {f"f{number}": 1 for number in range(1_500)})]]):
+        tables.land(landing_rows(with_declared_fields(frame(spark, messages, MESSAGES))), str(load))
+    assert len(written_plans) == 2 and "f1499" not in written_plans[1]
+    assert rows_of(tables.read("shop", ["é", "f1499"]).drop("_delivery"))[:2] == [(None, "1"), ("0", None)]
+
+
 def test_a_pattern_must_match_the_whole_name(land, tables):
     land(tables, [message(1, {"t": "x"}, "male-topic"), message(2, {"t": "x"}, "female-topic")], topics="male-topic")
     assert values_of(tables.read_stacked(), "table_name") == ["male-topic"]
@@ -89,9 +91,17 @@ def test_each_message_lands_once_despite_redeliveries_and_a_crash(land, tables):
     assert values_of(tables.read_stacked(), "message_id") == [1, 5, 6]
 
 
+def test_a_batch_reads_only_the_landed_ids_of_its_own_time(spark, land, tables):
+    times = [after(second) for second in (0, 86_400, 86_401, 200_000)]
+    messages = [message(-number, {"t": "x"})._replace(arrived_at=time) for number, time in enumerate(times)]
+    known = land(tables, messages, ExactlyOnceLandingJob).landed.read_around(frame(spark, messages[1:2], MESSAGES))
+    assert all("/2024-03-05/" in path for path in known.inputFiles())
+    assert values_of(known, "message_id") == [-1]
+
+
 def test_database_tables_get_typed_columns_and_lose_no_value(land, database):
     land(database, [message(1, {"Uid": "a", "qty": 2, "on": True}, "above-5-topic")])
-    misfits = {"qty": "many", "on": 1, "x" * 70: "long name", "big": 12_345_678_901_234_567_890}
+    misfits = {"qty": "many", "on": 1, "big": 12_345_678_901_234_567_890}
     land(database, [message(2, {'a "b".c': "new", **misfits}, "above-5-topic")])
 
     table = database.read("above-5-topic")
@@ -103,6 +113,43 @@ def test_database_tables_get_typed_columns_and_lose_no_value(land, database):
     assert json.loads(new[-1]) == misfits
 
 
+def test_a_number_lands_in_its_column_if_it_survives_the_round_trip(land, database):
+    numbers = ["0.30000000000000004", "-1.500E+300", "100000000000000000000", "0.0", "1e-999", "1e999", "9007199254740993"]
+    land(database, [message(place, {"n": plain.Number(text)}) for place, text in enumerate(numbers)])
+    found = [row[1:] for row in rows_of(database.read("shop"), "_message_id", "n", "_rescued")]
+    assert found == [(float(text), None) for text in numbers[:4]] + [(None, f'{{"n":{text}}}') for text in numbers[4:]]
+
+
+def test_long_names_get_stable_columns_of_their_own(land, database):
+    for number in (1, 2):
+        land(database, [message(number, {"x" * 70 + "a": "first", "X" * 70 + "b": "second", "${y}": "third"})])
+    table = database.read("shop").drop("_message_id", "_load")
+    assert max(map(len, table.columns)) == 63
+    assert [set(row) for row in table.collect()] == [{"first", "second", "third", None}] * 2 and len(table.columns) == 4
+
+
+def test_a_full_table_keeps_its_most_used_columns_and_rescues_the_rest(spark, land, database):
+    narrow = DatabaseTables(spark, database.namespace, max_columns=11)
+    wide = {f"f{number:04d}": number for number in range(1_500)}
+    land(narrow, [message(-1, wide), *(message(number, {"Uid": "a", "often": "x"}) for number in range(1_200))])
+    table = narrow.read("shop")
+    assert table.columns[:3] == ["uid", "often", "f0000"] and len(table.columns) == 6
+    assert table.where("often IS NOT NULL AND _rescued IS NULL").count() == 1_200
+    ((first, rescued),) = rows_of(table.where("_message_id = -1"), "f0000", "_rescued")
+    assert {"f0000": first} | json.loads(rescued) == wide
+
+
+def test_no_more_tasks_write_than_there_are_writers(spark, database):
+    messages = frame(spark, [message(number, {"t": "x"}) for number in range(20)], MESSAGES)
+    spark.sparkContext.setJobGroup("writers", "")
+    DatabaseTables(spark, database.namespace, max_writers=2).land(landing_rows(with_declared_fields(messages)), "a-0")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    insert = tracker.getJobInfo(max(tracker.getJobIdsForGroup("writers")))
+    assert (messages.rdd.getNumPartitions(), tracker.getStageInfo(max(insert.stageIds)).numTasks) == (3, 2)
+    assert database.read("shop").count() == 20
+
+
 def test_a_replayed_load_adds_only_what_the_database_lacks(land, database):
     class LandsOneRow:
         def land(self, rows, load):
@@ -143,3 +190,10 @@ def test_subscriptions(spark, odd_dir):
     ]
     found = rows_of(topic_subscriptions(spark, odd_dir))
     assert found == [(sink, topic, sizes[topic], status) for sink, topic, status in wanted]
+
+
+def test_any_number_of_connectors_is_matched(spark):
+    patterns = [f"topic-{number}(-x)?" for number in range(12_000)] + ["topics?-7", "x|topic-7", r"topic-7x\Q\E*"]
+    connectors = frame(spark, [(pattern, pattern) for pattern in patterns], CONNECTORS)
+    found = subscribed(frame(spark, [("topic-7",), ("other",)], "topic string"), connectors)
+    assert values_of(found, "connector_name") == sorted([patterns[7], *patterns[-3:]])

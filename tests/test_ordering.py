@@ -6,7 +6,6 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.frames import few_rows
 from footfall.operators.ordering import last_per_key, with_neighbours, with_preceding
 from footfall.operators.quantiles import exact_percentiles
 from tests.support import frame, rows_of
@@ -71,9 +70,3 @@ def test_exact_percentiles(spark):
         wanted.append((key, *(ordered[(percent * len(ordered) - 1) // 100] for percent in percentiles.values())))
     counts = frame(spark, [*histogram, ("wide", None, 500)], "key string, value bigint, rows bigint")
     assert rows_of(exact_percentiles(counts, ["key"], "value", "rows", percentiles)) == wanted
-
-
-def test_collecting_too_many_rows_fails_instead_of_dropping_some(spark):
-    assert len(few_rows(spark.range(3), 3, "numbers")) == 3
-    with pytest.raises(ValueError, match="more than 2 numbers"):
-        few_rows(spark.range(3), 2, "numbers")

@@ -6,7 +6,7 @@ import pytest
 
 from footfall.folders import Folder, OwnFolder
 from footfall.session import CHECKPOINT_SETTING, materialize, new_workspace, shared_folder
-from footfall.sinks.parquet import AppendTable, VersionedTable, folder_name, folder_name_of
+from footfall.sinks.parquet import AppendTable, DatedTable, VersionedTable, folder_name, folder_name_of
 from tests.support import evaluate, values_of
 
 
@@ -41,6 +41,14 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
     assert values_of(table.read(), "id") == [0, 1, 2]
 
 
+def test_a_version_is_kept_while_one_of_its_dates_is_current(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path), "id int", "day", keep=1)
+    for number, day in enumerate([1, 2, 2, 2, 2]):
+        table.replace(spark.sql(f"SELECT {number} AS id, DATE '2024-03-0{day}' AS day"))
+    assert [table.versions.number(version) for version in table.versions.all()] == [1, 4, 5]
+    assert values_of(table.read(), "id") == [0, 4]
+
+
 def test_an_existing_folder_cannot_be_claimed_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnFolder(Folder(spark, str(tmp_path)))
