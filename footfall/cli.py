@@ -7,6 +7,7 @@ import signal
 import threading
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -14,13 +15,21 @@ from footfall.functions.prices import parse_threshold
 from footfall.operators.branches import BranchRule
 from footfall.operators.exits import IDLE_SECONDS, TICK_SECONDS, ExitRule
 from footfall.plans.catalogue import all_queries
+from footfall.plans.inputs import batch_bytes
 from footfall.session import build_session
 from footfall.sinks.database import DEFAULT_WRITERS, DatabaseTables
 from footfall.sinks.destination import Destination
 from footfall.sinks.tables import ParquetTables, Tables
 from footfall.sinks.topics import KafkaTopics
 from footfall.sources.schemas import MESSAGES, RECORDS
-from footfall.sources.streams import INPUT_TOPIC, FolderSource, JsonLinesSource, KafkaSource, Source
+from footfall.sources.streams import (
+    DEFAULT_RECORDS_PER_BATCH,
+    INPUT_TOPIC,
+    FolderSource,
+    JsonLinesSource,
+    KafkaSource,
+    Source,
+)
 from footfall.streaming.branching import BranchJob
 from footfall.streaming.exits import ExitJob
 from footfall.streaming.job import StreamJob
@@ -39,7 +48,16 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     job.add_argument("--checkpoint", required=True, help="where progress is kept; a used one resumes its run")
     job.add_argument("--database", metavar="CATALOG.SCHEMA", help="land tables in this JDBC catalog instead")
     job.add_argument("--writers", type=int, default=DEFAULT_WRITERS, help="the most connections to the database")
-    job.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
+    job.add_argument("--files-per-batch", type=int, help="bound a micro-batch by its files and not by their size")
+    job.add_argument("--records-per-batch", type=int, default=DEFAULT_RECORDS_PER_BATCH, help="the bound for a broker")
+    job.add_argument(
+        "--kafka-option",
+        type=_key_and_value,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="an option of Spark's Kafka reader and writer, such as kafka.security.protocol=SSL",
+    )
     job.add_argument("--drain", action="store_true", help="stop once the present input is processed")
 
     parser = argparse.ArgumentParser(prog="footfall", description="Split, watch and land web-log event streams.")
@@ -54,6 +72,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     exits.add_argument("--tick-seconds", type=int, default=TICK_SECONDS)
     exits.add_argument("--clock", choices=["real", "arrival"], default="real", help="'arrival' can be replayed")
     exits.add_argument("--zone", help="the time zone of the senders' clocks, if not UTC")
+    exits.add_argument("--disorder-seconds", type=int, default=0, help="how far partitions may lag on the arrival clock")
 
     for command in (branch, exits):
         command.add_argument("--strict", action="store_true", help="fail at a bad record instead of going on")
@@ -87,17 +106,17 @@ def job_of(spark: SparkSession, options: argparse.Namespace) -> StreamJob:
     tables = _tables(spark, options)
     if options.command == "land":
         kind = ExactlyOnceLandingJob if options.exactly_once else LandingJob
-        source, refused = _source(options, options.topics, MESSAGES), f"{options.output}/refused"
+        source, refused = _source(spark, options, options.topics, MESSAGES), f"{options.output}/refused"
         return kind(spark, source, options.checkpoint, tables=tables, topics=options.topics, quarantine_path=refused)
 
-    source = _source(options, INPUT_TOPIC, RECORDS)
+    source = _source(spark, options, INPUT_TOPIC, RECORDS)
     destination = replace(Destination.in_folder(spark, options.output), tables=tables, strict=options.strict)
     if options.broker:
-        destination = replace(destination, topics=KafkaTopics(options.broker))
+        destination = replace(destination, topics=KafkaTopics(options.broker, dict(options.kafka_option)))
     if options.command == "branch":
         rule = BranchRule.of(options.criterion, options.threshold)
         return BranchJob(spark, source, options.checkpoint, destination=destination, rule=rule)
-    kind = WallClockExitJob if options.clock == "real" else ExitJob
+    kind = WallClockExitJob if options.clock == "real" else partial(ExitJob, disorder_seconds=options.disorder_seconds)
     return kind(spark, source, options.checkpoint, destination=destination, rule=options.rule, zone=options.zone)
 
 
@@ -128,12 +147,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run(spark, options)
 
 
-def _source(options: argparse.Namespace, topics: str, schema: str) -> Source:
+def _key_and_value(option: str) -> tuple[str, str]:
+    key, equals, value = option.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError("must be KEY=VALUE")
+    return key, value
+
+
+def _source(spark: SparkSession, options: argparse.Namespace, topics: str, schema: str) -> Source:
     if options.broker:
-        return KafkaSource(options.broker, topics)
+        return KafkaSource(
+            options.broker, topics, options=dict(options.kafka_option), records_per_batch=options.records_per_batch
+        )
+    bounds = (options.files_per_batch, None if options.files_per_batch else batch_bytes(spark))
     if options.json_lines:
-        return JsonLinesSource(options.json_lines, files_per_batch=options.files_per_batch)
-    return FolderSource(options.input, schema, options.files_per_batch)
+        return JsonLinesSource(options.json_lines, schema, *bounds)
+    return FolderSource(options.input, schema, *bounds)
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:

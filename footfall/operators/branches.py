@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import json_values as J
 from footfall.functions.prices import parse_threshold
-from footfall.operators.events import with_event_price, with_values
+from footfall.operators.events import with_event_price, with_rejection, with_values
 
 DEFAULT_THRESHOLD = 50_000
 
@@ -80,6 +80,16 @@ class BranchRule:
     topic: Column
     sink_names: tuple[str, ...] = ()
 
+    @property
+    def job_name(self) -> str:
+        """The name of a job that routes by this rule, under which it quarantines records."""
+        return f"branch_{self.name}"
+
+    def route(self, records: DataFrame) -> DataFrame:
+        """Add ``fields``, the ``reason`` for a quarantine and the ``topic``; with neither, a record is dropped."""
+        checked = with_criteria(with_rejection(records, self.needed))
+        return checked.withColumn("topic", F.when(F.col("reason").isNull(), self.topic))
+
     @classmethod
     def by_price(cls, threshold: str | int) -> BranchRule:
         """Prices from ``threshold`` on to ``above-N-topic``, all others to ``below-N-topic``."""

@@ -26,9 +26,14 @@ def exit_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.destination.exits.read().drop("request_id")
 
 
-def exit_wall_clock_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one tick of the exit job on the real clock, land the exits, and list who has left by now."""
-    job = inputs.run_topic_job(spark, data_dir, WallClockExitJob)
+def exit_wall_clock_job(
+    spark: SparkSession, data_dir: str, idle_ticks: int = 1, tick_seconds: int = TICK_SECONDS
+) -> DataFrame:
+    """Run the exit job on the real clock through the topic and some more ticks without input; list who has left."""
+    source = inputs.in_arrival_order(spark, data_dir, "web_log_topic", ending=False)
+    options = {"destination": inputs.scratch_destination(spark), "rule": ExitRule(tick_seconds=tick_seconds)}
+    with WallClockExitJob(spark, source, new_workspace(spark, "checkpoint"), **options).start() as job:
+        job.catch_up(idle_ticks)
     return job.destination.exits.read().select("record_id", "uid", "event_time", "msg_value")
 
 

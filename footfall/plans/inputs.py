@@ -1,6 +1,5 @@
 """The tables that the queries read, and how a streaming job is run over a whole one."""
 
-from math import ceil
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +8,10 @@ from footfall.folders import Folder
 from footfall.operators.frames import spread
 from footfall.session import new_workspace
 from footfall.sinks.destination import Destination
-from footfall.sources.streams import Source
+from footfall.sources.streams import FolderSource
 from footfall.sources.tables import read_table, table_path, table_source
 from footfall.streaming.job import ClockedJob, StreamJob
-from footfall.streaming.replay import replay
+from footfall.streaming.replay import with_end_mark, write_in_arrival_order
 
 Job = TypeVar("Job", bound=StreamJob)
 
@@ -62,18 +61,22 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES_SETTING, None) or default)
 
 
-def run_job(spark: SparkSession, data_dir: str, table: str, kind: type[Job], **options) -> Job:
-    """Stream a whole ``table`` through a new job in bounded micro-batches, and return the finished job."""
+def in_arrival_order(spark: SparkSession, data_dir: str, table: str, ending: bool) -> FolderSource:
+    """A copy of ``table`` that streams in bounded micro-batches by arrival, with an end mark if it is ``ending``."""
+    rows = read_table(spark, data_dir, table)
+    rows = with_end_mark(rows) if ending else rows
+    copy, size = Folder(spark, new_workspace(spark, "replay")), Folder(spark, table_path(data_dir, table)).size()
+    write_in_arrival_order(rows, copy, size, batch_bytes(spark))
+    return FolderSource(copy.path, rows.schema.toDDL(), bytes_per_batch=batch_bytes(spark))
 
-    def job_on(source: Source) -> Job:
-        return kind(spark, source, new_workspace(spark, "checkpoint"), **options)
 
-    if not issubclass(kind, ClockedJob):
-        return job_on(table_source(data_dir, table, batch_bytes(spark))).drain()
-    portions = ceil(Folder(spark, table_path(data_dir, table)).size() / batch_bytes(spark))
-    if portions <= 1:
-        return job_on(table_source(data_dir, table)).finish()
-    return replay(read_table(spark, data_dir, table), portions, new_workspace(spark, "replay"), job_on)
+def run_job(spark: SparkSession, data_dir: str, table: str, kind: type[Job], **options) -> Job:
+    """Stream a whole ``table`` through one run of a new job, in bounded micro-batches, and return the finished job."""
+    if issubclass(kind, ClockedJob):
+        source = in_arrival_order(spark, data_dir, table, ending=True)
+    else:
+        source = table_source(data_dir, table, batch_bytes(spark))
+    return kind(spark, source, new_workspace(spark, "checkpoint"), **options).drain()
 
 
 def run_topic_job(spark: SparkSession, data_dir: str, kind: type[Job], **options) -> Job:

@@ -16,6 +16,7 @@ LANDED_ROWS = f"table_name string, {_EVENT}"
 SAVED_USERS = "uid string, msg_value string, exit_pending boolean"
 REQUESTS = "request_id bigint, requested_at timestamp_ntz, endpoint string, criterion string, criterion_value string"
 CONNECTORS = "connector_name string, topics_regex string"
+REPAIRS = "repair_id bigint, record_id bigint, repaired_at timestamp_ntz, msg_value string"
 TYPED_EVENTS = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
 
 TABLES = {
@@ -26,5 +27,6 @@ TABLES = {
     "saved_user_state": SAVED_USERS,
     "job_requests": REQUESTS,
     "sink_connectors": CONNECTORS,
+    "record_repairs": REPAIRS,
     "events": TYPED_EVENTS,
 }

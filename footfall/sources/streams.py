@@ -16,7 +16,9 @@ from footfall.sources.schemas import RECORDS
 
 INPUT_TOPIC = "web-log-topic"
 
-_PARTITION_BITS, _LINE_BITS = 16, 22
+DEFAULT_RECORDS_PER_BATCH = 10_000_000
+
+_PARTITION_BITS = 16
 
 
 class Source(Protocol):
@@ -76,23 +78,27 @@ class JsonLinesSource(FolderSource):
     """Text files with one message per line, as records without keys. Empty lines are skipped.
 
     A file arrives when it was written, and stands for a partition whose offsets are its line
-    numbers. To be numbered, a file is read in one piece, so roll files at some tens of megabytes.
+    numbers: ``file`` and ``offset_no`` identify a record, and ``partition_id`` is a hash of ``file``.
+    ``record_id`` rises within a file, however long, and only breaks ties. To be numbered, a file
+    is read in one piece, so roll files at some tens of megabytes.
     """
 
     def stream(self, spark: SparkSession) -> DataFrame:
         files = super().stream(spark)
         lines = files.select(
-            F.shiftrightunsigned(F.xxhash64("_metadata.file_path"), _LINE_BITS + 1).alias("partition_id"),
+            F.col("_metadata.file_path").alias("file"),
+            F.xxhash64("_metadata.file_path").alias("partition_id"),
             from_instant(F.col("_metadata.file_modification_time")).alias("arrived_at"),
             F.posexplode(F.split("value", r"\r?\n")).alias("line", "msg_value"),
         )
         return lines.where(F.col("msg_value") != "").select(
-            (F.shiftleft("partition_id", _LINE_BITS) + F.col("line")).alias("record_id"),
+            (F.shiftright("partition_id", 1) + F.col("line")).alias("record_id"),
             "partition_id",
             F.col("line").cast("bigint").alias("offset_no"),
             "arrived_at",
             F.lit(None).cast("string").alias("msg_key"),
             "msg_value",
+            "file",
         )
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
@@ -103,17 +109,17 @@ class JsonLinesSource(FolderSource):
 class KafkaSource:
     """The topics matching ``topics`` on a broker. Needs the ``spark-sql-kafka-0-10`` package.
 
-    A record's timestamp is taken as its arrival, so let the broker set it (``LogAppendTime``).
+    A record's timestamp is taken as its arrival, so let the broker set it (``LogAppendTime``). A
+    micro-batch holds ``records_per_batch`` at most, so a backlog after an outage is taken in portions.
     """
 
     servers: str
     topics: str = INPUT_TOPIC
     starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    records_per_batch: int = DEFAULT_RECORDS_PER_BATCH
 
-    @property
-    def paced(self) -> bool:
-        return any(key.lower() == "maxoffsetspertrigger" for key in self.options)
+    paced = True
 
     def reader_options(self) -> dict[str, str]:
         """The options handed to Spark's Kafka reader."""
@@ -121,6 +127,7 @@ class KafkaSource:
             "kafka.bootstrap.servers": self.servers,
             "subscribePattern": self.topics,
             "startingOffsets": self.starting_offsets,
+            "maxOffsetsPerTrigger": str(self.records_per_batch),
             **self.options,
         }
 

@@ -33,7 +33,7 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # A busy user's sessions are merged in the reading tasks before the shuffle brings them together.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # The JVM does not compile longer methods, and the row of a wide landing table would become one.
+    # The JVM does not compile longer methods, and the row of a wide database table would become one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
@@ -50,7 +50,6 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     sink_names: ClassVar[tuple[str, ...]] = ()
-    output_mode: ClassVar[str] = "append"
     every_seconds: ClassVar[float] = 10
 
     spark: SparkSession
@@ -134,7 +133,6 @@ class StreamJob(ABC):
         writer = (
             self.transform(self.read())
             .writeStream.queryName(f"{self.name}-{zlib.crc32(self.folder.path.encode()):08x}")
-            .outputMode(self.output_mode)
             .option("checkpointLocation", (self.folder / "progress").path)
             .foreachBatch(self._on_batch)
             .trigger(**trigger)
@@ -154,13 +152,16 @@ class ClockedJob(StreamJob):
     """A job whose output waits for time to pass, on the clock that ``arrived_at`` shows.
 
     That clock only moves with the input, so the job also reads *clock marks* from its checkpoint:
-    rows with ``is_clock`` set that say "everything before this instant has arrived".
+    rows with ``is_clock`` set that say "everything before this instant has arrived". A source may
+    also bring its own marks.
     """
 
     def read(self) -> DataFrame:
         marks = self.spark.readStream.text((self.folder / "clock").create().path)
         clock = marks.select(from_micros(F.col("value").cast("bigint")).alias("arrived_at"))
-        rows = super().read().withColumn("is_clock", F.lit(False))
+        rows = super().read()
+        if "is_clock" not in rows.columns:
+            rows = rows.withColumn("is_clock", F.lit(False))
         return rows.unionByName(clock.withColumn("is_clock", F.lit(True)), allowMissingColumns=True)
 
     def advance_to(self, instant: datetime) -> Self:

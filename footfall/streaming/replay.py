@@ -1,37 +1,33 @@
-"""Replaying a stored table through a job that follows arrival order."""
+"""Turning a stored table into a stream for a job that follows arrival order."""
 
-from collections.abc import Callable
-from typing import TypeVar
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.folders import Folder
-from footfall.functions.times import to_micros
-from footfall.operators.ordering import count_up_to
-from footfall.sources.streams import FolderSource, Source
-from footfall.streaming.job import ClockedJob
+from footfall.functions.times import from_micros
+from footfall.streaming.job import END_OF_INPUT
 
-Job = TypeVar("Job", bound=ClockedJob)
 
+def write_in_arrival_order(rows: DataFrame, target: Folder, table_bytes: int, batch_bytes: int) -> None:
+    """Copy ``rows``, about ``table_bytes`` of Parquet, to the new folder ``target``, which appears all at once.
 
-def replay(table: DataFrame, portions: int, path: str, job_on: Callable[[Source], Job]) -> Job:
-    """Run a job over all of ``table`` in at most ``portions`` micro-batches of similar size, and finish it.
-
-    A table's files are in no particular order, and as a single micro-batch it would all be in the
-    job's state at once. So it is first copied to the new folder ``path``, cut at quantiles of
-    ``arrived_at``, and the job is shown one portion after the other.
+    A table's files are in no particular order. In the copy, later files hold later arrivals and are dated
+    later, which is the order in which a stream reads them. A micro-batch of ``batch_bytes`` gets at
+    least one file for each core. The first column must be an id: it splits rows that arrived together.
     """
-    arrival = to_micros(F.col("arrived_at"))
-    shares = [number / portions for number in range(portions)]
-    starts = table.agg(F.percentile_approx(arrival, shares)).first()[0] or [0]
-    numbered = table.withColumn("portion", count_up_to(arrival, F.lit(starts), len(starts)))
-
-    inbox = Folder(table.sparkSession, path).create()
-    job = job_on(FolderSource(inbox.path, table.schema.toDDL()))
-    with inbox.staging() as staged:
-        numbered.hint("rebalance", "portion").write.partitionBy("portion").parquet(staged.path)
-        for number in sorted(int(child.removeprefix("portion=")) for child in staged.children()):
-            (staged / f"portion={number}").move_to(inbox / str(number))
-            job.drain()
-    return job.finish()
+    files = rows.sparkSession.sparkContext.defaultParallelism * max(1, ceil(table_bytes / batch_bytes))
+    with target.parent.staging() as staged:
+        rows.repartitionByRange(files, "arrived_at", rows.columns[0]).write.parquet(staged.path)
+        parts = [staged / name for name in sorted(staged.children(), key=lambda name: int(name.split("-")[1]))]
+        for date_ms, part in enumerate(parts, start=parts[0].modified_ms()):
+            part.set_modified_ms(date_ms)
+        staged.move_to(target)
+
+
+def with_end_mark(rows: DataFrame) -> DataFrame:
+    """``rows`` and, after them all, the clock mark that tells a ``ClockedJob`` that its input is complete."""
+    end = from_micros(F.lit(END_OF_INPUT)).alias("arrived_at")
+    mark = rows.sparkSession.range(1, numPartitions=1).select(end, F.lit(True).alias("is_clock"))
+    return rows.withColumn("is_clock", F.lit(False)).unionByName(mark, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from footfall.operators.ordering import last_per_key, split_crowds, with_precedi
 from footfall.operators.sessions import visit_events
 from footfall.sinks.parquet import AppendTable
 from footfall.sinks.topics import Topics
-from footfall.streaming.carrying import CarryingJob, Step
+from footfall.streaming.carrying import CarryingJob, PerUserJob, Step
 
 CHANGELOG_TOPIC = "user-changelog-topic"
 CHANGELOG_HEADERS = "version bigint, replaced_record_id bigint, changed boolean"
@@ -23,7 +23,7 @@ OVERTAKEN = "event_id bigint, uid string, event_time timestamp_ntz, newest_time
 
 
 @dataclass(kw_only=True)
-class ChangelogJob(CarryingJob):
+class ChangelogJob(PerUserJob):
     """Publishes the latest-event-per-user table as updates, keyed by user and never merged.
 
     Each update has a ``version`` from 1 per user, the ``replaced_record_id`` and whether the text
@@ -38,12 +38,8 @@ class ChangelogJob(CarryingJob):
 
     def step(self, step: Step) -> None:
         parsed = keyed_by_user(spread(step.rows, "record_id")).select("uid", *ARRIVAL_ORDER, "msg_value")
-        stored = step.carried.select(
-            "uid",
-            F.col("version").alias("earlier"),
-            F.struct(F.lit(None).cast("timestamp_ntz").alias("arrived_at"), "record_id", "msg_value").alias("replaced"),
-        )
-        with cached(parsed) as events:
+        replaced = F.struct(F.lit(None).cast("timestamp_ntz").alias("arrived_at"), "record_id", "msg_value")
+        with cached(parsed) as events, cached(self.stored(step, events)) as stored:
             updates = with_preceding(
                 events,
                 ["uid"],
@@ -51,7 +47,7 @@ class ChangelogJob(CarryingJob):
                 split_crowds(events, ["uid"], ARRIVAL_ORDER, slot_of(F.col("arrived_at"), MINUTE)),
                 sums={"earlier": F.lit(1)},
                 maxima={"replaced": F.struct(*ARRIVAL_ORDER, "msg_value")},
-                starting_from=stored,
+                starting_from=stored.select("uid", F.col("version").alias("earlier"), replaced.alias("replaced")),
             ).select(
                 F.col("record_id").alias("message_id"),
                 F.lit(CHANGELOG_TOPIC).alias("topic"),
@@ -64,13 +60,13 @@ class ChangelogJob(CarryingJob):
             )
             self.topics.send(updates, step.load)
             known = events.withColumn("updates", F.lit(1)).unionByName(
-                step.carried.withColumnRenamed("version", "updates"), allowMissingColumns=True
+                stored.withColumnRenamed("version", "updates"), allowMissingColumns=True
             )
-            step.carry(last_per_key(known, ["uid"], ARRIVAL_ORDER, F.sum("updates").alias("version")))
+            self.store(step, last_per_key(known, ["uid"], ARRIVAL_ORDER, F.sum("updates").alias("version")))
 
 
 @dataclass(kw_only=True)
-class OvertakenEventsJob(CarryingJob):
+class OvertakenEventsJob(PerUserJob):
     """Flags archive events that arrive after a newer one of their user, and would wrongly become the latest.
 
     Events dated after their own arrival are ignored, so a wrong clock cannot overtake all that follows.
@@ -90,19 +86,20 @@ class OvertakenEventsJob(CarryingJob):
 
     def step(self, step: Step) -> None:
         time, newest = F.col("event_time"), F.col("newest_time")
-        with cached(visit_events(step.rows, "arrived_at").where(time <= F.col("arrived_at"))) as events:
+        timely = visit_events(step.rows, "arrived_at").where(time <= F.col("arrived_at"))
+        with cached(timely) as events, cached(self.stored(step, events)) as stored:
             ordered = with_preceding(
                 events,
                 ["uid"],
                 ARCHIVE_ORDER,
                 split_crowds(events, ["uid"], ARCHIVE_ORDER, slot_of(F.col("arrived_at"), MINUTE)),
                 maxima={"newest_time": time},
-                starting_from=step.carried,
+                starting_from=stored,
             )
             overtaken = ordered.where(newest > time).withColumn("behind_ms", millis_between(time, newest))
             self.output.append(overtaken, step.load)
-            times = events.select("uid", time.alias("newest_time")).unionByName(step.carried)
-            step.carry(times.groupBy("uid").agg(F.max(newest).alias("newest_time")))
+            times = events.select("uid", time.alias("newest_time")).unionByName(stored)
+            self.store(step, times.groupBy("uid").agg(F.max(newest).alias("newest_time")))
 
 
 @dataclass(kw_only=True)

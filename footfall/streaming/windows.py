@@ -1,30 +1,37 @@
 """Windowed monitors, on Spark's own streaming aggregations.
 
 The event-time jobs read archive rows and *admit* an event only if it arrives no earlier than its
-own time and at most ten minutes after. That makes the watermark exact: a wrong clock cannot push
-it ahead, no admitted event is ever dropped as late, and results do not depend on the batching.
+own time and at most ten minutes after. So a wrong clock cannot push the watermark ahead, and as long
+as the source keeps to the order of arrival, no admitted event is late and batching changes no
+result. An event that a disordered source delivers behind the watermark goes to the side output.
 """
 
+import json
+from abc import abstractmethod
 from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.prices import listed_amount
-from footfall.functions.times import from_instant, seconds, strict_time, to_instant
+from footfall.functions.times import MINUTE, WEEK, from_instant, next_tick, seconds, strict_time, to_instant
 from footfall.operators.branches import DEFAULT_THRESHOLD, gender_side, price_side
 from footfall.operators.events import with_event_price, with_fields
 from footfall.operators.exits import IDLE_SECONDS
-from footfall.operators.frames import cached, with_evaluated
+from footfall.operators.frames import cached, distinct_dates, spread, with_evaluated
 from footfall.operators.sessions import TIME_ORDER
-from footfall.sinks.parquet import AppendTable, VersionedTable
+from footfall.sinks.parquet import AppendTable, DatedTable
 from footfall.sources.schemas import ARCHIVE
 from footfall.streaming.job import ClockedJob, StreamJob
 
 MAX_LAG_SECONDS = 600
 
+# Spark's watermark starts at 1970. Times are moved ahead by whole weeks, so that the year 1 comes after that.
+_SHIFT_SECONDS = 103_000 * WEEK
+
 
 def refusal(max_lag_seconds: int = MAX_LAG_SECONDS) -> Column:
     """Why a row with ``event_time`` is not admitted: ``no_user``, ``bad_time``, ``ahead`` or ``late``; else NULL."""
@@ -37,15 +44,23 @@ def refusal(max_lag_seconds: int = MAX_LAG_SECONDS) -> Column:
     )
 
 
+def _shifted(time: Column) -> Column:
+    return to_instant(time + seconds(_SHIFT_SECONDS))
+
+
+def _unshifted(instant: str) -> Column:
+    return from_instant(F.col(instant)) - seconds(_SHIFT_SECONDS)
+
+
 @dataclass(kw_only=True)
 class BranchWindowsJob(StreamJob):
     """Keeps a table of records and value per price branch, and of rejected records, by window of arrival.
 
-    There are three rows per window, so all stay in state and no record is too late to count.
+    A micro-batch adds its own totals to the stored ones of its dates, and leaves all other dates alone.
+    So the job keeps no state, and no record is too late to count.
     """
 
     name = "branch_windows"
-    output_mode = "complete"
     schema = "window_start timestamp_ntz, outcome string, records bigint, amount bigint"
 
     output_path: str
@@ -53,14 +68,16 @@ class BranchWindowsJob(StreamJob):
     window: str = "10 minutes"
 
     @cached_property
-    def output(self) -> VersionedTable:
+    def output(self) -> DatedTable:
         """The totals, one current row per window and outcome."""
-        return VersionedTable(self.spark, self.output_path, self.schema, keep=10)
+        return DatedTable(self.spark, self.output_path, self.schema, "day", keep=10)
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        price = F.col("price")
-        return (
-            with_event_price(with_fields(rows))
+    def write(self, batch: DataFrame, load: str) -> None:
+        if self.output.versions.has(load):
+            return
+        price, day = F.col("price"), F.col("window_start").cast("date")
+        counted = (
+            with_event_price(with_fields(spread(batch, "record_id")))
             .groupBy(
                 F.window(to_instant(F.col("arrived_at")), self.window),
                 price_side(price, self.threshold, missing="rejected").alias("outcome"),
@@ -68,18 +85,27 @@ class BranchWindowsJob(StreamJob):
             .agg(F.count("*").alias("records"), F.sum(listed_amount(price)).alias("amount"))
             .select(from_instant(F.col("window.start")).alias("window_start"), "outcome", "records", "amount")
         )
-
-    def write(self, batch: DataFrame, load: str) -> None:
-        self.output.replace(batch)
+        with cached(counted):
+            totals = (
+                counted.unionByName(self.output.read(distinct_dates(counted, day)))
+                .groupBy("window_start", "outcome")
+                .agg(F.sum("records").alias("records"), F.sum("amount").alias("amount"))
+            )
+            self.output.replace(totals.withColumn("day", day), label=load)
 
 
 @dataclass(kw_only=True)
 class EventTimeJob(ClockedJob):
-    """Appends each finished window to ``output`` once, and forgets it."""
+    """Appends each finished window to ``output`` once, and forgets it.
+
+    Every row that does not count goes to the table at ``side_output_path``, by default in the checkpoint.
+    Its ``reason`` is one of ``refusal``, or ``behind_watermark``.
+    """
 
     schema: ClassVar[str]
 
     output_path: str
+    side_output_path: str | None = None
     max_lag_seconds: int = MAX_LAG_SECONDS
 
     @property
@@ -87,6 +113,30 @@ class EventTimeJob(ClockedJob):
         """The finished windows."""
         return AppendTable(self.spark, self.output_path, self.schema)
 
+    @property
+    def side_output(self) -> AppendTable:
+        """The rows that did not count, with their ``reason``."""
+        path = self.side_output_path or (self.folder / "side-output").path
+        return AppendTable(self.spark, path, f"{ARCHIVE}, reason string")
+
+    @abstractmethod
+    def windows(self, rows: DataFrame) -> DataFrame:
+        """The streaming aggregation of the ``settled_events`` among ``rows``."""
+
+    def finished(self, windows: DataFrame) -> DataFrame:
+        """The rows of ``output`` for one micro-batch of ``windows``."""
+        return windows
+
+    def release_time(self) -> Column:
+        """The time at which the watermark releases an event, and from which on it would refuse it."""
+        return F.col("event_time")
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        # Spark drops late rows without naming them, so all rows also bypass the state to be checked in ``write``.
+        original = F.struct(*StructType.fromDDL(ARCHIVE).names).alias("original")
+        bypassing = rows.select(original, "reason", F.unix_millis(_shifted(self.release_time())).alias("release_ms"))
+        return self.windows(rows).unionByName(bypassing, allowMissingColumns=True)
+
     def read(self) -> DataFrame:
         timed = with_evaluated(super().read(), "event_time", strict_time(F.col("evt_time")))
         return timed.withColumn("reason", F.when(~F.col("is_clock"), refusal(self.max_lag_seconds)))
@@ -96,7 +146,7 @@ class EventTimeJob(ClockedJob):
 
         Unlike ``dropDuplicates``, an aggregation combines copies before the shuffle.
         """
-        instant = to_instant(F.when(F.col("is_clock"), F.col("arrived_at")).otherwise(F.col("event_time")))
+        instant = _shifted(F.when(F.col("is_clock"), F.col("arrived_at")).otherwise(F.col("event_time")))
         return (
             rows.where(F.col("reason").isNull())
             .withColumn("instant", instant)
@@ -107,7 +157,20 @@ class EventTimeJob(ClockedJob):
         )
 
     def write(self, batch: DataFrame, load: str) -> None:
-        self.output.append(batch, load)
+        is_window = F.col("original").isNull()
+        behind = F.when(F.col("release_ms") <= self._refusing_watermark_ms(load), "behind_watermark")
+        judged = batch.withColumn("reason", F.coalesce("reason", behind))
+        with cached(judged.where(is_window | F.col("reason").isNotNull())) as rows:
+            self.output.append(self.finished(rows.where(is_window)), load)
+            self.side_output.append(rows.where(~is_window).select("original.*", "reason"), load)
+
+    def _refusing_watermark_ms(self, load: str) -> int:
+        """Spark refuses rows by the watermark of the micro-batch before, which its offset log records."""
+        number = int(load.rpartition("-")[2])
+        if number == 0:
+            return 0
+        _, metadata, *_ = (self.folder / "progress" / "offsets" / str(number - 1)).read_text().splitlines()
+        return json.loads(metadata)["batchWatermarkMs"]
 
 
 @dataclass(kw_only=True)
@@ -120,7 +183,7 @@ class ActiveUsersJob(EventTimeJob):
     window: str = "15 minutes"
     slide: str = "5 minutes"
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def windows(self, rows: DataFrame) -> DataFrame:
         sided = rows.withColumn("gender_side", gender_side(F.col("gender")))
         routed = sided.where(F.col("is_clock") | F.col("gender_side").isNotNull())
         return (
@@ -129,7 +192,7 @@ class ActiveUsersJob(EventTimeJob):
             .agg(F.count("*").alias("events"))
             .groupBy("window", "gender_side")
             .agg(F.count("*").alias("users"), F.sum("events").alias("events"))
-            .withColumn("window_start", from_instant(F.col("window.start")))
+            .withColumn("window_start", _unshifted("window.start"))
         )
 
 
@@ -145,27 +208,27 @@ class BurstUsersJob(EventTimeJob):
 
     burst_events: int = 10
 
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def windows(self, rows: DataFrame) -> DataFrame:
         closed_minutes = self.settled_events(rows, F.window("instant", "1 minute"), "intag")
-        minute_start = from_instant(F.col("window.start")).alias("minute_start")
-        return closed_minutes.select("uid", minute_start, *TIME_ORDER, "intag")
+        return closed_minutes.select("uid", _unshifted("window.start").alias("minute_start"), *TIME_ORDER, "intag")
 
-    def write(self, batch: DataFrame, load: str) -> None:
+    def release_time(self) -> Column:
+        return next_tick(F.col("event_time") + F.expr("INTERVAL 1 MICROSECOND"), MINUTE)
+
+    def finished(self, windows: DataFrame) -> DataFrame:
         minute = ["uid", "minute_start"]
-        with cached(batch):
-            totals = batch.groupBy(*minute).agg(F.count("*").alias("events"), F.count_distinct("intag").alias("pages"))
-            # Spark turns this into a top-k within each task before it shuffles.
-            place = F.row_number().over(Window.partitionBy(*minute).orderBy(*TIME_ORDER))
-            alerts = batch.select(*minute, F.col("event_id").alias("alert_event_id"), place.alias("place"))
-            self.output.append(totals.join(alerts.where(F.col("place") == self.burst_events), minute), load)
+        totals = windows.groupBy(*minute).agg(F.count("*").alias("events"), F.count_distinct("intag").alias("pages"))
+        # Spark turns this into a top-k within each task before it shuffles.
+        place = F.row_number().over(Window.partitionBy(*minute).orderBy(*TIME_ORDER))
+        alerts = windows.select(*minute, F.col("event_id").alias("alert_event_id"), place.alias("place"))
+        return totals.join(alerts.where(F.col("place") == self.burst_events), minute)
 
 
 @dataclass(kw_only=True)
 class SessionExitsJob(EventTimeJob):
     """Detects exits in event time: emits each visit once it is closed, and never revises it.
 
-    Unlike the exit job, it is not misled by a late event. Rows that are not admitted go to the
-    table at ``side_output_path`` with their reason.
+    Unlike the exit job, it is not misled by a late event.
     """
 
     name = "session_exits"
@@ -174,33 +237,21 @@ class SessionExitsJob(EventTimeJob):
         " exit_page string"
     )
 
-    side_output_path: str
     idle_seconds: int = IDLE_SECONDS
 
-    @property
-    def side_output(self) -> AppendTable:
-        """The rows that were not admitted, with their ``reason``."""
-        return AppendTable(self.spark, self.side_output_path, f"{ARCHIVE}, reason string")
-
-    def transform(self, rows: DataFrame) -> DataFrame:
+    def windows(self, rows: DataFrame) -> DataFrame:
         # Spark still merges an event that comes exactly one gap later, hence the missing millisecond.
         longest_pause = f"{self.idle_seconds * 1_000 + 999} milliseconds"
-        sessions = (
+        return (
             self.settled_events(rows, F.col("instant"), "intag")
             .groupBy("uid", F.session_window("instant", longest_pause))
             .agg(F.count("*").alias("events"), F.max(F.struct(*TIME_ORDER, "intag")).alias("last"))
             .select(
                 "uid",
-                from_instant(F.col("session_window.start")).alias("started_at"),
+                _unshifted("session_window.start").alias("started_at"),
                 (F.col("last.event_time") + seconds(self.idle_seconds + 1)).alias("exit_at"),
                 "events",
                 F.col("last.event_id").alias("exit_event_id"),
                 F.col("last.intag").alias("exit_page"),
             )
         )
-        return sessions.unionByName(rows.where(F.col("reason").isNotNull()), allowMissingColumns=True)
-
-    def write(self, batch: DataFrame, load: str) -> None:
-        with cached(batch):
-            self.output.append(batch.where(F.col("reason").isNull()), load)
-            self.side_output.append(batch.where(F.col("reason").isNotNull()), load)

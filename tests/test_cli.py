@@ -42,6 +42,23 @@ def test_a_live_job_from_a_broker_to_a_database(spark):
     assert (job.destination.tables.namespace, job.destination.tables.max_writers) == ("shop.logs", 1)
 
 
+def test_broker_options_reach_the_reader_and_the_writer(spark):
+    line = "exit --broker kafka.example:9092 --output o --checkpoint c --clock arrival --disorder-seconds 30"
+    job = cli.job_of(spark, cli.parse([*line.split(), "--records-per-batch", "5", "--kafka-option", "kafka.a=b=c"]))
+    assert job.disorder_seconds == 30
+    assert job.source.reader_options().items() >= {"maxOffsetsPerTrigger": "5", "kafka.a": "b=c"}.items()
+    assert job.destination.topics.writer_options()["kafka.a"] == "b=c"
+
+
+def test_branch_and_exit_jobs_land_in_a_database(spark, inbox, tmp_path, database):
+    inbox.deliver([record(1, event("a", qty=2))])
+    for command in ("branch gender", "exit"):
+        places = f"--input {inbox.folder} --output {tmp_path}/out --checkpoint {tmp_path}/{command[0]}"
+        cli.run(spark, cli.parse(f"{command} {places} --database {database.namespace} --drain".split()))
+    landed = {table: rows_of(database.read(table), "uid", "qty") for table in database.names()}
+    assert landed == {"exit-event-topic": [("a", 2)], "female-topic": [("a", 2)]}
+
+
 def test_a_query_is_written_as_parquet(spark, odd_dir, tmp_path):
     output = str(tmp_path / "sweep")
     cli.run(spark, cli.parse(["query", "price_threshold_sweep", "--data", odd_dir, "--output", output]))

@@ -1,16 +1,21 @@
 """The stateful monitors give the same rows however their input is cut and however often they restart."""
 
+from dataclasses import replace
+from datetime import datetime
+
+import pyarrow.parquet as pq
 import pytest
 
 from footfall.plans import sql
 from footfall.sinks.topics import FolderTopics
 from footfall.sources.schemas import ARCHIVE
+from footfall.streaming import carrying
 from footfall.streaming.carts import CartFollowUpJob
 from footfall.streaming.job import ClockedJob
 from footfall.streaming.updates import CHANGELOG_HEADERS, ChangelogJob, OvertakenEventsJob, ResendFilterJob
 from footfall.streaming.windows import ActiveUsersJob, BranchWindowsJob, BurstUsersJob, SessionExitsJob
 from tests import samples
-from tests.support import Inbox, after, archived, assert_matches_sql, portions, record, rows_of, values_of
+from tests.support import START, Inbox, after, archived, assert_matches_sql, event, portions, record, rows_of, values_of
 
 
 @pytest.fixture
@@ -113,3 +118,42 @@ def test_behind_the_clock_a_copy_is_ignored_but_a_new_event_is_not(spark, archiv
     job.drain()
     archive_inbox.deliver([*rows, archived(5, "a", 10)])
     assert rows_of(job.finish().output.read(), "event_id", "behind_ms") == [(3, 30_000), (5, 40_000)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "options", "windows_per_event"),
+    [(ActiveUsersJob, {}, 3), (BurstUsersJob, {"burst_events": 1}, 1), (SessionExitsJob, {}, 1)],
+)
+def test_every_admitted_event_counts_or_is_set_aside(
+    spark, archive_inbox, checkpoint, output, kind, options, windows_per_event
+):
+    ancient = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59), datetime(1970, 1, 1)]
+    archive_inbox.deliver(archived(-n, "a", (time - START).total_seconds()) for n, time in enumerate(ancient))
+    archive_inbox.deliver([archived(1, "a", 6_601)])
+    archive_inbox.deliver([archived(2, "a", 6_000)])
+    # The watermark now stands at second 6,000.
+    archive_inbox.deliver([archived(3, "a", 0), archived(4, "a", 5_999.999), archived(5, "a", 6_000.001)])
+    source = replace(archive_inbox.source, files_per_batch=1)
+    job = kind(spark, source, checkpoint, output_path=output, **options).finish()
+    assert rows_of(job.side_output.read(), "event_id", "reason") == [(3, "behind_watermark"), (4, "behind_watermark")]
+    assert sum(values_of(job.output.read(), "events")) == 6 * windows_per_event
+
+
+def test_a_small_batch_rewrites_only_its_own_users(spark, inbox, checkpoint, output, monkeypatch):
+    monkeypatch.setattr(carrying, "_STEPS_PER_MERGE", 3)
+    inbox.deliver([record(number, event(number)) for number in range(50)] + [record(50, event(7), 1)])
+    for second in (2, 3, 4):
+        inbox.deliver([record(50 + second, event(7), second)])
+    source = replace(inbox.source, files_per_batch=1)
+    job = ChangelogJob(spark, source, checkpoint, topics=FolderTopics(spark, output)).drain()
+    assert [len(pq.read_table(f"{checkpoint}/users/{step}")) for step in (1, 2, 3, 4)] == [50, 1, 50, 1]
+    assert dict(rows_of(job.state(), "uid", "version")) == {str(number): 1 for number in range(50)} | {"7": 4}
+
+
+def test_a_late_record_rewrites_only_the_totals_of_its_date(spark, inbox, checkpoint, output):
+    job = BranchWindowsJob(spark, inbox.source, checkpoint, output_path=output)
+    for days in (range(5), [1]):
+        inbox.deliver([record(day, event(), day * 86_400) for day in days])
+        job.drain()
+    assert job.output.versions.latest().children() == ["date=2024-03-05"]
+    assert [count for _, count in rows_of(job.output.read(), "window_start", "records")] == [1, 2, 1, 1, 1]

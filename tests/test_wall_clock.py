@@ -1,23 +1,28 @@
 """The exit job on the real clock."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from footfall.operators.exits import EXIT_TOPIC, ExitRule
 from footfall.plans.exits import exit_wall_clock_job
 from footfall.streaming.wall_clock import WallClockExitJob
 from tests import plain, samples
-from tests.support import event, record, rows_of, time_text, values_of, wait_for, write_tables
+from tests.support import FailingTables, event, record, rows_of, time_text, values_of, wait_for, write_tables
 
 
 def now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
-def test_one_tick_sends_every_user_whose_latest_arrival_is_old(spark, tmp_path):
+def test_the_ticks_send_every_user_whose_latest_arrival_is_old(spark, tmp_path):
     present = [record(-1, event("just now", evt_time=time_text(now() + timedelta(minutes=10))))]
     present.append(record(-2, event("far ahead", evt_time="9999-12-31 23:59:59.999")))
     latest = {arrival.uid: arrival for arrival in sorted(plain.arrivals(samples.RECORDS))}
-    result = exit_wall_clock_job(spark, write_tables(tmp_path, web_log_topic=samples.RECORDS + present))
+    folder = write_tables(tmp_path, web_log_topic=samples.RECORDS + present)
+    result = exit_wall_clock_job(spark, folder, idle_ticks=1, tick_seconds=1)
     assert rows_of(result, "record_id", "uid", "event_time") == sorted(arrival[1:] for arrival in latest.values())
 
 
@@ -43,3 +48,14 @@ def test_a_waiting_user_exits_after_a_restart_without_input_and_may_return(spark
         wait_for(lambda: landed() == [1, 2, 3])
     assert dict(rows_of(destination.exits.read(), "record_id", "exit_at"))[2] >= due
     assert rows_of(destination.topics.read(EXIT_TOPIC), "message_id", "msg_key") == [(1, "a"), (2, "b"), (3, "a")]
+
+
+def test_a_backlog_is_taken_in_bounded_ticks_and_a_crashed_tick_is_repeated(spark, inbox, checkpoint, destination):
+    for number in (1, 2):
+        inbox.deliver([record(number, event("a")), record(-number, None)])
+    source, failing = replace(inbox.source, files_per_batch=1), FailingTables(destination.tables)
+    with pytest.raises(StreamingQueryException, match=FailingTables.message):
+        WallClockExitJob(spark, source, checkpoint, destination=replace(destination, tables=failing)).drain()
+    WallClockExitJob(spark, source, checkpoint, destination=destination).drain()
+    assert values_of(destination.tables.read_stacked(), "message_id") == [1, 2]
+    assert values_of(destination.quarantine.read(), "record_id") == [-2, -1]
