@@ -1,5 +1,6 @@
 """Batch jobs at the entrance: publish events as messages, validate records, and ingest them."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,9 +8,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import at, format_time
 from footfall.operators.events import fail_on_first, faults, typed_events, with_rejection
-from footfall.operators.frames import cached, distinct_dates
 from footfall.sinks.parquet import DatedTable, replace_table
-from footfall.sources.schemas import EVENT_FIELDS, RECORDS
+from footfall.sources.schemas import EVENT_FIELDS
 
 # A user's gender code by the remainder of their id, for sources that have no gender of their own.
 _GENDER_CODES = ["F", "M", "U"]
@@ -19,7 +19,8 @@ STORED_EVENTS = (
     "record_id bigint, arrived_at timestamp_ntz, arrival_date date, t string, intag string, uid string,"
     " gender string, event_time timestamp_ntz, price bigint, extras map<string,string>"
 )
-SET_ASIDE = f"{RECORDS}, reason string, arrival_date date"
+# What is stored only for a record that is set aside.
+_SET_ASIDE = {"partition_id": "bigint", "offset_no": "bigint", "msg_key": "string", "msg_value": "string"}
 
 
 def to_messages(events: DataFrame) -> DataFrame:
@@ -60,22 +61,30 @@ def validate(records: DataFrame, path: str, strict: bool = False) -> DataFrame:
 
 
 class EventStore:
-    """The typed event table and its quarantine, both laid out by arrival date."""
+    """The typed event table and its quarantine: two sections of one table that is laid out by arrival date."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.events = DatedTable(spark, f"{path}/events", STORED_EVENTS, "arrival_date")
-        self.quarantine = DatedTable(spark, f"{path}/quarantine", SET_ASIDE, "arrival_date")
+        schema = ", ".join([STORED_EVENTS, *map(" ".join, _SET_ASIDE.items()), "reason string"])
+        self.table = DatedTable(spark, path, schema, "arrival_date")
 
     def ingest(self, records: DataFrame, day: date | None = None) -> None:
-        """Replace ``day`` with what ``records`` hold for it or, without one, every day on which they arrived."""
-        arrival = F.col("arrived_at")
-        dated = records.withColumn("arrival_date", arrival.cast("date"))
-        if day is None:
-            days = distinct_dates(dated, F.col("arrival_date"))
-        else:
-            midnight = datetime.combine(day, time())
-            dated = dated.where((arrival >= at(midnight)) & (arrival < at(midnight + timedelta(days=1))))
-            days = [day]
-        with cached(with_rejection(dated, ())) as checked:
-            self.events.replace(typed_events(checked.where(F.col("reason").isNull())), days)
-            self.quarantine.replace(checked.where(F.col("reason").isNotNull()), days)
+        """Replace ``day`` with what ``records`` hold for it or, without one, every day on which they arrived.
+
+        It takes one scan and one write, and events and quarantine change together.
+        """
+        if day is not None:
+            midnight, arrival = datetime.combine(day, time()), F.col("arrived_at")
+            records = records.where((arrival >= at(midnight)) & (arrival < at(midnight + timedelta(days=1))))
+        is_refused = F.col("reason").isNotNull()
+        originals = (F.when(is_refused, F.col(name)).alias(name) for name in _SET_ASIDE)
+        rows = typed_events(with_rejection(records, ()), *originals, "reason")
+        self.table.replace(rows, [day] if day else [], section=F.when(is_refused, "quarantine").otherwise("events"))
+
+    def events(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The typed events of all dates or of the given ones."""
+        return self.table.read(dates, "events").drop(*_SET_ASIDE, "reason")
+
+    def quarantine(self, dates: Collection[date] | None = None) -> DataFrame:
+        """The records that hold no event, unchanged and with their ``reason``."""
+        refused = self.table.read(dates, "quarantine")
+        return refused.select("record_id", "arrived_at", "arrival_date", *_SET_ASIDE, "reason")

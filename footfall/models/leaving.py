@@ -9,6 +9,7 @@ from footfall.folders import Folder
 from footfall.functions.times import at, seconds, seconds_between
 from footfall.models.logistic import LogisticModel
 from footfall.operators.exits import IDLE_SECONDS
+from footfall.operators.joins import lookup
 from footfall.operators.sessions import visit_events, with_visit_edges
 from footfall.sinks.parquet import read_folder
 
@@ -17,6 +18,7 @@ from footfall.sinks.parquet import read_folder
 _PRIOR_EVENTS = {"t": 20, "intag": 40, "uid": 20}
 _FEATURES = [*(f"{key}_odds" for key in _PRIOR_EVENTS), "is_entry", "pause"]
 _COUNTS = "level string, events bigint, exits bigint"
+_COUNT_ROW_BYTES = 64
 
 
 def labelled_events(archive: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
@@ -57,19 +59,20 @@ class ExitModel:
         return described.select(*events.columns, probability.alias("exit_probability"))
 
     def _counts(self, factor: str) -> DataFrame:
-        """Each factor is read by itself, so that Spark knows its size and joins a small one without a shuffle."""
-        return read_folder(self.folder / "counts" / f"factor={factor}", _COUNTS).withColumnRenamed("level", factor)
+        return read_folder(self.folder / "counts" / f"factor={factor}", _COUNTS).withColumnRenamed("level", "key")
 
     def _with_odds(self, events: DataFrame, own_events: Column, own_exits: Column) -> DataFrame:
         """Add, per factor, the log odds of an exit at the event's level."""
         all_exits, all_events = self._counts("t").agg(F.sum("exits"), F.sum("events")).first()
         overall = ((all_exits or 0) + 1) / ((all_events or 0) + 2)
         for factor, prior in _PRIOR_EVENTS.items():
-            exits = F.coalesce(F.col("exits") - own_exits, F.lit(0)) + prior * overall
-            total = F.coalesce(F.col("events") - own_events, F.lit(0)) + prior
+            counts = self._counts(factor).where(F.col("key").isNotNull())
+            size = counts.agg(F.sum(F.octet_length("key") + _COUNT_ROW_BYTES)).first()[0] or 0
+            exits = F.coalesce(F.col("seen.exits") - own_exits, F.lit(0)) + prior * overall
+            total = F.coalesce(F.col("seen.events") - own_events, F.lit(0)) + prior
             events = (
-                events.join(self._counts(factor), factor, "left")
+                lookup(events, F.col(factor), counts, "seen", F.col("event_id"), size)
                 .withColumn(f"{factor}_odds", F.log(exits / (total - exits)))
-                .drop("events", "exits")
+                .drop("seen")
             )
         return events

@@ -1,27 +1,33 @@
 """Solving ``x = c + W x`` over a sparse graph with joins."""
 
+from itertools import count
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import materialize
+from footfall.session import materialize, new_workspace
+from footfall.sinks.parquet import VersionedTable
 
 _SWEEPS = 8
+# Around a loop, contraction squares a weight again and again. Below this it no longer changes a double.
+_NEGLIGIBLE_WEIGHT = 1e-30
 
 
-def solve(nodes: DataFrame, weights: DataFrame, tolerance: float = 1e-11, max_cycles: int = 1_000) -> DataFrame:
+def solve(nodes: DataFrame, weights: DataFrame, tolerance: float = 1e-11, max_cycles: int | None = None) -> DataFrame:
     """``node`` and ``value`` such that a node's value is its ``constant`` plus the weighted values flowing into it.
 
     ``nodes`` has ``node`` and ``constant``; ``weights`` has ``source``, ``target`` and ``weight``, and
     repeating the map must converge. Plain repetition would take hundreds of shuffles. So after every
     few sweeps the iterates are blended with the mix that leaves the least residual (reduced rank
     extrapolation, Eddy 1979), which needs only their small Gram matrix. Ends when a sweep changes
-    no value by more than ``tolerance``, relative to values above 1.
+    no value by more than ``tolerance``, relative to values above 1, or fails after ``max_cycles`` if
+    that is given. Where values do not fade along a path, call ``contract_chains`` first.
     """
     own_links = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "double(constant) AS constant")
     links = materialize(own_links.unionByName(weights, allowMissingColumns=True))
     estimate = links.where("constant IS NOT NULL").selectExpr("source AS node", "constant AS x0")
-    for _ in range(max_cycles):
+    for _ in count() if max_cycles is None else range(max_cycles):
         iterates = materialize(_sweep(estimate, links))
         change, gram = _residuals(iterates)
         if change <= tolerance:
@@ -31,6 +37,50 @@ def solve(nodes: DataFrame, weights: DataFrame, tolerance: float = 1e-11, max_cy
     raise ArithmeticError(f"no fixed point after {max_cycles * _SWEEPS} sweeps")
 
 
+def contract_chains(nodes: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same equations for ``solve``, but without long chains, along which a sweep advances only one node.
+
+    Wherever a node with a single source, or none, is used, it is replaced by its own equation. That
+    adds no weights and halves every chain (pointer jumping), so 10,000 nodes in a row take 14 rounds.
+    """
+    source, weight = F.col("source"), F.col("weight")
+    constants = nodes.selectExpr("node AS target", "double(constant) AS weight")
+    given = weights.select("source", "target", "weight").unionByName(constants, allowMissingColumns=True)
+    terms = VersionedTable(nodes.sparkSession, new_workspace(nodes.sparkSession, "equations"), given.schema.toDDL(), 2)
+    terms.replace(given)
+    while True:
+        current = terms.read()
+        simple = (
+            current.groupBy(F.col("target").alias("link"))
+            .agg(
+                F.count(source).alias("sources"),
+                F.max(source).alias("origin"),
+                F.sum(F.when(source.isNotNull(), weight)).alias("factor"),
+                F.sum(F.when(source.isNull(), weight)).alias("offset"),
+            )
+            .where(F.col("sources") <= 1)
+        )
+        if simple.select(F.col("origin").alias("link")).distinct().join(simple, "link", "semi").isEmpty():
+            break
+        onward = weight * F.col("factor")
+        replaced = F.array(
+            F.struct(F.lit(None).alias("source"), (weight * F.col("offset")).alias("weight")),
+            F.struct(F.col("origin").alias("source"), F.when(F.abs(onward) > _NEGLIGIBLE_WEIGHT, onward).alias("weight")),
+        )
+        kept = F.when(F.col("link").isNull(), F.array(F.struct(source, weight)))
+        terms.replace(
+            current.where(source.isNotNull())
+            .join(simple, source == F.col("link"), "left")
+            .select("target", F.inline(kept.otherwise(replaced)))
+            .unionByName(current.where(source.isNull()))
+            .where(weight.isNotNull())
+            .groupBy("source", "target")
+            .agg(F.sum(weight).alias("weight"))
+        )
+    constants = current.where(source.isNull()).selectExpr("target AS node", "weight AS constant")
+    return constants, current.where(source.isNotNull())
+
+
 def _sweep(estimate: DataFrame, links: DataFrame) -> DataFrame:
     """Apply the map repeatedly, keeping iterate ``i`` as column ``xi``; a node's own link carries them along."""
     for done in range(_SWEEPS):

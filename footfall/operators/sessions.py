@@ -88,11 +88,10 @@ def session_spans(
     )
 
 
-def with_session_no(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
-    """Add each event's ``session_no``."""
+def session_numbers(events: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """The ``session_no`` of each ``uid`` and ``slot``. Repeated rows do no harm."""
     slots = number_sessions(slot_spans(events, idle_seconds=idle_seconds), idle_seconds)
-    numbers = slots.select("uid", "slot", "session_no")
-    return with_slot(events, idle_seconds).join(numbers, ["uid", "slot"]).drop("slot")
+    return slots.select("uid", "slot", "session_no")
 
 
 def with_adjacent_events(events: DataFrame, *columns: str) -> DataFrame:

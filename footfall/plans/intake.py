@@ -19,7 +19,7 @@ def web_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the topic into a typed table laid out by arrival day, setting bad records aside."""
     store = EventStore(spark, new_workspace(spark, "ingest"))
     store.ingest(inputs.records(spark, data_dir))
-    return store.events.read().withColumn("extra_fields", F.map_keys("extras")).drop("arrived_at", "extras")
+    return store.events().withColumn("extra_fields", F.map_keys("extras")).drop("arrived_at", "extras")
 
 
 def record_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

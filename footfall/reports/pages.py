@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import millis_between
 from footfall.operators.exits import IDLE_SECONDS
-from footfall.operators.fixed_point import solve
+from footfall.operators.fixed_point import contract_chains, solve
 from footfall.operators.sessions import TIME_ORDER, number_sessions, visit_events, with_small_slot, with_visit_edges
 from footfall.session import materialize
 
@@ -121,6 +121,6 @@ def events_until_exit(archive: DataFrame, idle_seconds: int = IDLE_SECONDS) -> D
     onward = moves.where(~leaves & ~stays).join(pages, "intag")
     weights = onward.selectExpr("next_page AS source", "intag AS target", "moves / departures AS weight")
     constants = pages.selectExpr("intag AS node", "(events - exits) / departures AS constant")
-    return pages.join(solve(constants, weights), F.col("intag") == F.col("node")).select(
+    return pages.join(solve(*contract_chains(constants, weights)), F.col("intag") == F.col("node")).select(
         "intag", "events", "exits", F.col("value").alias("expected_events")
     )

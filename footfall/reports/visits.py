@@ -14,11 +14,12 @@ from footfall.operators.sessions import (
     TIME_ORDER,
     continues,
     number_sessions,
+    session_numbers,
     session_spans,
     slot_spans,
     visit_events,
     with_adjacent_events,
-    with_session_no,
+    with_slot,
     with_small_slot,
 )
 from footfall.session import materialize
@@ -30,15 +31,16 @@ def sessions(archive: DataFrame, idle_seconds: int = IDLE_SECONDS) -> DataFrame:
     """One row per visit; its last event is its exit."""
     event = F.struct(*TIME_ORDER, "intag")
     return (
-        with_session_no(visit_events(archive, "intag"), idle_seconds)
-        .groupBy("uid", "session_no", "intag")
+        with_slot(visit_events(archive, "intag"), idle_seconds)
+        .groupBy("uid", "slot", "intag")
         .agg(F.count("*").alias("events"), F.min(event).alias("first"), F.max(event).alias("last"))
+        .join(session_numbers(timed_events(archive), idle_seconds), ["uid", "slot"])
         .groupBy("uid", "session_no")
         .agg(
             F.min("first")["event_time"].alias("started_at"),
             F.max("last")["event_time"].alias("ended_at"),
             F.sum("events").alias("events"),
-            F.count("intag").alias("pages"),
+            F.count_distinct("intag").alias("pages"),
             F.min("first")["intag"].alias("entry_page"),
             F.max("last")["intag"].alias("exit_page"),
             F.max("last")["event_id"].alias("exit_event_id"),

@@ -9,7 +9,8 @@ from footfall.operators.events import latest_per_user, tracked_events
 from footfall.operators.exits import all_exits
 from footfall.operators.frames import spread
 from footfall.plans.exits import exit_as_of
-from footfall.plans.intake import offset_gaps
+from footfall.plans.intake import offset_gaps, web_log_ingest
+from footfall.plans.visits import exit_sessions
 from footfall.sources.tables import read_table
 from footfall.streaming.branching import BranchJob
 
@@ -27,7 +28,7 @@ def test_routing_parses_once_and_never_shuffles(spark, odd_dir, inbox, checkpoin
     job = BranchJob(spark, inbox.source, checkpoint, destination=destination, rule=BranchRule.by_price(5))
     plan = plan_of(job.route(read_table(spark, odd_dir, "web_log_topic")).where("topic IS NOT NULL"))
     assert "Exchange" not in plan and "Python" not in plan
-    assert len(re.findall(r"from_json\(StructField\(found,ArrayType\(MapType", plan)) == 1
+    assert plan.count("arrays_zip(") == 1
 
 
 def test_latest_events_are_combined_before_their_only_shuffle(spark, odd_dir, plan_of):
@@ -55,3 +56,13 @@ def test_checking_offsets_reads_no_message_text(spark, odd_dir, plan_of):
 def test_a_scan_with_enough_splits_is_not_shuffled(spark):
     scan = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(scan, "id") is scan
+
+
+def test_ingesting_takes_one_scan_one_write_and_no_cache(spark, odd_dir, written_plans):
+    web_log_ingest(spark, odd_dir)
+    (plan,) = written_plans
+    assert plan.count("FileScan") == 1 and "InMemory" not in plan
+
+
+def test_sessions_remove_repeated_rows_once(spark, odd_dir, plan_of):
+    assert len(re.findall(r"Exchange hashpartitioning\(event_id", plan_of(exit_sessions(spark, odd_dir)))) == 1
