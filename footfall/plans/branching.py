@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.prices import lenient_long
 from footfall.jobs.history import split_to_folders, store_user_sketches
+from footfall.jobs.replays import QuarantineReplay
 from footfall.operators.branches import DEFAULT_THRESHOLD, BranchRule
 from footfall.operators.events import with_cells
 from footfall.operators.landing import with_envelope
@@ -52,6 +53,16 @@ def branch_gap_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_by_requests(spark, data_dir, GapBackfillJob)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send the repaired records of the price job's quarantine to their branches, once, and list what is settled."""
+    destination, rule = inputs.scratch_destination(spark), BranchRule.by_price(DEFAULT_THRESHOLD)
+    destination.set_aside(rule.route(inputs.records(spark, data_dir)), rule.job_name, "topic")
+    replay = QuarantineReplay(spark, new_workspace(spark, "replays"), destination, rule)
+    repairs = read_table(spark, data_dir, "record_repairs")
+    replay.run(repairs)
+    return replay.status(repairs)
+
+
 def job_run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every job run with its lifetime, its sinks and the number of records that arrived meanwhile."""
     return branches.run_ledger(inputs.requests(spark, data_dir), read_table(spark, data_dir, "web_log_topic"))

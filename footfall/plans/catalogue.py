@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans import branching, exits, intake, landing, learning, monitors, visits
+from footfall.plans import branching, exits, intake, landing, learning, live, monitors, visits
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
     return {
         name: query
-        for module in (branching, exits, landing, intake, visits, monitors, learning)
+        for module in (branching, exits, landing, live, intake, visits, monitors, learning)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -124,6 +124,16 @@ def _requests(records: list[Record]) -> list[tuple]:
     return [(number, times[number * 4 // 5], *call) for number, call in enumerate(calls)]
 
 
+def _repairs(records: list[Record]) -> list[tuple]:
+    """Attempts, many at one instant and some no better, for most bad records, some sound ones and an unknown id."""
+    random = Random(4)
+    named = [row.record_id for row in records if random.random() < (0.05 if "price" in (row.msg_value or "") else 0.8)]
+    texts = [row.msg_value for row in records[:30]] + _NO_EVENTS * 2
+    attempts = [number for number in [*named, -1] for _ in range(random.choice([1, 1, 2, 6]))]
+    random.shuffle(attempts)
+    return [(place, number, after(random.randrange(3)), random.choice(texts)) for place, number in enumerate(attempts)]
+
+
 RECORDS = _records()
 ARCHIVE = _archive()
 MESSAGES, LANDED_ROWS = _messages_and_landed_rows()
@@ -134,6 +144,7 @@ TABLES = {
     "envelope_topics": MESSAGES,
     "landed_rows": LANDED_ROWS,
     "job_requests": _requests(RECORDS),
+    "record_repairs": _repairs(RECORDS),
     "saved_user_state": [
         (BUSY_USER, compact_json(event(BUSY_USER, 86_400)), True),
         ("1", compact_json(event("someone else", -30)), True),

@@ -1,6 +1,7 @@
 """Batch jobs that leave tables behind: their layout, and what a rerun or a failure does to them."""
 
 import json
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import history, intake, repairs
 from footfall.jobs.merges import SessionTable, UserStateTable
+from footfall.jobs.rebuild import EventHistory
+from footfall.jobs.replays import QuarantineReplay
+from footfall.jobs.retention import PurgedStores, active_users, erasure_report
+from footfall.operators.branches import BranchRule
 from footfall.operators.events import BadRecordError
 from footfall.operators.exits import ExitRule
 from footfall.sinks.tables import ParquetTables
-from footfall.sources.schemas import ARCHIVE, LANDED_ROWS, MESSAGES, RECORDS, SAVED_USERS, TYPED_EVENTS
-from tests import samples
-from tests.support import after, archived, event, frame, record, rows_of, values_of
+from footfall.sources.schemas import ARCHIVE, LANDED_ROWS, MESSAGES, RECORDS, REPAIRS, SAVED_USERS, TYPED_EVENTS
+from tests import plain, samples
+from tests.support import FailingTables, Message, after, archived, event, frame, record, rows_of, values_of
 
 DAY = 86_400
 
@@ -41,7 +46,8 @@ def test_validation_keeps_every_reason_and_can_be_strict(spark, tmp_path):
 
     with pytest.raises(BadRecordError, match=r"record 2 \(partition 0, offset 2\): bad_time"):
         intake.validate(records, str(tmp_path), strict=True)
-    assert intake.validate(frame(spark, [sound], RECORDS), str(tmp_path), strict=True).isEmpty()
+    year_zero = record(4, event(evt_time="0000-01-01 00:00:00.000"))
+    assert intake.validate(frame(spark, [sound, year_zero], RECORDS), str(tmp_path), strict=True).isEmpty()
 
 
 def test_ingesting_a_day_again_replaces_only_that_day(spark, tmp_path):
@@ -50,10 +56,10 @@ def test_ingesting_a_day_again_replaces_only_that_day(spark, tmp_path):
     store.ingest(frame(spark, first, RECORDS))
     store.ingest(frame(spark, [record(5, event()), record(6, {}, DAY)], RECORDS), day=date(2024, 3, 5))
 
-    stored = rows_of(store.events.read(), "record_id", "price", "extras")
+    stored = rows_of(store.events(), "record_id", "price", "extras")
     assert stored == [(1, 1_000, {"qty": "2", "note": '"a\\tb"'}), (6, None, {})]
-    assert values_of(store.events.read([date(2024, 3, 5)]), "record_id") == [6]
-    assert values_of(store.quarantine.read(), "record_id") == [2]
+    assert values_of(store.events([date(2024, 3, 5)]), "record_id") == [6]
+    assert values_of(store.quarantine(), "record_id") == [2]
 
 
 def test_a_split_writes_one_folder_per_branch(spark, tmp_path):
@@ -135,3 +141,61 @@ def test_rebranching_again_replaces_the_new_tables(spark, tmp_path):
     repairs.rebranch(landed, 10, str(tmp_path))
     moved = repairs.rebranch(landed, 80, str(tmp_path))
     assert rows_of(moved, "table_name", "old_table", "changed_side") == [("below-80-topic", "above-5-topic", True)]
+
+
+def test_an_interrupted_replay_is_completed_with_the_repair_it_had_chosen(spark, tmp_path, destination):
+    def replay(tables, *attempts):
+        rows = [(*ids, after(second), record(0, text).msg_value) for *ids, second, text in attempts]
+        repairs = frame(spark, rows, REPAIRS)
+        job = QuarantineReplay(spark, str(tmp_path / "replays"), replace(destination, tables=tables), rule)
+        job.run(repairs)
+        return rows_of(job.status(repairs), "record_id", "status", "repair_id", "topic")
+
+    rule = BranchRule.by_price(50)
+    records = frame(spark, [record(0, event()), *(record(number, None) for number in (1, 2, 3, 4))], RECORDS)
+    destination.set_aside(rule.route(records), rule.job_name, "first")
+    first = [(10, 0, 0, event()), (11, 1, 5, "still broken"), (12, 1, 9, event()), (13, 2, 0, {})]
+    with pytest.raises(RuntimeError, match=FailingTables.message):
+        replay(FailingTables(destination.tables), *first)
+
+    more = [(14, 1, 1, event(total_price="1")), (15, 3, 1, event(total_price=None))]
+    wanted = [(1, "settled", 12, "above-50-topic"), (2, "still_bad", None, None), (3, "settled", 15, "below-50-topic")]
+    for _ in range(2):
+        assert replay(destination.tables, *first, *more) == [*wanted, (4, "unrepaired", None, None)]
+    assert values_of(destination.topics.read(), "message_id") == [1, 3]
+    assert values_of(destination.tables.read_stacked(), "message_id") == [1, 3]
+
+
+def test_a_rebuilt_history_accounts_for_every_row(spark, tmp_path):
+    cells = tuple(event().values())
+    messages = [Message(1, "male-topic", after(0), None, text) for text in (plain.envelope(event()), "{}")]
+    stores = (
+        frame(spark, [("exit-event-topic", *cells)] * 2, LANDED_ROWS),
+        frame(spark, [*messages, messages[0]._replace(msg_value=json.dumps({"payload": event()}))], MESSAGES),
+        frame(spark, [archived(1, "2", DAY), archived(2, None, 0), archived(3, "1", 0, evt_time="soon")], ARCHIVE),
+        frame(spark, [record(1, event(1))], RECORDS),
+    )
+    rebuilt = EventHistory(spark, str(tmp_path))
+    rebuilt.rebuild(*stores)
+    rebuilt.rebuild(*stores)
+    found = rows_of(rebuilt.events(), "uid", "sources", "copies", "was_exit")
+    assert found == [("1", ["envelope", "landed", "topic"], 5, True), ("2", ["archive"], 1, False)]
+    refused = rows_of(rebuilt.quarantine(), "reason", "sources", "copies")
+    assert refused == [("bad_time", ["archive"], 1), ("no_event", ["envelope"], 1), ("no_user", ["archive"], 1)]
+    assert folders(tmp_path, "outcome=event/*=*") == {"event_date=2024-03-04", "event_date=2024-03-05"}
+
+
+def test_a_purge_erases_dormant_users_once_and_survives_a_failure(spark, tmp_path):
+    rows = [archived(1, "dormant", DAY, lag=-1), archived(2, "late", 0, lag=DAY), archived(3, None, 0)]
+    archive = frame(spark, [*rows, *[archived(4, "7", 0)] * 2, archived(5, "waiting", 0)], ARCHIVE)
+    saved = frame(spark, [("waiting", "{}", True), ("dormant", "{}", False)], SAVED_USERS)
+    active = active_users(archive, frame(spark, [record(1, event(7), DAY)], RECORDS), saved, after(DAY))
+    purged = PurgedStores(spark, str(tmp_path))
+    purged.replace({"archive": archive}, active)
+    once = {"archive": purged.read("archive")}
+    assert rows_of(erasure_report({"archive": archive}, once)) == [("archive", "archive", 5, 3, 1, 1)]
+
+    purged.replace(once, active)
+    with pytest.raises(SparkRuntimeException, match="staged failure"):
+        purged.replace({"archive": archive.where(F.raise_error("staged failure").isNull())}, active)
+    assert values_of(purged.read("archive"), "event_id") == [2, 3, 4, 4, 5]

@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from footfall.functions.times import to_instant
-from footfall.sinks.topics import to_kafka_rows
+from footfall.plans import settings
+from footfall.plans.live import live_topic_tail
+from footfall.sinks.topics import KafkaTopics, to_kafka_rows
 from footfall.sources.schemas import MESSAGES
 from footfall.sources.streams import FolderSource, KafkaSource, from_kafka_rows
 from footfall.streaming.control import JobControl
@@ -12,11 +14,13 @@ from tests.support import Inbox, Message, after, compact_json, event, frame, row
 # A made-up address.
 SERVERS = "broker.example:9092"
 
+KAFKA_ROWS = "topic string, partition bigint, offset bigint, timestamp bigint, key string, value string"
+
 
 def test_reader_and_writer_share_the_address_and_options(spark, tmp_path):
     control = JobControl.on_broker(spark, SERVERS, str(tmp_path), {"kafka.security.protocol": "SSL"})
     shared = {"kafka.bootstrap.servers": SERVERS, "kafka.security.protocol": "SSL"}
-    reading = {"subscribePattern": "web-log-topic", "startingOffsets": "latest"}
+    reading = {"subscribePattern": "web-log-topic", "startingOffsets": "latest", "maxOffsetsPerTrigger": "10000000"}
     assert control.source.reader_options() == shared | reading
     assert control.destination.topics.writer_options() == shared | {"kafka.acks": "all"}
 
@@ -54,9 +58,8 @@ class StoredKafkaRows(FolderSource):
 
 
 def test_both_jobs_run_on_kafka_rows(spark, tmp_path, destination, checkpoint):
-    schema = "topic string, partition bigint, offset bigint, timestamp bigint, key string, value string"
-    inbox = Inbox(tmp_path / "broker", schema)
-    source = StoredKafkaRows(inbox.source.path, schema)
+    inbox = Inbox(tmp_path / "broker", KAFKA_ROWS)
+    source = StoredKafkaRows(inbox.source.path, KAFKA_ROWS)
     with JobControl(spark, source, destination, checkpoint, every_seconds=0.1) as control:
         branch, exits = control.start_branch("gender"), control.start_exit(real_clock=False)
         inbox.deliver([("web-log-topic", 0, 5, 0, None, None), ("web-log-topic", 1, 5, 0, None, compact_json(event()))])
@@ -65,3 +68,25 @@ def test_both_jobs_run_on_kafka_rows(spark, tmp_path, destination, checkpoint):
     assert rows_of(destination.topics.read(), "topic", "msg_key") == [("exit-event-topic", "1"), ("female-topic", None)]
     refused = rows_of(destination.quarantine.read(), "job", "partition_id", "offset_no")
     assert refused == [("branch_gender", 0, 5), ("exit", 0, 5)]
+
+
+def test_the_live_tail_runs_on_the_configured_broker(spark, tmp_path, configure, monkeypatch):
+    inbox, options, sent = Inbox(tmp_path / "broker", KAFKA_ROWS), [], []
+
+    def stream(source, session):
+        options.append(source.reader_options())
+        return StoredKafkaRows(inbox.source.path, KAFKA_ROWS).stream(session)
+
+    def send(topics, messages, load):
+        sent.extend((topics.servers, row.topic) for row in to_kafka_rows(messages).collect())
+
+    monkeypatch.setattr(KafkaSource, "stream", stream)
+    monkeypatch.setattr(KafkaTopics, "send", send)
+    configure({settings.BROKER: SERVERS, settings.RECORDS_PER_BATCH: 9, f"{settings.BROKER_OPTIONS}kafka.client.id": "x"})
+    arrival = ("web-log-topic", 0, 5, 0, None, compact_json(event()))
+    landed = live_topic_tail(spark, "unused", meanwhile=lambda: inbox.deliver([arrival]))
+
+    wanted = {"kafka.bootstrap.servers": SERVERS, "startingOffsets": "latest", "maxOffsetsPerTrigger": "9"}
+    assert options[0].items() >= (wanted | {"kafka.client.id": "x"}).items()
+    assert sorted(sent) == [(SERVERS, "below-50000-topic"), (SERVERS, "exit-event-topic")]
+    assert rows_of(landed, "topic", "uid") == [("below-50000-topic", "1"), ("exit-event-topic", "1")]

@@ -9,33 +9,28 @@ from footfall.plans.catalogue import all_queries
 from footfall.plans.inputs import BATCH_BYTES_SETTING, run_topic_job
 from footfall.sources.schemas import TABLES
 from footfall.streaming.exits import ExitJob
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, plan_text, write_tables
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, tables_dir, name, capsys):
+def test_query_matches_its_sql(spark, tables_dir, name, written_plans):
     result = all_queries()[name](spark, tables_dir)
     assert_matches_sql(result, sql.statement(name), tables_dir)
-
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    assert [step for step in UNSCALABLE_STEPS for plan in (plan_text(result), *written_plans) if step in plan] == []
 
 
 @pytest.fixture
-def small_batches(spark, odd_dir):
-    """A micro-batch holds a third of the topic."""
-    spark.conf.set(BATCH_BYTES_SETTING, Path(odd_dir, "web_log_topic.parquet").stat().st_size // 3 + 1)
-    yield
-    spark.conf.unset(BATCH_BYTES_SETTING)
+def small_batches(configure, odd_dir):
+    """A micro-batch holds about half of the topic."""
+    configure({BATCH_BYTES_SETTING: Path(odd_dir, "web_log_topic.parquet").stat().st_size * 3 // 5})
 
 
 @pytest.mark.usefixtures("small_batches")
-def test_a_large_table_is_replayed_in_portions_by_arrival(spark, odd_dir):
+def test_a_large_table_takes_several_batches_of_one_running_query(spark, odd_dir):
     job = run_topic_job(spark, odd_dir, ExitJob)
-    assert job.query.lastProgress.batchId == 3
+    assert [progress.batchId for progress in job.query.recentProgress][:2] == [0, 1]
     assert_matches_sql(job.destination.exits.read().drop("request_id"), sql.statement("exit_detection_job"), odd_dir)
 
 
@@ -51,10 +46,13 @@ def test_portions_change_no_result(spark, odd_dir, name):
         ("branch_cross_totals", 1),
         ("branch_price_job", 0),
         ("branch_volume_forecast", 336),
+        ("dormant_user_purge", 0),
+        ("event_history_rebuild", 0),
         ("exit_start_stop", 0),
         ("inactivity_limit_sweep", 7),
         ("page_rank", 0),
         ("price_threshold_sweep", 200),
+        ("quarantine_replay", 0),
         ("session_funnel", 12),
         ("sink_landing_job", 0),
     ],
