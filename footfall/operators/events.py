@@ -13,7 +13,7 @@ from footfall.functions import json_values as J
 from footfall.functions.json_outline import is_json
 from footfall.functions.prices import lenient_long, price_text
 from footfall.functions.times import event_time, is_readable_time, strict_time
-from footfall.operators.frames import with_evaluated
+from footfall.operators.frames import applied, with_evaluated
 from footfall.operators.ordering import last_per_key
 from footfall.sources.schemas import EVENT_FIELDS
 
@@ -29,7 +29,7 @@ class BadRecordError(ValueError):
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, the event's top-level fields; NULL for a record that holds no event."""
-    return with_evaluated(records, "fields", J.object_fields(F.col("msg_value")))
+    return with_evaluated(records, "fields", applied(J.object_fields, "msg_value"))
 
 
 def events_of(records: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def field(name: str) -> Column:
 def with_values(events: DataFrame, names: Sequence[str], reading: Callable[[Column], Column]) -> DataFrame:
     """Add a ``reading`` of each named field under its lower-case name. Two steps, so that each is looked up once."""
     looked_up = events.withColumns({name.lower(): field(name) for name in names})
-    return looked_up.withColumns({name.lower(): reading(F.col(name.lower())) for name in names})
+    return looked_up.withColumns({name.lower(): applied(reading, name.lower()) for name in names})
 
 
 def with_cells(events: DataFrame) -> DataFrame:
@@ -66,8 +66,8 @@ def with_event_time(events: DataFrame, zone: str | None = None) -> DataFrame:
 
 def unreadable_reason(otherwise: str) -> Column:
     """Why ``msg_value`` could not be used: ``no_message``, ``malformed``, or ``otherwise`` if it is JSON."""
-    text = F.col("msg_value")
-    return F.when(text.isNull(), "no_message").when(is_json(text), otherwise).otherwise("malformed")
+    absent = F.when(F.col("msg_value").isNull(), "no_message")
+    return absent.when(applied(is_json, "msg_value"), otherwise).otherwise("malformed")
 
 
 def missing_reason(name: str) -> Column:
@@ -122,7 +122,7 @@ def typed_events(events: DataFrame, *others: Column | str) -> DataFrame:
 
 def keyed_by_user(records: DataFrame) -> DataFrame:
     """The events that have a ``Uid`` field, with its text as ``uid``. The record's own key plays no role."""
-    values = with_evaluated(records, "uid", J.value_of(J.object_fields(F.col("msg_value")), "Uid"))
+    values = with_evaluated(records, "uid", J.value_of(applied(J.object_fields, "msg_value"), "Uid"))
     return values.where(F.col("uid").isNotNull()).withColumn("uid", J.as_text(F.col("uid")))
 
 
@@ -135,7 +135,7 @@ def latest_per_user(records: DataFrame) -> DataFrame:
 
 def with_price(rows: DataFrame) -> DataFrame:
     """Add ``price``, the lenient reading of the text column ``total_price``."""
-    return rows.withColumn("price", lenient_long(F.col("total_price")))
+    return rows.withColumn("price", applied(lenient_long, "total_price"))
 
 
 def distinct_events(archive: DataFrame, *columns: str | Column) -> DataFrame:

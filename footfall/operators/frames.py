@@ -1,8 +1,9 @@
 """Small helpers that shape how Spark evaluates a DataFrame."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import lru_cache
 from itertools import count
 
 from pyspark import StorageLevel
@@ -10,6 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+@lru_cache(maxsize=256)
+def applied(build: Callable[..., Column], *columns: str) -> Column:
+    """``build`` of the named columns, made only once. A large expression takes thousands of calls into the JVM."""
+    return build(*map(F.col, columns))
+
+
 def with_evaluated(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row.
 

@@ -4,7 +4,8 @@ A *landing row* is what a table sink takes: ``topic``, ``message_id``, ``arrived
 the ``declared`` keys and types, and the ``fields`` that are declared.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
+from functools import cache
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from footfall.functions import json_values as J
 from footfall.functions.envelopes import declarations, standard_payload, unwrap
 from footfall.operators.events import unreadable_reason
-from footfall.operators.frames import with_evaluated
+from footfall.operators.frames import applied, with_evaluated
 from footfall.sources.schemas import EVENT_COLUMNS, EVENT_FIELDS
 
 ColumnNaming = Callable[[Column], Column]
@@ -27,12 +28,11 @@ _ANY_EVENT_FIELD = "|".join(EVENT_FIELDS)
 
 def with_envelope(messages: DataFrame) -> DataFrame:
     """Add each envelope's ``declared`` keys and types and its payload's ``fields``; NULL for any other message."""
-    text = F.col("msg_value")
-    payloads = messages.withColumn("payload", standard_payload(text))
-    parsed = payloads.withColumn("fields", J.object_fields(F.col("payload")))
+    payloads = messages.withColumn("payload", standard_payload(F.col("msg_value")))
+    parsed = payloads.withColumn("fields", applied(J.object_fields, "payload"))
     return (
-        with_evaluated(parsed, "envelope", unwrap(text, F.col("fields")))
-        .withColumns({"declared": declarations(F.col("envelope.schema")), "fields": F.col("envelope.payload")})
+        with_evaluated(parsed, "envelope", applied(unwrap, "msg_value", "fields"))
+        .withColumns({"declared": applied(declarations, "envelope.schema"), "fields": F.col("envelope.payload")})
         .drop("payload", "envelope")
     )
 
@@ -87,7 +87,8 @@ def exact_event_fields(field_name: Column) -> Column:
     return F.concat(lower_case(field_name), F.when(is_look_alike, "_").otherwise(""))
 
 
-def avoiding(reserved: Collection[str], naming: ColumnNaming) -> ColumnNaming:
+@cache
+def avoiding(reserved: tuple[str, ...], naming: ColumnNaming) -> ColumnNaming:
     """``naming``, except that a name that could be taken for a ``reserved`` one gets one more leading underscore."""
     return lambda field_name: F.regexp_replace(naming(field_name), rf"\A_*(?:{'|'.join(reserved)})\z", "_$0")
 
@@ -98,7 +99,13 @@ def with_column_values(rows: DataFrame, naming: ColumnNaming) -> DataFrame:
     That maps the other columns of the row to the ``key`` and ``value`` of their field; it may repeat the
     event columns. Of the fields that share a column the last wins. No work depends on other rows.
     """
+    further, events = _column_values(naming)
+    mapped = with_evaluated(rows.withColumn("rest", J.without(F.col("fields"), EVENT_FIELDS)), "further", further)
+    return mapped.select(*_DELIVERY, *events, "further")
+
 
+@cache
+def _column_values(naming: ColumnNaming) -> tuple[Column, list[Column]]:
     def entry(text: Column, place: Column) -> Column:
         key, value = J.key_and_value(text)
         return F.struct(J.bind(J.unquoted(key), naming).alias("name"), place, F.struct(key, value).alias("field"))
@@ -110,9 +117,8 @@ def with_column_values(rows: DataFrame, naming: ColumnNaming) -> DataFrame:
     rest = F.col("rest")
     named = F.when(rest.rlike(rf'(?i)\n"(?:{_ANY_EVENT_FIELD})"\t'), F.col("fields")).otherwise(rest)
     further = J.bind(F.sort_array(F.transform(F.array_remove(J.lines(named), ""), entry)), as_map)
-    events = (
+    events = [
         F.coalesce(F.col("further")[name]["value"], J.value_of(F.col("fields"), field)).alias(name)
         for name, field in zip(EVENT_COLUMNS, EVENT_FIELDS, strict=True)
-    )
-    mapped = with_evaluated(rows.withColumn("rest", J.without(F.col("fields"), EVENT_FIELDS)), "further", further)
-    return mapped.select(*_DELIVERY, *events, "further")
+    ]
+    return F.when(rest != "", further).otherwise(F.create_map()), events

@@ -12,8 +12,8 @@ from footfall.functions.prices import threshold_of
 from footfall.operators.branches import GENDER_BRANCHES, GENDER_TOPIC, PRICE_TOPIC_PATTERN, gender_topic, price_topic
 from footfall.operators.events import with_event_price, with_fields, with_values
 from footfall.operators.exits import EXIT_TOPIC
-from footfall.operators.frames import with_evaluated
-from footfall.operators.landing import column_type, envelopes_of, no_envelope_reason, with_envelope
+from footfall.operators.frames import applied, with_evaluated
+from footfall.operators.landing import column_type, envelopes_of, lower_case, no_envelope_reason, with_envelope
 from footfall.operators.subscriptions import is_valid, subscribed
 from footfall.session import materialize
 from footfall.sources.schemas import EVENT_COLUMNS
@@ -24,16 +24,16 @@ STRICT_SINK_TYPES = ("string", "boolean")
 
 def wrapped(records: DataFrame) -> DataFrame:
     """Every record that is JSON, of whatever kind, with its field names and types and its ``envelope``."""
-    text, fields = F.col("msg_value"), F.col("fields")
+    fields = F.col("fields")
     return (
         with_fields(records)
-        .where(fields.isNotNull() | is_json(text))
+        .where(fields.isNotNull() | applied(is_json, "msg_value"))
         .select(
             "record_id",
             "msg_key",
             F.coalesce(J.each(fields, lambda key, _: J.unquoted(key)), F.array()).alias("field_names"),
             F.coalesce(J.each(fields, lambda _, value: J.kind(value)), F.array()).alias("field_types"),
-            wrap(text, fields).alias("envelope"),
+            applied(wrap, "msg_value", "fields").alias("envelope"),
         )
     )
 
@@ -88,7 +88,7 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 def schema_changes(messages: DataFrame, landed: DataFrame) -> DataFrame:
     """The columns that landing ``messages`` in a database would create, given the tables named in ``landed``."""
     declared = envelopes_of(messages.distinct()).select("topic", "arrived_at", "message_id", F.inline("declared"))
-    column_name = F.lower(J.unquoted(F.col("key"))).alias("column_name")
+    column_name = lower_case(J.unquoted(F.col("key"))).alias("column_name")
     columns = declared.groupBy(F.col("topic").alias("table_name"), column_name).agg(
         column_type(F.col("type")).alias("column_type"),
         F.count_distinct("message_id").alias("messages"),

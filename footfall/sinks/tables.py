@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.functions import json_values as J
+from footfall.operators.frames import applied
 from footfall.operators.landing import ColumnNaming, avoiding, lower_case, with_column_values
 from footfall.sinks.parquet import folder_name, folder_name_of, publish_parts, read_folder
 from footfall.sources.schemas import EVENT_COLUMNS
@@ -44,15 +45,14 @@ class ParquetTables:
 
     def __init__(self, spark: SparkSession, path: str, naming: ColumnNaming = lower_case):
         self.folder = Folder(spark, path)
-        self.naming = avoiding([DELIVERY], naming)
+        self.naming = avoiding((DELIVERY,), naming)
 
     def land(self, rows: DataFrame, load: str) -> None:
         """Append landing rows to all their tables in one write."""
-        further = F.map_filter("further", lambda name, _: ~name.isin(*EVENT_COLUMNS))
         stored = with_column_values(rows, self.naming).select(
-            *(J.as_cell(F.col(name)).alias(name) for name in EVENT_COLUMNS),
+            *(applied(J.as_cell, name).alias(name) for name in EVENT_COLUMNS),
             sum(F.when(F.col(name).isNull(), 0).otherwise(bit) for name, bit in _BITS.items()).alias("declared"),
-            F.transform_values(further, lambda _, field: J.as_cell(field["value"])).alias("further"),
+            applied(_further_cells, "further").alias("further"),
             F.struct("topic", "message_id", "msg_key").alias(DELIVERY),
         )
         self._append(stored, load)
@@ -95,6 +95,11 @@ class ParquetTables:
         return read_folder(self.folder, _STORED).withColumn("table_name", F.col(DELIVERY)["topic"])
 
 
+def _further_cells(fields: Column) -> Column:
+    further = F.map_filter(fields, lambda name, _: ~name.isin(*EVENT_COLUMNS))
+    return F.transform_values(further, lambda _, field: J.as_cell(field["value"]))
+
+
 def _declared_cells() -> Column:
     """The ``key`` and ``value`` of every column that a stored row declares."""
     events = (
