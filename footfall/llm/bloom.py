@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import shuffle_partitions
+from footfall.operators.frames import shuffle_partitions
 
 # All bits of a hash lie in one 64-bit word. With these settings about 1 in 200 absent hashes is reported.
 _BITS_SET = 4

@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.components import stars, with_components
-from footfall.llm.frames import column, hash_slot, lookup
+from footfall.llm.frames import column
+from footfall.operators.frames import hash_slot
+from footfall.operators.joins import lookup
 from footfall.session import materialize
 
 # Half of a window, in standard deviations of the projected gap between two vectors at the threshold.

@@ -1,15 +1,9 @@
-"""Adding columns to a caller's DataFrame, whatever its columns are called and however skewed its keys are."""
-
-from itertools import count
+"""Reading and adding columns of a caller's DataFrame, whatever its other columns are called."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.frames import quoted_name
-
-BROADCAST_SETTING = "spark.footfall.broadcastBytes"
-
-_BROADCAST_BYTES = 32 * 2**20
+from footfall.operators.frames import free_name, quoted_name
 
 
 def column(name: str) -> Column:
@@ -17,47 +11,8 @@ def column(name: str) -> Column:
     return F.col(quoted_name(name))
 
 
-def free_name(frame: DataFrame, stem: str) -> str:
-    """A name for a working column that ``frame`` does not use."""
-    taken = {name.lower() for name in frame.columns}
-    return next(name for number in count() if (name := f"_{stem}_{number}") not in taken)
-
-
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace columns of the same names."""
     name = free_name(frame, "fields")
     frame = frame.withColumn(name, struct)
     return frame.withColumns({field: F.col(name)[field] for field in frame.schema[name].dataType.names}).drop(name)
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    """How many partitions a shuffle of ``frame`` has."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hash_slot(slots: Column | int, *values: Column | str) -> Column:
-    """A number below ``slots`` that depends on ``values`` alone, so a repeated task picks the same."""
-    return F.pmod(F.xxhash64(*values), slots)
-
-
-def lookup(
-    rows: DataFrame, key: Column, table: DataFrame, into: str, spread_by: Column, table_bytes: int | None = None
-) -> DataFrame:
-    """Add the struct ``into``: the other columns of the one row of ``table`` whose ``key`` column equals ``key``.
-
-    NULL equals NULL, and a row without a match gets NULL. ``table`` is broadcast if ``table_bytes``, a
-    bound on its size, is within ``spark.footfall.broadcastBytes`` (32 MiB). Otherwise the rows of a key
-    are salted by ``spread_by`` and its table row is copied to the salts in use, so a key that holds
-    most of the rows is still shared by all tasks. That way reads ``rows`` twice.
-    """
-    their_key, their_salt = free_name(rows, "key"), free_name(rows, "salt")
-    entries = table.select("key", F.struct(*table.drop("key").columns).alias(into))
-    same_key = key.eqNullSafe(F.col(their_key))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    if table_bytes is not None and table_bytes <= limit:
-        return rows.join(F.broadcast(entries.withColumnRenamed("key", their_key)), same_key, "left").drop(their_key)
-
-    salt = hash_slot(shuffle_partitions(rows), spread_by)
-    asked = rows.select(key.alias(their_key), salt.alias(their_salt)).distinct()
-    answers = asked.join(entries, F.col(their_key).eqNullSafe(F.col("key"))).drop("key")
-    return rows.join(answers, same_key & (salt == F.col(their_salt)), "left").drop(their_key, their_salt)

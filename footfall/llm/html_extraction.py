@@ -18,12 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from footfall.llm.frames import column, free_name, hash_slot, lookup
+from footfall.llm.frames import column
 from footfall.llm.html_articles import article_blocks
 from footfall.llm.html_tokens import Page, read_page
 from footfall.llm.texts import utf8
 from footfall.llm.url_filter import url_host
 from footfall.llm.wrappers import Evidence, Term, evidence_for, expression_of, generalise, prune
+from footfall.operators.frames import free_name, hash_slot
+from footfall.operators.joins import lookup
 from footfall.session import materialize
 
 _WRAPPERS = "host binary, expression binary, evidence binary"

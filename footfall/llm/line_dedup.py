@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from footfall.llm.bloom import TwiceSeen
-from footfall.llm.frames import column, free_name, lookup
+from footfall.llm.frames import column
 from footfall.llm.texts import code_points, each_text, text_or_empty, utf8
-from footfall.operators.frames import with_evaluated
+from footfall.operators.frames import free_name, with_evaluated
+from footfall.operators.joins import lookup
 from footfall.session import materialize
 
 _SUSPECTS = pa.list_(pa.struct({"key": pa.binary(), "lines": pa.list_(pa.int32())}))

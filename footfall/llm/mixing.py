@@ -13,8 +13,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.frames import column, free_name, lookup, with_fields
+from footfall.llm.frames import column, with_fields
 from footfall.llm.texts import word_count
+from footfall.operators.frames import free_name
+from footfall.operators.joins import lookup
 from footfall.session import materialize
 
 _DRAW_BITS = 60

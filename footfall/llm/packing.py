@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from footfall.llm.frames import column, hash_slot
+from footfall.llm.frames import column
 from footfall.llm.texts import WORD, text_or_empty, word_count
+from footfall.operators.frames import hash_slot
 from footfall.session import materialize
 
 _SEQUENCES_PER_SHARD = 2**24

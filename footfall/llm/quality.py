@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.covariance import chi_squared_quantile, fit_estimates
-from footfall.llm.frames import column, free_name
+from footfall.llm.frames import column
 from footfall.llm.texts import CONTINUATION_BYTES, each_text, utf8
+from footfall.operators.frames import free_name
 from footfall.session import materialize
 
 _SYMBOLS = b"#*$%&|<>"

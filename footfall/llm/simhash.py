@@ -19,8 +19,10 @@ from xxhash import xxh64_intdigest
 
 from footfall.llm.bk_trees import Forest
 from footfall.llm.components import LINKS, star_batch, with_components
-from footfall.llm.frames import column, free_name, hash_slot, lookup
+from footfall.llm.frames import column
 from footfall.llm.texts import each_text, utf8
+from footfall.operators.frames import free_name, hash_slot
+from footfall.operators.joins import lookup
 from footfall.session import materialize
 
 _BITS = 64

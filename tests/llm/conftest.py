@@ -2,19 +2,16 @@
 
 import pytest
 
-from footfall.llm.frames import BROADCAST_SETTING
+from footfall.operators.joins import BROADCAST_SETTING
 
 
 @pytest.fixture
-def like_a_cluster(spark):
+def like_a_cluster(configure):
     """Nothing is broadcast, and no shuffle is merged into one task."""
-    settings = {
-        BROADCAST_SETTING: "0",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    configure(
+        {
+            BROADCAST_SETTING: "0",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+        }
+    )

@@ -59,10 +59,6 @@ def stored(folder: object, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def components(nodes: Iterable, links: Iterable[tuple]) -> dict:
     """The smallest node that each node reaches, by plain union-find."""
     parent = {node: node for node in nodes}

@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 
 from footfall.llm.licenses import BASE_PHRASES, Rule, Scanner, scan_licenses, standard_rules
 from footfall.llm.queries import license_findings
-from tests.llm.corpus import ODD_TEXTS, assert_passes_through, documents, plan_of, stored, with_clashes
-from tests.support import rows_of
+from tests.llm.corpus import ODD_TEXTS, assert_passes_through, documents, stored, with_clashes
+from tests.support import plan_text, rows_of
 
 SCANNER = Scanner(standard_rules(), BASE_PHRASES)
 
@@ -70,7 +70,7 @@ def test_odd_rows(spark):
     docs = with_clashes(documents(spark, zip([None, 1, 1, *range(2, 99)], texts)))
     scanned = scan_licenses(docs)
     assert_passes_through(scanned, docs, "n_words", "mentions", "detections", "labels", "score")
-    assert plan_of(scanned).count("ArrowEvalPython") == 1
+    assert plan_text(scanned).count("ArrowEvalPython") == 1
 
     first, denied, *rest = found = scanned.orderBy("doc_id").collect()
     assert [row.n_words for row in found] == [plain_findings(text)[0] for text in texts]

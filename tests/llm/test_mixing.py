@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from footfall.llm.mixing import mix_sources, repeat_rows
 from footfall.llm.queries import source_mix
-from tests.llm.corpus import assert_passes_through, documents, plan_of, stored, with_clashes
-from tests.support import rows_of
+from tests.llm.corpus import assert_passes_through, documents, stored, with_clashes
+from tests.support import plan_text, rows_of
 
 
 def plain_targets(sizes: dict) -> dict:
@@ -48,7 +48,7 @@ def sized_rows() -> list[tuple]:
 
 def test_the_stored_documents(spark, data_dir):
     mixed = source_mix(spark, str(data_dir / "sf0.01"))
-    assert "Python" not in plan_of(mixed)
+    assert "Python" not in plan_text(mixed)
     rows = mixed.collect()
     sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in stored(data_dir / "sf0.01", "documents")}
     assert {row.doc_id: row.size for row in rows} == sizes

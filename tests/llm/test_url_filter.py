@@ -4,8 +4,8 @@ import pytest
 
 from footfall.llm.queries import URL_RULES, url_verdicts
 from footfall.llm.url_filter import UrlModel, judge_urls
-from tests.llm.corpus import assert_passes_through, plan_of, table, with_clashes
-from tests.support import rows_of
+from tests.llm.corpus import assert_passes_through, table, with_clashes
+from tests.support import plan_text, rows_of
 
 PAGES = "page_id long, url string"
 BLOCKS_ALL = UrlModel({}, 5.0)
@@ -39,7 +39,7 @@ def test_the_starter_model_on_held_out_urls(spark, tmp_path):
     rows = [(number, f"https://www.{name}.example.org/it/{number}") for number, name in enumerate(f"{bad} {good}".split())]
     table(spark, [*rows, (99, None)], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     judged = url_verdicts(spark, str(tmp_path))
-    assert not any(step in plan_of(judged) for step in ("Python", "Exchange", "UDF"))
+    assert not any(step in plan_text(judged) for step in ("Python", "Exchange", "UDF"))
     verdicts = [verdict for _, verdict in rows_of(judged, "page_id", "verdict")]
     # The starter table is small: the model misses one of the nine, but blocks no harmless URL.
     assert verdicts[:9].count("block") >= 8 and verdicts[9:] == ["allow"] * 10
