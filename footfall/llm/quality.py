@@ -35,6 +35,7 @@ STATISTICS = ("n_words", *_BYTE_CLASSES, "n_lines", "n_dup_lines", "n_repeat_wor
 
 # The coordinates of a document: a transform that steadies the variance of a ratio, the ratio, and the
 # spread that is always granted, so that one quotation or telephone number makes no outlier of a short text.
+# A repeated line also shows in the repeated words, so it is granted more.
 _COORDINATES = (
     ("log1p", "word_chars", "n_words", 0.10),
     ("sqrt", "n_symbols", "word_chars", 0.04),
@@ -42,7 +43,7 @@ _COORDINATES = (
     ("sqrt", "n_digits", "word_chars", 0.10),
     ("sqrt", "n_punctuation", "word_chars", 0.06),
     ("sqrt", "n_repeat_words", "n_words", 0.15),
-    ("sqrt", "n_dup_lines", "n_lines", 0.15),
+    ("sqrt", "n_dup_lines", "n_lines", 0.25),
 )
 
 
