@@ -53,7 +53,7 @@ def infer_wrappers(
         .mapInArrow(align, _WRAPPERS)
         .repartition("host")
         .sortWithinPartitions("host", "expression")
-        .mapInArrow(align, _WRAPPERS)
+        .mapInArrow(partial(align, is_final=True), _WRAPPERS)
     )
 
 
@@ -142,7 +142,7 @@ def _summarise_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from _wrapper_batches((*key, _pack(evidence)) for key, evidence in sums.items())
 
 
-def _align_hosts(batches: Iterator[pa.RecordBatch], max_slots: int) -> Iterator[pa.RecordBatch]:
+def _align_hosts(batches: Iterator[pa.RecordBatch], max_slots: int, is_final: bool = False) -> Iterator[pa.RecordBatch]:
     """Fold sorted rows into one wrapper for each host, or each share of a host, holding one wrapper at a time."""
 
     def expressions(rows: Iterator[dict]) -> Iterator[Term]:
@@ -156,7 +156,11 @@ def _align_hosts(batches: Iterator[pa.RecordBatch], max_slots: int) -> Iterator[
             wrapper = None
             for expression in expressions(own):
                 wrapper = prune(generalise(wrapper, expression) if wrapper else expression, max_slots)
-            yield host, _pack(wrapper.to_lists()), _pack([term.slot for term in wrapper.slots()])
+            evidence = [term.slot for term in wrapper.slots()]
+            if is_final:
+                # The texts of a single article prove no template, and need not travel with every page.
+                evidence = [seen if len(seen.witnesses) > 1 else seen._replace(constants=[]) for seen in evidence]
+            yield host, _pack(wrapper.to_lists()), _pack(evidence)
 
     return _wrapper_batches(wrappers())
 
