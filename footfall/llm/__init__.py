@@ -1,8 +1,8 @@
 """Operators that turn a raw corpus into training data: cleaning, de-duplication, scanning, mixing and packing."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry the functions of this package with them, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import footfall
+
+# Tasks carry the library's functions with them, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(footfall)
