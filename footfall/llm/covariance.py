@@ -10,9 +10,7 @@ and a group's rings are added up from the centre. The rows of a group never meet
 """
 
 from collections.abc import Sequence
-from functools import reduce
 from math import ceil, sqrt
-from operator import add
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -37,19 +35,24 @@ class Estimates(NamedTuple):
     """A table of one model per ``key``, with a bound on its size."""
 
     models: DataFrame
-    dimensions: int
     table_bytes: int
 
-    def with_distance(self, points: DataFrame, key: str, name: str) -> DataFrame:
-        """Add the squared Mahalanobis distance of ``point`` under the model of ``key``, or NULL if there is none."""
-        size = self.dimensions
-        offsets = [f"(point[{axis}] - model.centre[{axis}])" for axis in range(size)]
-        whitened = [
-            F.expr(" + ".join(f"model.whitener[{row * size + axis}] * {offsets[axis]}" for axis in range(row + 1)))
-            for row in range(size)
-        ]
-        modelled = lookup(points, F.col(key), self.models, "model", F.col("id"), self.table_bytes)
-        return modelled.withColumn(name, reduce(add, (F.pow(axis, 2) for axis in whitened))).drop("model")
+    def with_model(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Add the ``model`` of the first of the columns ``keys`` that has one, or NULL. ``id`` spreads the work."""
+        for key in keys:
+            rows = lookup(rows, F.col(key), self.models, f"model_of_{key}", F.col("id"), self.table_bytes)
+        found = [f"model_of_{key}" for key in keys]
+        return rows.withColumn("model", F.coalesce(*found)).drop(*found)
+
+
+def squared_distance(dimensions: int) -> Column:
+    """The squared Mahalanobis distance of ``point`` under ``model``."""
+    offsets = [f"(point[{axis}] - model.centre[{axis}])" for axis in range(dimensions)]
+    whitened = (
+        " + ".join(f"model.whitener[{row * dimensions + axis}] * {offsets[axis]}" for axis in range(row + 1))
+        for row in range(dimensions)
+    )
+    return F.expr(" + ".join(f"pow({axis}, 2)" for axis in whitened))
 
 
 def _cube_root_of_chi_squared(degrees: int) -> NormalDist:
@@ -65,7 +68,7 @@ def chi_squared_quantile(share: float, degrees: int) -> float:
 def fit_estimates(
     points: DataFrame, min_spread: Sequence[float], support: float, min_rows: int, max_steps: int = 30
 ) -> Estimates:
-    """Fit each ``key`` (a long) that has ``min_rows`` rows to the most concentrated ``support`` of its ``point`` arrays.
+    """Fit each ``key`` (a long) with ``min_rows`` rows to the most concentrated ``support`` of its ``point`` arrays.
 
     The squares of ``min_spread`` are added to the variances, so a coordinate on which most rows agree
     leaves the covariance invertible. The column ``id`` serves to spread a large group over tasks.
@@ -82,15 +85,15 @@ def fit_estimates(
         .withColumn("log_determinant", F.lit(float("inf")))
     )
     groups = models.count()
-    estimates = Estimates(models, size, groups * 8 * (size * size + size + 16))
+    estimates = Estimates(models, groups * 8 * (size * size + size + 16))
 
     terms = [F.lit(1.0), *axes]
     moments = [F.sum(terms[row] * terms[other]) for row, other in zip(*np.triu_indices(size + 1))]
-    ring = F.floor(F.log2(F.col("distance") + 1 / _GRID) * _RINGS_PER_DOUBLING)
+    ring = F.floor(F.log2(squared_distance(size) + 1 / _GRID) * _RINGS_PER_DOUBLING)
     for step in range(max_steps if groups else 0):
         models = materialize(
-            estimates.with_distance(points, "key", "distance")
-            .where(F.col("distance").isNotNull())
+            estimates.with_model(points, "key")
+            .where(F.col("model").isNotNull())
             .groupBy("key", ring.alias("ring"))
             .agg(F.array(*moments).alias("moments"))
             .groupBy("key")

@@ -8,15 +8,16 @@ there by Mahalanobis distance is rejected. Length itself is no statistic: a long
 import string
 from dataclasses import dataclass
 from itertools import count
+from math import sqrt
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.covariance import chi_squared_quantile, fit_estimates
+from footfall.llm.covariance import Estimates, chi_squared_quantile, fit_estimates, squared_distance
 from footfall.llm.frames import column
 from footfall.llm.texts import CONTINUATION_BYTES, each_text, utf8
-from footfall.operators.frames import free_name
+from footfall.operators.frames import with_evaluated
 from footfall.session import materialize
 
 _SYMBOLS = b"#*$%&|<>"
@@ -92,7 +93,7 @@ def _repeat_words(words: list[bytes]) -> int:
 def judge_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per input row: its id, ``row_hash``, the ``STATISTICS``, ``base_failed``, ``distance`` and ``kept``.
+    """One row per input row: its id, the ``STATISTICS``, ``base_failed``, ``distance`` and ``kept``.
 
     ``distance`` is the robust Mahalanobis distance. It is NULL, and rejects nothing, if even the whole
     corpus is too small for an estimate. NULL and blank texts have no words and fail. Texts of any length
@@ -100,56 +101,59 @@ def judge_quality(
     count and are judged by their own texts, and equal texts of a group get equal verdicts. An empty
     table gives no rows. Other columns are ignored, whatever their names.
     """
-    groups = {
-        f"group_{depth}": F.xxhash64(F.lit(depth), _described(rules.group_cols[:depth]))
-        for depth in range(len(rules.group_cols), -1, -1)
-    }
-    statistics = each_text(text_statistics, ", ".join(f"{name} long" for name in STATISTICS), utf8(text_col))
-    measured = materialize(
-        docs.select(
-            column(id_col).alias("id"),
-            _row_hash(rules, text_col).alias("row_hash"),
-            statistics.alias("statistics"),
-            *(group.alias(name) for name, group in groups.items()),
-        ).select("id", "row_hash", "statistics.*", *groups)
-    )
-    words = F.col("n_words")
-    failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
-    point = F.array(*(F.expr(f"{shape}({part} / greatest({whole}, 1))") for shape, part, whole, _ in _COORDINATES))
-    measured = measured.withColumns({"base_failed": failed, "point": point})
-
-    members = measured.where(~F.col("base_failed")).withColumn("key", F.explode(F.array(*groups)))
-    estimates = fit_estimates(members, [spread for *_, spread in _COORDINATES], rules.support, rules.min_group)
-    for group in groups:
-        measured = estimates.with_distance(measured, group, f"from_{group}")
-    squared = F.coalesce(*(f"from_{group}" for group in groups))
-    outlier = F.coalesce(squared > chi_squared_quantile(rules.coverage, len(_COORDINATES)), F.lit(False))
-    return measured.select(
-        F.col("id").alias(id_col),
-        "row_hash",
-        *STATISTICS,
-        "base_failed",
-        F.sqrt(squared).alias("distance"),
-        (~F.col("base_failed") & ~outlier).alias("kept"),
-    )
+    measured = materialize(_measured(_grouped(docs, rules, id_col, text_col)).drop("row"))
+    judged = _judged(_fitted(measured, rules).with_model(measured, *_groups(rules)), rules)
+    return judged.select(F.col("id").alias(id_col), *STATISTICS, "base_failed", "distance", "kept")
 
 
 def drop_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns and no others."""
-    key = free_name(docs, "key")
-    rejected = judge_quality(docs, rules, id_col, text_col).where(~F.col("kept"))
-    rejected = rejected.select(F.struct(column(id_col), "row_hash").alias(key))
-    keyed = docs.withColumn(key, F.struct(column(id_col), _row_hash(rules, text_col).alias("row_hash")))
-    return keyed.join(rejected, key, "left_anti").drop(key)
+    """The rows that ``judge_quality`` keeps, with all their columns and no others.
+
+    Texts are measured a second time where they lie, so that none has to be shuffled to its verdict.
+    """
+    grouped = _grouped(docs, rules, id_col, text_col)
+    estimates = _fitted(materialize(_measured(grouped).drop("row")), rules)
+    return _judged(_measured(estimates.with_model(grouped, *_groups(rules))), rules).where("kept").select("row.*")
+
+
+def _groups(rules: QualityRules) -> dict[str, tuple[str, ...]]:
+    """The name of each level's key with the columns that make it up, the finest level first."""
+    return {f"group_{depth}": rules.group_cols[:depth] for depth in range(len(rules.group_cols), -1, -1)}
+
 
+def _grouped(docs: DataFrame, rules: QualityRules, id_col: str, text_col: str) -> DataFrame:
+    """The caller's ``row`` beside its id, its text and its keys. These hash JSON, in which NULL has a place."""
+    keys = (
+        F.xxhash64(F.to_json(F.array(*(column(name).cast("string") for name in names)))).alias(group)
+        for group, names in _groups(rules).items()
+    )
+    return docs.select(F.struct("*").alias("row"), column(id_col).alias("id"), utf8(text_col).alias("text"), *keys)
+
+
+def _measured(rows: DataFrame) -> DataFrame:
+    statistics = each_text(text_statistics, ", ".join(f"{name} long" for name in STATISTICS), F.col("text"))
+    return with_evaluated(rows, "statistics", statistics).select("*", "statistics.*").drop("statistics", "text")
+
+
+def _with_point(measured: DataFrame, rules: QualityRules) -> DataFrame:
+    words = F.col("n_words")
+    failed = (words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * words)
+    point = F.array(*(F.expr(f"{shape}({part} / greatest({whole}, 1))") for shape, part, whole, _ in _COORDINATES))
+    return measured.withColumns({"base_failed": failed, "point": point})
 
-def _described(names: tuple[str, ...]) -> Column:
-    """The values of some columns as one text in which NULL has a place, since hash functions skip it."""
-    return F.to_json(F.array(*(column(name).cast("string") for name in names)))
 
+def _fitted(measured: DataFrame, rules: QualityRules) -> Estimates:
+    passing = _with_point(measured, rules).where(~F.col("base_failed"))
+    members = passing.withColumn("key", F.explode(F.array(*_groups(rules))))
+    return fit_estimates(members, [spread for *_, spread in _COORDINATES], rules.support, rules.min_group)
 
-def _row_hash(rules: QualityRules, text_col: str) -> Column:
-    """A hash of all that a verdict depends on. It tells apart the rows that share an id."""
-    return F.xxhash64(utf8(text_col), _described(rules.group_cols))
+
+def _judged(modelled: DataFrame, rules: QualityRules) -> DataFrame:
+    limit = sqrt(chi_squared_quantile(rules.coverage, len(_COORDINATES)))
+    return (
+        _with_point(modelled, rules)
+        .withColumn("distance", F.sqrt(squared_distance(len(_COORDINATES))))
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(True)))
+    )

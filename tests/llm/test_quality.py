@@ -8,11 +8,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from footfall.llm.covariance import chi_squared_quantile, fit_estimates
+from footfall.llm.covariance import chi_squared_quantile, fit_estimates, squared_distance
 from footfall.llm.quality import STATISTICS, drop_low_quality, judge_quality, text_statistics
 from footfall.llm.queries import quality_verdicts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, stored, table, with_clashes
-from tests.support import rows_of, values_of
+from tests.support import plan_text, rows_of, values_of
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -52,7 +52,7 @@ def test_a_third_of_outliers_moves_neither_centre_nor_shape(spark):
     covariance = np.linalg.inv(whitener.T @ whitener)
     assert np.abs(model.centre).max() < 0.1
     assert covariance[0, 1] / np.sqrt(covariance[0, 0] * covariance[1, 1]) == pytest.approx(0.9, abs=0.03)
-    far = estimates.with_distance(points, "key", "distance").where(f"distance > {chi_squared_quantile(0.99999, 2)}")
+    far = estimates.with_model(points, "key").where(squared_distance(2) > chi_squared_quantile(0.99999, 2))
     assert values_of(far, "id") == list(range(2_000, 3_000))
 
 
@@ -82,6 +82,7 @@ def test_odd_rows_in_a_corpus_too_small_for_an_estimate(spark):
     docs = with_clashes(documents(spark, staying + going))
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
+    assert plan_text(kept).count("ArrowEvalPython") == 1 and "hashpartitioning" not in plan_text(kept)
     assert rows_of(kept, "doc_id", "text") == staying
 
 
