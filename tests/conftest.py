@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.driver.extraJavaOptions": f"{java_options} -Dderby.system.home={scratch}",
         "spark.driver.memory": "4g",
+        # Python workers do not see the working folder, like executors on which the package is not installed.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Not UTC, and with a clock change within the data: no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.shuffle.partitions": cores,

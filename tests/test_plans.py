@@ -61,7 +61,7 @@ def test_a_scan_with_enough_splits_is_not_shuffled(spark):
 def test_ingesting_takes_one_scan_one_write_and_no_cache(spark, odd_dir, written_plans):
     web_log_ingest(spark, odd_dir)
     (plan,) = written_plans
-    assert plan.count("FileScan") == 1 and "InMemory" not in plan
+    assert plan.count("FileScan") == 1 and "InMemoryRelation" not in plan
 
 
 def test_sessions_remove_repeated_rows_once(spark, odd_dir, plan_of):
