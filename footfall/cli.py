@@ -72,7 +72,7 @@ def parse(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     exits.add_argument("--tick-seconds", type=int, default=TICK_SECONDS)
     exits.add_argument("--clock", choices=["real", "arrival"], default="real", help="'arrival' can be replayed")
     exits.add_argument("--zone", help="the time zone of the senders' clocks, if not UTC")
-    exits.add_argument("--disorder-seconds", type=int, default=0, help="how far partitions may lag on the arrival clock")
+    exits.add_argument("--disorder-seconds", type=int, default=0, help="the lag that the arrival clock allows")
 
     for command in (branch, exits):
         command.add_argument("--strict", action="store_true", help="fail at a bad record instead of going on")

@@ -33,7 +33,7 @@ _KIND_BY_FIRST_CHARACTER = {'"': "string", "[": "array", "{": "object", "t": "bo
 
 
 def outlined_fields(outlined: Column, depth: int) -> Column:
-    """The fields of an outlined object; NULL for anything else. A repeated name keeps its first place and last value."""
+    """The fields of an outlined object, else NULL. A repeated name keeps its first place and last value."""
 
     def merged(ordered: Column) -> Column:
         return F.zip_with(
@@ -43,7 +43,8 @@ def outlined_fields(outlined: Column, depth: int) -> Column:
         )
 
     keys, values = keys_and_values(outlined, depth)
-    members = F.arrays_zip(keys.alias("key"), F.transform(keys, lambda _, place: place).alias("place"), values.alias("value"))
+    places = F.transform(keys, lambda _, place: place)
+    members = F.arrays_zip(keys.alias("key"), places.alias("place"), values.alias("value"))
     joined = F.array_join(F.sort_array(bind(F.sort_array(members), merged))["line"], "")
     return F.when(outlined.startswith("{"), unmarked(joined))
 
@@ -126,7 +127,7 @@ def kind(value: Column) -> Column:
 
 
 def unquoted(scalar: Column) -> Column:
-    """The text of a key or of a string value. Any other scalar, and half of a surrogate pair, stays as it is written."""
+    """The text of a key or of a string value. Any other scalar, and half a surrogate pair, stays as written."""
     encoded = scalar
     for escape, replacement in _AS_URL_ESCAPES.items():
         encoded = F.replace(encoded, F.lit(escape), F.lit(replacement))

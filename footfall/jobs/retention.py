@@ -58,7 +58,7 @@ def erasure_report(before: Mapping[str, DataFrame], after: Mapping[str, DataFram
 
     def labelled(store: str, rows: DataFrame, is_kept: bool) -> DataFrame:
         table = F.col("table_name") if "table_name" in rows.columns else F.lit(store)
-        return rows.select(F.lit(store).alias("store"), table.alias("table_name"), "uid", F.lit(is_kept).alias("is_kept"))
+        return rows.select(F.lit(store), table, "uid", F.lit(is_kept)).toDF("store", "table_name", "uid", "is_kept")
 
     both = [labelled(store, side[store], side is after) for store in before for side in (before, after)]
     kept, has_user = F.col("kept"), F.col("uid").isNotNull()

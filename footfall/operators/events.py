@@ -105,7 +105,7 @@ def fail_on_first(refused: DataFrame) -> None:
 
 
 def typed_events(events: DataFrame, *others: Column | str) -> DataFrame:
-    """Events with typed columns, and ``others``. Unknown fields are kept in ``extras`` as JSON; absent ones are NULL."""
+    """Events with typed columns, and ``others``. Unknown fields go to ``extras`` as JSON; absent ones are NULL."""
     extras = J.each(J.without(F.col("fields"), EVENT_FIELDS), lambda key, value: F.struct(J.unquoted(key), value))
     texts = ("t", "intag", "Uid", "gender")
     return with_values(with_event_price(with_event_time(events)), texts, J.as_text).select(

@@ -62,10 +62,10 @@ def contract_chains(nodes: DataFrame, weights: DataFrame) -> tuple[DataFrame, Da
         )
         if simple.select(F.col("origin").alias("link")).distinct().join(simple, "link", "semi").isEmpty():
             break
-        onward = weight * F.col("factor")
+        onward = F.when(F.abs(weight * F.col("factor")) > _NEGLIGIBLE_WEIGHT, weight * F.col("factor"))
         replaced = F.array(
             F.struct(F.lit(None).alias("source"), (weight * F.col("offset")).alias("weight")),
-            F.struct(F.col("origin").alias("source"), F.when(F.abs(onward) > _NEGLIGIBLE_WEIGHT, onward).alias("weight")),
+            F.struct(F.col("origin").alias("source"), onward.alias("weight")),
         )
         kept = F.when(F.col("link").isNull(), F.array(F.struct(source, weight)))
         terms.replace(

@@ -70,11 +70,12 @@ def landing_rows_of_events(events: DataFrame) -> DataFrame:
 def column_type(declared: Column) -> Column:
     """The aggregate that gives a column its type from the ``declared`` types of its fields."""
     stated = F.nullif(declared, F.lit("null"))
-    return F.coalesce(*(F.when(F.bool_and(stated == kind), name) for kind, name in COLUMN_TYPES.items()), F.lit("string"))
+    agreed = (F.when(F.bool_and(stated == kind), name) for kind, name in COLUMN_TYPES.items())
+    return F.coalesce(*agreed, F.lit("string"))
 
 
 def lower_case(field_name: Column) -> Column:
-    """The default column naming. Spark takes seconds to load its Unicode case tables, so they are used only if needed."""
+    """The default column naming. Spark's Unicode case tables are slow to load, so they are used only if needed."""
     has_other_capitals = field_name.rlike(r"[\p{IsUppercase}\p{IsTitlecase}&&[^A-Z]]")
     return F.when(has_other_capitals, F.lower(field_name)).otherwise(
         F.translate(field_name, ascii_uppercase, ascii_lowercase)

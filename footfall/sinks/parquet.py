@@ -198,8 +198,9 @@ class DatedTable:
         """Make ``rows`` the contents of their dates. Any other of ``dates`` becomes empty."""
         current = self._current()
         parts = {"date": F.col(self.date_column), "section": F.lit("all") if section is None else section}
+        stored = rows.withColumns(parts).select(*_columns(self.schema), *parts)
         with self.versions.publishing(label, in_use=current.values()) as staged:
-            rows.withColumns(parts).select(*_columns(self.schema), *parts).write.partitionBy(*parts).parquet(staged.path)
+            stored.write.partitionBy(*parts).parquet(staged.path)
             for day in dates:
                 (staged / f"date={day}").create()
             current.update(dict.fromkeys(staged.children(), staged.name))

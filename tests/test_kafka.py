@@ -82,7 +82,8 @@ def test_the_live_tail_runs_on_the_configured_broker(spark, tmp_path, configure,
 
     monkeypatch.setattr(KafkaSource, "stream", stream)
     monkeypatch.setattr(KafkaTopics, "send", send)
-    configure({settings.BROKER: SERVERS, settings.RECORDS_PER_BATCH: 9, f"{settings.BROKER_OPTIONS}kafka.client.id": "x"})
+    configure({settings.BROKER: SERVERS, settings.RECORDS_PER_BATCH: 9})
+    configure({f"{settings.BROKER_OPTIONS}kafka.client.id": "x"})
     arrival = ("web-log-topic", 0, 5, 0, None, compact_json(event()))
     landed = live_topic_tail(spark, "unused", meanwhile=lambda: inbox.deliver([arrival]))
 

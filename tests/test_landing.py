@@ -114,7 +114,7 @@ def test_database_tables_get_typed_columns_and_lose_no_value(land, database):
 
 
 def test_a_number_lands_in_its_column_if_it_survives_the_round_trip(land, database):
-    numbers = ["0.30000000000000004", "-1.500E+300", "100000000000000000000", "0.0", "1e-999", "1e999", "9007199254740993"]
+    numbers = ["0.30000000000000004", "-1.500E+300", str(10**20), "0.0", "1e-999", "1e999", str(2**53 + 1)]
     land(database, [message(place, {"n": plain.Number(text)}) for place, text in enumerate(numbers)])
     found = [row[1:] for row in rows_of(database.read("shop"), "_message_id", "n", "_rescued")]
     assert found == [(float(text), None) for text in numbers[:4]] + [(None, f'{{"n":{text}}}') for text in numbers[4:]]

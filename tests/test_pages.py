@@ -71,6 +71,7 @@ def test_the_solver_says_so_when_it_runs_out_of_cycles(spark):
 def test_a_chain_of_ten_thousand_nodes_and_a_loop_take_tens_of_rounds(spark, written_plans):
     nodes = frame(spark, [(node, 1.0) for node in range(-3, 10_000)], "node bigint, constant double")
     links = [(node, node + 1, 1.0) for node in range(9_999)] + [(-1, -2, 1.0), (-2, -3, 1.0), (-3, -1, 0.5)]
-    solved = solve(*contract_chains(nodes, frame(spark, links, "source bigint, target bigint, weight double")), 1e-11, 1)
+    weights = frame(spark, links, "source bigint, target bigint, weight double")
+    solved = solve(*contract_chains(nodes, weights), max_cycles=1)
     assert [value for _, value in rows_of(solved)] == pytest.approx([6, 5, 4, *range(1, 10_001)])
     assert len(written_plans) < 20

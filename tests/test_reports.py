@@ -55,7 +55,8 @@ def test_missed_input_counts_the_records_of_each_pause(spark):
 
 def test_a_backfill_routes_each_pause_by_the_rule_before_it(spark, tmp_path):
     sent = branch_gap_backfill(spark, write_tables(tmp_path, web_log_topic=ARRIVALS, job_requests=CALLS))
-    assert rows_of(sent) == [(n, 2, "above-500-topic") for n in (20, 29)] + [(n, 5, "female-topic") for n in (40, 50, 200)]
+    by_price = [(number, 2, "above-500-topic") for number in (20, 29)]
+    assert rows_of(sent) == by_price + [(number, 5, "female-topic") for number in (40, 50, 200)]
 
 
 def test_only_a_user_whose_tick_the_stop_pre_empts_is_forgotten(spark):
