@@ -7,7 +7,7 @@ before it is shared. Neither can miss a repeat.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import groupby
 from typing import NamedTuple
@@ -24,6 +24,8 @@ _BITS_SET = 4
 _HASHES_PER_WORD = 4
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+Hasher = Callable[[pa.Array], np.ndarray]
+
 
 class TwiceSeen(NamedTuple):
     """The shards of the twice-seen filter, end to end. Shard ``n`` is ``words[starts[n]:starts[n + 1]]``."""
@@ -32,13 +34,12 @@ class TwiceSeen(NamedTuple):
     starts: np.ndarray
 
     @classmethod
-    def build(cls, documents: DataFrame, max_bytes: int) -> TwiceSeen:
-        """Build both filters from the arrays in the column ``hashes``. The result has ``max_bytes`` at most."""
+    def build(cls, values: DataFrame, hashes_of: Hasher, max_bytes: int) -> TwiceSeen:
+        """Build both filters from ``hashes_of`` the only column of ``values``. The result has ``max_bytes`` at most."""
         max_words = max(1, max_bytes // 8)
-        shards = min(shuffle_partitions(documents), max_words)
+        shards = min(shuffle_partitions(values), max_words)
         built = (
-            documents.select("hashes")
-            .mapInArrow(partial(_deal, shards=shards), "shard long, hashes binary")
+            values.mapInArrow(partial(_deal, hashes_of=hashes_of, shards=shards), "shard long, hashes binary")
             .withColumn("load", F.sum(F.octet_length("hashes") / 8).over(Window.partitionBy("shard")).cast("long"))
             .sortWithinPartitions("shard")
             .mapInArrow(partial(_fill, max_words=max_words // shards), "shard long, words binary")
@@ -71,10 +72,10 @@ def _words_for(hashes: int) -> int:
     return 1 << (hashes // _HASHES_PER_WORD).bit_length()
 
 
-def _deal(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _deal(batches: Iterator[pa.RecordBatch], hashes_of: Hasher, shards: int) -> Iterator[pa.RecordBatch]:
     """Each batch's updates for every shard. However common a hash is, a batch reports it twice at most."""
     for batch in batches:
-        distinct, counts = np.unique(batch["hashes"].flatten().to_numpy().view(np.uint64), return_counts=True)
+        distinct, counts = np.unique(hashes_of(batch[0]), return_counts=True)
         hashes = np.repeat(distinct, np.minimum(counts, 2))
         hashes = hashes[np.argsort(_shard(hashes, shards))]
         used, starts = np.unique(_shard(hashes, shards), return_index=True)

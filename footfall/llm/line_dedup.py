@@ -1,11 +1,13 @@
 """Removing lines that many documents share, such as notices and navigation.
 
-Two Bloom filters find the lines that may repeat. Only those are shuffled, to be counted exactly by
-their text, and only the documents that hold one are shuffled to be rewritten.
+Two Bloom filters find the lines that may repeat. Only those are shuffled, as SHA-256 digests that
+are then counted exactly, and only the documents that hold one are shuffled to be rewritten.
 """
 
+from collections.abc import Iterable
 from functools import partial
-from itertools import islice
+from hashlib import sha256
+from itertools import batched, compress, islice
 from typing import Literal
 
 import numpy as np
@@ -17,12 +19,13 @@ from xxhash import xxh3_64_intdigest
 
 from footfall.llm.bloom import TwiceSeen
 from footfall.llm.frames import column
-from footfall.llm.texts import code_points, each_text, text_or_empty, utf8
+from footfall.llm.texts import code_points, text_or_empty, utf8
 from footfall.operators.frames import free_name, with_evaluated
 from footfall.operators.joins import lookup
 from footfall.session import materialize
 
 _SUSPECTS = pa.list_(pa.struct({"key": pa.binary(), "lines": pa.list_(pa.int32())}))
+_TEXTS_AT_ONCE = 256
 
 
 def drop_repeated_lines(
@@ -49,8 +52,7 @@ def drop_repeated_lines(
     if min_documents < 2 or keep not in ("first", "last"):
         raise ValueError("min_documents must be at least 2, and keep either 'first' or 'last'")
     text = utf8(text_col)
-    hashes = each_text(partial(_key_hashes, min_chars=min_chars), "array<long>", text)
-    twice_seen = TwiceSeen.build(docs.select(hashes.alias("hashes")), max_filter_bytes)
+    twice_seen = TwiceSeen.build(docs.select(text), partial(_hashes_of_texts, min_chars=min_chars), max_filter_bytes)
     suspects = _suspects(text, docs.sparkSession.sparkContext.broadcast(tuple(twice_seen)), min_chars)
 
     row, cut, lines = (free_name(docs, stem) for stem in ("row", "cut", "lines"))
@@ -81,18 +83,24 @@ def _keys(text: bytes, min_chars: int) -> dict[bytes, list[int]]:
     return keys
 
 
-def _key_hashes(text: bytes, min_chars: int) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, _keys(text, min_chars)), np.uint64).view(np.int64)
+def _hashes(keys_of_texts: Iterable[Iterable[bytes]]) -> np.ndarray:
+    return np.fromiter((xxh3_64_intdigest(key) for keys in keys_of_texts for key in keys), np.uint64)
+
+
+def _hashes_of_texts(texts: pa.Array, min_chars: int) -> np.ndarray:
+    return _hashes(_keys(text.as_py(), min_chars) for text in texts)
 
 
 def _suspects(text: Column, twice_seen: Broadcast, min_chars: int) -> Column:
-    """The keys of a text that the twice-seen filter holds, with their line numbers."""
+    """The digests of the keys of a text that the twice-seen filter holds, with their line numbers."""
 
     def suspected_keys(texts: pa.Array) -> pa.Array:
-        keys = [_keys(value.as_py(), min_chars) for value in texts]
-        hashes = np.fromiter((xxh3_64_intdigest(key) for own in keys for key in own), np.uint64)
-        held = iter(TwiceSeen(*twice_seen.value).may_hold(hashes).tolist())
-        found = [[entry for entry, hit in zip(own.items(), islice(held, len(own))) if hit] for own in keys]
+        found = []
+        for some in batched((_keys(value.as_py(), min_chars) for value in texts), _TEXTS_AT_ONCE):
+            held = iter(TwiceSeen(*twice_seen.value).may_hold(_hashes(some)).tolist())
+            for keys in some:
+                suspected = compress(keys.items(), islice(held, len(keys)))
+                found.append([(sha256(key).digest(), lines) for key, lines in suspected])
         return pa.array(found, _SUSPECTS)
 
     return F.arrow_udf(suspected_keys, "array<struct<key: binary, lines: array<int>>>")(text)

@@ -26,7 +26,8 @@ def test_the_filters_miss_no_repeat_and_suspect_few_others(spark):
     hashes = np.random.default_rng(0).integers(-(2**63), 2**63, 42_000)
     repeats, singles = hashes[:2_000], hashes[2_000:]
     rows = [(part,) for part in [*np.split(singles, 100), *np.split(repeats, 10), *np.split(repeats[::-1], 5)]]
-    twice_seen = TwiceSeen.build(table(spark, rows, "hashes array<long>", 5), 2**20)
+    lists = table(spark, rows, "hashes array<long>", 5)
+    twice_seen = TwiceSeen.build(lists, lambda some: some.flatten().to_numpy().view(np.uint64), 2**20)
     assert twice_seen.may_hold(repeats.view(np.uint64)).all()
     assert twice_seen.may_hold(singles.view(np.uint64)).mean() < 0.02
     assert twice_seen.words.nbytes < 10 * len(repeats)
