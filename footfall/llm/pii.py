@@ -27,7 +27,7 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 # By family of edges. Neighbours are free to differ, but two mentions of a word hardly ever do.
-_PRIOR_DISAGREEMENT = (0, 0, 12)
+_PRIOR_DISAGREEMENT = (0, 0, 20)
 
 _CHARS_AT_ONCE = 2**18
 _EXAMPLES_AT_ONCE = 100

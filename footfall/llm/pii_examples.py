@@ -101,7 +101,8 @@ def _values(chance: random.Random) -> dict[str, str]:
         return "".join(chance.choices(alphabet, k=chance.randint(least, most)))
 
     def proper() -> str:
-        return "".join(chance.choices(_SYLLABLES, k=chance.choice((1, 2, 2, 2, 3, 3, 4)))).title()
+        """A name of a person or a place. Its extra first letter keeps it from being an ordinary word too."""
+        return some(ascii_uppercase, 1, 1) + "".join(chance.choices(_SYLLABLES, k=chance.choice((1, 1, 2, 2, 3, 4))))
 
     first, other = chance.sample(GIVEN_NAMES, 2)
     given, surname, place, mixed = chance.choice((first, proper())), proper(), proper(), ascii_letters + digits

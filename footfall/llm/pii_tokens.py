@@ -40,8 +40,9 @@ _FOLDED = np.array([ord(unicodedata.normalize("NFD", character.lower())[0]) for
 class Nodes(NamedTuple):
     """The graph, and for each node its text's number and its range of code points there.
 
-    The families of edges join neighbours, nodes around one punctuation mark, and successive mentions
-    of similar words that lie further apart in a text.
+    The families of edges join neighbours, nodes around one punctuation mark, and the mentions of similar
+    words that lie further apart in a text. Those form a binary tree: as few edges as a chain, but a
+    message reaches a thousand mentions in twenty steps.
     """
 
     graph: Graph
@@ -118,21 +119,24 @@ def build_nodes(texts: Sequence[str], gazetteer: np.ndarray) -> Nodes:
     again = (mention[order[1:]] == mention[order[:-1]]) & (np.diff(node[order]) > 2)
     # Initials and short numbers recur by chance.
     again &= (ends - starts)[order[1:]] > np.where(tokens.first_kinds[node[order[1:]]] == _DIGIT, 5, 1)
-    edges = [(neighbours, neighbours + 1), (around_mark, around_mark + 1), (order[:-1][again], order[1:][again])]
-    graph = Graph(features, _shared_values(features, order, again), edges)
+    follows = np.concatenate([[False], again, [False]])[: len(order) + 1]
+    linked = follows[:-1] | follows[1:]
+    mentions, places = order[linked], np.arange(linked.sum())
+    first = np.maximum.accumulate(np.where(follows[:-1][linked], 0, places))
+    later = places > first
+    skips = mentions[(first + (places - first - 1) // 2)[later]], mentions[later]
+
+    edges = [(neighbours, neighbours + 1), (around_mark, around_mark + 1), skips]
+    graph = Graph(features, _shared_values(features, mentions, first), edges)
     return Nodes(graph, text_of, starts - offsets[text_of], ends - offsets[text_of])
 
 
-def _shared_values(features: np.ndarray, order: np.ndarray, again: np.ndarray) -> np.ndarray:
+def _shared_values(features: np.ndarray, mentions: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The mentions of a word share each feature they have in common, so frequency alone decides nothing."""
     values = np.ones(features.shape)
-    if again.any():
-        follows = np.concatenate([[False], again, [False]])
-        linked = follows[:-1] | follows[1:]
-        nodes, chains = order[linked], np.cumsum(~follows[:-1])[linked]
-        for template, own in zip(features, values):
-            _, alike, counts = np.unique(template[nodes] + chains, return_inverse=True, return_counts=True)
-            own[nodes] = 1 / counts[alike]
+    for template, own in zip(features, values):
+        _, alike, counts = np.unique(template[mentions] + words, return_inverse=True, return_counts=True)
+        own[mentions] = 1 / counts[alike]
     return values
 
 

@@ -22,10 +22,7 @@ _TRAINING_SWEEPS = 12
 
 
 class Graph(NamedTuple):
-    """Hashed ``features`` and their ``values``, one column per node, and for each family of ``edges`` their two ends.
-
-    Within a family, a node is the first end of one edge at most, and the second end of one at most.
-    """
+    """Hashed ``features`` and their ``values``, a column per node, and the two ends of each family of ``edges``."""
 
     features: np.ndarray
     values: np.ndarray
@@ -74,7 +71,7 @@ class SkipChain:
                 values -= rate * (1 - step / steps) * mean / np.sqrt(square + 0.1)
         return model
 
-    def labels(self, graph: Graph, max_sweeps: int = 200) -> np.ndarray:
+    def labels(self, graph: Graph, max_sweeps: int = 60) -> np.ndarray:
         """The label of each node with the highest belief."""
         return self._propagate(self._indexed(graph), max_sweeps)[0].argmax(axis=1)
 
@@ -97,10 +94,12 @@ class SkipChain:
                 for way, table in enumerate((potential, potential.T)):
                     active = np.flatnonzero(senders[ends[way]])
                     source, target = ends[way][active], ends[1 - way][active]
-                    message = np.log(_odds(beliefs[source] - sent[1 - way, active]) @ table)
-                    change = message - message[:, :1] - sent[way, active]
-                    sent[way, active] += change
-                    beliefs[target] += change
+                    message = np.log(_odds(beliefs.take(source, 0) - sent[1 - way].take(active, 0)) @ table)
+                    message = message - message[:, :1]
+                    change = message - sent[way].take(active, 0)
+                    sent[way, active] = message
+                    for belief, own in zip(beliefs.T[1:], change.T[1:]):
+                        np.add.at(belief, target, own)
                     moved[target[np.abs(change) @ np.ones(len(table)) > _TOLERANCE]] = True
             if not moved.any():
                 break

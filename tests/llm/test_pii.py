@@ -73,8 +73,8 @@ def test_skip_edges_carry_a_cue_to_distant_and_similar_mentions():
 
 
 def test_frequency_alone_decides_nothing_and_texts_do_not_affect_each_other():
-    found = default_tagger().spans(["Mr. Okonkwo came. " + "Okonkwo left the room. " * 30, "we like Okonkwo a lot. " * 99])
-    assert list(map(len, found)) == [31, 0]
+    texts = ["Okonkwo left the room. " * 3_000 + "Then came Mr. Okonkwo again.", "we like Okonkwo a lot. " * 3_000]
+    assert list(map(len, default_tagger().spans(texts))) == [3_001, 0]
 
 
 def test_accuracy_on_held_out_examples():
