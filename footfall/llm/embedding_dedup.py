@@ -9,6 +9,10 @@ Counting takes time in the square of the vectors that meet. A large label is the
 by the signs of further projections, several times over so that the recall holds. A cell that is
 still crowded is cut into blocks, and a task holds two of them. Tasks return counts and spanning
 links, never pairs.
+
+No division parts a crowd of near copies. So the *core* of a label's largest crowd, the vectors within
+half the threshold angle of its centre, is known to link by the triangle inequality, and is compared
+only with the vectors outside it.
 """
 
 from __future__ import annotations
@@ -16,12 +20,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
-from math import acos, ceil, comb, erf, log, pi, sqrt
+from math import acos, ceil, comb, cos, erf, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from footfall.llm.components import stars, with_components
@@ -34,6 +38,7 @@ from footfall.session import materialize
 _WINDOW = 2.0
 _QUERIES_AT_ONCE = 128
 _MAX_CELL_BITS = 48
+_ROW_BYTES = 64
 
 
 def collisions_needed(projections: int, miss: float) -> int:
@@ -70,16 +75,21 @@ class CollisionSearch:
 
     def cells(self, vectors: pa.Array) -> pa.Array:
         """The cell of each vector in every table."""
-        lengths = pc.list_value_length(vectors).to_numpy()
-        cells = np.zeros((len(vectors), self.tables), np.int64)
-        for length in np.unique(lengths):
-            units = _unit_rows(vectors.filter(lengths == length))
-            signs = units @ self._lines(length)[self.projections :].T > 0
-            cells[lengths == length] = signs.reshape(len(units), self.tables, self.cell_bits) @ (
-                1 << np.arange(self.cell_bits)
-            )
+        cells, powers = np.zeros((len(vectors), self.tables), np.int64), 1 << np.arange(self.cell_bits)
+        for some in _by_length(vectors):
+            units = _unit_rows(vectors.filter(some))
+            signs = units @ self._lines(units.shape[1])[self.projections :].T > 0
+            cells[some] = signs.reshape(len(units), self.tables, self.cell_bits) @ powers
         return pa.array(list(cells), pa.list_(pa.int64()))
 
+    def in_core(self, vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        """Which vectors have a centre, and lie so close to it that any two of them link."""
+        inside = np.zeros(len(vectors), bool)
+        for some in _by_length(centres):
+            cosines = (_unit_rows(vectors.filter(some)) * _unit_rows(centres.filter(some))).sum(axis=1)
+            inside[some] = cosines > cos(acos(self.min_cosine) / 2) + 1e-12
+        return pa.array(inside)
+
     def link_blocks(self, tile: pa.Table) -> pa.Table:
         """Per vector of two blocks, or of one block with itself: the rows it links with there, and its star."""
         node, copies, block = (tile[name].to_numpy() for name in ("node", "copies", "block"))
@@ -133,6 +143,12 @@ class CollisionSearch:
             yield left[near[0]], right[near[1]]
 
 
+def _by_length(vectors: pa.Array) -> Iterator[np.ndarray]:
+    """A mask for each length that the vectors have. NULL has none."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    return (lengths == length for length in np.unique(lengths) if length)
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
 
@@ -198,7 +214,7 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _link(distinct: DataFrame, search: CollisionSearch, block_size: int) -> DataFrame:
-    """Send each vector to its cells, and there to every pair of blocks that its own block is in."""
+    """Rows of ``node``, its ``parent`` in some star, and a part of its number of ``links``."""
 
     def cells_of(vectors: pa.Array) -> pa.Array:
         return search.cells(vectors)
@@ -206,23 +222,61 @@ def _link(distinct: DataFrame, search: CollisionSearch, block_size: int) -> Data
     def link_blocks(tile: pa.Table) -> pa.Table:
         return search.link_blocks(tile)
 
-    routed = (
-        distinct.withColumn("cells", F.arrow_udf(cells_of, "array<long>")("vector"))
-        .select("*", F.posexplode_outer("cells").alias("table", "signs"))
-        .withColumn("cell", F.struct("label", F.size("vector").alias("length"), "table", "signs"))
+    family = F.struct("label", F.size("vector").alias("length"))
+    vectors = distinct.withColumns({"family": family, "cells": F.arrow_udf(cells_of, "array<long>")("vector")})
+    vectors = materialize(_with_core(vectors, search, block_size))
+    compared = _tiles(_in_cells(vectors), block_size).applyInArrow(link_blocks, "node long, parent long, links long")
+
+    members = vectors.where("is_core").select("family", "node", "copies")
+    cores = members.groupBy(F.col("family").alias("key")).agg(F.min("node").alias("hub"), F.sum("copies").alias("rows"))
+    in_cores = lookup(members, F.col("family"), cores, "core", F.col("node"))
+    return compared.union(in_cores.select("node", "core.hub", F.col("core.rows") - F.col("copies")))
+
+
+def _in_cells(vectors: DataFrame) -> DataFrame:
+    routed = vectors.select("*", F.posexplode_outer("cells").alias("table", "signs"))
+    return routed.withColumn("cell", F.struct("family", "table", "signs"))
+
+
+def _with_core(vectors: DataFrame, search: CollisionSearch, block_size: int) -> DataFrame:
+    """Add ``is_core``. The centre is the mean of a label's largest cell, if crowded. No link depends on where it is."""
+
+    def in_core(own: pa.Array, centres: pa.Array) -> pa.Array:
+        return search.in_core(own, centres)
+
+    routed, cell = _in_cells(vectors), F.xxhash64("cell")
+    crowded = routed.groupBy("family", cell.alias("key")).count().where(F.col("count") > block_size)
+    largest = materialize(crowded.groupBy("family").agg(F.max(F.struct("count", "key"))["key"].alias("key")))
+    size = largest.agg(F.sum(F.octet_length(F.to_json("family")) + 8 * F.col("family.length") + _ROW_BYTES)).first()[0]
+    if size is None:
+        return vectors.withColumn("is_core", F.lit(False))
+    scale = F.greatest(F.array_max("vector"), -F.array_min("vector")).alias("scale")
+    centres = (
+        lookup(routed, cell, largest, "largest", F.col("node"), size)
+        .where(F.col("largest").isNotNull())
+        .select("family", scale, "vector")
+        .select("family", "scale", F.posexplode("vector"))
+        .groupBy("family", "pos")
+        .agg(F.avg(F.col("col") / F.col("scale")).alias("mean"))
+        .groupBy(F.col("family").alias("key"))
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+        .where(_has_direction(F.col("centre")))
     )
-    crowded = materialize(
-        routed.groupBy(F.xxhash64("cell").alias("key"))
-        .agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    blocks = F.coalesce("crowd.blocks", F.lit(1))
+    centred = lookup(vectors, F.col("family"), materialize(centres), "crowd", F.col("node"), size)
+    return centred.withColumn("is_core", F.arrow_udf(in_core, "boolean")("vector", "crowd.centre")).drop("crowd")
+
+
+def _tiles(routed: DataFrame, block_size: int) -> GroupedData:
+    """Every pair of blocks of a cell, except those of two blocks of the core. These are numbered after the rest."""
+    is_core, cell = F.col("is_core"), F.xxhash64("cell")
+    counts = (F.greatest(F.ceil(F.count_if(side) / block_size), F.lit(1)) for side in (~is_core, is_core))
+    crowded = materialize(routed.groupBy(cell).agg(*counts).toDF("key", "rest", "core").where("rest + core > 2"))
+    rest, core = (F.coalesce(f"crowd.{side}", F.lit(1)) for side in ("rest", "core"))
     return (
-        lookup(routed, F.xxhash64("cell"), crowded, "crowd", F.col("node"), 64 * crowded.count())
-        .withColumn("block", hash_slot(blocks, "key"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup(routed, cell, crowded, "crowd", F.col("node"), _ROW_BYTES * crowded.count())
+        .withColumn("block", F.when(is_core, rest + hash_slot(core, "key")).otherwise(hash_slot(rest, "key")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_core, rest).otherwise(rest + core) - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .select("cell", "low", "high", "table", "block", "node", "copies", "cells", "vector")
         .groupBy("cell", "low", "high")
-        .applyInArrow(link_blocks, "node long, parent long, links long")
     )

@@ -47,7 +47,7 @@ def test_links_and_components_are_those_of_all_pairs(spark, block_size):
     chance = np.random.default_rng(1)
     base = unit(chance.standard_normal((120, 24)))
     near = turned(base, 0.9805, chance)
-    crowd = turned(base[[0] * 80], 0.99, chance)
+    crowd = np.vstack([turned(base[[0] * 50], cosine, chance) for cosine in (0.99, 0.9951, 0.999)])
     vectors = np.vstack([base, near, turned(near, 0.985, chance), turned(base, 0.9795, chance), crowd, base[[0] * 40]])
     labels = (chance.random(len(vectors)) < 0.1).astype(int)
     rows = [(number, (1 + number % 2) * vector, label) for number, (vector, label) in enumerate(zip(vectors, labels))]
@@ -59,6 +59,16 @@ def test_links_and_components_are_those_of_all_pairs(spark, block_size):
     assert rows_of(embedding_groups(table(spark, rows, EMBEDDINGS), block_size=block_size)) == wanted
 
 
+def test_a_tight_crowd_is_linked_without_comparing_its_blocks(spark):
+    chance = np.random.default_rng(2)
+    crowd = turned(unit(chance.standard_normal((1, 16)))[[0] * 6_000], 0.9999, chance)
+    vectors = [*crowd, crowd[0], *turned(crowd[:1], 0.99, chance), -crowd[0]]
+    rows = [(number, vector, 0) for number, vector in enumerate(vectors)]
+    # Block against block, this would take some 50,000 tiles.
+    found = embedding_groups(table(spark, rows, EMBEDDINGS), block_size=64)
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 6_001, 6_002), (6_002, 0, 1)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
     rows = [(100 + number, vector, 0) for number, vector in enumerate(unusable)]
