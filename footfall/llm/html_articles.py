@@ -90,8 +90,8 @@ def _weigh(term: Term, evidence: Iterator[Evidence], hashes: list[int], parent:
     if term.name == TEXT:
         seen = next(evidence)
         # Articles can share a line by chance, and subheadings by design.
-        trusted = len(seen.witnesses) >= (MAX_WITNESSES if in_article else 2) and not (in_article and parent in HEADINGS)
-        template = set(seen.constants) if trusted else ()
+        is_proven = len(seen.witnesses) >= (MAX_WITNESSES if in_article else 2)
+        template = set(seen.constants) if is_proven and not (in_article and parent in HEADINGS) else ()
         blocks = [block for block in term.slot if hashes[block] not in template]
         share = len(blocks) / len(term.slot) / seen.pages
         prose, links = (seen.chars - seen.link_chars) * share, seen.link_chars * share

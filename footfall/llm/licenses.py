@@ -133,7 +133,7 @@ def scan_licenses(
     phrases: Mapping[str, str] = BASE_PHRASES,
     text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` with ``n_words``, ``mentions`` (of ``phrases``), ``detections`` (by ``rules``), ``labels`` and ``score``.
+    """``docs`` with ``n_words``, ``mentions`` of ``phrases``, ``detections`` by ``rules``, ``labels`` and ``score``.
 
     Words are runs of ASCII letters and digits and of all characters beyond ASCII. Mentions and
     detections have a ``label``, the number of their first ``word`` from 0, ``start`` and ``end`` in code

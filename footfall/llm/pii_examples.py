@@ -53,8 +53,8 @@ _HARMLESS = """
     ~ {number} {Word} ~ | ~ {long_number} ~ | {long_number} {Word} ~ | ~ commit {hash} ~ | ~ {hash} | ~ "{Word}" ~
     {Word}: {Word} ~ | ~ title = "{Word}" ~ | {Word} {email} ~ | ~ {phone} {Word} ~ | ~ {email} {Word} ~
     ~ order {code} ~ | ~ by {Word} ~ | ~ is {Word} ~ | ~ at {Word} {Word} | {first} ~ | ~ {word} {Word} {word} ~
-    ~ {mark} {long_number} {mark} ~ | ~{mark} {Word}{mark} ~ | ~ ({number}) {number}-{number} ~ | St ~ | ~ {mark} {number} ~
-    {WORD} ~ | ~ {WORD} ~ | {acronym} ~ | {acronym} | ~ {acronym} ~
+    ~ {mark} {long_number} {mark} ~ | ~{mark} {Word}{mark} ~ | ~ ({number}) {number}-{number} ~ | St ~
+    ~ {mark} {number} ~ | {WORD} ~ | ~ {WORD} ~ | {acronym} ~ | {acronym} | ~ {acronym} ~
 """
 _KIND_OF = {
     **dict.fromkeys(("name", "known", "given", "surname", "SURNAME"), "name"),
@@ -145,7 +145,8 @@ def _write(sentences: list[str], chance: random.Random) -> tuple[str, list[Span]
         for place, part in enumerate(filter(None, re.split(r"(~|{\w+})", sentence))):
             field = part[1:-1] if part.startswith("{") else None
             if part == "~":
-                words = [chance.choice((_word(chance), chance.choice(_PLAIN_WORDS))) for _ in range(chance.randint(1, 4))]
+                length = chance.randint(1, 4)
+                words = [chance.choice((_word(chance), chance.choice(_PLAIN_WORDS))) for _ in range(length)]
                 part = " ".join(words) if place and not text.endswith("\n") else " ".join(words).capitalize()
             elif field:
                 part = cases[field](_word(chance)) if field in cases else values[field]

@@ -55,7 +55,8 @@ class SkipChain:
         ``disagreement`` is, for each family, the prior cost of different labels at the ends of an edge.
         Only features that several batches share are learnt, so that the model does not memorise values.
         """
-        seen, counts = np.unique(np.concatenate([np.unique(graph.features) for graph, _ in batches]), return_counts=True)
+        by_batch = np.concatenate([np.unique(graph.features) for graph, _ in batches])
+        seen, counts = np.unique(by_batch, return_counts=True)
         features = np.insert(seen[counts >= min(_MIN_BATCHES, (len(batches) + 1) // 2)], 0, 0)
         priors = np.zeros((len(features), n_labels)), np.multiply.outer(disagreement, np.eye(n_labels) - 1)
         model = cls(features, *map(np.copy, priors))

@@ -15,7 +15,8 @@ SCANNER = Scanner(standard_rules(), BASE_PHRASES)
 
 
 def plain_findings(text: str | None) -> tuple:
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
     places = {
         start: label
         for phrase, label in BASE_PHRASES.items()
@@ -44,7 +45,8 @@ def test_detections(text, labels):
 
 
 def test_containment_beats_priority_and_priority_settles_the_rest():
-    rules = [Rule(label, ("c",), pattern, 1.0) for label, pattern in [("inner", "b"), ("high", "c d"), ("low", "a b c")]]
+    patterns = {"inner": "b", "high": "c d", "low": "a b c"}
+    rules = [Rule(label, ("c",), pattern, 1.0) for label, pattern in patterns.items()]
     assert [place[0] for place in Scanner(rules, {}).scan(b"a b c . a b c d . b")[2]] == ["low", "high", "inner"]
 
 
@@ -61,7 +63,8 @@ def test_the_stored_documents(spark, data_dir):
     found = rows_of(license_findings(spark, str(data_dir / "sf0.01")))
     wanted = sorted((row["doc_id"], *plain_findings(row["text"])) for row in stored(data_dir / "sf0.01", "documents"))
     assert [row[:6] for row in found] == wanted
-    assert all(set(base.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1 for *_, base, labels, score in found)
+    for *_, base, labels, score in found:
+        assert set(base.split(",")) <= {"", *labels.split(",")} and 0 <= score <= 1
 
 
 def test_odd_rows(spark):

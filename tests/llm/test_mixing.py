@@ -72,7 +72,7 @@ def test_a_smaller_mix_is_part_of_a_larger_one_in_any_partitioning(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, "a b", None, "few"), (1, "a b", None, "few"), (None, "c\x0bd\u00a0e", None, "few"), (2, None, None, "few")]
+    rows = [(*row, None, "few") for row in [(1, "a b"), (1, "a b"), (None, "c\x0bd\u00a0e"), (2, None)]]
     docs = with_clashes(documents(spark, [*rows, (3, "w " * 300_000, None, "long"), (4, "", None, None)]))
     mixed = mix_sources(docs, (5, 2, 1))
     assert_passes_through(mixed, docs, "size", "source_size", "target", "copies", "taken")

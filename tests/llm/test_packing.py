@@ -54,7 +54,8 @@ def test_each_piece_goes_to_the_tightest_compatible_bin(pieces, max_sources, riv
 def test_the_stored_documents_are_packed_tightly(spark, data_dir):
     rows = packed_sequences(spark, str(data_dir / "sf0.01")).collect()
     placed = sum((Counter({row.doc_id: row.n_tokens}) for row in rows), Counter())
-    assert placed == {row["doc_id"]: len(row["text"].encode().split()) for row in stored(data_dir / "sf0.01", "documents")}
+    given = stored(data_dir / "sf0.01", "documents")
+    assert placed == {row["doc_id"]: len(row["text"].encode().split()) for row in given}
     assert placed.total() / (2048 * assert_sound(rows, PackingRules())) > 0.97
 
 

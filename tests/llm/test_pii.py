@@ -23,7 +23,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-_PIECES = ["a", "é", "_", "@", "@b.c", ".", " ", "-", "+", "(", "1", "0255", ".256", "1.2.3", "4111 1111 1111 1111", "55501"]
+_PIECES = [*"aé_@. -+(1", "@b.c", "0255", ".256", "1.2.3", "4111 1111 1111 1111", "55501"]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:

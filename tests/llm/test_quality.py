@@ -65,7 +65,8 @@ def test_the_stored_documents_agree_with_their_labels(spark, data_dir):
     judged = [(found[row["doc_id"]], row["quality"]) for row in stored(folder, "labels")]
     assert not any(row.kept for row, _ in judged if row.base_failed)
     for quality in (0, 1):
-        assert np.mean([row.kept == quality for row, label in judged if label == quality and not row.base_failed]) > 0.97
+        agreed = [row.kept == quality for row, label in judged if label == quality and not row.base_failed]
+        assert np.mean(agreed) > 0.97
 
 
 def test_a_text_is_judged_by_its_own_group_or_else_by_a_larger_one(spark):

@@ -36,7 +36,7 @@ def test_the_longest_rule_wins_and_the_model_judges_the_rest(spark):
 def test_the_starter_model_on_held_out_urls(spark, tmp_path):
     bad = "grand-casino poker-bets pills-direct xxx-cams porn-hd popup-tracker spam-links warez-torrent viagra4u"
     good = "town-hall cookbook physics-notes zeitung jardinage bird-watching opera xqzvt free-maps"
-    rows = [(number, f"https://www.{name}.example.org/it/{number}") for number, name in enumerate(f"{bad} {good}".split())]
+    rows = [(n, f"https://www.{name}.example.org/it/{n}") for n, name in enumerate(f"{bad} {good}".split())]
     table(spark, [*rows, (99, None)], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     judged = url_verdicts(spark, str(tmp_path))
     assert not any(step in plan_text(judged) for step in ("Python", "Exchange", "UDF"))
