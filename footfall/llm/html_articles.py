@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import inf
 
 from footfall.llm.html_tokens import HEADINGS, TEXT
 from footfall.llm.wrappers import MAX_WITNESSES, Evidence, Term
@@ -78,11 +79,20 @@ class _Part:
 def article_blocks(page: Term, evidence: list[Evidence], hashes: list[int]) -> list[int]:
     """The numbers of the article's blocks, given the evidence for each slot of ``page`` and the hash of each block."""
     (whole,) = _weigh(page, iter(evidence), hashes, parent="", in_article=False)
-    part, headline = _without_furniture(whole, whole.prose, in_article=False), []
+    part, opening = _without_furniture(whole, whole.prose, in_article=False), []
     while not part.is_article and (inner := _main_child(part)):
-        earlier = [block for block in part.headline if block < min(inner.blocks)]
-        part, headline = inner, [] if inner.headline else earlier[-1:] or headline
-    return sorted(headline + part.blocks)
+        start = min(inner.blocks)
+        before = [block for block in part.blocks if block < start]
+        opening = [] if inner.headline else opening + (before if opening else _from_title(part, before))
+        part = inner
+    return sorted(opening + part.blocks)
+
+
+def _from_title(part: _Part, blocks: list[int]) -> list[int]:
+    """Some ``blocks`` of ``part`` from the last title among them on, such as a headline and its lead."""
+    titles = part.headline or [block for child in part.children if child.tag in HEADINGS for block in child.blocks]
+    first = max(set(titles).intersection(blocks), default=inf)
+    return [block for block in blocks if block >= first]
 
 
 def _weigh(term: Term, evidence: Iterator[Evidence], hashes: list[int], parent: str, in_article: bool) -> list[_Part]:
@@ -146,7 +156,7 @@ def _is_menu(part: _Part, in_article: bool) -> bool:
 def _main_child(part: _Part) -> _Part | None:
     """The container in ``part`` that holds the article, or None if the article is spread over ``part`` itself."""
     containers = [child for child in part.children if child.tag in _CONTAINERS or child.marked]
-    best = max(containers, key=lambda child: child.score, default=None)
+    best = max(containers, key=lambda child: (bool(child.marked and child.headline), child.score), default=None)
     if best is None or best.marked and best.headline:
         return best
     rest = part.prose - best.prose
