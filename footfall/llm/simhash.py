@@ -13,7 +13,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -137,16 +137,20 @@ def drop_near_duplicates(
     keepers = (
         grouped.where(F.col("id").eqNullSafe(F.col("component_id")))
         .groupBy("root")
-        .agg(F.struct(F.min("id").alias("id"), F.min("text_hash").alias("text_hash")).alias(key))
+        .agg(_row_key(F.min("id"), F.min("text_hash")).alias(key))
     )
-    keyed = docs.withColumn(key, F.struct(column(id_col).alias("id"), F.xxhash64(utf8(text_col)).alias("text_hash")))
-    repeats = Window.partitionBy(key).orderBy(
-        *(column(name).cast("string") for name in docs.columns if name != text_col)
-    )
-    kept = keyed.join(keepers, key, "left_semi").withColumn(place, F.row_number().over(repeats))
+    keyed = docs.withColumn(key, _row_key(column(id_col), F.xxhash64(utf8(text_col))))
+    others = (column(name).cast("string") for name in docs.columns if name != text_col)
+    among_repeats = F.row_number().over(Window.partitionBy(key).orderBy(*others))
+    kept = keyed.join(keepers.select(key), key).withColumn(place, among_repeats)
     return kept.where(F.col(place) == 1).drop(key, place)
 
 
+def _row_key(doc_id: Column, text_hash: Column) -> Column:
+    """A text and not a struct: that would be cast for the join, and the window would shuffle the rows again."""
+    return F.concat_ws(":", text_hash.cast("string"), doc_id.cast("string"))
+
+
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive")
