@@ -175,7 +175,7 @@ class EventTimeJob(ClockedJob):
 
 @dataclass(kw_only=True)
 class ActiveUsersJob(EventTimeJob):
-    """Counts exact distinct users and events per gender branch in sliding windows."""
+    """Counts exact distinct users and events per gender branch in sliding windows. ``slide`` should divide a week."""
 
     name = "active_users"
     schema = "window_start timestamp_ntz, gender_side string, users bigint, events bigint"

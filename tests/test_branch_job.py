@@ -117,3 +117,13 @@ def test_published_lines_can_be_split(spark, tmp_path, checkpoint, destination):
     landed = destination.tables.read_stacked()
     assert values_of(landed.where("table_name = 'female-topic'"), "total_price") == ["12345", "12345"]
     assert len(set(values_of(landed, "message_id"))) == 4
+
+
+def test_file_and_line_identify_a_record_however_long_the_file(spark, tmp_path, checkpoint):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "log").write_text("first" + "\n" * 2**22 + "last")
+    found, lines = [], JsonLinesSource(str(tmp_path / "lines")).stream(spark)
+    writer = lines.writeStream.foreachBatch(lambda batch, _: found.extend(batch.collect()))
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    assert [(row.offset_no, row.msg_value) for row in sorted(found)] == [(0, "first"), (2**22, "last")]
+    assert all(row.file.endswith("/lines/log") for row in found)
