@@ -2,8 +2,11 @@
 
 Equal fingerprints count once. The others go to buckets by the pigeonhole principle: two fingerprints
 that differ in few bits agree on some whole blocks of bits. Each bucket becomes a BK-tree, and the
-trees are bundled into shards of bounded size. A crowded bucket is split over several shards, and
-each of them is sent to all the probes of that bucket. The search is exact.
+trees are bundled into shards of bounded size.
+
+A crowded bucket is split over several shards. Searching each of them by itself already connects most
+of a crowd of near copies. That largest component, the *core*, needs no further link within itself, so
+only the trees of the other fingerprints are sent to all the probes of the bucket. The search is exact.
 """
 
 from collections.abc import Iterator
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from footfall.llm.bk_trees import Forest
-from footfall.llm.components import LINKS, star_batch, with_components
+from footfall.llm.components import LINKS, roots, star_batch, with_components
 from footfall.llm.frames import column
 from footfall.llm.texts import each_text, utf8
 from footfall.operators.frames import free_name, hash_slot
@@ -61,31 +64,62 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 4, shard_size
     """Links that connect the same values of the column ``node`` as all pairs within ``max_distance`` bits would."""
     if not 0 <= max_distance < _BITS:
         raise ValueError(f"max_distance must be from 0 to {_BITS - 1}")
-    shards = materialize(_shards(materialize(fingerprints.select("node").distinct()), max_distance, shard_size))
-    trees = shards.mapInArrow(_grow, "cell long, shard long, roots array<long>, nodes array<long>, edges array<long>")
-    probes = shards.withColumn("shard", F.explode(F.sequence(F.lit(0), "shard")))
-    # A left join can broadcast only the trees. Spark does so while their measured size is within its
-    # threshold, and beyond that copies each tree to its probes from executor to executor.
-    return probes.join(trees, ["cell", "shard"], "left").mapInArrow(partial(_search, radius=max_distance), LINKS)
-
-
-def _shards(distinct: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
-    """Fingerprints with their buckets, about ``shard_size`` to a row at most. A cell holds whole buckets."""
+    distinct = materialize(fingerprints.select("node").distinct())
     total = distinct.count()
     masks = bucket_masks(total, max_distance)
     cells = max(1, ceil(2 * total * len(masks) / shard_size))
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("node").bitwiseAND(mask)) for mask in masks))
     routed = distinct.withColumn("bucket", F.explode(buckets)).withColumn("cell", F.pmod("bucket", cells))
-    sizes = routed.groupBy(F.col("cell").alias("key")).agg(F.ceil(F.count("*") / shard_size).alias("shards"))
-    crowded = sizes.where(F.col("shards") > 1)
-    return (
+
+    shards = _shards(routed.withColumn("is_core", F.lit(False)), cells, shard_size)
+    within = _probe(shards, shards, max_distance)
+    crowded = shards.where(F.col("rest") > 1)
+    if crowded.isEmpty():
+        return within
+
+    within = materialize(within)
+    shards = _shards(_with_core(crowded, within, cells), cells, shard_size)
+    probes = shards.withColumn("shard", F.explode(F.sequence(F.lit(0), F.least("shard", F.col("rest") - 1))))
+    return within.union(_probe(probes, shards.where(F.col("shard") < F.col("rest")), max_distance))
+
+
+def _shards(routed: DataFrame, cells: int, shard_size: int) -> DataFrame:
+    """Fingerprints with their buckets, about ``shard_size`` to a row at most.
+
+    A cell holds whole buckets. Its first ``rest`` shards lie outside the core, and the later ones within.
+    """
+    is_core = F.col("is_core")
+    counts = (F.greatest(F.ceil(F.count_if(side) / shard_size), F.lit(1)) for side in (~is_core, is_core))
+    crowded = routed.groupBy("cell").agg(*counts).toDF("key", "rest", "core").where("rest + core > 2")
+    rest, core = (F.coalesce(f"crowd.{side}", F.lit(1)) for side in ("rest", "core"))
+    shard = F.when(is_core, rest + hash_slot(core, "node")).otherwise(hash_slot(rest, "bucket", "node"))
+    return materialize(
         lookup(routed, F.col("cell"), crowded, "crowd", F.col("node"), cells * _CELL_ENTRY_BYTES)
-        .groupBy("cell", hash_slot(F.coalesce("crowd.shards", F.lit(1)), "node").alias("shard"))
+        .groupBy("cell", rest.alias("rest"), shard.alias("shard"))
         .agg(F.collect_list(F.struct("bucket", "node")).alias("members"))
-        .select("cell", "shard", F.col("members.bucket").alias("buckets"), F.col("members.node").alias("members"))
+        .withColumns({"buckets": F.col("members.bucket"), "members": F.col("members.node")})
     )
 
 
+def _with_core(shards: DataFrame, links: DataFrame, cells: int) -> DataFrame:
+    """The members of ``shards``, with ``is_core`` for those in their cell's largest component under ``links``."""
+    members = shards.select("cell", F.inline(F.arrays_zip("buckets", "members"))).toDF("cell", "bucket", "node")
+    found = members.join(roots(links).withColumnRenamed("key", "node"), "node", "left")
+    rooted = materialize(found.withColumn("root", F.coalesce("root", "node")))
+    sizes = rooted.groupBy(F.col("cell").alias("key"), "root").count()
+    cores = sizes.groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    marked = lookup(rooted, F.col("cell"), cores, "core", F.col("node"), cells * _CELL_ENTRY_BYTES)
+    return marked.select("cell", "bucket", "node", (F.col("root") == F.col("core.largest")).alias("is_core"))
+
+
+def _probe(probes: DataFrame, shards: DataFrame, radius: int) -> DataFrame:
+    """The links from each row of ``probes`` into the trees of the one of ``shards`` that it names."""
+    trees = shards.mapInArrow(_grow, "cell long, shard long, roots array<long>, nodes array<long>, edges array<long>")
+    # A left join can broadcast only the trees. Spark does so while their measured size is within its
+    # threshold, and beyond that copies each tree to its probes from executor to executor.
+    return probes.join(trees, ["cell", "shard"], "left").mapInArrow(partial(_search, radius=radius), LINKS)
+
+
 def _arrays(batch: pa.RecordBatch, row: int, *names: str) -> list[np.ndarray]:
     return [batch[name][row].values.to_numpy() for name in names]
 
@@ -99,7 +133,7 @@ def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in range(len(batch)):
+        for row in np.flatnonzero(batch["roots"].is_valid()):
             forest = Forest(*_arrays(batch, row, *Forest._fields))
             yield star_batch(forest.search(*_arrays(batch, row, "buckets", "members"), radius))
 
