@@ -6,15 +6,24 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.frames import hash_slot
+from footfall.operators.joins import lookup
 from footfall.session import materialize, new_workspace
 from footfall.sinks.parquet import VersionedTable
 
 _SWEEPS = 8
+_HUB_ENTRY_BYTES = 64
 # Around a loop, contraction squares a weight again and again. Below this it no longer changes a double.
 _NEGLIGIBLE_WEIGHT = 1e-30
 
 
-def solve(nodes: DataFrame, weights: DataFrame, tolerance: float = 1e-11, max_cycles: int | None = None) -> DataFrame:
+def solve(
+    nodes: DataFrame,
+    weights: DataFrame,
+    tolerance: float = 1e-11,
+    max_cycles: int | None = None,
+    part_size: int = 1_000_000,
+) -> DataFrame:
     """``node`` and ``value`` such that a node's value is its ``constant`` plus the weighted values flowing into it.
 
     ``nodes`` has ``node`` and ``constant``; ``weights`` has ``source``, ``target`` and ``weight``, and
@@ -22,21 +31,31 @@ def solve(nodes: DataFrame, weights: DataFrame, tolerance: float = 1e-11, max_cy
     few sweeps the iterates are blended with the mix that leaves the least residual (reduced rank
     extrapolation, Eddy 1979), which needs only their small Gram matrix. Ends when a sweep changes
     no value by more than ``tolerance``, relative to values above 1, or fails after ``max_cycles`` if
-    that is given. Where values do not fade along a path, call ``contract_chains`` first.
+    that is given. Where values do not fade along a path, call ``contract_chains`` first. A source
+    with more than ``part_size`` weights is shared by several tasks.
     """
     own_links = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "double(constant) AS constant")
-    links = materialize(own_links.unionByName(weights, allowMissingColumns=True))
-    estimate = links.where("constant IS NOT NULL").selectExpr("source AS node", "constant AS x0")
+    links = split_hubs(own_links.unionByName(weights, allowMissingColumns=True), part_size)
+    estimate = links.where("constant IS NOT NULL").selectExpr("source AS node", "parts", "constant AS x0")
     for _ in count() if max_cycles is None else range(max_cycles):
         iterates = materialize(_sweep(estimate, links))
         change, gram = _residuals(iterates)
         if change <= tolerance:
             return iterates.selectExpr("node", f"x{_SWEEPS} AS value")
         blend = " + ".join(f"{share!r}D * x{sweep + 1}" for sweep, share in enumerate(_best_mix(gram).tolist()))
-        estimate = iterates.selectExpr("node", f"{blend} AS x0")
+        estimate = iterates.selectExpr("node", "parts", f"{blend} AS x0")
     raise ArithmeticError(f"no fixed point after {max_cycles * _SWEEPS} sweeps")
 
 
+def split_hubs(links: DataFrame, part_size: int) -> DataFrame:
+    """Deal each ``source``'s links to ``parts`` of about ``part_size``, and give every link its ``part``."""
+    links, source = materialize(links), F.xxhash64("source")
+    hubs = links.groupBy(source.alias("key")).agg(F.ceil(F.count("*") / part_size).alias("parts")).where("parts > 1")
+    found = lookup(links, source, hubs, "hub", F.col("target"), links.count() // part_size * _HUB_ENTRY_BYTES)
+    parts = F.coalesce("hub.parts", F.lit(1))
+    return materialize(found.withColumns({"parts": parts, "part": hash_slot(parts, "target")}).drop("hub"))
+
+
 def contract_chains(nodes: DataFrame, weights: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The same equations for ``solve``, but without long chains, along which a sweep advances only one node.
 
@@ -51,7 +70,7 @@ def contract_chains(nodes: DataFrame, weights: DataFrame) -> tuple[DataFrame, Da
     while True:
         current = terms.read()
         simple = (
-            current.groupBy(F.col("target").alias("link"))
+            current.groupBy(F.col("target").alias("key"))
             .agg(
                 F.count(source).alias("sources"),
                 F.max(source).alias("origin"),
@@ -60,17 +79,17 @@ def contract_chains(nodes: DataFrame, weights: DataFrame) -> tuple[DataFrame, Da
             )
             .where(F.col("sources") <= 1)
         )
-        if simple.select(F.col("origin").alias("link")).distinct().join(simple, "link", "semi").isEmpty():
+        if simple.select(F.col("origin").alias("key")).distinct().join(simple, "key", "semi").isEmpty():
             break
-        onward = F.when(F.abs(weight * F.col("factor")) > _NEGLIGIBLE_WEIGHT, weight * F.col("factor"))
+        product = weight * F.col("equation.factor")
+        onward = F.when(F.abs(product) > _NEGLIGIBLE_WEIGHT, product)
         replaced = F.array(
-            F.struct(F.lit(None).alias("source"), (weight * F.col("offset")).alias("weight")),
-            F.struct(F.col("origin").alias("source"), onward.alias("weight")),
+            F.struct(F.lit(None).alias("source"), (weight * F.col("equation.offset")).alias("weight")),
+            F.struct(F.col("equation.origin").alias("source"), onward.alias("weight")),
         )
-        kept = F.when(F.col("link").isNull(), F.array(F.struct(source, weight)))
+        kept = F.when(F.col("equation").isNull(), F.array(F.struct(source, weight)))
         terms.replace(
-            current.where(source.isNotNull())
-            .join(simple, source == F.col("link"), "left")
+            lookup(current.where(source.isNotNull()), source, simple, "equation", F.col("target"))
             .select("target", F.inline(kept.otherwise(replaced)))
             .unionByName(current.where(source.isNull()))
             .where(weight.isNotNull())
@@ -84,9 +103,11 @@ def contract_chains(nodes: DataFrame, weights: DataFrame) -> tuple[DataFrame, Da
 def _sweep(estimate: DataFrame, links: DataFrame) -> DataFrame:
     """Apply the map repeatedly, keeping iterate ``i`` as column ``xi``; a node's own link carries them along."""
     for done in range(_SWEEPS):
-        kept = (F.expr(f"max(x{sweep}) FILTER (WHERE constant IS NOT NULL) AS x{sweep}") for sweep in range(done + 1))
+        carried = ["parts", *(f"x{sweep}" for sweep in range(done + 1))]
+        kept = (F.expr(f"max({name}) FILTER (WHERE constant IS NOT NULL) AS {name}") for name in carried)
+        copies = estimate.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
         estimate = (
-            links.join(estimate.withColumnRenamed("node", "source"), "source")
+            links.join(copies.withColumnRenamed("node", "source"), ["source", "part"])
             .groupBy(F.col("target").alias("node"))
             .agg(*kept, F.expr(f"sum(coalesce(constant, weight * x{done})) AS x{done + 1}"))
         )

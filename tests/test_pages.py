@@ -5,7 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from footfall.operators.fixed_point import contract_chains, solve
+from footfall.operators.fixed_point import contract_chains, solve, split_hubs
 from footfall.plans.visits import events_until_exit, page_rank
 from tests import plain, samples
 from tests.support import archived, frame, rows_of, write_tables
@@ -68,6 +68,14 @@ def test_the_solver_says_so_when_it_runs_out_of_cycles(spark):
         solve(nodes, chain, max_cycles=1)
 
 
+def test_a_hub_is_shared_by_tasks_and_still_reaches_every_node(spark):
+    nodes = frame(spark, [(node, 1.0) for node in range(1_001)], "node bigint, constant double")
+    links = [link for node in range(1, 1_001) for link in ((0, node, 0.5), (node, 0, 0.001))]
+    weights = frame(spark, links, "source bigint, target bigint, weight double")
+    assert max(size for *_, size in split_hubs(weights, 100).groupBy("source", "part").count().collect()) < 150
+    assert [value for _, value in rows_of(solve(nodes, weights, part_size=100))] == pytest.approx([4] + [3] * 1_000)
+
+
 def test_a_chain_of_ten_thousand_nodes_and_a_loop_take_tens_of_rounds(spark, written_plans):
     nodes = frame(spark, [(node, 1.0) for node in range(-3, 10_000)], "node bigint, constant double")
     links = [(node, node + 1, 1.0) for node in range(9_999)] + [(-1, -2, 1.0), (-2, -3, 1.0), (-3, -1, 0.5)]
