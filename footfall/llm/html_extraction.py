@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with a wrapper that is inferred for each host.
 
 All pages take part. A task first adds up the pages that have the same host and expression. A host's
-expressions are then dealt to several tasks, each of which aligns them one after the other, and the
+expressions are then dealt to several tasks, each of which aligns them with each other, and the
 partial wrappers are aligned with each other. So a host with a third of the pages overloads no task,
 and since the order of alignment is fixed, the result does not depend on how pages are partitioned.
 """
@@ -10,11 +10,11 @@ import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial, reduce
-from itertools import batched, groupby
+from itertools import batched, groupby, repeat
 from operator import add, itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -23,7 +23,7 @@ from footfall.llm.html_articles import article_blocks
 from footfall.llm.html_tokens import Page, read_page
 from footfall.llm.texts import utf8
 from footfall.llm.url_filter import url_host
-from footfall.llm.wrappers import Evidence, Term, evidence_for, expression_of, generalise, prune
+from footfall.llm.wrappers import Evidence, Term, evidence_for, expression_of, generalise_all
 from footfall.operators.frames import free_name, hash_slot
 from footfall.operators.joins import lookup
 from footfall.session import materialize
@@ -34,26 +34,26 @@ _ARROW_WRAPPERS = pa.schema(dict.fromkeys(("host", "expression", "evidence"), pa
 _TASKS_PER_HOST = 64
 _ROWS_AT_ONCE = 256
 _CACHED_LAYOUTS = 1024
+_ROW_OVERHEAD = 64
+# Stands between host and layout in the key of a split wrapper. No host contains it.
+_LAYOUT_MARK = b"/"
 
 
-def infer_wrappers(
-    pages: DataFrame, max_slots: int = 500, url_col: str = "url", html_col: str = "html"
-) -> DataFrame:
+def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per ``host`` with its wrapper, which ``load_wrapper`` reads. It can be stored and used on later pages.
 
-    A wrapper keeps the ``max_slots`` text slots that most pages fill.
+    A wrapper has every text slot of its host, however rare, and a task holds one wrapper at a time.
     """
-    align = partial(_align_hosts, max_slots=max_slots)
     return (
         pages.select(url_host(url_col).cast("binary").alias("host"), utf8(html_col).alias("html"))
         .mapInArrow(_summarise_pages, _WRAPPERS)
         .withColumn("share", hash_slot(_TASKS_PER_HOST, "expression"))
         .repartition("host", "share")
         .sortWithinPartitions("host", "share", "expression")
-        .mapInArrow(align, _WRAPPERS)
+        .mapInArrow(_align_hosts, _WRAPPERS)
         .repartition("host")
         .sortWithinPartitions("host", "expression")
-        .mapInArrow(partial(align, is_final=True), _WRAPPERS)
+        .mapInArrow(partial(_align_hosts, is_final=True), _WRAPPERS)
     )
 
 
@@ -63,12 +63,14 @@ def extract_text(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    split_bytes: int = 2**14,
 ) -> DataFrame:
     """``pages`` with ``text``: the blocks of the article in page order, one to a line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
     left out. ``wrappers`` are inferred from ``pages`` unless given. A page, or a part of one, that its
-    host's wrapper does not know is judged by its own texts.
+    host's wrapper does not know is judged by its own texts. A wrapper of more than ``split_bytes`` is split
+    by layout, so that only the evidence for its own slots travels with a page. That changes no text.
 
     Every row is returned. NULL or empty markup, or a page without an article, gives an empty text.
     Pages of any length and depth are read whole, and broken markup is mended as far as needed. NULL URLs
@@ -78,12 +80,24 @@ def extract_text(
     """
     if wrappers is None:
         wrappers = materialize(infer_wrappers(pages, url_col=url_col, html_col=html_col))
-    size = wrappers.agg(F.sum(F.octet_length(F.concat("host", "expression", "evidence")) + 64)).first()[0] or 0
-    found = free_name(pages, "wrapper")
-    host = url_host(url_col).cast("binary")
-    wrapped = lookup(pages, host, wrappers.withColumnRenamed("host", "key"), found, column(id_col), size)
+    found, layout = free_name(pages, "wrapper"), free_name(pages, "layout")
+    key = url_host(url_col).cast("binary")
+    is_large = _row_bytes() > split_bytes
+    large_host_bytes = F.when(is_large, F.octet_length("host") + _ROW_OVERHEAD)
+    size, hosts_size = wrappers.agg(F.sum(_row_bytes()), F.sum(large_host_bytes)).first()
+    if hosts_size:
+        large = wrappers.where(is_large)
+        hosts = large.select(F.col("host").alias("key"), F.lit(True).alias("is_large"))
+        markup = F.when(F.col(found)["is_large"], utf8(html_col))
+        pages = lookup(pages, key, hosts, found, column(id_col), hosts_size)
+        pages = pages.withColumn(layout, F.arrow_udf(_layouts, "binary")(markup)).drop(found)
+        layouts = pages.select(key.alias("host"), F.col(layout).alias("expression"))
+        wrappers = materialize(wrappers.where(~is_large).unionByName(_split_by_layout(large, layouts)))
+        size = wrappers.agg(F.sum(_row_bytes())).first()[0]
+        key = F.coalesce(F.concat(key, F.lit(_LAYOUT_MARK), layout), key)
+    wrapped = lookup(pages, key, wrappers.withColumnRenamed("host", "key"), found, column(id_col), size or 0)
     text = F.arrow_udf(_articles, "string")(utf8(html_col), F.col(found)["expression"], F.col(found)["evidence"])
-    return wrapped.withColumn("text", text).drop(found)
+    return wrapped.withColumn("text", text).drop(found, layout)
 
 
 def load_wrapper(expression: bytes, evidence: bytes) -> Term:
@@ -91,6 +105,10 @@ def load_wrapper(expression: bytes, evidence: bytes) -> Term:
     return Term.from_lists(_unpack(expression), iter(_unpack_evidence(evidence)))
 
 
+def _row_bytes() -> Column:
+    return F.octet_length(F.concat("host", "expression", "evidence")) + _ROW_OVERHEAD
+
+
 def _pack(value: list) -> bytes:
     return zlib.compress(json.dumps(value, separators=(",", ":")).encode(), 1)
 
@@ -99,8 +117,8 @@ def _unpack(packed: bytes) -> list:
     return json.loads(zlib.decompress(packed))
 
 
-def _unpack_evidence(packed: bytes) -> list[Evidence]:
-    return list(map(Evidence._make, _unpack(packed)))
+def _unpack_evidence(packed: bytes) -> list[Evidence | None]:
+    return [seen and Evidence._make(seen) for seen in _unpack(packed)]
 
 
 def _sum_evidence(ours: list[Evidence], theirs: list[Evidence]) -> list[Evidence]:
@@ -142,7 +160,7 @@ def _summarise_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from _wrapper_batches((*key, _pack(evidence)) for key, evidence in sums.items())
 
 
-def _align_hosts(batches: Iterator[pa.RecordBatch], max_slots: int, is_final: bool = False) -> Iterator[pa.RecordBatch]:
+def _align_hosts(batches: Iterator[pa.RecordBatch], is_final: bool = False) -> Iterator[pa.RecordBatch]:
     """Fold sorted rows into one wrapper for each host, or each share of a host, holding one wrapper at a time."""
 
     def expressions(rows: Iterator[dict]) -> Iterator[Term]:
@@ -153,9 +171,7 @@ def _align_hosts(batches: Iterator[pa.RecordBatch], max_slots: int, is_final: bo
     def wrappers() -> Iterator[tuple[bytes, bytes, bytes]]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for (host, _), own in groupby(rows, lambda row: (row["host"], row.get("share"))):
-            wrapper = None
-            for expression in expressions(own):
-                wrapper = prune(generalise(wrapper, expression) if wrapper else expression, max_slots)
+            wrapper = generalise_all(expressions(own))
             evidence = [term.slot for term in wrapper.slots()]
             if is_final:
                 # The texts of a single article prove no template, and need not travel with every page.
@@ -165,6 +181,38 @@ def _align_hosts(batches: Iterator[pa.RecordBatch], max_slots: int, is_final: bo
     return _wrapper_batches(wrappers())
 
 
+def _layouts(htmls: pa.Array) -> pa.Array:
+    layout = lru_cache(_CACHED_LAYOUTS)(_layout)
+    return pa.array([layout(_read(html)[0].tokens)[2] if html.is_valid else None for html in htmls], pa.binary())
+
+
+def _split_by_layout(wrappers: DataFrame, layouts: DataFrame) -> DataFrame:
+    """A wrapper for each of a host's ``layouts``, with what the host's whole wrapper knows about its slots."""
+    asked = materialize(layouts.distinct()).dropna().withColumn("share", hash_slot(_TASKS_PER_HOST, "expression"))
+    copies = asked.select("host", "share").distinct().join(wrappers, "host")
+    return (
+        copies.unionByName(asked, allowMissingColumns=True)
+        .repartition("host", "share")
+        .sortWithinPartitions("host", F.isnull("evidence"))
+        .mapInArrow(_answer_layouts, _WRAPPERS)
+    )
+
+
+def _answer_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of a host are copies of its wrapper, and then layouts without evidence."""
+
+    def wrappers() -> Iterator[tuple[bytes, bytes, bytes]]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for host, own in groupby(rows, itemgetter("host")):
+            first = next(own)
+            whole = load_wrapper(first["expression"], first["evidence"])
+            for layout in (row["expression"] for row in own if row["evidence"] is None):
+                evidence = evidence_for(Term.from_lists(_unpack(layout), repeat(None)), whole)
+                yield host + _LAYOUT_MARK + layout, layout, _pack(evidence)
+
+    return _wrapper_batches(wrappers())
+
+
 def _wrapper_batches(rows: Iterator[tuple[bytes, bytes, bytes]]) -> Iterator[pa.RecordBatch]:
     for some in batched(rows, _ROWS_AT_ONCE):
         yield pa.record_batch(list(map(list, zip(*some))), schema=_ARROW_WRAPPERS)

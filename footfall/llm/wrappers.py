@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
+from functools import cached_property, reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -65,6 +66,19 @@ class Term:
     def is_group(self) -> bool:
         return self.name.startswith("(")
 
+    @property
+    def members(self) -> list[str]:
+        """The name of this term, or the names in it if it is a group."""
+        return self.name.replace("(", "").replace(")", "").split()
+
+    @cached_property
+    def places(self) -> dict[str, list[int]]:
+        """The places of the children by their first member. Only for a term that no longer changes."""
+        places = {}
+        for place, child in enumerate(self.children):
+            places.setdefault(child.members[0], []).append(place)
+        return places
+
     def slots(self) -> list[Term]:
         return [self] if self.name == TEXT else [slot for child in self.children for slot in child.slots()]
 
@@ -119,26 +133,31 @@ def generalise(wrapper: Term, other: Term) -> Term:
     return wrapper
 
 
+def generalise_all(expressions: Iterable[Term]) -> Term:
+    """One wrapper for all ``expressions``. They meet as in a merge sort, so a large wrapper is aligned only rarely."""
+    pending = []
+    for number, expression in enumerate(expressions, 1):
+        while number % 2 == 0:
+            expression, number = generalise(pending.pop(), expression), number // 2
+        pending.append(expression)
+    return reduce(generalise, pending)
+
+
 def evidence_for(page: Term, wrapper: Term | None) -> list[Evidence | None]:
     """For each slot of ``page``, the evidence of the slot of ``wrapper`` that it aligns with, if any."""
     if page.name == TEXT:
         return [wrapper and wrapper.slot]
-    pairs = _align(wrapper.children if wrapper else [], page.children)
+    pairs = _align(_candidates(wrapper, page) if wrapper else [], page.children)
     return [evidence for ours, theirs in pairs if theirs for evidence in evidence_for(theirs, ours)]
 
 
-def prune(wrapper: Term, max_slots: int) -> Term:
-    """Keep the ``max_slots`` slots that most pages fill, so that a host with endless layouts has a bounded wrapper."""
-    slots = sorted(wrapper.slots(), key=lambda term: -term.slot.pages)
-    rare = set(map(id, slots[max_slots:]))
-
-    def survives(term: Term) -> bool:
-        term.children = list(filter(survives, term.children))
-        return id(term) not in rare if term.name == TEXT else bool(term.children)
-
-    if rare:
-        survives(wrapper)
-    return wrapper
+def _candidates(wrapper: Term, page: Term) -> list[Term]:
+    """The children of ``wrapper`` that those of ``page`` could match, and the one after each to keep the gaps."""
+    if len(wrapper.children) <= 2 * len(page.children):
+        return wrapper.children
+    names = {name for child in page.children for name in child.members}
+    places = {place + step for name in names for place in wrapper.places.get(name, ()) for step in (0, 1)}
+    return [wrapper.children[place] for place in sorted(places - {len(wrapper.children)})]
 
 
 def _names(terms: list[Term]) -> list[str]:
