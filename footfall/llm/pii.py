@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.pii_examples import GIVEN_NAMES, made_up_examples
+from footfall.llm.pii_examples import GIVEN_NAMES, ORDINARY_WORDS, training_examples
 from footfall.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from footfall.llm.pii_tokens import build_nodes, word_hashes
 from footfall.llm.skip_chain import SkipChain
@@ -29,6 +29,9 @@ _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "en
 # By family of edges. Neighbours are free to differ, but two mentions of a word hardly ever do.
 _PRIOR_DISAGREEMENT = (0, 0, 20)
 
+# Unicode's noncharacters are no words, so the model cannot tag what a pattern has found.
+_MASKS = {kind: chr(0xFDD0 + number) for number, kind in enumerate(PATTERN_KINDS)}
+
 _CHARS_AT_ONCE = 2**18
 _EXAMPLES_AT_ONCE = 100
 
@@ -39,24 +42,33 @@ class Tagger:
 
     kinds: tuple[str, ...]
     gazetteer: np.ndarray
+    ordinary: np.ndarray
     model: SkipChain
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[str, Sequence[Span]]], given_names: Sequence[str] = GIVEN_NAMES) -> Tagger:
-        """Train on texts with their spans. Spans of the ``PATTERN_KINDS`` are left to the patterns."""
+    def fit(
+        cls,
+        examples: Sequence[tuple[str, Sequence[Span]]],
+        given_names: Sequence[str] = GIVEN_NAMES,
+        ordinary_words: Sequence[str] = ORDINARY_WORDS,
+    ) -> Tagger:
+        """Train on texts with their spans. Spans of the ``PATTERN_KINDS`` are left to the patterns.
+
+        ``ordinary_words`` can be tagged, but pass no label on: "Elm Street" makes no "street" an address.
+        """
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}.difference(PATTERN_KINDS)))
         if not kinds:
             raise ValueError("the examples have no spans to learn from")
-        gazetteer, batches = word_hashes(given_names), []
+        gazetteer, ordinary, batches = word_hashes(given_names), word_hashes(ordinary_words), []
         for some in batched(examples, _EXAMPLES_AT_ONCE):
-            nodes = build_nodes([_masked(text, pattern_spans(text)) for text, _ in some], gazetteer)
+            nodes = build_nodes([_masked(text, pattern_spans(text)) for text, _ in some], gazetteer, ordinary)
             labels = np.zeros(len(nodes.starts), np.int64)
             for number, (_, spans) in enumerate(some):
                 for span in (span for span in spans if span.kind in kinds):
                     inside = (nodes.texts == number) & (nodes.starts < span.end) & (nodes.ends > span.start)
                     labels[inside] = kinds.index(span.kind) + 1
             batches.append((nodes.graph, labels))
-        return cls(kinds, gazetteer, SkipChain.fit(batches, len(kinds) + 1, _PRIOR_DISAGREEMENT))
+        return cls(kinds, gazetteer, ordinary, SkipChain.fit(batches, len(kinds) + 1, _PRIOR_DISAGREEMENT))
 
     @classmethod
     def fit_table(cls, labelled: DataFrame, max_examples: int = 10_000) -> Tagger:
@@ -67,11 +79,9 @@ class Tagger:
     def spans(self, texts: Sequence[str]) -> list[list[Span]]:
         """All spans of each text, by kind and then by start. The ``PATTERN_KINDS`` come first."""
         found = list(map(pattern_spans, texts))
-        nodes = build_nodes(list(map(_masked, texts, found)), self.gazetteer)
-        labels = self.model.labels(nodes.graph)
-        before, after = nodes.graph.edges[0]
-        goes_on = np.zeros(len(labels) + 1, bool)
-        goes_on[after] = labels[before] == labels[after]
+        nodes = build_nodes(list(map(_masked, texts, found)), self.gazetteer, self.ordinary)
+        labels = nodes.mentions.spread(self.model.labels(nodes.graph))
+        goes_on = np.append(nodes.follows & (labels == np.roll(labels, 1)), False)
         first, last = np.flatnonzero((labels > 0) & ~goes_on[:-1]), np.flatnonzero((labels > 0) & ~goes_on[1:])
         runs = np.stack([labels[first], nodes.texts[first], nodes.starts[first], nodes.ends[last]], axis=1)
         for label, number, start, end in sorted(runs.tolist()):
@@ -81,17 +91,17 @@ class Tagger:
 
 @cache
 def default_tagger() -> Tagger:
-    """A tagger trained on ``made_up_examples``, which takes a few seconds. Real annotations make a better one."""
-    return Tagger.fit(made_up_examples())
+    """A tagger trained on ``training_examples``, which takes some seconds. Real annotations make a better one."""
+    return Tagger.fit(training_examples())
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None, text_col: str = "text") -> DataFrame:
     """``docs`` with ``spans``: the ``kind``, ``start`` and exclusive ``end``, in code points, of all personal data.
 
     Spans are ordered by kind, the ``PATTERN_KINDS`` first, and then by start. Those of two patterns may
-    overlap; the model's overlap no others. The model considers only words with a capital or a digit.
+    overlap; the model's overlap no others. The model considers every word, in any case and script.
 
-    Every row is scanned by itself, whole, so repeated rows get equal spans. A task needs about 60 bytes
+    Every row is scanned by itself, whole, so repeated rows get equal spans. A task needs about 250 bytes
     for each character of the longest text. NULL and empty texts have no spans. An empty table gives no
     rows. Other columns pass through, NULL or not, except that ``spans`` replaces a column of that name.
     """
@@ -131,8 +141,8 @@ def _replaced(text: str, spans: list[Span], mark: Callable[[str], str]) -> Itera
 
 
 def _masked(text: str, spans: list[Span]) -> str:
-    """``text``, as long as before, with each span as one plain word that tells the model its kind."""
-    return "".join(piece.ljust(length) for piece, length in _replaced(text, spans, lambda kind: kind[0] * 4))
+    """``text``, as long as before, with each span as one mark that tells the model its kind."""
+    return "".join(piece.ljust(length) for piece, length in _replaced(text, spans, _MASKS.get))
 
 
 def _portions(texts: Iterable[str]) -> Iterator[list[str]]:

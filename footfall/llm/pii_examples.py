@@ -56,6 +56,42 @@ _HARMLESS = """
     ~ {mark} {long_number} {mark} ~ | ~{mark} {Word}{mark} ~ | ~ ({number}) {number}-{number} ~ | St ~
     ~ {mark} {number} ~ | {WORD} ~ | ~ {WORD} ~ | {acronym} ~ | {acronym} | ~ {acronym} ~
 """
+# The words of cues, with nothing personal after them.
+_FALSE_CUES = """
+    ~ password is {state} ~ | ~ name is {state} ~ | ~ key is {state} | ~ please contact {someone} ~ | Dear {role}, ~
+    ~ written by {someone} ~ | ~ signed by {someone} | Contact {someone} at {email} | ~ the professor {verb} ~
+    {first} {verb} ~ | ~ send it to {someone} | ~ title = "{word}" ~ | {word}: {word} ~ | ~ by ~ | ~ is ~ | ~ "{word}" ~
+    ~ the {way} ~ | ~ {way} ~ | ~ {way} | ~ {way}, ~ | ~ {number} ~ | ~ {verb} {someone} ~ | ~ {state} ~
+"""
+_ORDINARY = {
+    "state": "required,wrong,not valid,too long,missing,incorrect,stored,empty,the same,a word,in use,used,set,on it",
+    "someone": "us,me,them,him,her,the author,a friend,our team,your bank,support,an expert,all members,this office",
+    "role": "customer,all,friends,colleagues,reader,sir,madam,team",
+    "verb": "said,was,is,has,had,and,went,wrote,will,can,asked,told,came,says,thinks,did,would,left",
+    "way": ",".join(_STREETS).lower(),
+}
+ORDINARY_WORDS = [*_PLAIN_WORDS, *_STREETS, *re.split("[ ,]", ",".join(_ORDINARY.values()))]
+# Scripts without capitals: some letters, what parts words, some common names that come first, and cues.
+_SCRIPTS = (
+    (
+        "的一是在不了有和人这中大为上个国我以要他时来用们生到作地于出就分对成会可主发年动同工也能下过子说产种面而方后多定行学法所",
+        "",
+        "王 李 张 刘 陈 杨 黄 赵 周 吴 徐 孙 朱 胡 郭 林",
+        "~，我叫{name} | 我叫{name}，~ | 我的名字是{name} | 姓名：{name}\n~ | ~，{name}先生~ | {name}女士~ | ~请联系{name}",
+    ),
+    (
+        "가나다라마바사아자차하고노도로모보소오조구누두루무부수우주기니디리미비시지은는을를에서의한민영준현진",
+        " ",
+        "김 이 박 최 정 강 윤 장",
+        "제 이름은 {name} 입니다 | 이름: {name}\n~ | 성명: {name}, ~ | ~ {name} 씨 ~ | ~ {name} 님 ~ | 담당자: {name}",
+    ),
+    (
+        "ابتثجحخدذرزسشصضطظعغفقكلمنهوي",
+        " ",
+        "محمد أحمد علي فاطمة عمر ليلى يوسف مريم",
+        "اسمي {name} | ~ اسمي {name}، ~ | الاسم: {name}\n~ | ~ السيد {name} ~ | ~ السيدة {name} ~ | ~ الدكتور {name} ~",
+    ),
+)
 _KIND_OF = {
     **dict.fromkeys(("name", "known", "given", "surname", "SURNAME"), "name"),
     **dict.fromkeys(("street", "strasse"), "address"),
@@ -64,24 +100,53 @@ _KIND_OF = {
 }
 
 
-def made_up_examples(count: int = 1600, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    """Texts with their spans. A value is given away once, and mentioned without a cue before and after."""
+def training_examples() -> list[tuple[str, list[Span]]]:
+    """Texts in the usual spelling, in lower case and in scripts without capitals, shuffled.
+
+    The latter two have no mentions without a cue, since nothing about those could be learnt.
+    """
+    examples = made_up_examples() + made_up_examples(seed=100, lower_case=True, cued_only=True)
+    examples += caseless_examples(600, seed=100, cued_only=True)
+    random.Random(0).shuffle(examples)
+    return examples
+
+
+def made_up_examples(
+    count: int = 1600, seed: int = 0, lower_case: bool = False, cued_only: bool = False
+) -> list[tuple[str, list[Span]]]:
+    """Texts with their spans. A value is given away once, and unless ``cued_only`` mentioned before and after.
+
+    With ``lower_case``, some or all sentences of a text have no capitals, and passwords have no digits.
+    """
     chance = random.Random(seed)
-    cues, mentions, harmless = (re.split(r"\s*[|\n]\s*", table.strip()) for table in (_CUES, _MENTIONS, _HARMLESS))
+    cues, mentions, harmless, false_cues = map(_sentences, (_CUES, _MENTIONS, _HARMLESS, _FALSE_CUES))
     examples = []
     for _ in range(count):
         sentences = chance.sample(cues, chance.choice((0, 1, 2, 2, 3)))
-        for field in [*_repeatable(" ".join(sentences)), "place", "PLACE" if chance.random() < 0.2 else "product"]:
+        repeated = () if cued_only else _repeatable(" ".join(sentences))
+        for field in [*repeated, "place", "PLACE" if chance.random() < 0.2 else "product"]:
             times = chance.choice((0, 0, 0, 1) if field.isupper() else (0, 0, 0, 0, 1, 1, 2, 3, 12))
             sentences += [chance.choice(mentions).replace("0", field) for _ in range(times)]
         sentences += chance.sample(harmless, 5)
         if chance.random() < 0.05:
             sentences.append(" ".join(["{product}"] * chance.randint(2, 9)))
+        if lower_case:
+            sentences += chance.sample(false_cues, 2)
         chance.shuffle(sentences)
-        examples.append(_write(sentences, chance))
+        examples.append(_write(sentences, chance, chance.choice((0.4, 1)) if lower_case else 0))
     return examples
 
 
+def caseless_examples(count: int, seed: int = 0, cued_only: bool = False) -> list[tuple[str, list[Span]]]:
+    """Chinese, Korean and Arabic texts of random words, with the spans of the names in them."""
+    chance = random.Random(seed)
+    return [_write_caseless(chance, cued_only) for _ in range(count)]
+
+
+def _sentences(table: str) -> list[str]:
+    return re.split(r"\s*[|\n]\s*", table.strip())
+
+
 def _repeatable(cues: str) -> Iterator[str]:
     for field in re.findall(r"{(\w+)}", cues):
         if field in ("name", "known", "surname"):
@@ -138,10 +203,14 @@ def _values(chance: random.Random) -> dict[str, str]:
     }
 
 
-def _write(sentences: list[str], chance: random.Random) -> tuple[str, list[Span]]:
+def _write(sentences: list[str], chance: random.Random, lower_share: float) -> tuple[str, list[Span]]:
     values, cases = _values(chance), {"word": str.lower, "Word": str.title, "WORD": str.upper}
     text, spans = "", []
+    if lower_share:
+        values |= {field: chance.choice(words.split(",")) for field, words in _ORDINARY.items()}
+        values["password"] = values["password"].rstrip(digits) + chance.choice(_SYLLABLES)
     for sentence in sentences:
+        is_lower = lower_share and chance.random() < lower_share
         for place, part in enumerate(filter(None, re.split(r"(~|{\w+})", sentence))):
             field = part[1:-1] if part.startswith("{") else None
             if part == "~":
@@ -152,6 +221,37 @@ def _write(sentences: list[str], chance: random.Random) -> tuple[str, list[Span]
                 part = cases[field](_word(chance)) if field in cases else values[field]
             if field in _KIND_OF:
                 spans.append(Span(_KIND_OF[field], len(text), len(text) + len(part)))
-            text += part.replace("\\n", "\n")
+            text += (part.lower() if is_lower else part).replace("\\n", "\n")
         text += chance.choice((". ", ". ", ". ", ".\n"))
     return text, spans
+
+
+def _write_caseless(chance: random.Random, cued_only: bool) -> tuple[str, list[Span]]:
+    letters, space, firsts, cues = chance.choice(_SCRIPTS)
+
+    def word(least: int, most: int, rare_share: float) -> str:
+        common = chance.choices(letters, k=chance.randint(least, most))
+        rare = (chr(chance.randint(ord(min(letters)), ord(max(letters)))) for _ in common)
+        return "".join(other if chance.random() < rare_share else letter for letter, other in zip(common, rare))
+
+    first = chance.choice(firsts.split())
+    if chance.random() < 0.3:
+        first = word(len(first), len(first), 1)
+    name = first + word(1, 2, 0.8) if len(first) == 1 else f"{first} {word(3, 7, 0)}"
+    cue = chance.choice([*cues.split(" | "), "My name is {name}", "Name: {name}\n~", "Dr. {name}, ~", "Dear {name}, ~"])
+    sentences = chance.choices(("~", "~, ~", "~: ~", "~ ~ ~"), k=4)
+    if chance.random() < 0.8:
+        times = 0 if cued_only else chance.choice((0, 0, 0, 1, 2))
+        sentences += [cue, *chance.choices(("{name} ~", "~ {name} ~", "~ {name}"), k=times)]
+    chance.shuffle(sentences)
+    text, spans = "", []
+    for sentence in sentences:
+        for part in re.split(r"(~|{name})", sentence if sentence == cue else sentence.replace(" ", space)):
+            if part == "~":
+                part = space.join(word(1, 5, 0.3) for _ in range(chance.randint(1, 3)))
+            elif part == "{name}":
+                part = name
+                spans.append(Span("name", len(text), len(text) + len(name)))
+            text += part
+        text += chance.choice((". ", ".\n", "\n") if space else ("。", "。", ". ", "\n"))
+    return text, spans

@@ -1,7 +1,8 @@
 """The graph of a batch of texts for the skip-chain model, built with array operations.
 
-A token is a word or a single other character. Words with a capital or a digit are the nodes. All
-other tokens are fixed as not personal, and count as the context of the nodes near them.
+A token is a word or a single other character. In scripts that are written without spaces, each letter
+is a word. Every word is a node, and the other tokens count as the context of the nodes near them.
+A word without a capital or a digit is called plain.
 """
 
 import unicodedata
@@ -12,12 +13,14 @@ import numpy as np
 
 from footfall.llm.skip_chain import Graph
 
-_LOWER, _UPPER, _DIGIT, _JOINER, _MARK = 1, 2, 4, 8, 16
-_ALPHANUMERIC = _LOWER | _UPPER | _DIGIT
+_LOWER, _UPPER, _DIGIT, _CASELESS, _UNSPACED, _JOINER, _MARK = 1, 2, 4, 8, 16, 32, 64
+_KIND_BITS = 7
+_ALPHANUMERIC = _LOWER | _UPPER | _DIGIT | _CASELESS
+_UNSPACED_SCRIPTS = ("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "THAI", "LAO", "KHMER", "MYANMAR")
 
-# The alphabets with capitals lie below this dash. All later characters are read as it.
-_LAST_CHARACTER = 0x2014
-_CONTEXT = 3
+# Characters below this are looked up in a table, and the others are classified as they occur.
+_TABLE_SIZE = 0x2100
+_CONTEXT = 4
 # Stands between texts, so that no token sees another text.
 _PADDING = "\n" * _CONTEXT
 _LENGTH_STEPS = (2, 3, 4, 5, 6, 9, 13, 19, 28)
@@ -26,37 +29,84 @@ _MULTIPLIER_INVERSE = (pow(_MULTIPLIER, -1, 2**64) + 2**63) % 2**64 - 2**63
 
 
 def _kind(character: str) -> int:
-    if character.isalnum() or unicodedata.combining(character):
-        return _UPPER if character.isupper() else _DIGIT if character.isdigit() else _LOWER
+    if character.isdigit():
+        return _DIGIT
+    name = unicodedata.name(character, "").removeprefix("HALFWIDTH ")
+    if character.isalnum() or unicodedata.category(character)[0] == "M" and not name.startswith("VARIATION"):
+        if name.startswith(_UNSPACED_SCRIPTS):
+            return _UNSPACED
+        if character.islower() or name.startswith("COMBINING"):
+            return _LOWER
+        return _UPPER if character.istitle() else _CASELESS
     return _JOINER if character in "-_" else 0 if character.isspace() and character != "\n" else _MARK
 
 
-_CHARACTERS = list(map(chr, range(_LAST_CHARACTER + 1)))
-_KINDS = np.array(list(map(_kind, _CHARACTERS)), np.uint8)
-# Each character in lower case and without its accents: words that differ only in these are similar.
-_FOLDED = np.array([ord(unicodedata.normalize("NFD", character.lower())[0]) for character in _CHARACTERS], np.uint16)
+def _folded(character: str) -> int:
+    """A character in lower case, of normal width and without accents: words that differ only in these are similar."""
+    base, *rest = unicodedata.normalize("NFKD", character).lower()
+    return ord(base if all(map(unicodedata.combining, rest)) else character.lower()[0])
+
+
+def _classified(point: int) -> tuple[int, int]:
+    return _kind(chr(point)), _folded(chr(point))
+
+
+_KINDS, _FOLDED = map(np.array, zip(*map(_classified, range(_TABLE_SIZE))), (np.uint8, np.uint32))
+
+
+def _classify(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kind and the folded form of each code point."""
+    kinds, folded = _KINDS.take(points, mode="clip"), _FOLDED.take(points, mode="clip")
+    beyond = np.flatnonzero(points >= _TABLE_SIZE)
+    if len(beyond):
+        distinct, which = np.unique(points[beyond], return_inverse=True)
+        kinds[beyond], folded[beyond] = np.array(list(map(_classified, distinct.tolist())))[which].T
+    return kinds, folded
+
+
+class Mentions(NamedTuple):
+    """The ``first`` and ``last`` node of each word, or pair of unspaced letters. Similar ones in a text share a key."""
+
+    keys: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    plain: np.ndarray
+
+    def spread(self, labels: np.ndarray) -> np.ndarray:
+        """``labels`` passed on to the similar mentions that have none, where either of the two is ``plain``."""
+        is_tagged = (labels[self.first] > 0) & (labels[self.first] == labels[self.last])
+        spread = np.zeros_like(labels)
+        for gives, takes in ((is_tagged, self.plain), (is_tagged & self.plain, ~self.plain)):
+            keys, leads = np.unique(self.keys[gives], return_index=True)
+            alike = np.flatnonzero(takes & _is_among(self.keys, keys))
+            taken = labels[self.first[gives][leads]][np.searchsorted(keys, self.keys[alike])]
+            spread[self.first[alike]] = spread[self.last[alike]] = taken
+        return np.where(labels > 0, labels, spread)
 
 
 class Nodes(NamedTuple):
-    """The graph, and for each node its text's number and its range of code points there.
+    """The graph, and for each node its text's number, its range of code points there and if it ``follows`` a word.
 
     The families of edges join neighbours, nodes around one punctuation mark, and the mentions of similar
-    words that lie further apart in a text. Those form a binary tree: as few edges as a chain, but a
-    message reaches a thousand mentions in twenty steps.
+    words with a capital or a digit that lie further apart in a text. Those form a binary tree: as few edges
+    as a chain, but a message reaches a thousand mentions in twenty steps. Without a capital or a cue, a name
+    looks like any word and would outvote the cue, so labels reach such ``mentions`` in one direction only.
     """
 
     graph: Graph
     texts: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    follows: np.ndarray
+    mentions: Mentions
 
 
 class _Tokens:
     """The tokens of a text: their ranges, their ``kinds`` of characters, and hashes of any part of them."""
 
     def __init__(self, text: str):
-        points = np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), _LAST_CHARACTER)
-        kinds = _KINDS.take(points)
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        kinds, folded = _classify(points)
         in_word = kinds & _ALPHANUMERIC > 0
         joins = (kinds[1:-1] == _JOINER) | (points[1:-1] == ord("'")) & (kinds[2:] == _UPPER)
         in_word[1:-1] |= in_word[:-2] & in_word[2:] & joins
@@ -69,7 +119,7 @@ class _Tokens:
 
         # A polynomial hash of each range follows from prefix sums, once the power at its start is divided out.
         self._sums = np.zeros(len(points) + 1, np.int64)
-        np.cumsum(np.cumprod(np.full(len(points), _MULTIPLIER)) * _FOLDED.take(points), out=self._sums[1:])
+        np.cumsum(np.cumprod(np.full(len(points), _MULTIPLIER)) * folded, out=self._sums[1:])
         self._inverses = np.cumprod(np.full(len(points), _MULTIPLIER_INVERSE))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -77,29 +127,31 @@ class _Tokens:
 
 
 def word_hashes(words: Sequence[str]) -> np.ndarray:
-    """The sorted hashes of some words, as a gazetteer for ``build_nodes``."""
+    """The sorted hashes of some words, as ``build_nodes`` takes them."""
     tokens = _Tokens(" ".join([_PADDING, *words]))
     return np.unique(tokens.hashes(tokens.starts, tokens.ends))
 
 
-def build_nodes(texts: Sequence[str], gazetteer: np.ndarray) -> Nodes:
-    """The nodes of ``texts``. Nothing about a text's nodes depends on the other texts."""
+def build_nodes(texts: Sequence[str], gazetteer: np.ndarray, ordinary: np.ndarray) -> Nodes:
+    """The nodes of ``texts``, each text by itself. ``ordinary`` words are nodes too, but no ``mentions``."""
     tokens = _Tokens(_PADDING.join(["", *texts, ""]))
-    node = np.flatnonzero((tokens.first_kinds | tokens.later_kinds) & (_UPPER | _DIGIT))
+    node = np.flatnonzero(tokens.first_kinds & (_ALPHANUMERIC | _UNSPACED))
     starts, ends = tokens.starts[node], tokens.ends[node]
     offsets = np.cumsum([0, *(len(text) + _CONTEXT for text in texts)]) + _CONTEXT
     text_of = np.searchsorted(offsets, starts, side="right") - 1
 
-    words, shapes = tokens.hashes(tokens.starts, tokens.ends), tokens.first_kinds << 5 | tokens.later_kinds
-    word = {step: words[node + step] for step in range(-_CONTEXT, _CONTEXT)}
-    shape = {step: shapes[node + step] for step in (-1, 0, 1)}
-    listed = gazetteer[np.searchsorted(gazetteer, word[0]) % len(gazetteer)] == word[0]
+    words = tokens.hashes(tokens.starts, tokens.ends)
+    shapes = tokens.first_kinds << _KIND_BITS | tokens.later_kinds
+    word = {step: words[node + step] for step in range(-_CONTEXT, 3)}
+    shape = {step: shapes[node + step] for step in (-2, -1, 0, 1)}
+    in_gazetteer = _is_among(words, gazetteer)
+    listed = {step: in_gazetteer[node + step] for step in (-1, 0)}
     templates = [
         (word[0],),
         (shape[0], np.searchsorted(_LENGTH_STEPS, ends - starts, side="right")),
         (shape[0], tokens.hashes(starts, np.minimum(starts + 4, ends)), ends - starts > 15),
         (shape[0], tokens.hashes(np.maximum(ends - 6, starts), ends)),
-        (shape[0], listed, shape[1]),
+        (shape[0], listed[0], shape[1]),
         (shape[-1], shape[0]),
         (word[-1], shape[0]),
         (word[-2], word[-1]),
@@ -109,26 +161,55 @@ def build_nodes(texts: Sequence[str], gazetteer: np.ndarray) -> Nodes:
         (word[0] == word[-1], word[0] == word[1]),
         (word[1], word[2]),
     ]
+    kinds = (tokens.first_kinds | tokens.later_kinds)[node]
+    plain = kinds & (_UPPER | _DIGIT) == 0
+    # Where no capital shows how far a name goes, its later words have to see the cue as well.
+    wider = [(listed[-1],), (shape[-2], word[0]), (word[-2],), (word[-3], word[-2]), (word[-4], word[-3], shape[-2])]
+    templates += [(plain * _combine(0, *template, shape[-1]),) for template in wider]
+    # Most plain words are ordinary in any context, so each script has weights of its own. Cues count for all.
+    script = plain * kinds << 32
+    templates = [(first + script, *rest) for first, *rest in templates]
+    templates += [(word[-2], word[-1]), (word[-3], word[-2], word[-1])]
     features = np.stack([_combine(number, *template) for number, template in enumerate(templates)])
 
-    gap = np.where(np.diff(word[0]) != 0, np.diff(node), 0)
-    neighbours = np.flatnonzero(gap == 1)
-    around_mark = np.flatnonzero((gap == 2) & (shape[1][:-1] >= _JOINER << 5) & (word[1][:-1] != ord("\n")))
-    mention = _combine(0, text_of, word[0])
-    order = np.argsort(mention, kind="stable")
-    again = (mention[order[1:]] == mention[order[:-1]]) & (np.diff(node[order]) > 2)
     # Initials and short numbers recur by chance.
-    again &= (ends - starts)[order[1:]] > np.where(tokens.first_kinds[node[order[1:]]] == _DIGIT, 5, 1)
+    recurs = ends - starts > np.where(tokens.first_kinds[node] == _DIGIT, 5, 1)
+    keys = _combine(0, text_of, word[0])
+    linked, roots, skips = _skip_trees(np.flatnonzero(recurs & ~plain), keys, node)
+
+    # The plain words beside each of its mentions would add up against a frequent word.
+    has_skips = np.bincount(linked, minlength=len(node)) > 0
+    apart = (np.diff(word[0]) == 0) | has_skips[:-1] & plain[1:] | plain[:-1] & has_skips[1:]
+    gap = np.where(apart, 0, np.diff(node))
+    neighbours = np.flatnonzero(gap == 1)
+    is_mark = (shape[1] >= _JOINER << _KIND_BITS) & (word[1] != ord("\n"))
+    around_mark = np.flatnonzero((gap == 2) & is_mark[:-1])
+    edges = [(neighbours, neighbours + 1), (around_mark, around_mark + 1), skips]
+    graph = Graph(features, _shared_values(features, linked, roots), edges)
+
+    paired = (kinds == _UNSPACED) & (shape[1] == shape[0])
+    first = np.flatnonzero(paired | recurs & ~_is_among(word[0], ordinary))
+    mentions = Mentions((keys + paired * word[1])[first], first, first + paired[first], plain[first])
+    follows = np.diff(node, prepend=0) == 1
+    return Nodes(graph, text_of, starts - offsets[text_of], ends - offsets[text_of], follows, mentions)
+
+
+def _is_among(hashes: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(hashes), bool)
+    return ordered.take(np.searchsorted(ordered, hashes), mode="clip") == hashes
+
+
+def _skip_trees(nodes: np.ndarray, keys: np.ndarray, token_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """Those ``nodes`` that share a key with a distant one, a number for the tree of each, and the trees' edges."""
+    order = nodes[np.argsort(keys[nodes], kind="stable")]
+    again = (keys[order[1:]] == keys[order[:-1]]) & (np.diff(token_of[order]) > 2)
     follows = np.concatenate([[False], again, [False]])[: len(order) + 1]
     linked = follows[:-1] | follows[1:]
     mentions, places = order[linked], np.arange(linked.sum())
     first = np.maximum.accumulate(np.where(follows[:-1][linked], 0, places))
     later = places > first
-    skips = mentions[(first + (places - first - 1) // 2)[later]], mentions[later]
-
-    edges = [(neighbours, neighbours + 1), (around_mark, around_mark + 1), skips]
-    graph = Graph(features, _shared_values(features, mentions, first), edges)
-    return Nodes(graph, text_of, starts - offsets[text_of], ends - offsets[text_of])
+    return mentions, first, (mentions[(first + (places - first - 1) // 2)[later]], mentions[later])
 
 
 def _shared_values(features: np.ndarray, mentions: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -3,15 +3,17 @@
 import hashlib
 import re
 from dataclasses import replace
-from itertools import product
+from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from footfall.llm.pii import Tagger, default_tagger, find_personal_data, redact
-from footfall.llm.pii_examples import made_up_examples
-from footfall.llm.pii_patterns import pattern_spans
+from footfall.llm.pii_examples import caseless_examples, made_up_examples
+from footfall.llm.pii_patterns import Span, pattern_spans
 from footfall.llm.queries import personal_data
 from footfall.llm.skip_chain import Graph, SkipChain
 from tests.llm.corpus import ODD_TEXTS, assert_passes_through, documents, prose, stored, table, with_clashes
@@ -77,8 +79,39 @@ def test_frequency_alone_decides_nothing_and_texts_do_not_affect_each_other():
     assert list(map(len, default_tagger().spans(texts))) == [3_001, 0]
 
 
-def test_accuracy_on_held_out_examples():
-    tagger, examples = default_tagger(), made_up_examples(400, seed=1)
+@pytest.mark.parametrize(
+    ("text", "wanted"),
+    [
+        # The names and the password are made up for the test.
+        ("my name is john smith", [("name", "john smith")]),
+        ('password = "letmein"', [("secret", "letmein")]),
+        ("We met Dr. Okonkwo today. Later okonkwo left.", [("name", "Okonkwo"), ("name", "okonkwo")]),
+        ("我叫王伟。今天王伟没有来。", [("name", "王伟")] * 2),
+        ("제 이름은 김민수 입니다", [("name", "김민수")]),
+        ("اسمي محمد الخطيب", [("name", "محمد الخطيب")]),
+        ("He lives at 12 Elm Street now. It is a quiet street.", [("address", "12 Elm Street")]),
+        ("my name is jo@example.org", [("email", "jo@example.org")]),
+        ("the password is required. please contact us", []),
+        ("今天天气很好，我们去公园。", []),
+    ],
+)
+def test_words_without_a_capital_or_a_digit(text, wanted):
+    assert tagged(text, default_tagger()) == wanted
+
+
+def test_a_tagger_learns_labels_on_lower_case_words():
+    words = re.findall("[a-z]+", prose(3, 300).lower())
+    tagger = Tagger.fit([(f"pet {one} eats {other}", [Span("pet", 4, 4 + len(one))]) for one, other in pairwise(words)])
+    assert tagged("pet rex eats fish", tagger) == [("pet", "rex")]
+
+
+@pytest.mark.parametrize(
+    "generate",
+    [made_up_examples, partial(made_up_examples, lower_case=True), caseless_examples],
+    ids=["usual", "lower case", "caseless"],
+)
+def test_accuracy_on_held_out_examples(generate):
+    tagger, examples = default_tagger(), generate(400, seed=1)
     wanted = {(number, span) for number, (_, spans) in enumerate(examples) for span in spans}
     spans = tagger.spans([text for text, _ in examples])
     found = {(number, span) for number, own in enumerate(spans) for span in own if span.kind in tagger.kinds}
