@@ -7,11 +7,12 @@ the article, and a host may have a single page.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass, field
 from math import inf
 
 from footfall.llm.html_tokens import HEADINGS, TEXT
+from footfall.llm.nesting import run_nested
 from footfall.llm.wrappers import MAX_WITNESSES, Evidence, Term
 
 # Tags, and words in a class, id or role, that mark what surrounds an article.
@@ -33,14 +34,19 @@ _BYLINE_CHARS = 40
 
 @dataclass
 class _Part:
-    """A term with its blocks that are no template, and the characters of prose and links that it usually has."""
+    """A term with its blocks that are no template, and the characters of prose and links that it usually has.
+
+    Only a part without ``children`` lists its ``blocks``. ``size`` counts all blocks in a part, from the ``first`` on.
+    """
 
     tag: str
     hints: frozenset[str]
     repeated: bool
     children: list[_Part] = field(default_factory=list)
     blocks: list[int] = field(default_factory=list)
-    headline: list[int] = field(default_factory=list)
+    size: int = 0
+    first: float = inf
+    headline: bool = False
     prose: float = 0
     links: float = 0
     flowing: bool = False
@@ -59,16 +65,17 @@ class _Part:
         return (self.prose + 1) * _MARKED_BONUS ** (self.marked + bool(self.headline and (self.flowing or self.marked)))
 
     def holding(self, children: list[_Part]) -> _Part:
-        blocks = [block for child in children for block in child.blocks]
+        size, first = sum(child.size for child in children), min((child.first for child in children), default=inf)
         if self.tag == "h1":
-            return _Part(self.tag, self.hints, self.repeated, blocks=blocks, headline=blocks)
+            return _Part(self.tag, self.hints, self.repeated, [], _blocks(children), size, first, headline=size > 0)
         return _Part(
             self.tag,
             self.hints,
             self.repeated,
             children,
-            blocks,
-            headline=[block for child in children for block in child.headline],
+            size=size,
+            first=first,
+            headline=any(child.headline for child in children),
             prose=sum(child.prose for child in children),
             links=sum(child.links for child in children),
             flowing=any(child.flowing for child in children),
@@ -78,24 +85,40 @@ class _Part:
 
 def article_blocks(page: Term, evidence: list[Evidence], hashes: list[int]) -> list[int]:
     """The numbers of the article's blocks, given the evidence for each slot of ``page`` and the hash of each block."""
-    (whole,) = _weigh(page, iter(evidence), hashes, parent="", in_article=False)
-    part, opening = _without_furniture(whole, whole.prose, in_article=False), []
+    (whole,) = run_nested(_weigh(page, iter(evidence), hashes, parent="", in_article=False))
+    part, opening = run_nested(_without_furniture(whole, whole.prose, in_article=False)), []
     while not part.is_article and (inner := _main_child(part)):
-        start = min(inner.blocks)
-        before = [block for block in part.blocks if block < start]
-        opening = [] if inner.headline else opening + (before if opening else _from_title(part, before))
+        others = [child for child in part.children if child is not inner]
+        before = [block for block in _blocks(others) if block < inner.first]
+        if inner.headline:
+            opening = []
+        else:
+            opening += before if opening else _from_title(others, before)
         part = inner
-    return sorted(opening + part.blocks)
+    return sorted(opening + _blocks([part]))
+
+
+def _leaves(parts: Iterable[_Part]) -> Iterator[_Part]:
+    waiting = list(parts)
+    while waiting:
+        part = waiting.pop()
+        waiting += part.children
+        if part.blocks:
+            yield part
+
+
+def _blocks(parts: Iterable[_Part]) -> list[int]:
+    return [block for leaf in _leaves(parts) for block in leaf.blocks]
 
 
-def _from_title(part: _Part, blocks: list[int]) -> list[int]:
-    """Some ``blocks`` of ``part`` from the last title among them on, such as a headline and its lead."""
-    titles = part.headline or [block for child in part.children if child.tag in HEADINGS for block in child.blocks]
-    first = max(set(titles).intersection(blocks), default=inf)
+def _from_title(parts: list[_Part], blocks: list[int]) -> list[int]:
+    """Some ``blocks`` of ``parts`` from the last title among them on, such as a headline and its lead."""
+    titles = [leaf for leaf in _leaves(parts) if leaf.headline] or [part for part in parts if part.tag in HEADINGS]
+    first = max(set(_blocks(titles)).intersection(blocks), default=inf)
     return [block for block in blocks if block >= first]
 
 
-def _weigh(term: Term, evidence: Iterator[Evidence], hashes: list[int], parent: str, in_article: bool) -> list[_Part]:
+def _weigh(term: Term, evidence: Iterator[Evidence], hashes: list[int], parent: str, in_article: bool) -> Generator:
     """``term`` as one part, or a group as the parts in it."""
     if term.name == TEXT:
         seen = next(evidence)
@@ -106,22 +129,29 @@ def _weigh(term: Term, evidence: Iterator[Evidence], hashes: list[int], parent:
         share = len(blocks) / len(term.slot) / seen.pages
         prose, links = (seen.chars - seen.link_chars) * share, seen.link_chars * share
         flowing = bool(blocks) and seen.blocks > seen.pages
-        return [_Part(TEXT, frozenset(), term.repeated, [], blocks, [], prose, links, flowing)]
+        first = min(blocks, default=inf)
+        return [_Part(TEXT, frozenset(), term.repeated, [], blocks, len(blocks), first, False, prose, links, flowing)]
+    parts = []
     if term.is_group:
-        return [part for child in term.children for part in _weigh(child, evidence, hashes, parent, in_article)]
+        for child in term.children:
+            parts += yield _weigh(child, evidence, hashes, parent, in_article)
+        return parts
     tag, *hints = term.name.partition(">")[0].split(".")
     element = _Part(tag, frozenset(hints), term.repeated)
     inside = in_article or element.is_article
-    return [element.holding([part for child in term.children for part in _weigh(child, evidence, hashes, tag, inside)])]
+    for child in term.children:
+        parts += yield _weigh(child, evidence, hashes, tag, inside)
+    return [element.holding(parts)]
 
 
-def _without_furniture(part: _Part, page_prose: float, in_article: bool) -> _Part:
-    if not part.children:
-        return part
-    inside = in_article or part.is_article
-    kept = (child for child in part.children if not _is_furniture(child, page_prose, inside))
-    cleaned = (_without_furniture(child, page_prose, inside) for child in kept)
-    return part.holding([child for child in cleaned if child.blocks and not _is_menu(child, inside)])
+def _without_furniture(part: _Part, page_prose: float, in_article: bool) -> Generator:
+    inside, kept = in_article or part.is_article, []
+    for child in part.children:
+        if not _is_furniture(child, page_prose, inside):
+            cleaned = (yield _without_furniture(child, page_prose, inside)) if child.children else child
+            if cleaned.size and not _is_menu(cleaned, inside):
+                kept.append(cleaned)
+    return part.holding(kept)
 
 
 def _is_furniture(part: _Part, page_prose: float, in_article: bool) -> bool:
@@ -142,14 +172,14 @@ def _is_signed_record(part: _Part) -> bool:
     if not (part.repeated and part.tag in ("article", "div", "li") and len(part.children) > 1) or part.headline:
         return False
     first = part.children[0]
-    return first.tag not in HEADINGS and first.tag != TEXT and first.prose < _BYLINE_CHARS * len(first.blocks)
+    return first.tag not in HEADINGS and first.tag != TEXT and first.prose < _BYLINE_CHARS * first.size
 
 
 def _is_menu(part: _Part, in_article: bool) -> bool:
     if part.headline or part.marked:
         return False
     if in_article:
-        return part.tag in ("div", "ul") and len(part.blocks) > 1 and part.links > 9 * part.prose
+        return part.tag in ("div", "ul") and part.size > 1 and part.links > 9 * part.prose
     return (part.tag in _CONTAINERS or part.tag in ("ol", "p", "ul")) and part.links > 2 * part.prose
 
 

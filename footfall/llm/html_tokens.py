@@ -27,9 +27,6 @@ _ENDED_BY = {
     "tr": {"p", "td", "th", "tr"},
 } | dict.fromkeys(HEADINGS, HEADINGS | {"p"})
 
-# Elements that lie deeper still separate texts, but get no tokens of their own.
-_MAX_DEPTH = 48
-
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -110,8 +107,7 @@ class _Reader:
             self.pop()
         self.stack.append(tag)
         self.open[tag] += 1
-        if len(self.stack) <= _MAX_DEPTH:
-            self.tokens.append(".".join([tag, *_hints(attributes)]) if attributes else tag)
+        self.tokens.append(".".join([tag, *_hints(attributes)]) if attributes else tag)
 
     def end(self, tag: str) -> None:
         self.end_block()
@@ -122,11 +118,10 @@ class _Reader:
             self.in_link = False
 
     def pop(self) -> str:
-        if len(self.stack) <= _MAX_DEPTH:
-            if self.tokens[-1] in (TEXT, CLOSE):
-                self.tokens.append(CLOSE)
-            else:
-                self.tokens.pop()
+        if self.tokens[-1] in (TEXT, CLOSE):
+            self.tokens.append(CLOSE)
+        else:
+            self.tokens.pop()
         self.open[self.stack[-1]] -= 1
         return self.stack.pop()
 

@@ -8,20 +8,25 @@ becomes a repeated group, and a run that one side lacks becomes optional (Cresce
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import cached_property, reduce
 from itertools import count
 from typing import NamedTuple
 
+from xxhash import xxh3_128_hexdigest
+
 from footfall.llm.html_tokens import CLOSE, TEXT
+from footfall.llm.nesting import run_nested
 
 MAX_WITNESSES = 4
 
 _MAX_PERIOD = 4
 # Without a class these elements can be anything, so their first child becomes part of their name.
 _ANONYMOUS = frozenset(("div", "table", "tr", "td"))
+# A longer name of such a child is hashed, so that names do not grow with the depth of a page.
+_SPELT_OUT_CHARS = 64
 
 
 class Evidence(NamedTuple):
@@ -79,23 +84,38 @@ class Term:
             places.setdefault(child.members[0], []).append(place)
         return places
 
+    def walk(self) -> Iterator[Term]:
+        """This term and all terms in it, in page order."""
+        waiting = [self]
+        while waiting:
+            term = waiting.pop()
+            yield term
+            waiting += reversed(term.children)
+
     def slots(self) -> list[Term]:
-        return [self] if self.name == TEXT else [slot for child in self.children for slot in child.slots()]
+        return [term for term in self.walk() if term.name == TEXT]
 
     def to_lists(self) -> list:
-        """The expression without the contents of its slots, ready for JSON."""
-        return [self.name, [child.to_lists() for child in self.children], int(self.repeated), int(self.optional)]
+        """The expression without the contents of its slots, as a flat list of terms that is ready for JSON."""
+        return [[term.name, len(term.children), int(term.repeated), int(term.optional)] for term in self.walk()]
 
     @classmethod
     def from_lists(cls, lists: list, slots: Iterator) -> Term:
-        name, children, repeated, optional = lists
-        children = [cls.from_lists(child, slots) for child in children]
-        return cls(name, children, bool(repeated), bool(optional), next(slots) if name == TEXT else None)
+        whole = []
+        vacancies = [whole]
+        for name, children, repeated, optional in lists:
+            term = cls(name, [], bool(repeated), bool(optional), next(slots) if name == TEXT else None)
+            vacancies.pop().append(term)
+            vacancies += [term.children] * children
+        return whole[0]
 
     def __str__(self) -> str:
-        inner = " ".join(map(str, self.children))
-        body = self.name if self.name == TEXT else f"({inner})" if self.is_group else f"<{self.name}: {inner}>"
-        return body + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
+        shown = []
+        for term in reversed(list(self.walk())):
+            inner = " ".join([shown.pop() for _ in term.children])
+            body = term.name if term.name == TEXT else f"({inner})" if term.is_group else f"<{term.name}: {inner}>"
+            shown.append(body + ("", "?", "+", "*")[term.optional + 2 * term.repeated])
+        return shown[0]
 
 
 def expression_of(tokens: Iterable[str]) -> Term:
@@ -107,16 +127,22 @@ def expression_of(tokens: Iterable[str]) -> Term:
         elif token == CLOSE:
             element = stack.pop()
             if element.name in _ANONYMOUS:
-                element.name += f">{element.children[0].name}"
-            element.children = _fold_repeats(element.children)
+                first = element.children[0].name
+                element.name += f">{first if len(first) <= _SPELT_OUT_CHARS else xxh3_128_hexdigest(first.encode())}"
+            if len(element.children) > 1:
+                element.children = run_nested(_fold_repeats(element.children))
             stack[-1].children.append(element)
         else:
             stack.append(Term(token, []))
-    return Term("page", _fold_repeats(stack[0].children))
+    return Term("page", run_nested(_fold_repeats(stack[0].children)))
 
 
 def generalise(wrapper: Term, other: Term) -> Term:
     """Change ``wrapper`` so that it also describes what ``other`` does. ``other`` is used up."""
+    return run_nested(_generalise(wrapper, other))
+
+
+def _generalise(wrapper: Term, other: Term) -> Generator:
     wrapper.repeated |= other.repeated
     wrapper.optional |= other.optional
     if wrapper.name == TEXT:
@@ -125,11 +151,11 @@ def generalise(wrapper: Term, other: Term) -> Term:
     merged, mismatched = [], False
     for ours, theirs in _align(wrapper.children, other.children):
         if ours and theirs:
-            merged.append(generalise(ours, theirs))
+            merged.append((yield _generalise(ours, theirs)))
         else:
             merged.append(ours or theirs)
             merged[-1].optional = mismatched = True
-    wrapper.children = _fold_repeats(merged) if mismatched else merged
+    wrapper.children = (yield _fold_repeats(merged)) if mismatched else merged
     return wrapper
 
 
@@ -145,10 +171,15 @@ def generalise_all(expressions: Iterable[Term]) -> Term:
 
 def evidence_for(page: Term, wrapper: Term | None) -> list[Evidence | None]:
     """For each slot of ``page``, the evidence of the slot of ``wrapper`` that it aligns with, if any."""
-    if page.name == TEXT:
-        return [wrapper and wrapper.slot]
-    pairs = _align(_candidates(wrapper, page) if wrapper else [], page.children)
-    return [evidence for ours, theirs in pairs if theirs for evidence in evidence_for(theirs, ours)]
+    evidence, waiting = [], [(wrapper, page)]
+    while waiting:
+        ours, theirs = waiting.pop()
+        if theirs.name == TEXT:
+            evidence.append(ours and ours.slot)
+        else:
+            pairs = _align(_candidates(ours, theirs) if ours else [], theirs.children)
+            waiting += [pair for pair in reversed(pairs) if pair[1]]
+    return evidence
 
 
 def _candidates(wrapper: Term, page: Term) -> list[Term]:
@@ -172,7 +203,7 @@ def _unit(terms: list[Term]) -> Term:
     return terms[0] if len(terms) == 1 else Term(_group_name(terms), terms)
 
 
-def _fold_repeats(terms: list[Term]) -> list[Term]:
+def _fold_repeats(terms: list[Term]) -> Generator:
     """Replace neighbouring runs with equal names by one repeated term, the shortest runs first."""
     for period in range(1, _MAX_PERIOD + 1):
         if len(terms) < 2 * period:
@@ -186,7 +217,7 @@ def _fold_repeats(terms: list[Term]) -> list[Term]:
                 continue
             unit = _unit(terms[place:end])
             while names[end : end + period] == run:
-                generalise(unit, _unit(terms[end : end + period]))
+                yield _generalise(unit, _unit(terms[end : end + period]))
                 end += period
             unit.repeated = True
             folded.append(unit)
