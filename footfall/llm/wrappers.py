@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
-from difflib import SequenceMatcher
 from functools import cached_property, reduce
 from itertools import count
 from typing import NamedTuple
@@ -22,7 +21,6 @@ from footfall.llm.nesting import run_nested
 
 MAX_WITNESSES = 4
 
-_MAX_PERIOD = 4
 # Without a class these elements can be anything, so their first child becomes part of their name.
 _ANONYMOUS = frozenset(("div", "table", "tr", "td"))
 # A longer name of such a child is hashed, so that names do not grow with the depth of a page.
@@ -205,10 +203,8 @@ def _unit(terms: list[Term]) -> Term:
 
 def _fold_repeats(terms: list[Term]) -> Generator:
     """Replace neighbouring runs with equal names by one repeated term, the shortest runs first."""
-    for period in range(1, _MAX_PERIOD + 1):
-        if len(terms) < 2 * period:
-            break
-        names, folded, place = _names(terms), [], 0
+    while period := _shortest_period(names := _names(terms)):
+        folded, place = [], 0
         while place < len(terms):
             run, end = names[place : place + period], place + period
             if names[end : end + period] != run:
@@ -226,27 +222,73 @@ def _fold_repeats(terms: list[Term]) -> Generator:
     return terms
 
 
+def _shortest_period(names: list[str]) -> int:
+    """The length of the shortest run that is followed by itself, or 0."""
+    for period in range(1, min(len(names) // 2, len(names) - len(set(names))) + 1):
+        # A run of this length covers one of these places, so the search spreads from them alone.
+        for place in range(0, len(names) - period, period):
+            start = end = place
+            while end + period < len(names) and names[end] == names[end + period]:
+                end += 1
+            while 0 < start < end and names[start - 1] == names[start - 1 + period]:
+                start -= 1
+            if end - start >= period:
+                return period
+    return 0
+
+
 def _regroup(terms: list[Term], others: list[Term]) -> list[Term]:
     """Wrap each single occurrence of a run that ``others`` have as a group."""
-    groups = {term.name for term in others if term.is_group}
+    groups = {term.name: term.children for term in others if term.is_group}
     if not groups:
         return terms
+    periods = {}
+    for run in groups.values():
+        periods.setdefault(run[0].name, set()).add(len(run))
     grouped, place = [], 0
     while place < len(terms):
-        runs = (terms[place : place + period] for period in range(_MAX_PERIOD, 1, -1))
+        runs = (terms[place : place + period] for period in sorted(periods.get(terms[place].name, ()), reverse=True))
         run = next((run for run in runs if _group_name(run) in groups), terms[place : place + 1])
         grouped.append(_unit(run))
         place += len(run)
     return grouped
 
 
+def common_runs(ours: list[str], theirs: list[str]) -> list[tuple[int, int, int]]:
+    """Both starts and the length of the first longest common run, and so on to its left and right, in order.
+
+    These are the matches of ``difflib`` without its junk rule, where frequent names would cost it cubic time.
+    Here each name becomes a letter, and a search ends as soon as it cannot find a longer run.
+    """
+    letters = {name: chr(number) for number, name in enumerate(set(ours) & set(theirs), 2)}
+    left = "".join([letters.get(name, "\0") for name in ours])
+    right = "".join([letters.get(name, "\1") for name in theirs])
+    runs, waiting = [], [(0, len(left), 0, len(right), len(right))]
+    while waiting:
+        start, end, their_start, their_end, longest = waiting.pop()
+        place, size = start, 0
+        while place + size < end and size < longest:
+            longer = left[place : place + size + 1]
+            if "\0" not in longer and (found := right.find(longer, their_start, their_end)) >= 0:
+                best, size = (place, found), size + 1
+            else:
+                place += 1
+        if size:
+            place, found = best
+            runs.append((place, found, size))
+            waiting.append((start, place, their_start, found, size - 1))
+            waiting.append((place + size, end, found + size, their_end, size))
+    return sorted(runs)
+
+
 def _align(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Term | None]]:
     """All terms of both sequences in order, those that match side by side."""
     if _names(ours) == _names(theirs):
         return list(zip(ours, theirs))
     ours, theirs = _regroup(ours, theirs), _regroup(theirs, ours)
-    pairs = []
-    for kind, start, end, their_start, their_end in SequenceMatcher(None, _names(ours), _names(theirs)).get_opcodes():
-        left, right = ours[start:end], theirs[their_start:their_end]
-        pairs += zip(left, right) if kind == "equal" else [(term, None) for term in left] + [(None, t) for t in right]
+    pairs, done, their_done = [], 0, 0
+    for start, their_start, size in [*common_runs(_names(ours), _names(theirs)), (len(ours), len(theirs), 0)]:
+        pairs += [(term, None) for term in ours[done:start]] + [(None, term) for term in theirs[their_done:their_start]]
+        done, their_done = start + size, their_start + size
+        pairs += zip(ours[start:done], theirs[their_start:their_done])
     return pairs
