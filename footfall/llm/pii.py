@@ -102,8 +102,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None, text_col:
     overlap; the model's overlap no others. The model considers every word, in any case and script.
 
     Every row is scanned by itself, whole, so repeated rows get equal spans. A task needs about 250 bytes
-    for each character of the longest text. NULL and empty texts have no spans. An empty table gives no
-    rows. Other columns pass through, NULL or not, except that ``spans`` replaces a column of that name.
+    for each character of the longest text, and 1,200 in a script without spaces. NULL and empty texts have
+    no spans. An empty table gives no rows. Other columns pass through, NULL or not, except that ``spans``
+    replaces a column of that name.
     """
     tagger = tagger or default_tagger()
 
