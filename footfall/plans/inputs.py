@@ -56,7 +56,7 @@ def scratch_destination(spark: SparkSession) -> Destination:
 
 
 def batch_bytes(spark: SparkSession) -> int:
-    """How much of a table goes into one micro-batch: ``spark.footfall.batchBytes``, or one full split per core."""
+    """How much of a table goes into one micro-batch: ``spark.footfall.batchBytes``, or 128 MiB per core."""
     default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     return int(spark.conf.get(BATCH_BYTES_SETTING, None) or default)
 

@@ -57,6 +57,25 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
 
 
+def stream_with_settings(
+    spark: SparkSession, settings: Mapping[str, str], read: Callable[[SparkSession], DataFrame]
+) -> DataFrame:
+    """The stream that ``read`` gives, as one of ``spark``, but scanned under ``settings`` that no other query sees.
+
+    A file source plans every micro-batch by the current settings of the session that made it, not by
+    those its query was started with. So it is made in a session of its own and handed over as a view.
+    """
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    view = f"stream_{uuid.uuid4().hex}"
+    read(own).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
     """The session's settings that begin with ``prefix``, without it."""
     return {key.removeprefix(prefix): value for key, value in spark.conf.getAll.items() if key.startswith(prefix)}

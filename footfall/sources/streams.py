@@ -12,15 +12,29 @@ from pyspark.sql.streaming import DataStreamReader
 
 from footfall.folders import Folder
 from footfall.functions.times import from_instant
+from footfall.session import stream_with_settings
 from footfall.sources.schemas import RECORDS
 
 INPUT_TOPIC = "web-log-topic"
 
 DEFAULT_RECORDS_PER_BATCH = 10_000_000
 
+SPLIT_BYTES_SETTING = "spark.footfall.splitBytes"
+
+# Jobs keep what they have parsed, and that takes ten times the room of compressed messages or more.
+_SPLIT_BYTES = 16 * 2**20
+_SPARK_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
 _PARTITION_BITS = 16
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """How much of a stream's files one task takes: ``spark.footfall.splitBytes``, or Spark's split if that is less."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    wanted = spark.conf.get(SPLIT_BYTES_SETTING, str(_SPLIT_BYTES))
+    return min(map(sizes.byteStringAsBytes, (wanted, spark.conf.get(_SPARK_SPLIT_SETTING))))
+
+
 class Source(Protocol):
     """What a streaming job reads."""
 
@@ -41,7 +55,8 @@ class FolderSource:
 
     Jobs that follow arrival order expect later files to hold later arrivals. Within one
     micro-batch the order of files and rows does not matter. Either ``files_per_batch`` or
-    ``bytes_per_batch`` may bound a micro-batch; the rest of a backlog follows in later ones.
+    ``bytes_per_batch`` may bound a micro-batch; the rest of a backlog follows in later ones. A larger
+    micro-batch gets more tasks, not larger ones: each takes ``split_bytes``, in whole row groups.
     """
 
     path: str
@@ -55,6 +70,12 @@ class FolderSource:
         return self.files_per_batch is not None or self.bytes_per_batch is not None
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        return stream_with_settings(spark, {_SPARK_SPLIT_SETTING: str(split_bytes(spark))}, self._rows)
+
+    def from_newest(self, now_ms: int) -> FolderSource:
+        return replace(self, written_from_ms=now_ms)
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
         reader = self._reader(spark).option("recursiveFileLookup", True)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
@@ -67,9 +88,6 @@ class FolderSource:
             return rows
         return rows.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(self.written_from_ms)))
 
-    def from_newest(self, now_ms: int) -> FolderSource:
-        return replace(self, written_from_ms=now_ms)
-
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.format("parquet").schema(self.schema)
 
@@ -83,8 +101,8 @@ class JsonLinesSource(FolderSource):
     is read in one piece, so roll files at some tens of megabytes.
     """
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        files = super().stream(spark)
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        files = super()._rows(spark)
         lines = files.select(
             F.col("_metadata.file_path").alias("file"),
             F.xxhash64("_metadata.file_path").alias("partition_id"),

@@ -5,6 +5,8 @@ import logging
 import time
 import zlib
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import datetime
 from typing import ClassVar, Self
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.folders import Folder
 from footfall.functions.times import from_micros, micros_of
+from footfall.operators.frames import shuffle_partitions
 from footfall.session import default_settings, is_local
 from footfall.sources.streams import Source
 
@@ -144,7 +147,8 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         query_id = json.loads((self.folder / "progress" / "metadata").read_text())["id"]
         load, began = f"{self.name}-{query_id}-{number:09d}", time.monotonic()
-        self.write(batch, load)
+        with _shuffles_as_wide_as(batch):
+            self.write(batch, load)
         _log.info("wrote %s in %.1f seconds", load, time.monotonic() - began)
 
 
@@ -181,3 +185,14 @@ class ClockedJob(StreamJob):
                 (staged / "mark").write_text(str(micros))
                 (staged / "mark").move_to(mark)
         return self.catch_up()
+
+
+@contextmanager
+def _shuffles_as_wide_as(batch: DataFrame) -> Iterator[None]:
+    """Multiply the shuffle partitions of the stream's own session so that each gets under two splits of ``batch``."""
+    settings, usual = batch.sparkSession.conf, shuffle_partitions(batch)
+    settings.set("spark.sql.shuffle.partitions", usual * max(1, batch.rdd.getNumPartitions() // usual))
+    try:
+        yield
+    finally:
+        settings.set("spark.sql.shuffle.partitions", usual)

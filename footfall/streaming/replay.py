@@ -7,19 +7,25 @@ from pyspark.sql import functions as F
 
 from footfall.folders import Folder
 from footfall.functions.times import from_micros
+from footfall.sources.streams import split_bytes
 from footfall.streaming.job import END_OF_INPUT
 
+_ROW_GROUPS_PER_SPLIT = 4
+
 
 def write_in_arrival_order(rows: DataFrame, target: Folder, table_bytes: int, batch_bytes: int) -> None:
     """Copy ``rows``, about ``table_bytes`` of Parquet, to the new folder ``target``, which appears all at once.
 
     A table's files are in no particular order. In the copy, later files hold later arrivals and are dated
     later, which is the order in which a stream reads them. A micro-batch of ``batch_bytes`` gets at
-    least one file for each core. The first column must be an id: it splits rows that arrived together.
+    least one file for each core. A file holds about ``split_bytes`` of the table at most, in row groups that
+    several tasks can share. The first column must be an id: it splits rows that arrived together.
     """
-    files = rows.sparkSession.sparkContext.defaultParallelism * max(1, ceil(table_bytes / batch_bytes))
+    cores, split = rows.sparkSession.sparkContext.defaultParallelism, split_bytes(rows.sparkSession)
+    files = cores * max(1, ceil(table_bytes / min(batch_bytes, cores * split)))
+    ordered = rows.repartitionByRange(files, "arrived_at", rows.columns[0])
     with target.parent.staging() as staged:
-        rows.repartitionByRange(files, "arrived_at", rows.columns[0]).write.parquet(staged.path)
+        ordered.write.option("parquet.block.size", ceil(split / _ROW_GROUPS_PER_SPLIT)).parquet(staged.path)
         parts = [staged / name for name in sorted(staged.children(), key=lambda name: int(name.split("-")[1]))]
         for date_ms, part in enumerate(parts, start=parts[0].modified_ms()):
             part.set_modified_ms(date_ms)

@@ -4,14 +4,17 @@ import os
 import uuid
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from footfall.session import build_session
 from footfall.sinks.database import DatabaseTables, register_database
 from footfall.sinks.destination import Destination
+from footfall.sources.schemas import TABLES
 from tests import samples
-from tests.support import Inbox, plan_text, write_tables
+from tests.support import START, Inbox, arrow_table, compact_json, event, plan_text, record, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -106,3 +109,35 @@ def written_plans(monkeypatch) -> list[str]:
 
     monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
     return plans
+
+
+@pytest.fixture
+def backlog_dir(tmp_path, configure) -> str:
+    """Topics of about eight splits each, with one event for each of 1,200 users, and calls that start both jobs."""
+    seconds = range(4_000, 5_200)
+    records = [record(second, event(str(second), second), second) for second in seconds]
+    fields = [{"type": "string", "optional": True, "field": name} for name in event()]
+    schema = compact_json({"type": "struct", "fields": fields, "optional": False, "name": "log_data"})
+    messages = [
+        (row.record_id, "female-topic", row.arrived_at, None, f'{{"schema":{schema},"payload":{row.msg_value}}}')
+        for row in records
+    ]
+    requests = [(1, START, "/branch/start", "gender", None), (2, START, "/exit/start", None, None)]
+    for name, rows in (("web_log_topic", records), ("envelope_topics", messages)):
+        pq.write_table(arrow_table(rows, TABLES[name]), tmp_path / f"{name}.parquet", row_group_size=50)
+    configure({"spark.footfall.splitBytes": (tmp_path / "web_log_topic.parquet").stat().st_size // 8 + 1})
+    return write_tables(tmp_path, job_requests=requests, landed_rows=(), saved_user_state=())
+
+
+@pytest.fixture
+def kept_rows(spark, monkeypatch) -> list[int]:
+    """How many rows each task has kept, for every frame that is cached and released during the test."""
+    kind = type(spark.range(0))
+    sizes, release = [], kind.unpersist
+
+    def count_and_release(frame, *arguments, **options):
+        sizes.extend(rows for _, rows in frame.groupBy(F.spark_partition_id()).count().collect())
+        return release(frame, *arguments, **options)
+
+    monkeypatch.setattr(kind, "unpersist", count_and_release)
+    return sizes
