@@ -11,6 +11,7 @@ from footfall.plans import branching, exits, landing
     ("query", "rows"),
     [
         pytest.param(branching.branch_gender_job, 1_200, id="branch_gender_job"),
+        pytest.param(branching.branch_price_job, 1_200, id="branch_price_job"),
     ],
 )
 def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows, query, rows):
