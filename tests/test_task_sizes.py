@@ -14,6 +14,7 @@ from footfall.plans import branching, exits, landing
         pytest.param(branching.branch_price_job, 1_200, id="branch_price_job"),
         pytest.param(exits.exit_detection_job, 1_200, id="exit_detection_job"),
         pytest.param(branching.branch_start_stop, 1_200, id="branch_start_stop"),
+        pytest.param(exits.exit_start_stop, 1_200, id="exit_start_stop"),
     ],
 )
 def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows, query, rows):
