@@ -15,6 +15,7 @@ from footfall.plans import branching, exits, landing
         pytest.param(exits.exit_detection_job, 1_200, id="exit_detection_job"),
         pytest.param(branching.branch_start_stop, 1_200, id="branch_start_stop"),
         pytest.param(exits.exit_start_stop, 1_200, id="exit_start_stop"),
+        pytest.param(exits.exit_resume, 1_200, id="exit_resume"),
     ],
 )
 def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows, query, rows):
