@@ -16,6 +16,7 @@ from footfall.plans import branching, exits, landing
         pytest.param(branching.branch_start_stop, 1_200, id="branch_start_stop"),
         pytest.param(exits.exit_start_stop, 1_200, id="exit_start_stop"),
         pytest.param(exits.exit_resume, 1_200, id="exit_resume"),
+        pytest.param(partial(exits.exit_wall_clock_job, tick_seconds=1), 1_200, id="exit_wall_clock_job"),
     ],
 )
 def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows, query, rows):
