@@ -18,6 +18,7 @@ from footfall.plans import branching, exits, landing
         pytest.param(exits.exit_resume, 1_200, id="exit_resume"),
         pytest.param(partial(exits.exit_wall_clock_job, tick_seconds=1), 1_200, id="exit_wall_clock_job"),
         pytest.param(landing.sink_landing_job, 6, id="sink_landing_job"),
+        pytest.param(exits.user_changelog, 1_200, id="user_changelog"),
     ],
 )
 def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows, query, rows):
