@@ -9,7 +9,7 @@ from footfall.folders import Folder
 from footfall.functions.times import at, seconds, seconds_between
 from footfall.models.logistic import LogisticModel
 from footfall.operators.exits import IDLE_SECONDS
-from footfall.operators.joins import lookup
+from footfall.operators.joins import lookup_common_first
 from footfall.operators.sessions import visit_events, with_visit_edges
 from footfall.sinks.parquet import read_folder
 
@@ -65,13 +65,13 @@ class ExitModel:
         """Add, per factor, the log odds of an exit at the event's level."""
         all_exits, all_events = self._counts("t").agg(F.sum("exits"), F.sum("events")).first()
         overall = ((all_exits or 0) + 1) / ((all_events or 0) + 2)
+        size = F.octet_length("key") + _COUNT_ROW_BYTES
         for factor, prior in _PRIOR_EVENTS.items():
             counts = self._counts(factor).where(F.col("key").isNotNull())
-            size = counts.agg(F.sum(F.octet_length("key") + _COUNT_ROW_BYTES)).first()[0] or 0
             exits = F.coalesce(F.col("seen.exits") - own_exits, F.lit(0)) + prior * overall
             total = F.coalesce(F.col("seen.events") - own_events, F.lit(0)) + prior
             events = (
-                lookup(events, F.col(factor), counts, "seen", F.col("event_id"), size)
+                lookup_common_first(events, F.col(factor), counts, "seen", F.col("event_id"), F.col("events"), size)
                 .withColumn(f"{factor}_odds", F.log(exits / (total - exits)))
                 .drop("seen")
             )

@@ -8,6 +8,7 @@ from footfall.operators.frames import free_name, hash_slot, shuffle_partitions
 BROADCAST_SETTING = "spark.footfall.broadcastBytes"
 
 _BROADCAST_BYTES = 32 * 2**20
+_TIERS_PER_DOUBLING = 4
 
 
 def lookup(
@@ -23,11 +24,33 @@ def lookup(
     their_key, their_salt = free_name(rows, "key"), free_name(rows, "salt")
     entries = table.select("key", F.struct(*table.drop("key").columns).alias(into))
     same_key = key.eqNullSafe(F.col(their_key))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    if table_bytes is not None and table_bytes <= limit:
+    if table_bytes is not None and table_bytes <= _broadcast_limit(rows):
         return rows.join(F.broadcast(entries.withColumnRenamed("key", their_key)), same_key, "left").drop(their_key)
 
     salt = hash_slot(shuffle_partitions(rows), spread_by)
     asked = rows.select(key.alias(their_key), salt.alias(their_salt)).distinct()
     answers = asked.join(entries, F.col(their_key).eqNullSafe(F.col("key"))).drop("key")
     return rows.join(answers, same_key & (salt == F.col(their_salt)), "left").drop(their_key, their_salt)
+
+
+def lookup_common_first(
+    rows: DataFrame, key: Column, table: DataFrame, into: str, spread_by: Column, uses: Column, entry_bytes: Column
+) -> DataFrame:
+    """``lookup`` in a table that tells, by a positive count of ``uses``, which of its keys are common.
+
+    The most used entries are broadcast, as far as their ``entry_bytes`` fit, and only the rows that
+    find nothing among them are shuffled to the others. ``uses`` decides the way, never a result.
+    Unless the whole table fits, ``rows`` are read three times.
+    """
+    tier, limit, size = F.floor(F.log2(uses) * _TIERS_PER_DOUBLING), _broadcast_limit(rows), 0
+    for number, tier_bytes in sorted(table.groupBy(tier).agg(F.sum(entry_bytes)).collect(), reverse=True):
+        if size + tier_bytes > limit:
+            tried, is_open = lookup(rows, key, table.where(tier > number), into, spread_by, size), F.col(into).isNull()
+            rest = lookup(tried.where(is_open).drop(into), key, table.where(tier <= number), into, spread_by)
+            return tried.where(~is_open).unionByName(rest)
+        size += tier_bytes
+    return lookup(rows, key, table, into, spread_by, size)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))

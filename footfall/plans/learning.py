@@ -23,9 +23,10 @@ def exit_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOF
     events = materialize(labelled_events(inputs.archive(spark, data_dir)))
     model = ExitModel(spark, f"{workspace}/model")
     model.train(events, cutoff)
-    scored = model.score(events.where(F.col("event_time") >= at(cutoff)))
+    held_out = events.where(F.col("event_time") >= at(cutoff))
+    scored = materialize(model.score(held_out).select("event_id", "uid", "is_exit", "exit_probability"))
     classifier_quality(scored, "is_exit", "exit_probability").write.json(f"{workspace}/quality")
-    return scored.select("event_id", "uid", "is_exit", "exit_probability")
+    return scored
 
 
 def return_prediction(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
