@@ -129,6 +129,23 @@ def backlog_dir(tmp_path, configure) -> str:
     return write_tables(tmp_path, job_requests=requests, landed_rows=(), saved_user_state=())
 
 
+@pytest.fixture
+def dense_dir(tmp_path, configure) -> str:
+    """Topics of one row group that fits in a split but holds far more text, for 600 users, and both start calls."""
+    # The long page tag is made up for the test: it compresses to almost nothing.
+    records = [record(second, event(str(second), second, intag="x" * 4_000), second) for second in range(4_000, 4_600)]
+    schema = compact_json({"fields": [{"type": "string", "field": name} for name in event()]})
+    messages = [
+        (row.record_id, "female-topic", row.arrived_at, None, f'{{"schema":{schema},"payload":{row.msg_value}}}')
+        for row in records
+    ]
+    requests = [(1, START, "/branch/start", "gender", None), (2, START, "/exit/start", None, None)]
+    for name, rows in (("web_log_topic", records), ("envelope_topics", messages)):
+        pq.write_table(arrow_table(rows, TABLES[name]), tmp_path / f"{name}.parquet", compression="zstd")
+    configure({"spark.footfall.splitBytes": "64k"})
+    return write_tables(tmp_path, job_requests=requests, landed_rows=(), saved_user_state=())
+
+
 @pytest.fixture
 def kept_rows(spark, monkeypatch) -> list[int]:
     """How many rows each task has kept, for every frame that is cached and released during the test."""

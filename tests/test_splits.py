@@ -1,6 +1,10 @@
 """A folder is streamed in small splits, and the caller's session stays as it was."""
 
+from pyspark.sql import functions as F
+
+from footfall.operators.frames import shuffle_partitions
 from footfall.session import build_session
+from footfall.streaming.job import in_portions
 from tests.support import event, record
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -28,3 +32,20 @@ def test_small_splits_apply_to_the_stream_alone(spark, inbox, checkpoint, config
 def test_a_session_that_was_built_again_with_a_context_setting_can_stream(spark, inbox):
     assert build_session(settings={"spark.task.maxFailures": "4"}) is spark
     assert inbox.source.stream(spark).isStreaming
+
+
+def test_splits_with_little_or_no_text_are_not_shuffled(spark):
+    rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
+    batch = rows.withColumn("msg_value", F.when(F.col("id") < 10, "{}"))
+    with in_portions(batch, "id") as portions:
+        assert portions is batch
+
+
+def test_copies_of_one_message_are_dealt_evenly_and_shuffles_widen_only_meanwhile(spark, configure):
+    configure({"spark.footfall.splitBytes": 250})
+    batch = spark.range(400, numPartitions=1).select(F.lit(1).alias("id"), F.lit("x" * 100).alias("msg_value"))
+    usual = shuffle_partitions(batch)
+    with in_portions(batch, "id") as portions:
+        assert [rows for _, rows in portions.groupBy(F.spark_partition_id()).count().collect()] == [10] * 40
+        assert shuffle_partitions(batch) > 20
+    assert shuffle_partitions(batch) == usual

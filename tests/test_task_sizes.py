@@ -24,3 +24,15 @@ from footfall.plans import branching, exits, landing
 def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows, query, rows):
     assert query(spark, backlog_dir).count() == rows
     assert 0 < max(kept_rows) <= 400
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        pytest.param(branching.branch_gender_job, 600, id="branch_gender_job"),
+        pytest.param(landing.sink_landing_job, 6, id="sink_landing_job"),
+    ],
+)
+def test_no_task_keeps_a_large_share_of_well_compressed_text(spark, dense_dir, kept_rows, query, rows):
+    assert query(spark, dense_dir).count() == rows
+    assert 0 < max(kept_rows) <= 100
