@@ -31,6 +31,7 @@ def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows,
     [
         pytest.param(branching.branch_gender_job, 600, id="branch_gender_job"),
         pytest.param(branching.branch_price_job, 600, id="branch_price_job"),
+        pytest.param(exits.exit_detection_job, 600, id="exit_detection_job"),
         pytest.param(landing.sink_landing_job, 6, id="sink_landing_job"),
     ],
 )
