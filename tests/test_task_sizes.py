@@ -34,6 +34,7 @@ def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows,
         pytest.param(exits.exit_detection_job, 600, id="exit_detection_job"),
         pytest.param(branching.branch_start_stop, 600, id="branch_start_stop"),
         pytest.param(exits.exit_start_stop, 600, id="exit_start_stop"),
+        pytest.param(exits.exit_resume, 600, id="exit_resume"),
         pytest.param(landing.sink_landing_job, 6, id="sink_landing_job"),
     ],
 )
