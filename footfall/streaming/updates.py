@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from footfall.functions.times import MINUTE, millis_between, seconds, slot_of
 from footfall.operators.events import ARRIVAL_ORDER, keyed_by_user
 from footfall.operators.exits import ARCHIVE_ORDER
-from footfall.operators.frames import cached, spread
+from footfall.operators.frames import cached
 from footfall.operators.ordering import last_per_key, split_crowds, with_preceding
 from footfall.operators.sessions import visit_events
 from footfall.sinks.parquet import AppendTable
 from footfall.sinks.topics import Topics
 from footfall.streaming.carrying import CarryingJob, PerUserJob, Step
+from footfall.streaming.job import in_portions
 
 CHANGELOG_TOPIC = "user-changelog-topic"
 CHANGELOG_HEADERS = "version bigint, replaced_record_id bigint, changed boolean"
@@ -37,9 +38,12 @@ class ChangelogJob(PerUserJob):
     topics: Topics
 
     def step(self, step: Step) -> None:
-        parsed = keyed_by_user(spread(step.rows, "record_id")).select("uid", *ARRIVAL_ORDER, "msg_value")
         replaced = F.struct(F.lit(None).cast("timestamp_ntz").alias("arrived_at"), "record_id", "msg_value")
-        with cached(parsed) as events, cached(self.stored(step, events)) as stored:
+        with (
+            in_portions(step.rows, "record_id") as rows,
+            cached(keyed_by_user(rows).select("uid", *ARRIVAL_ORDER, "msg_value")) as events,
+            cached(self.stored(step, events)) as stored,
+        ):
             updates = with_preceding(
                 events,
                 ["uid"],

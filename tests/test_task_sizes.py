@@ -37,6 +37,7 @@ def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows,
         pytest.param(exits.exit_resume, 600, id="exit_resume"),
         pytest.param(partial(exits.exit_wall_clock_job, tick_seconds=1), 600, id="exit_wall_clock_job"),
         pytest.param(landing.sink_landing_job, 6, id="sink_landing_job"),
+        pytest.param(exits.user_changelog, 600, id="user_changelog"),
     ],
 )
 def test_no_task_keeps_a_large_share_of_well_compressed_text(spark, dense_dir, kept_rows, query, rows):
