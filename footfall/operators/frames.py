@@ -10,6 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_LEAST_ROW_BYTES = 64
+
 
 @lru_cache(maxsize=256)
 def applied(build: Callable[..., Column], *columns: str) -> Column:
@@ -57,6 +59,13 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def row_bytes(frame: DataFrame) -> Column:
+    """About how much room a row of ``frame`` takes: all its text, or what ids and times need if that is more."""
+    texts = (F.col(quoted_name(name)) for name, kind in frame.dtypes if kind == "string")
+    size = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(0).cast("bigint"))
+    return F.greatest(size, F.lit(_LEAST_ROW_BYTES))
+
+
 def hash_slot(slots: Column | int, *values: Column | str) -> Column:
     """A number below ``slots`` that depends on ``values`` alone, so a repeated task picks the same."""
     return F.pmod(F.xxhash64(*values), slots)

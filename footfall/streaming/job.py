@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.folders import Folder
 from footfall.functions.times import from_micros, micros_of
-from footfall.operators.frames import shuffle_partitions, spread
+from footfall.operators.frames import row_bytes, shuffle_partitions, spread
 from footfall.session import default_settings, is_local
 from footfall.sources.streams import Source, split_bytes
 
@@ -198,18 +198,29 @@ def in_portions(batch: DataFrame, id_column: str) -> Iterator[DataFrame]:
     A split's size on disk does not bound that: a row group is never divided, and text may compress to
     almost nothing. So the text of each split is measured first. If one holds too much, the rows are
     dealt evenly to as many tasks as they need, and the shuffles within the block widen to match.
+    Keys and empty messages are kept too, so they count.
     """
-    spark, text = batch.sparkSession, F.sum(F.octet_length("msg_value"))
-    sizes = [size or 0 for _, size in batch.groupBy(F.spark_partition_id()).agg(text).collect()]
-    most = _TEXT_PER_SPLIT * split_bytes(spark)
-    if max(sizes, default=0) <= most:
+    spark, sizes = batch.sparkSession, _split_sizes(batch)
+    if max(sizes, default=0) <= _most_text(spark):
         yield spread(batch, id_column)
         return
-    tasks = max(spark.sparkContext.defaultParallelism, ceil(2 * sum(sizes) / most))
+    tasks = max(spark.sparkContext.defaultParallelism, _portions(spark, sum(sizes)))
     with _shuffles_of_at_least(batch, tasks):
         yield batch.repartition(tasks)
 
 
+def _split_sizes(rows: DataFrame) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.sum(row_bytes(rows))).collect()]
+
+
+def _most_text(spark: SparkSession) -> int:
+    return _TEXT_PER_SPLIT * split_bytes(spark)
+
+
+def _portions(spark: SparkSession, size: int) -> int:
+    return ceil(2 * size / _most_text(spark))
+
+
 def _shuffles_as_wide_as(batch: DataFrame) -> AbstractContextManager[None]:
     """Multiply the shuffle partitions of the stream's own session so that each gets under two splits of ``batch``."""
     usual = shuffle_partitions(batch)

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from footfall.plans import branching, exits, landing
+from tests.support import event, record, write_tables
 
 
 @pytest.mark.parametrize(
@@ -43,3 +44,20 @@ def test_no_task_keeps_a_large_share_of_a_backlog(spark, backlog_dir, kept_rows,
 def test_no_task_keeps_a_large_share_of_well_compressed_text(spark, dense_dir, kept_rows, query, rows):
     assert query(spark, dense_dir).count() == rows
     assert 0 < max(kept_rows) <= 100
+
+
+@pytest.mark.parametrize(
+    ("value", "key", "split", "routed"),
+    [
+        # The long key is made up for the test: it compresses to almost nothing.
+        pytest.param(event(), "k" * 4_000, "64k", 600, id="long_keys"),
+        pytest.param(None, None, "1k", 0, id="empty_messages"),
+    ],
+)
+def test_no_task_keeps_a_large_share_of_records_with_little_message_text(
+    spark, tmp_path, configure, kept_rows, value, key, split, routed
+):
+    configure({"spark.footfall.splitBytes": split})
+    folder = write_tables(tmp_path, web_log_topic=[record(number, value, number, key) for number in range(600)])
+    assert branching.branch_price_job(spark, folder).count() == routed
+    assert 0 < max(kept_rows) <= 100
