@@ -209,6 +209,11 @@ def in_portions(batch: DataFrame, id_column: str) -> Iterator[DataFrame]:
         yield batch.repartition(tasks)
 
 
+def portions_of(rows: DataFrame) -> int:
+    """How many tasks should share ``rows`` for each to have a bounded amount of text. This scans them."""
+    return _portions(rows.sparkSession, sum(_split_sizes(rows)))
+
+
 def _split_sizes(rows: DataFrame) -> list[int]:
     return [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.sum(row_bytes(rows))).collect()]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.folders import Folder
 from footfall.functions.times import from_micros
 from footfall.sources.streams import split_bytes
-from footfall.streaming.job import END_OF_INPUT
+from footfall.streaming.job import END_OF_INPUT, portions_of
 
 _ROW_GROUPS_PER_SPLIT = 4
 
@@ -19,10 +19,11 @@ def write_in_arrival_order(rows: DataFrame, target: Folder, table_bytes: int, ba
     A table's files are in no particular order. In the copy, later files hold later arrivals and are dated
     later, which is the order in which a stream reads them. A micro-batch of ``batch_bytes`` gets at
     least one file for each core. A file holds about ``split_bytes`` of the table at most, in row groups that
-    several tasks can share. The first column must be an id: it splits rows that arrived together.
+    several tasks can share. One task writes it, so its text is bounded too, however well the table is
+    compressed. The first column must be an id: it splits rows that arrived together.
     """
     cores, split = rows.sparkSession.sparkContext.defaultParallelism, split_bytes(rows.sparkSession)
-    files = cores * max(1, ceil(table_bytes / min(batch_bytes, cores * split)))
+    files = cores * max(1, ceil(table_bytes / min(batch_bytes, cores * split)), ceil(portions_of(rows) / cores))
     ordered = rows.repartitionByRange(files, "arrived_at", rows.columns[0])
     with target.parent.staging() as staged:
         ordered.write.option("parquet.block.size", ceil(split / _ROW_GROUPS_PER_SPLIT)).parquet(staged.path)

@@ -3,9 +3,10 @@
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import shuffle_partitions
+from footfall.plans.inputs import in_arrival_order
 from footfall.session import build_session
 from footfall.streaming.job import in_portions
-from tests.support import event, record
+from tests.support import event, record, values_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -49,3 +50,10 @@ def test_copies_of_one_message_are_dealt_evenly_and_shuffles_widen_only_meanwhil
         assert [rows for _, rows in portions.groupBy(F.spark_partition_id()).count().collect()] == [10] * 40
         assert shuffle_partitions(batch) > 20
     assert shuffle_partitions(batch) == usual
+
+
+def test_no_task_puts_a_large_share_of_well_compressed_text_in_order(spark, dense_dir):
+    copy = spark.read.parquet(in_arrival_order(spark, dense_dir, "web_log_topic", ending=False).path)
+    assert values_of(copy, "record_id") == list(range(4_000, 4_600))
+    written_rows = values_of(copy.groupBy("_metadata.file_path").count(), "count")
+    assert max(written_rows) <= 100
