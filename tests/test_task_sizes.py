@@ -4,8 +4,9 @@ from functools import partial
 
 import pytest
 
+from footfall.operators.joins import BROADCAST_SETTING
 from footfall.plans import branching, exits, landing
-from tests.support import event, record, write_tables
+from tests.support import START, after, event, record, rows_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -61,3 +62,18 @@ def test_no_task_keeps_a_large_share_of_records_with_little_message_text(
     folder = write_tables(tmp_path, web_log_topic=[record(number, value, number, key) for number in range(600)])
     assert branching.branch_price_job(spark, folder).count() == routed
     assert 0 < max(kept_rows) <= 100
+
+
+@pytest.fixture(params=[2**20, 0], ids=["few_calls", "too_many_calls_to_broadcast"])
+def busy_hour_dir(request, backlog_dir, tmp_path, configure) -> str:
+    """The backlog, all of one hour, within runs that end, in a session where Spark chooses no broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, BROADCAST_SETTING: request.param})
+    starts = [(1, START, "/branch/start", "gender", None), (2, START, "/exit/start", None, None)]
+    stops = [(3, after(7_200), "/branch/stop", None, None), (4, after(7_200), "/exit/stop", None, None)]
+    return write_tables(tmp_path, job_requests=starts + stops)
+
+
+def test_no_task_keeps_a_whole_hour_of_a_branch_run(spark, busy_hour_dir, kept_rows):
+    routed = rows_of(branching.branch_start_stop(spark, busy_hour_dir))
+    assert routed == [(number, 1, "female-topic") for number in range(4_000, 5_200)]
+    assert 0 < max(kept_rows) <= 400
