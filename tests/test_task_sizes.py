@@ -77,3 +77,9 @@ def test_no_task_keeps_a_whole_hour_of_a_branch_run(spark, busy_hour_dir, kept_r
     routed = rows_of(branching.branch_start_stop(spark, busy_hour_dir))
     assert routed == [(number, 1, "female-topic") for number in range(4_000, 5_200)]
     assert 0 < max(kept_rows) <= 400
+
+
+def test_no_task_keeps_a_whole_hour_of_an_exit_run(spark, busy_hour_dir, kept_rows):
+    left = rows_of(exits.exit_start_stop(spark, busy_hour_dir), "record_id", "request_id")
+    assert left == [(number, 2) for number in range(4_000, 5_200)]
+    assert 0 < max(kept_rows) <= 400
