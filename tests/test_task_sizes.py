@@ -6,7 +6,7 @@ import pytest
 
 from footfall.operators.joins import BROADCAST_SETTING
 from footfall.plans import branching, exits, landing
-from tests.support import START, after, event, record, rows_of, write_tables
+from tests.support import START, after, compact_json, event, record, rows_of, values_of, write_tables
 
 
 @pytest.mark.parametrize(
@@ -83,3 +83,13 @@ def test_no_task_keeps_a_whole_hour_of_an_exit_run(spark, busy_hour_dir, kept_ro
     left = rows_of(exits.exit_start_stop(spark, busy_hour_dir), "record_id", "request_id")
     assert left == [(number, 2) for number in range(4_000, 5_200)]
     assert 0 < max(kept_rows) <= 400
+
+
+def test_no_task_keeps_a_large_share_of_the_saved_users(spark, tmp_path, configure, kept_rows):
+    configure({"spark.footfall.splitBytes": "64k"})
+    users = sorted(map(str, range(600)))
+    # The long page tag is made up for the test: it makes the saved state far larger than the topic.
+    saved = [(uid, compact_json(event(uid, intag="x" * 4_000)), True) for uid in users]
+    folder = write_tables(tmp_path, web_log_topic=[record(1, event("new"))], saved_user_state=saved)
+    assert values_of(exits.exit_resume(spark, folder), "uid") == [*users, "new"]
+    assert 0 < max(kept_rows) <= 100
