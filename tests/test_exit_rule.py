@@ -68,6 +68,13 @@ def test_a_busy_user_shrinks_to_one_row_per_tick_or_slot(spark):
     assert slot_spans(visit_events(archive)).count() <= 1_000 // 101 + 2
 
 
+@pytest.mark.parametrize("keys", [["uid"], ["gender", "uid"]], ids=["by_user", "with_null_keys"])
+def test_bulky_events_have_the_same_tick_states(spark, keys):
+    unknown = [archived(-number, "a", 30 * number, gender=None) for number in range(1, 9)]
+    events = tracked_events(frame(spark, [*samples.ARCHIVE, *unknown, *unknown], ARCHIVE), "gender", "intag")
+    assert rows_of(tick_states(events, keys=keys, bulky=True)) == rows_of(tick_states(events, keys=keys))
+
+
 @pytest.mark.parametrize(("idle_seconds", "tick_seconds"), [(-1, 50), (100, 0)])
 def test_impossible_rules_are_refused(idle_seconds, tick_seconds):
     with pytest.raises(ValueError, match="at least"):

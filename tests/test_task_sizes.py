@@ -93,3 +93,14 @@ def test_no_task_keeps_a_large_share_of_the_saved_users(spark, tmp_path, configu
     folder = write_tables(tmp_path, web_log_topic=[record(1, event("new"))], saved_user_state=saved)
     assert values_of(exits.exit_resume(spark, folder), "uid") == [*users, "new"]
     assert 0 < max(kept_rows) <= 100
+
+
+def test_no_task_keeps_all_exits_of_a_busy_user(spark, tmp_path, configure, kept_rows):
+    configure({"spark.footfall.splitBytes": "64k"})
+    seconds = range(0, 120_000, 200)
+    # The long page tag is made up for the test: it gives one user far more text than a task should take.
+    records = [record(second, event("kiosk", second, intag="x" * 4_000), second) for second in seconds]
+    folder = write_tables(tmp_path, web_log_topic=records, job_requests=[(1, START, "/exit/start", None, None)])
+    left = rows_of(exits.exit_start_stop(spark, folder))
+    assert left == [(second, 1, "kiosk", after(second + 150)) for second in seconds]
+    assert 0 < max(kept_rows) <= 100
