@@ -10,6 +10,8 @@ from footfall.functions import json_values as J
 from footfall.jobs.intake import publish
 from footfall.operators.branches import BranchRule, first_match, split
 from footfall.operators.events import field
+from footfall.operators.frames import row_bytes
+from footfall.sinks.destination import Destination
 from footfall.sources.schemas import TYPED_EVENTS
 from footfall.sources.streams import JsonLinesSource
 from footfall.streaming.branching import BranchJob
@@ -127,3 +129,24 @@ def test_file_and_line_identify_a_record_however_long_the_file(spark, tmp_path,
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
     assert [(row.offset_no, row.msg_value) for row in sorted(found)] == [(0, "first"), (2**22, "last")]
     assert all(row.file.endswith("/lines/log") for row in found)
+
+
+def test_a_record_is_kept_once_and_a_dropped_one_without_text(spark, inbox, checkpoint, destination, monkeypatch):
+    sizes, set_aside = {}, Destination.set_aside
+
+    def measure_and_set_aside(self, records, *arguments):
+        sizes.update(records.select("record_id", row_bytes(records)).collect())
+        set_aside(self, records, *arguments)
+
+    monkeypatch.setattr(Destination, "set_aside", measure_and_set_aside)
+    # The long page tag is made up for the test: every copy of a message shows in the size of its row.
+    tag = "x" * 4_000
+    usual, unusual = event(intag=tag), event(intag=tag, gender="M", tags=["a\tb", {"c": None}])
+    dropped, refused = record(3, event(intag=tag, gender="U")), record(4, f'{{ "intag": "{tag}" }}')
+    inbox.deliver([record(1, usual), record(2, unusual), dropped, refused])
+    BranchJob(spark, inbox.source, checkpoint, destination=destination, rule=BranchRule.by_gender()).drain()
+
+    sent = rows_of(destination.topics.read(), "message_id", "topic", "msg_value")
+    assert sent == [(1, "female-topic", plain.envelope(usual)), (2, "male-topic", plain.envelope(unusual))]
+    assert rows_of(destination.quarantine.read(), "record_id", "msg_value") == [(4, refused.msg_value)]
+    assert {number: size // len(tag) for number, size in sizes.items()} == {1: 1, 2: 1, 3: 0, 4: 1}
